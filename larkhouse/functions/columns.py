@@ -1,0 +1,30 @@
+"""Small helpers for passing columns around."""
+
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnLike = Column | str
+
+
+def as_column(value: ColumnLike) -> Column:
+    """Return the column that a name or an expression stands for."""
+    return F.col(value) if isinstance(value, str) else value
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Combine conditions with OR; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Combine conditions with AND; true if there are none."""
+    return reduce(and_, conditions, F.lit(True))
+
+
+def evaluated_once(value: Column) -> Column:
+    """Select a costly expression so that Catalyst cannot copy it into every later filter on it."""
+    return F.explode(F.array(value))
