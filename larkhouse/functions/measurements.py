@@ -1,31 +1,31 @@
 """Units, tiers and bands for classifier scores and sensor values."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from larkhouse.functions.columns import ColumnLike, as_column
+from larkhouse.functions.sql import literal
 
 # Confidence tiers in display order.
 HIGH, MEDIUM, LOW = TIERS = ("High", "Medium", "Low")
 
 
-def confidence_tier(score: ColumnLike, high: float, medium: float) -> Column:
+def confidence_tier(score: str, high: float, medium: float) -> str:
     """Name the tier of an unrounded score. Each tier includes its lower bound."""
-    score = as_column(score)
-    return F.when(score >= high, HIGH).when(score >= medium, MEDIUM).otherwise(LOW)
+    return f"IF({score} >= {literal(high)}, '{HIGH}', IF({score} >= {literal(medium)}, '{MEDIUM}', '{LOW}'))"
 
 
-def tier_order(tier: ColumnLike) -> Column:
+def tier_order(tier: str) -> str:
     """Return a tier's place in display order, from 1. Anything unknown goes last."""
-    tier = as_column(tier)
-    return F.when(tier == HIGH, 1).when(tier == MEDIUM, 2).otherwise(3)
+    return f"decode({tier}, '{HIGH}', 1, '{MEDIUM}', 2, 3)"
 
 
-def celsius_to_fahrenheit(celsius: ColumnLike) -> Column:
+def celsius_to_fahrenheit(celsius: str) -> str:
     """Convert without rounding. The order of the operations fixes the last bit, which checksums depend on."""
-    return as_column(celsius) * 9 / 5 + 32
+    return f"(({celsius}) * 9 / 5 + 32)"
 
 
-def band_start(value: ColumnLike, width: int) -> Column:
+def band_start(value: str, width: int) -> str:
     """Return the largest multiple of ``width`` that is not above a value; null if no bigint can hold it."""
-    return F.try_multiply(F.floor(F.floor(value) / width), F.lit(width))
+    return f"IF(abs({value}) < 9E18, floor({value}) - pmod(floor({value}), {width}), NULL)"
+
+
+def clamp(value: str, low: object, high: object) -> str:
+    """Limit a value to a range. A null becomes the upper bound."""
+    return f"greatest(least({value}, {literal(high)}), {literal(low)})"

@@ -1,9 +1,6 @@
 """Cleaning of species names, and the texts shown on the dashboard."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from larkhouse.functions.columns import ColumnLike, as_column
+from larkhouse.functions.sql import literal
 
 # Display formats of the headline tile, the visitor log and the status page.
 TILE_TIME = "MMM d, h:mm a"
@@ -17,36 +14,38 @@ _ALERT_TEXT = "🚨 New visitor! A %s was just detected with %.1f%% confidence."
 _OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
 
 
-def normalize_name(name: ColumnLike) -> Column:
+def normalize_name(name: str) -> str:
     """Lower-case a name and drop its outer spaces. Tabs and underscores stay."""
-    return F.trim(F.lower(name))
+    return f"trim(lower({name}))"
 
 
-def strip_white_space(text: ColumnLike) -> Column:
+def strip_white_space(text: str) -> str:
     """Drop all leading and trailing Unicode white space, including line breaks and no-break spaces."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    return f"regexp_replace({text}, {literal(_OUTER_WHITE_SPACE)}, '')"
 
 
-def title_case(name: ColumnLike) -> Column:
+def title_case(name: str) -> str:
     """Turn underscores into spaces, then upper-case each word's first character and lower-case the rest."""
+    capitalised = "upper(left(word, 1)) || lower(substr(word, 2))"
+    return f"array_join(transform(split({name}, '[_ ]'), word -> {capitalised}), ' ')"
 
-    def capitalise(word: Column) -> Column:
-        return F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2))))
 
-    return F.array_join(F.transform(F.split(name, "[_ ]"), capitalise), " ")
+def format_time(time: str, pattern: str) -> str:
+    """Write a time in one of the display formats."""
+    return f"date_format({time}, {literal(pattern)})"
 
 
-def hour_label(hour: ColumnLike) -> Column:
+def hour_label(hour: str) -> str:
     """Write an hour of the day with two digits, so that labels sort in time order."""
-    return F.lpad(as_column(hour).cast("string"), 2, "0")
+    return f"lpad(CAST({hour} AS string), 2, '0')"
 
 
-def format_count(count: ColumnLike) -> Column:
+def format_count(count: str) -> str:
     """Write a count with commas between thousands."""
-    return F.format_number(count, 0)
+    return f"format_number({count}, 0)"
 
 
-def alert_message(name: ColumnLike, score: ColumnLike) -> Column:
+def alert_message(name: str, score: str) -> str:
     """Word the alert for a new species; null if the name or the score is."""
-    name, score = as_column(name), as_column(score)
-    return F.when(name.isNotNull() & score.isNotNull(), F.format_string(_ALERT_TEXT, name, F.round(score * 100, 1)))
+    worded = f"format_string({literal(_ALERT_TEXT)}, {name}, round(({score}) * 100, 1))"
+    return f"IF({name} IS NULL OR {score} IS NULL, NULL, {worded})"

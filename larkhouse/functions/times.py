@@ -1,15 +1,13 @@
 """Expressions over naive timestamps. They expect a session in UTC (see ``session.require_utc``)."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from larkhouse.functions.columns import ColumnLike, as_column
+from larkhouse.functions.sql import literal
 
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 
 # Unix seconds of the first and last second of the years 1 to 9999.
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
@@ -18,78 +16,62 @@ _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?+(?:Z|[+-]\d\d(?::?\d\d)?+)?+\z"
 
 
-def naive_utc(moment: datetime) -> datetime:
-    """Return a moment as naive UTC. A naive value is taken to be UTC already."""
-    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
-
-
-def time_literal(moment: datetime) -> Column:
-    """Return a naive timestamp literal that, unlike ``lit``, ignores the machine's time zone."""
-    return F.expr(f"TIMESTAMP_NTZ '{naive_utc(moment).isoformat()}'")
-
-
-def epoch_to_utc(seconds: ColumnLike) -> Column:
+def epoch_to_utc(seconds: str) -> str:
     """Read Unix seconds as UTC time; null outside the years 1 to 9999."""
-    seconds = as_column(seconds)
-    return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_seconds(seconds).cast("timestamp_ntz"))
+    valid = f"{seconds} >= {_FIRST_SECOND} AND {seconds} <= {_LAST_SECOND}"
+    return f"IF({valid}, CAST(timestamp_seconds({seconds}) AS timestamp_ntz), NULL)"
 
 
-def iso_to_utc(text: ColumnLike) -> Column:
+def iso_to_utc(text: str) -> str:
     """Read ISO date-and-time text as UTC time, applying its offset if it has one; null if it is no valid time."""
-    text = F.trim(text)
     # A zero offset changes nothing, and without it the cast skips a zone lookup for every row.
-    instant = F.replace(text, F.lit("+00:00")).try_cast("timestamp")
-    return F.when(text.rlike(_ISO_TIME), instant.cast("timestamp_ntz"))
+    instant = f"try_cast(replace(trim({text}), '+00:00') AS timestamp)"
+    return f"IF(trim({text}) RLIKE {literal(_ISO_TIME)}, CAST({instant} AS timestamp_ntz), NULL)"
 
 
-def utc_to_local(time: ColumnLike, zone: str) -> Column:
+def utc_to_local(time: str, zone: str) -> str:
     """Return the wall-clock time in ``zone``. Two instants share one value when the clocks go back."""
     # Unlike convert_timezone, from_utc_timestamp resolves a constant zone once instead of per row.
-    return F.from_utc_timestamp(as_column(time).cast("timestamp"), zone).cast("timestamp_ntz")
+    return f"CAST(from_utc_timestamp(CAST({time} AS timestamp), {literal(zone)}) AS timestamp_ntz)"
 
 
-def local_to_utc(time: ColumnLike, zone: str) -> Column:
+def local_to_utc(time: str, zone: str) -> str:
     """Read a wall-clock time in ``zone`` as UTC. A repeated or skipped time uses the offset before the change."""
-    return F.to_utc_timestamp(as_column(time).cast("timestamp"), zone).cast("timestamp_ntz")
+    return f"CAST(to_utc_timestamp(CAST({time} AS timestamp), {literal(zone)}) AS timestamp_ntz)"
 
 
-def to_micros(time: ColumnLike) -> Column:
+def to_micros(time: str) -> str:
     """Return the microseconds since 1970."""
-    return F.unix_micros(as_column(time).cast("timestamp"))
+    return f"unix_micros(CAST({time} AS timestamp))"
 
 
-def from_micros(micros: ColumnLike) -> Column:
-    """Return the time that lies ``micros`` microseconds after the start of 1970."""
-    return F.timestamp_micros(micros).cast("timestamp_ntz")
-
-
-def slot_number(time: ColumnLike, width: timedelta) -> Column:
+def slot_number(time: str, width: timedelta) -> str:
     """Number the slot that holds a time, when time is cut into slots of ``width`` from 1970 on."""
-    if width < SECOND or width % SECOND:
-        raise ValueError(f"a slot must be a whole, positive number of seconds wide, not {width}")
-    return F.floor(F.unix_seconds(as_column(time).cast("timestamp")) / (width // SECOND))
+    return f"floor(unix_seconds(CAST({time} AS timestamp)) / {whole_seconds(width)})"
 
 
-def slot_start(number: ColumnLike, width: timedelta) -> Column:
+def slot_start(number: str, width: timedelta) -> str:
     """Return the time at which a slot of ``slot_number`` begins."""
-    return from_micros(as_column(number) * (width // MICROSECOND))
+    return f"CAST(timestamp_seconds(({number}) * {whole_seconds(width)}) AS timestamp_ntz)"
 
 
-def hour_start(time: ColumnLike) -> Column:
+def hour_start(time: str) -> str:
     """Return the start of the clock hour that holds a time."""
     return slot_start(slot_number(time, HOUR), HOUR)
 
 
-def whole_seconds(interval: Column) -> Column:
-    """Return the length of an interval in seconds, truncated towards zero."""
-    return interval.cast("bigint")
+def seconds_between(earlier: str, later: str) -> str:
+    """Return the time from one moment to another in seconds, truncated towards zero."""
+    return f"(({to_micros(later)} - {to_micros(earlier)}) DIV 1000000)"
 
 
-def seconds_apart(first: ColumnLike, second: ColumnLike) -> Column:
-    """Return the absolute distance between two times, truncated to whole seconds."""
-    return F.abs(whole_seconds(as_column(first) - as_column(second)))
+def days_between(earlier: str, later: str) -> str:
+    """Count the midnights between two times, so that 23:59 to 00:01 is one day."""
+    return f"datediff(CAST({later} AS date), CAST({earlier} AS date))"
 
 
-def days_between(earlier: ColumnLike, later: ColumnLike) -> Column:
-    """Count the midnights between two times, so that 23:59 to 00:01 is one day."""
-    return F.datediff(as_column(later).cast("date"), as_column(earlier).cast("date"))
+def whole_seconds(length: timedelta) -> int:
+    """Return a length of time in seconds, of which it must be a positive whole number."""
+    if length < SECOND or length % SECOND:
+        raise ValueError(f"expected a whole, positive number of seconds, not {length}")
+    return length // SECOND

@@ -1,34 +1,45 @@
-"""Choosing one whole row per key.
+"""Choosing one whole row per key, whatever the order of the input.
 
-The choice is a ``min`` over a struct, not a window, so each task first reduces its own rows and a key
-with any number of copies reaches the shuffle as one row per task.
+The row with the latest time in the column ``newest`` is preferred, then the one with the smallest of
+each other column in turn, nulls last. Null keys form one group. Each task first reduces its own rows,
+so a key with any number of copies reaches the shuffle as one row per task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from larkhouse.functions.sql import exprs, quote
+from larkhouse.functions.times import to_micros
 
-def preference(columns: Sequence[str], newest: str | None = None) -> Column:
-    """Pack columns into a struct whose smallest value is the preferred row.
 
-    The latest time in ``newest`` is preferred, then the smallest of each column in turn, nulls last.
-    """
-    parts = [f"isnull(`{name}`) AS `_no_{name}`, `{name}`" for name in columns]
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """Order keys for a shuffle. Spark sorts by a prefix of the first key, so that should tell rows apart."""
+    return list(reversed(keys))
+
+
+def ordered_fields(columns: Sequence[str]) -> list[str]:
+    """Return struct fields that hold the columns and make structs compare by them in turn, nulls last."""
+    return [f"isnull({quote(name)}) AS {quote(f'_no_{name}')}, {quote(name)}" for name in columns]
+
+
+def dedupe_by_key(rows: DataFrame, keys: Sequence[str], newest: str | None = None) -> DataFrame:
+    """Keep each key's preferred row. Spark applies a limit on ``row_number`` before the shuffle too."""
+    order = [f"{quote(name)} NULLS LAST" for name in rows.columns if name not in keys]
+    if not order:
+        return rows.distinct()
     if newest:
-        parts.insert(0, f"isnull(`{newest}`) AS _undated, -unix_micros(CAST(`{newest}` AS timestamp)) AS _age")
-    return F.expr(f"struct({', '.join(parts) or 'true'})")
+        order.insert(0, f"{quote(newest)} DESC")
+    window = f"PARTITION BY {', '.join(map(quote, finest_first(keys)))} ORDER BY {', '.join(order)}"
+    return rows.selectExpr("*", f"row_number() OVER ({window}) AS _place").where("_place = 1").drop("_place")
 
 
-def dedupe_by_key(
-    rows: DataFrame, keys: Sequence[str], newest: str | None = None, count_as: str | None = None
-) -> DataFrame:
-    """Keep each key's preferred row, whatever the order of the input. Null keys form one group.
+def dedupe_and_count(rows: DataFrame, keys: Sequence[str], newest: str) -> DataFrame:
+    """Keep each key's preferred row and add the key's number of ``copies``.
 
-    ``count_as`` names an extra column for the number of rows that had the key.
+    A count over a window would need all copies in one task, so here the choice is an aggregate.
     """
-    values = [name for name in rows.columns if name not in keys]
-    chosen = rows.groupBy(*keys).agg(F.min(preference(values, newest)).alias("_row"), F.expr("count(*) AS _copies"))
-    columns = [f"`{name}`" if name in keys else f"_row.`{name}`" for name in rows.columns]
-    return chosen.selectExpr(*columns, *([f"_copies AS `{count_as}`"] if count_as else []))
+    fields = [f"isnull({quote(newest)})", f"-{to_micros(quote(newest))}"]
+    fields += ordered_fields([name for name in rows.columns if name not in keys])
+    chosen = rows.groupBy(finest_first(keys)).agg(*exprs(f"min(struct({', '.join(fields)})) AS _row", "count(*) AS copies"))
+    return chosen.selectExpr(*(quote(name) if name in keys else f"_row.{quote(name)}" for name in rows.columns), "copies")

@@ -1,36 +1,69 @@
-"""Filters on dates, times and text. Time filters are plain ranges, so that they reach the Parquet scan."""
+"""Filters on dates, times and text."""
 
 from collections.abc import Collection, Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkhouse.functions.columns import ColumnLike, any_of, as_column
-from larkhouse.functions.times import time_literal, utc_to_local
+from larkhouse.functions.sql import any_of, evaluated_once, is_in, literal, quote
+from larkhouse.functions.times import utc_to_local
+from larkhouse.operators.lookups import with_group_values
 
+# Where a lookback starts for a series that has no stored rows yet.
+FIRST_CUTOFF = datetime(1900, 1, 1)
 
-def outside_dates(moment: ColumnLike, dates: Collection[date]) -> Column:
+
+def filter_time(rows: DataFrame, column: str, test: str = "IS NOT NULL") -> DataFrame:
+    """Keep the rows whose time passes a test, by default those that have one.
+
+    Parsing a time or changing its zone costs more than reading the row. A plain filter would have
+    Catalyst do it once for every comparison and once more for the output.
+    """
+    once = f"{evaluated_once(quote(column))} AS {quote(column)}"
+    computed = rows.selectExpr(*(once if name == column else quote(name) for name in rows.columns))
+    return computed.where(f"{quote(column)} {test}")
+
+
+def outside_dates(time: str, dates: Collection[date]) -> str:
     """True if a time falls on none of the dates; never true for a null time."""
-    day = as_column(moment).cast("date")
-    return ~day.isin(*dates) if dates else day.isNotNull()
+    return f"NOT {is_in(f'CAST({time} AS date)', dates)}"
 
 
 def date_range_filter(rows: DataFrame, column: str, start: date | None, end: date | None) -> DataFrame:
     """Keep the rows from ``start`` to ``end``, both days included. None leaves that side open."""
-    if start is not None:
-        rows = rows.where(F.col(column) >= time_literal(datetime.combine(start, time.min)))
-    if end is not None:
-        rows = rows.where(F.col(column) <= time_literal(datetime.combine(end, time.max)))
-    return rows
+    if start is None and end is None:
+        return rows
+    opening = datetime.combine(start or date.min, datetime.min.time())
+    closing = datetime.combine(end or date.max, datetime.max.time())
+    return filter_time(rows, column, f"BETWEEN {literal(opening)} AND {literal(closing)}")
 
 
-def in_trailing_window(local_time: ColumnLike, as_of: datetime, zone: str, length: timedelta) -> Column:
+def in_trailing_window(local_time: str, as_of: datetime, zone: str, length: timedelta) -> str:
     """True from ``length`` before the UTC moment ``as_of`` onwards, measured on the wall clock of ``zone``."""
-    return as_column(local_time) >= utc_to_local(time_literal(as_of), zone) - length
+    return f"{local_time} >= {utc_to_local(literal(as_of), zone)} - {literal(length)}"
+
+
+def lookback_cutoffs(target: DataFrame, time: str, length: timedelta, by: Sequence[str] = ()) -> DataFrame:
+    """Return each stored series' ``cutoff``: ``length`` before its newest row, however old that is by now."""
+    return target.groupBy(*by).agg(F.expr(f"max({quote(time)}) - {literal(length)} AS cutoff"))
+
+
+def lookback_filter(
+    rows: DataFrame, cutoffs: DataFrame, time: str, by: Sequence[str] = (), slack: timedelta = timedelta(0)
+) -> DataFrame:
+    """Keep the rows from ``slack`` before their series' cutoff on, which is ``FIRST_CUTOFF`` if it has none."""
+    from_cutoff = f">= coalesce(cutoff, {literal(FIRST_CUTOFF - slack)})"
+    eased = cutoffs.selectExpr(*map(quote, by), f"cutoff - {literal(slack)} AS cutoff")
+    return filter_time(with_group_values(rows, eased, by), time, from_cutoff).drop("cutoff")
+
+
+def newer_than_stored(rows: DataFrame, target: DataFrame, time: str, by: Sequence[str] = ()) -> DataFrame:
+    """Keep the rows that are later than every stored row of their series."""
+    marked = with_group_values(rows, lookback_cutoffs(target, time, timedelta(0), by), by)
+    return marked.where(f"cutoff IS NULL OR {quote(time)} > cutoff").drop("cutoff")
 
 
 def search_text(rows: DataFrame, text: str, columns: Sequence[str]) -> DataFrame:
     """Keep the rows in which one of the columns contains ``text``, taken literally and ignoring case."""
-    wanted = F.lower(F.lit(text))
-    return rows.where(any_of(F.lower(column).contains(wanted) for column in columns))
+    return rows.where(any_of(f"contains(lower({quote(name)}), lower({literal(text)}))" for name in columns))

@@ -1,35 +1,78 @@
-"""The small side of a join: broadcast when its size allows, shuffled like any other table when not."""
+"""Joins to small tables, which are broadcast when their size allows and shuffled like any other when not."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larkhouse.functions.sql import exprs, literal, quote
 from larkhouse.sources.scratch import checkpointed
 
 # Size on disk up to which a table is sent to every executor.
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def is_small(rows: DataFrame) -> bool:
+    """Tell, without running a job, whether the files behind some rows are within the broadcast limit."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark rows for broadcast only if the files behind them are small.
 
     Larger ones go through a shuffle join, in which adaptive execution splits hot keys.
     """
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def as_lookup(summary: DataFrame) -> DataFrame:
-    """Compute a summary of a large table, such as one row per device, before it is joined back to that table.
+    """Prepare a summary of a table, such as one row per device, for being joined back to that table.
+
+    The planner takes an aggregate to be as large as its input, and would start shuffling the table
+    before it learns better. So the summary of a large table is written first, and its real size decides.
+    """
+    return F.broadcast(summary) if is_small(summary) else broadcast_if_small(checkpointed(summary))
+
+
+def with_group_values(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add to each row the other columns of its group's one row in ``summary``; null if it has none."""
+    if by:
+        return rows.join(as_lookup(summary), list(by), "left")
+    return rows.withColumns({name: summary.select(quote(name)).scalar() for name in summary.columns})
 
-    The planner takes an aggregate to be as large as its input, and would start shuffling the large side
-    before it learns better. Once the summary is written, its real size decides.
+
+def every_match(rows: DataFrame, key: str, lookups: Sequence[DataFrame], fallback: str, name: str) -> DataFrame:
+    """Add the first value that a chain of lookups, each of a key and a value column, has for a row, else ``fallback``.
+
+    A key that a lookup repeats multiplies the row, which is how a uniqueness test comes to notice it.
     """
-    return broadcast_if_small(checkpointed(summary))
+    values = [f"_value_{at}" for at in range(len(lookups))]
+    for value, lookup in zip(values, lookups, strict=True):
+        rows = rows.join(broadcast_if_small(lookup.toDF(key, value)), key, "left")
+    found = ", ".join(values)
+    return rows.selectExpr(f"* EXCEPT ({found})", f"coalesce({found}, {fallback}) AS {quote(name)}")
+
+
+def smallest_match(rows: DataFrame, key: str, lookups: Sequence[DataFrame], fallback: str, name: str) -> DataFrame:
+    """Add the smallest of the values that ``every_match`` would give a row, without ever multiplying it."""
+    smallest, added = fallback, []
+    for at, lookup in enumerate(reversed(lookups)):
+        value, final = f"_value_{at}", f"_final_{at}"
+        per_key = lookup.toDF(key, value).groupBy(key)
+        summary = per_key.agg(*exprs(f"min({value}) AS {value}", f"every({value} IS NOT NULL) AS {final}"))
+        rows = rows.join(broadcast_if_small(summary), key, "left")
+        # A match without a value passes the row on to the next lookup, whose answer then competes too.
+        smallest = f"least({value}, IF({final}, NULL, {smallest}))"
+        added += [value, final]
+    return rows.selectExpr(f"* EXCEPT ({', '.join(added)})", f"{smallest} AS {quote(name)}")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """Return all rows of several DataFrames with the same column names."""
-    return reduce(lambda above, below: above.unionByName(below), frames)
+    """Return all rows of several DataFrames, matching columns by name. A column that one lacks is null."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
+
+
+def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Return the ``name`` and ``row_count`` of several tables, counted in one job."""
+    return stack(rows.selectExpr(f"{literal(name)} AS name", "count(*) AS row_count") for name, rows in tables.items())

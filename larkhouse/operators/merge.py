@@ -1,14 +1,16 @@
-"""Comparing and combining a stored table with a delivery, as plain DataFrame results that write nothing."""
+"""Comparing and combining a stored table with a delivery, as DataFrame results that leave the table alone."""
 
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from larkhouse.functions.columns import all_of, any_of
+from larkhouse.functions.sql import any_of, exprs, literal, quote
 from larkhouse.operators.contracts import require_columns
-from larkhouse.operators.dedupe import preference
+from larkhouse.operators.dedupe import dedupe_by_key, finest_first
+from larkhouse.operators.lookups import as_lookup
+from larkhouse.schemas import RowKey
+from larkhouse.sources.scratch import checkpointed
 
 INSERT, UPDATE, DELETE, UNCHANGED = "insert", "update", "delete", "unchanged"
 ACCEPTED, REFUSED, NOT_DELIVERED = "accepted", "refused", "not_delivered"
@@ -18,113 +20,132 @@ MIN_SNAPSHOT_RATIO = Fraction(9, 10)
 
 
 def check_snapshot_size(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    by: Sequence[str] = (),
-    min_ratio: Fraction = MIN_SNAPSHOT_RATIO,
+    target: DataFrame, source: DataFrame, key: RowKey, min_ratio: Fraction = MIN_SNAPSHOT_RATIO
 ) -> DataFrame:
     """Judge each sender's snapshot, since merging one that was cut short would delete good rows.
 
-    Returns per ``by`` group its distinct source keys as ``source_rows``, its stored rows as
-    ``rows_before``, and a ``status`` of ``not_delivered``, ``refused`` or ``accepted``.
+    Returns per sender its distinct source keys as ``source_rows``, its stored rows as ``rows_before``,
+    and a ``status`` of ``not_delivered``, ``refused`` or ``accepted``.
     """
-    delivered = source.select(*keys).distinct().select(*by, F.lit(True).alias("_delivered"))
-    sizes = (
-        delivered.unionByName(target.select(*by, F.lit(False).alias("_delivered")))
-        .groupBy(*by)
-        .agg(F.expr("count_if(_delivered) AS source_rows"), F.expr("count_if(NOT _delivered) AS rows_before"))
+    sender = list(map(quote, key.sender))
+    delivered = source.selectExpr(*map(quote, key.columns)).distinct().selectExpr(*sender, "true AS _delivered")
+    status = f"""CASE WHEN source_rows = 0 THEN '{NOT_DELIVERED}'
+                      WHEN source_rows * {min_ratio.denominator} < rows_before * {min_ratio.numerator} THEN '{REFUSED}'
+                      ELSE '{ACCEPTED}' END"""
+    return (
+        delivered.union(target.selectExpr(*sender, "false"))
+        .groupBy(*sender)
+        .agg(*exprs("count_if(_delivered) AS source_rows", "count_if(NOT _delivered) AS rows_before"))
+        .selectExpr("*", f"{status} AS status")
     )
-    shrunken = F.col("source_rows") * min_ratio.denominator < F.col("rows_before") * min_ratio.numerator
-    status = F.when(F.col("source_rows") == 0, NOT_DELIVERED).when(shrunken, REFUSED).otherwise(ACCEPTED)
-    return sizes.withColumn("status", status)
 
 
-def snapshot_diff(target: DataFrame, source: DataFrame, keys: Sequence[str], newest: str | None = None) -> DataFrame:
-    """Compare a table with a full snapshot of it, key by key.
+def rows_of_senders(rows: DataFrame, senders: DataFrame, key: RowKey) -> DataFrame:
+    """Keep the rows of the senders that have a line in ``senders``, so that no others count as deleted."""
+    listed = rows.join(as_lookup(senders), list(key.sender) or None, "left_semi")
+    return listed.selectExpr(*map(quote, rows.columns))
+
+
+def snapshot_diff(target: DataFrame, source: DataFrame, key: RowKey) -> DataFrame:
+    """Compare a table with a full snapshot of it, key by key, shuffling each side once.
 
     Returns the keys with ``change_type``, the number of ``stored_copies``, and the other columns of
     each side in the structs ``old`` and ``new``. Of several source rows the one that ``dedupe_by_key``
     prefers counts. Null values equal each other, but a null key matches nothing: its stored rows are a
     ``delete`` and its source row is an ``insert``.
-
-    Both sides go through one aggregate in place of a deduplication and a full outer join. That takes
-    one shuffle, and each task collapses its copies of a hot key before it.
     """
     require_columns(source.schema, target.schema, "the delivery")
-    values = [name for name in target.columns if name not in keys]
-    row = preference(values, newest).alias("_row")
-    sides = target.select(*keys, row, F.lit(True).alias("_stored")).union(source.select(*keys, row, F.lit(False)))
-    unmatchable = F.when(any_of(map(F.isnull, keys)), F.col("_stored"))
-    compared = sides.groupBy(*keys, unmatchable).agg(
-        F.expr("count_if(_stored) AS stored_copies"),
-        F.expr("min(_row) FILTER (WHERE _stored) AS old"),
-        F.expr("max(_row) FILTER (WHERE _stored) AS _other_old"),
-        F.expr("min(_row) FILTER (WHERE NOT _stored) AS new"),
-    )
-    change_type = (
-        F.when(F.isnull("old"), INSERT)
-        .when(F.isnull("new"), DELETE)
-        .when(F.expr("old = new AND _other_old = new"), UNCHANGED)
-        .otherwise(UPDATE)
+    keys, in_shuffle = list(map(quote, key.columns)), finest_first(key.columns)
+    row = f"struct({', '.join(map(quote, _value_columns(target, key))) or 'true'})"
+
+    if key.repeats:
+        # Each task collapses its copies of a hot key before the shuffle, which a full outer join cannot split.
+        copies = exprs("count(*) AS stored_copies", f"min({row}) AS old", f"max({row}) AS _other_old")
+        stored = target.groupBy(*map(quote, in_shuffle)).agg(*copies)
+    else:
+        stored = target.selectExpr(*keys, "1L AS stored_copies", f"{row} AS old")
+    delivered = dedupe_by_key(source.selectExpr(*map(quote, target.columns)), key.columns, key.newest)
+
+    same = "old = new AND _other_old = new" if key.repeats else "old = new"
+    change_type = f"""CASE WHEN old IS NULL THEN '{INSERT}' WHEN new IS NULL THEN '{DELETE}'
+                           WHEN {same} THEN '{UNCHANGED}' ELSE '{UPDATE}' END"""
+    return stored.join(delivered.selectExpr(*keys, f"{row} AS new"), in_shuffle, "full").selectExpr(
+        *keys, f"{change_type} AS change_type", "coalesce(stored_copies, 0) AS stored_copies", "old", "new"
     )
 
-    def values_of(side: str) -> Column:
-        fields = ", ".join(f"{side}.`{name}`" for name in values) or "true"
-        return F.expr(f"IF({side} IS NULL, NULL, struct({fields})) AS {side}")
 
-    return compared.select(*keys, change_type.alias("change_type"), "stored_copies", *map(values_of, ("old", "new")))
+def plan_merge(
+    target: DataFrame, source: DataFrame, key: RowKey, min_ratio: Fraction = MIN_SNAPSHOT_RATIO
+) -> tuple[DataFrame, DataFrame]:
+    """Return every sender's verdict, and the lines of ``snapshot_diff`` that change a row of an accepted one."""
+    require_columns(source.schema, target.schema, "the delivery")
+    verdicts = checkpointed(check_snapshot_size(target, source, key, min_ratio))
+    accepted = verdicts.where(f"status = '{ACCEPTED}'")
+    diff = snapshot_diff(rows_of_senders(target, accepted, key), rows_of_senders(source, accepted, key), key)
+    return verdicts, diff.where(f"change_type != '{UNCHANGED}'")
+
+
+def describe_diff(diff: DataFrame, key: RowKey) -> DataFrame:
+    """Return the keys of a diff with ``change_type`` and, for updates, the ``changed_columns`` joined by commas."""
+    differing = ", ".join(
+        f"IF(old.{quote(name)} <=> new.{quote(name)}, NULL, {literal(name)})"
+        for name in diff.schema["new"].dataType.names
+    )
+    changed = f"IF(change_type = '{UPDATE}', concat_ws(',', {differing}), NULL) AS changed_columns"
+    return diff.selectExpr(*map(quote, key.columns), "change_type", changed)
 
 
-def changed_columns(diff: DataFrame) -> Column:
-    """Name the columns in which an update of ``snapshot_diff`` differs, joined by commas; null for other rows."""
-    names = diff.schema["new"].dataType.names
-    differing = (F.when(F.expr(f"NOT old.`{name}` <=> new.`{name}`"), name) for name in names)
-    return F.when(F.col("change_type") == UPDATE, F.concat_ws(",", *differing))
+def both_versions(diff: DataFrame, key: RowKey) -> DataFrame:
+    """Return the old and the new row of each key in a diff, in the columns of the table."""
+    versions = diff.selectExpr(*map(quote, key.columns), "explode(array(old, new)) AS _version")
+    return versions.where("_version IS NOT NULL").selectExpr("* EXCEPT (_version)", "_version.*")
 
 
-def apply_diff(target: DataFrame, diff: DataFrame, keys: Sequence[str]) -> DataFrame:
+def apply_diff(target: DataFrame, diff: DataFrame, key: RowKey) -> DataFrame:
     """Return the target after the changes of a ``snapshot_diff``. Every stored copy of an updated key stays."""
 
     def columns(value: str) -> list[str]:
-        return [f"`{name}`" if name in keys else f"{value.format(name)} AS `{name}`" for name in target.columns]
+        return [("{0}" if name in key.columns else value + " AS {0}").format(quote(name)) for name in target.columns]
 
-    kept = _with_changes(target, diff, keys, (UPDATE, DELETE), "left").where(~F.col("change_type").eqNullSafe(DELETE))
-    added = diff.where(F.col("change_type") == INSERT).selectExpr(*columns("new.`{0}`"))
-    return kept.selectExpr(*columns("IF(change_type IS NULL, `{0}`, new.`{0}`)")).union(added)
+    marked = _with_changes(target, diff.where(f"change_type IN ('{UPDATE}', '{DELETE}')"), key, "left")
+    kept = marked.where(f"NOT change_type <=> '{DELETE}'").selectExpr(*columns("IF(new IS NULL, {0}, new.{0})"))
+    return kept.union(diff.where(f"change_type = '{INSERT}'").selectExpr(*columns("new.{0}")))
 
 
-def changed_rows(target: DataFrame, diff: DataFrame, keys: Sequence[str]) -> DataFrame:
+def changed_rows(target: DataFrame, diff: DataFrame, key: RowKey) -> DataFrame:
     """Return the stored rows that an update really alters; a repeated key may have copies that are right already."""
-    differs = any_of(F.expr(f"NOT `{name}` <=> new.`{name}`") for name in target.columns if name not in keys)
-    return _with_changes(target, diff, keys, (UPDATE,), "inner").where(differs).select(target.columns)
-
-
-def merge_stats(target: DataFrame, diff: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count the rows ``inserted``, ``updated`` and ``deleted`` when a diff is applied to the target."""
-    updates = changed_rows(target, diff, keys).select(*by, F.lit(UPDATE), F.lit(1))
-    others = diff.where(F.col("change_type") != UPDATE).select(*by, "change_type", "stored_copies")
-    return (
-        others.union(updates)
-        .groupBy(*by)
-        .agg(
-            F.expr(f"count_if(change_type = '{INSERT}') AS inserted"),
-            F.expr(f"count_if(change_type = '{UPDATE}') AS updated"),
-            F.expr(f"coalesce(sum(stored_copies) FILTER (WHERE change_type = '{DELETE}'), 0) AS deleted"),
-        )
+    differs = any_of(f"NOT {quote(name)} <=> new.{quote(name)}" for name in _value_columns(target, key))
+    updates = _with_changes(target, diff.where(f"change_type = '{UPDATE}'"), key, "inner")
+    return updates.where(differs).selectExpr(*map(quote, target.columns))
+
+
+def merge_stats(target: DataFrame, diff: DataFrame, key: RowKey) -> DataFrame:
+    """Count per sender the rows ``inserted``, ``updated`` and ``deleted`` when a diff is applied to the target."""
+    sender = list(map(quote, key.sender))
+    changes = diff.selectExpr(*sender, "change_type", "stored_copies")
+    if key.repeats:
+        updates = changed_rows(target, diff, key).selectExpr(*sender, f"'{UPDATE}'", "1L")
+        changes = changes.where(f"change_type != '{UPDATE}'").union(updates)
+    counts = exprs(
+        f"count_if(change_type = '{INSERT}') AS inserted",
+        f"count_if(change_type = '{UPDATE}') AS updated",
+        f"coalesce(sum(stored_copies) FILTER (WHERE change_type = '{DELETE}'), 0) AS deleted",
     )
+    return changes.groupBy(*sender).agg(*counts)
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return the target with each batch row in place of the rows with its key, or added. Nothing is deleted."""
     require_columns(batch.schema, target.schema, "the batch")
-    return target.join(batch, list(keys), "left_anti").unionByName(batch).select(target.columns)
+    kept = target.join(batch, finest_first(keys), "left_anti")
+    return kept.unionByName(batch).selectExpr(*map(quote, target.columns))
 
 
-def _with_changes(
-    target: DataFrame, diff: DataFrame, keys: Sequence[str], change_types: Sequence[str], how: str
-) -> DataFrame:
-    changes = diff.where(F.col("change_type").isin(*change_types)).selectExpr(
-        *(f"`{key}` AS `_key_{key}`" for key in keys), "change_type", "new"
-    )
-    return target.join(changes, all_of(F.expr(f"`{key}` <=> `_key_{key}`") for key in keys), how)
+def _value_columns(rows: DataFrame, key: RowKey) -> list[str]:
+    return [name for name in rows.columns if name not in key.columns]
+
+
+def _with_changes(target: DataFrame, changes: DataFrame, key: RowKey, how: str) -> DataFrame:
+    twins = {quote(name): quote(f"_changed_{name}") for name in finest_first(key.columns)}
+    renamed = changes.selectExpr(*(f"{name} AS {twin}" for name, twin in twins.items()), "change_type", "new")
+    return target.join(renamed, exprs(" AND ".join(f"{name} <=> {twin}" for name, twin in twins.items())), how)

@@ -1,10 +1,11 @@
 """Named dimensions and measures, defined once and asked for at any grain."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+
+from larkhouse.functions.sql import exprs, literal, quote
 
 TOTAL = "total"
 
@@ -47,11 +48,13 @@ class MetricView:
 
         The table is summed to the finest grain first, so only those subtotals are repeated per subset.
         """
-        subtotals = self._base(rows).groupBy(*self.dimensions).agg(*(F.sum(a).alias(a) for a in self.amounts))
-        names = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in self.dimensions))
-        grouped = subtotals.cube(*self.dimensions).agg(names.alias("grain"), *self._measures(self.measures))
+        sums = exprs(*(f"sum({quote(name)}) AS {quote(name)}" for name in self.amounts))
+        subtotals = self._base(rows).groupBy(*self.dimensions).agg(*sums)
+        names = ", ".join(f"IF(grouping({quote(name)}) = 0, {literal(name)}, NULL)" for name in self.dimensions)
+        measures = self._measures(self.measures)
+        grouped = subtotals.cube(*self.dimensions).agg(*exprs(f"concat_ws(',', {names}) AS grain"), *measures)
         # A cube of no rows has no total, whereas a plain aggregate always gives one.
-        total = subtotals.agg(F.lit(TOTAL).alias("grain"), *self._measures(self.measures))
+        total = subtotals.agg(*exprs(f"'{TOTAL}' AS grain"), *measures)
         return (
             grouped.where("grain != ''")
             .unionByName(total, allowMissingColumns=True)
@@ -60,7 +63,7 @@ class MetricView:
 
     def _base(self, rows: DataFrame) -> DataFrame:
         definitions = {**self.dimensions, **self.amounts}
-        return rows.selectExpr(*(f"{definition} AS `{name}`" for name, definition in definitions.items()))
+        return rows.selectExpr(*(f"{definition} AS {quote(name)}" for name, definition in definitions.items()))
 
-    def _measures(self, names: Sequence[str]) -> list[Column]:
-        return [F.expr(self.measures[name]).alias(name) for name in names]
+    def _measures(self, names: Iterable[str]) -> list[Column]:
+        return exprs(*(f"{self.measures[name]} AS {quote(name)}" for name in names))

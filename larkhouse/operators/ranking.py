@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkhouse.functions.columns import ColumnLike
+from larkhouse.functions.sql import all_of, exprs, quote
+from larkhouse.operators.filters import filter_time
 from larkhouse.sources.scratch import checkpointed
 
+SortOrder = Sequence[Column | str]
+
 
 def first_seen(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Return each key's earliest time, under the time column's own name."""
-    return rows.groupBy(*keys).agg(F.min(time).alias(time))
+    return rows.groupBy(*keys).agg(F.expr(f"min({quote(time)}) AS {quote(time)}"))
 
 
 def first_occurrences(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -19,36 +22,46 @@ def first_occurrences(rows: DataFrame, keys: Sequence[str], time: str) -> DataFr
 
     Spark applies the rank limit before the shuffle too, so a task sends only its own firsts of a hot key.
     """
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(time))
-    return rows.dropna(subset=[*keys, time]).withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    known = filter_time(rows, time).where(all_of(f"{quote(key)} IS NOT NULL" for key in keys))
+    rank = f"rank() OVER (PARTITION BY {', '.join(map(quote, keys))} ORDER BY {quote(time)})"
+    return known.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
-def top_k(rows: DataFrame, order: Sequence[ColumnLike], k: int) -> DataFrame:
+def top_k(rows: DataFrame, order: SortOrder, k: int) -> DataFrame:
     """Return the first ``k`` rows, with their place from 1 in a leading ``row_order`` column."""
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(k).select(place.alias("row_order"), "*")
+    placed = rows.orderBy(*order).limit(k).withColumn("row_order", F.row_number().over(Window.orderBy(*order)))
+    return placed.selectExpr("row_order", "* EXCEPT (row_order)")
+
 
+def keep_top_members(rows: DataFrame, key: str, k: int, size: str = "count(*)") -> DataFrame:
+    """Keep the rows of the ``k`` largest groups by the aggregate ``size``. Ties go to the smaller key.
+
+    The null key competes for a place, last among equals, but its rows are not kept.
+    """
+    sizes = rows.groupBy(F.expr(f"{quote(key)} AS _member")).agg(F.expr(f"{size} AS _size"))
+    top = sizes.orderBy(*exprs("-_size", "isnull(_member)", "_member")).limit(k).where("_member IS NOT NULL")
+    # A plain equality would push a null filter into one branch only, and the two could not share their work.
+    return rows.join(F.broadcast(top), F.expr(f"{quote(key)} <=> _member"), "left_semi")
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnLike], name: str, by: Sequence[str] = ()) -> DataFrame:
+
+def number_rows(rows: DataFrame, order: SortOrder, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Number all rows from 1 without holes, over the whole table or within each ``by`` group.
 
     ``row_number`` would pull a whole group through one task. Here the rows are sorted across the
     cluster, and each sorted range is shifted by the number of rows in the ranges before it. The sorted
     rows are checkpointed, because a recomputed sort could draw its ranges differently.
     """
+    piece = ", ".join([*map(quote, by), "spark_partition_id() AS _range"])
     laid_out = checkpointed(
-        rows.repartitionByRange(*by, *order)
-        .sortWithinPartitions(*by, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
-    ).withColumn("_piece", F.struct(*by, "_range"))
-
+        rows.orderBy(*by, *order).selectExpr("*", f"struct({piece}) AS _piece", "monotonically_increasing_id() AS _at")
+    )
     # A group has at most one piece per shuffle partition, which bounds this window.
-    so_far = Window.partitionBy(*(f"_piece.{key}" for key in by)).orderBy("_piece._range")
+    groups = f"PARTITION BY {', '.join(f'_piece.{quote(key)}' for key in by)}" if by else ""
     shifts = (
         laid_out.groupBy("_piece")
-        .agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
-        .select("_piece", (F.sum("_rows").over(so_far) - F.col("_last")).alias("_shift"))
+        .agg(*exprs("count(*) AS _rows", "max(_at) AS _last"))
+        .selectExpr("_piece", f"sum(_rows) OVER ({groups} ORDER BY _piece._range) - _last AS _shift")
     )
     # Without groups there is one shift per shuffle partition, few enough to broadcast at any data size.
     numbered = laid_out.join(shifts if by else F.broadcast(shifts), "_piece")
-    return numbered.select(F.expr("_position + _shift").alias(name), *rows.columns)
+    return numbered.selectExpr(f"_at + _shift AS {quote(name)}", *map(quote, rows.columns))

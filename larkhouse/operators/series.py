@@ -4,76 +4,70 @@ No series is ever sorted whole. Rows are first reduced to one span per short slo
 task does for its own rows. The spans are then ordered a block of time at a time, and only those at a
 block's edge meet in a window over the series. So the calendar bounds every group, not the row count.
 
-A span is a row with the ``by`` columns and the times ``first`` and ``last``.
+A span is a row with the ``by`` columns and the times ``first_at`` and ``last_at``.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from larkhouse.functions.times import HOUR, slot_number, slot_start
+from larkhouse.functions.sql import exprs, literal, quote
+from larkhouse.functions.times import HOUR, MICROSECOND, hour_start, slot_number, slot_start, to_micros
+from larkhouse.operators.filters import filter_time
 
 _BLOCK = timedelta(days=7)
 _NUMBERS_PER_CHUNK = 4096
 
 
-def explode_range(rows: DataFrame, low: Column, high: Column, name: str) -> DataFrame:
+def explode_range(rows: DataFrame, low: str, high: str, name: str) -> DataFrame:
     """Repeat each row for every whole number from ``low`` to ``high``.
 
     The range is dealt out in chunks first, so a very long one fills neither one array nor one task.
     """
+    chunk_end = f"least(_chunk + {_NUMBERS_PER_CHUNK - 1}, _high)"
     return (
-        rows.withColumns({"_low": low, "_high": high})
+        rows.selectExpr("*", f"{low} AS _low", f"{high} AS _high")
         .where("_low <= _high")
-        .selectExpr("*", f"explode(sequence(_low, _high, {_NUMBERS_PER_CHUNK})) AS _chunk")
+        .selectExpr("* EXCEPT (_low)", f"explode(sequence(_low, _high, {_NUMBERS_PER_CHUNK})) AS _chunk")
         .hint("rebalance")
-        .selectExpr("*", f"explode(sequence(_chunk, least(_chunk + {_NUMBERS_PER_CHUNK - 1}, _high))) AS `{name}`")
-        .drop("_low", "_high", "_chunk")
+        .selectExpr("* EXCEPT (_high, _chunk)", f"explode(sequence(_chunk, {chunk_end})) AS {quote(name)}")
     )
 
 
 def slot_spans(rows: DataFrame, time: str, width: timedelta, by: Sequence[str] = ()) -> DataFrame:
-    """Reduce timed rows to one span per slot, with its number of ``rows``. No pause of ``width`` fits inside one."""
+    """Reduce timed rows to one span per slot, with its ``row_count``. No pause of ``width`` fits inside one."""
+    at = quote(time)
     return (
-        rows.where(F.isnotnull(time))
-        .groupBy(*by, slot_number(time, width).alias("_slot"))
-        .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("rows"))
+        filter_time(rows, time)
+        .groupBy(*exprs(f"{slot_number(at, width)} AS _slot"), *by)
+        .agg(*exprs(f"min({at}) AS first_at", f"max({at}) AS last_at", "count(*) AS row_count"))
         .drop("_slot")
     )
 
 
 def with_next_start(spans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``next``, the time at which the following span begins, to spans that don't overlap; null for the last."""
-    in_block = Window.partitionBy(*by, slot_number("first", _BLOCK)).orderBy("first")
-    linked = spans.withColumns({"next": F.lead("first").over(in_block), "_opening": F.first("first").over(in_block)})
-    next_opening = F.lead("_opening").over(Window.partitionBy(*by).orderBy("_opening"))
-    closing = linked.where("next IS NULL").withColumn("next", next_opening)
-    return linked.where("next IS NOT NULL").unionByName(closing).drop("_opening")
-
-
-def merge_spans(spans: DataFrame, max_pause: timedelta, by: Sequence[str] = ()) -> DataFrame:
-    """Join spans that overlap or lie at most ``max_pause`` apart into runs, adding up their ``rows``."""
-    home = slot_number("first", _BLOCK)
-    pieces = spans.withColumn("_block", F.explode(F.sequence(home, slot_number("last", _BLOCK)))).withColumn(
-        "rows", F.when(F.col("_block") == home, F.col("rows")).otherwise(0)
+    """Add ``next_at``, the start of the following span, to spans that don't overlap; null for the last."""
+    in_block = _window(["_block", *by], "first_at")
+    linked = spans.selectExpr("*", f"{slot_number('first_at', _BLOCK)} AS _block").selectExpr(
+        "*", f"lead(first_at) OVER ({in_block}) AS next_at", f"first(first_at) OVER ({in_block}) AS _opening"
     )
-    runs = _merge_in_order(pieces, max_pause, [*by, "_block"]).drop("_block")
-    enclosed = slot_number(F.col("first") - max_pause, _BLOCK) == slot_number(F.col("last") + max_pause, _BLOCK)
-    return runs.where(enclosed).unionByName(_merge_in_order(runs.where(~enclosed), max_pause, by))
+    closing = linked.where("next_at IS NULL").selectExpr(
+        "* EXCEPT (next_at)", f"lead(_opening) OVER ({_window(by, '_block')}) AS next_at"
+    )
+    return linked.where("next_at IS NOT NULL").unionByName(closing).drop("_block", "_opening")
 
 
-def _merge_in_order(spans: DataFrame, max_pause: timedelta, keys: Sequence[str]) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy("first")
-    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("_opens_run", F.col("first") > reached + max_pause)
-        .withColumn("_run", F.count_if("_opens_run").over(in_order))
-        .groupBy(*keys, "_run")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rows").alias("rows"))
-        .drop("_run")
-    )
+def merge_spans(spans: DataFrame, max_pause: timedelta, by: Sequence[str] = ()) -> DataFrame:
+    """Join spans that overlap or lie at most ``max_pause`` apart into runs, adding up their ``row_count``."""
+    home, pause = slot_number("first_at", _BLOCK), literal(max_pause)
+    pieces = spans.selectExpr("*", f"explode(sequence({home}, {slot_number('last_at', _BLOCK)})) AS _block")
+    pieces = pieces.selectExpr("* EXCEPT (row_count)", f"IF(_block = {home}, row_count, 0) AS row_count")
+    runs = _merge_in_order(pieces, max_pause, ["_block", *by])
+    enclosed = f"{slot_number(f'first_at - {pause}', _BLOCK)} = {slot_number(f'last_at + {pause}', _BLOCK)}"
+    # A run that is enclosed in its block is complete, so only the others need to meet across blocks.
+    regrouped = runs.selectExpr("* EXCEPT (_block)", f"IF({enclosed}, _block, NULL) AS _block")
+    return _merge_in_order(regrouped, max_pause, ["_block", *by]).drop("_block")
 
 
 def find_gaps(rows: DataFrame, time: str, cadence: timedelta, by: Sequence[str] = ()) -> DataFrame:
@@ -81,34 +75,45 @@ def find_gaps(rows: DataFrame, time: str, cadence: timedelta, by: Sequence[str]
 
     A pause holds its length in cadences, rounded half up, less the reading that ends it.
     """
-    steps = F.expr("next - last").cast("decimal(20,6)") / int(cadence.total_seconds())
+    step = cadence // MICROSECOND
+    missing = f"({to_micros('next_at')} - {to_micros('last_at')} + {step // 2}) DIV {step} - 1"
     return (
         with_next_start(slot_spans(rows, time, cadence, by), by)
-        .where(F.expr("next - last") >= cadence * 1.5)
-        .select(
-            *by,
-            F.col("last").alias("gap_start"),
-            F.col("next").alias("gap_end"),
-            (F.round(steps).cast("bigint") - 1).alias("missing_readings"),
-        )
+        .selectExpr(*map(quote, by), "last_at AS gap_start", "next_at AS gap_end", f"{missing} AS missing_readings")
+        .where("missing_readings > 0")
     )
 
 
 def incomplete_hours(rows: DataFrame, time: str, expected: int, by: Sequence[str] = ()) -> DataFrame:
     """List the clock hours within each series that have fewer than ``expected`` distinct times, or none at all."""
     hours = (
-        rows.where(F.isnotnull(time))
-        .groupBy(*by, slot_start(slot_number(time, HOUR), HOUR).alias("first"))
-        .agg(F.count_distinct(time).alias("readings"))
+        filter_time(rows, time)
+        .groupBy(*exprs(f"{hour_start(quote(time))} AS first_at"), *by)
+        .agg(*exprs(f"count(DISTINCT {quote(time)}) AS _taken"))
     )
     # Each hour with readings answers for itself, if it is short, and for the empty hours after it.
-    own = slot_number("first", HOUR)
-    low = F.when(F.col("readings") < expected, own).otherwise(own + 1)
-    high = F.coalesce(slot_number("next", HOUR) - 1, own)
-    readings = F.when(F.col("_hour") == own, F.col("readings")).otherwise(0)
-    return explode_range(with_next_start(hours, by), low, high, "_hour").select(
-        *by,
-        slot_start("_hour", HOUR).alias("hour_start"),
-        readings.alias("readings"),
-        (expected - readings).alias("missing_readings"),
+    numbered = with_next_start(hours, by).selectExpr("*", f"{slot_number('first_at', HOUR)} AS _own")
+    low, high = f"IF(_taken < {expected}, _own, _own + 1)", f"coalesce({slot_number('next_at', HOUR)} - 1, _own)"
+    readings = "IF(_hour = _own, _taken, 0)"
+    return explode_range(numbered, low, high, "_hour").selectExpr(
+        *map(quote, by),
+        f"{slot_start('_hour', HOUR)} AS hour_start",
+        f"{readings} AS readings",
+        f"{expected} - {readings} AS missing_readings",
+    )
+
+
+def _window(keys: Sequence[str], order: str) -> str:
+    return f"PARTITION BY {', '.join(map(quote, keys))} ORDER BY {order}" if keys else f"ORDER BY {order}"
+
+
+def _merge_in_order(spans: DataFrame, max_pause: timedelta, keys: Sequence[str]) -> DataFrame:
+    in_order = _window(keys, "first_at")
+    reached = f"max(last_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        spans.selectExpr("*", f"{to_micros('first_at')} - {to_micros(reached)} AS _pause")
+        .selectExpr("*", f"count_if(_pause > {max_pause // MICROSECOND}) OVER ({in_order}) AS _run")
+        .groupBy(*keys, "_run")
+        .agg(*exprs("min(first_at) AS first_at", "max(last_at) AS last_at", "sum(row_count) AS row_count"))
+        .drop("_run")
     )

@@ -8,14 +8,15 @@ The two sides must share no column names but those in ``by``.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkhouse.functions.times import MICROSECOND, SECOND, slot_number, to_micros
-from larkhouse.operators.dedupe import dedupe_by_key
-
-# Readings are sorted in blocks of this many cells. Only those at a block's edge are needed twice.
-_CELLS_PER_BLOCK = 96
+from larkhouse.functions.sql import all_of, quote
+from larkhouse.functions.times import MICROSECOND, slot_number, to_micros
+from larkhouse.operators.filters import filter_time
+from larkhouse.operators.lookups import as_lookup, broadcast_if_small
+from larkhouse.operators.series import explode_range
+from larkhouse.sources.scratch import checkpointed
 
 
 def band_join(
@@ -27,94 +28,51 @@ def band_join(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Left-join each event to every reading at most ``tolerance`` before or after it, bounds included."""
-    width, reach = 2 * tolerance, tolerance // MICROSECOND
-    # A band as wide as a cell touches two cells, and an event lies in one, so no pair comes twice.
-    offered = readings.withColumns(
-        {"_at": to_micros(reading_time), "_first_cell": slot_number(F.col(reading_time) - tolerance, width)}
-    ).selectExpr(
-        "*",
-        f"_at - {reach} AS _from",
-        f"_at + {reach} AS _to",
-        "explode(sequence(_first_cell, _first_cell + 1)) AS _cell",
+    at, reach = to_micros(quote(reading_time)), tolerance // MICROSECOND
+    # A cell is as wide as the band, so a reading reaches into two. An event lies in one, so no pair comes twice.
+    first_cell = f"shiftright({slot_number(quote(reading_time), tolerance)} - 1, 1)"
+    bands = (
+        filter_time(readings, reading_time)
+        .selectExpr("*", f"{at} - {reach} AS _from", f"{at} + {reach} AS _to", f"{first_cell} AS _first_cell")
+        .selectExpr("* EXCEPT (_first_cell)", "explode(array(_first_cell, _first_cell + 1)) AS _cell")
     )
-    asking = events.withColumns({"_moment": to_micros(event_time), "_cell": slot_number(event_time, width)})
-    return _join_ranges(asking, offered.drop("_at", "_first_cell"), by)
+    return _join_ranges(events, bands, event_time, 2 * tolerance, by, "left")
 
 
-def nearest_join(
+def interval_join(
     events: DataFrame,
-    readings: DataFrame,
+    intervals: DataFrame,
     event_time: str,
-    reading_time: str,
-    tolerance: timedelta,
+    start: str,
+    end: str,
+    cell: timedelta,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Left-join each event to its nearest reading at most ``tolerance`` before or after it.
-
-    Event times count to the whole second, and distances are truncated to whole seconds. Ties go to
-    the earlier reading, then to the smallest of its other columns in turn, nulls last.
-
-    No candidate pairs are formed. Each reading works out from its neighbours the range of seconds in
-    which it is the nearest, and each event is joined to the one range that holds it. At most two
-    readings per second survive the first aggregate, which bounds every later group however dense or
-    repeated the readings are. The events are shuffled once, and a hot cell of them can be split.
-    """
-    ranges = _winning_ranges(readings, reading_time, tolerance // SECOND, by)
-    asking = events.withColumns(
-        {"_moment": slot_number(event_time, SECOND), "_cell": slot_number(event_time, tolerance)}
-    )
-    return _join_ranges(asking, ranges, by)
+    """Join each event to the intervals that it lies strictly inside. Choose ``cell`` near their usual length."""
+    ranges = intervals.selectExpr("*", f"{to_micros(quote(start))} + 1 AS _from", f"{to_micros(quote(end))} - 1 AS _to")
+    ranges = explode_range(ranges, slot_number(quote(start), cell), slot_number(quote(end), cell), "_cell")
+    # One interval can reach over any number of cells, so only the written size can justify a broadcast.
+    ranges = broadcast_if_small(checkpointed(ranges))
+    return _join_ranges(filter_time(events, event_time), ranges, event_time, cell, by, "inner")
 
 
 def around(
     rows: DataFrame, anchors: DataFrame, row_time: str, anchor_time: str, reach: timedelta, by: Sequence[str] = ()
 ) -> DataFrame:
     """Narrow rows down before a time join: keep all within ``reach`` of an anchor, and none beyond twice that."""
-    cell = slot_number(anchor_time, reach)
-    cells = anchors.select(*by, F.explode(F.sequence(cell - 1, cell + 1)).alias("_cell")).distinct()
-    return rows.withColumn("_cell", slot_number(row_time, reach)).join(cells, [*by, "_cell"], "left_semi").drop("_cell")
-
+    keys = list(map(quote, by))
+    occupied = anchors.selectExpr(*keys, f"{slot_number(quote(anchor_time), reach)} AS _cell")
+    nearby = occupied.selectExpr(*keys, "explode(array(_cell - 1, _cell, _cell + 1)) AS _cell").distinct()
+    placed = rows.selectExpr("*", f"{slot_number(quote(row_time), reach)} AS _cell")
+    return placed.join(as_lookup(nearby), ["_cell", *by], "left_semi").selectExpr(*map(quote, rows.columns))
 
-def _winning_ranges(readings: DataFrame, time: str, reach: int, by: Sequence[str]) -> DataFrame:
-    """Give each reading the seconds ``_from`` to ``_to`` in which it wins, once per ``_cell`` that they touch."""
-    values = [name for name in readings.columns if name not in (*by, time)]
-    block = reach * _CELLS_PER_BLOCK
 
-    # An earlier event measures to a reading's floor second and a later one to its ceiling, so readings
-    # that agree in both always tie, and only the first can win.
-    rounded = (
-        readings.where(F.isnotnull(time))
-        .select(*by, time, *values, slot_number(time, SECOND).alias("_floor"))
-        .withColumn("_ceiling", F.col("_floor") + (to_micros(time) % 1_000_000 != 0).cast("bigint"))
-    )
-    contenders = dedupe_by_key(rounded, [*by, "_floor", "_ceiling"]).selectExpr(
-        "*", f"explode(sequence(floor((_ceiling - {reach}) / {block}), floor((_floor + {reach}) / {block}))) AS _block"
-    )
-
-    # A reading holds out until halfway to its rival. One with the same ceiling ties with it for every
-    # later event and loses, so then the rival is the one after that.
-    in_order = Window.partitionBy(*by, "_block").orderBy("_floor", "_ceiling")
-    followers = {
-        "_next_ceiling": F.lead("_ceiling").over(in_order),
-        "_next": F.lead("_floor").over(in_order),
-        "_after_next": F.lead("_floor", 2).over(in_order),
-    }
-    halfway = "floor((_ceiling + IF(_next_ceiling = _ceiling, _after_next, _next)) / 2)"
-    return (
-        contenders.withColumns(followers)
-        .selectExpr("*", f"least({halfway}, _floor + {reach}, (_block + 1) * {block} - 1) AS _to")
-        .withColumn("_taken", F.lag("_to").over(in_order))
-        .selectExpr("*", f"greatest(_taken + 1, _ceiling - {reach}, _block * {block}) AS _from")
-        .where("_from <= _to")
-        .selectExpr("*", f"explode(sequence(floor(_from / {reach}), floor(_to / {reach}))) AS _cell")
-        .drop("_floor", "_ceiling", "_block", "_taken", *followers)
-    )
-
-
-def _join_ranges(events: DataFrame, ranges: DataFrame, by: Sequence[str]) -> DataFrame:
-    twins = {key: f"_range_{key}" for key in (*by, "_cell")}
-    same_cell = " AND ".join(f"`{key}` = `{twin}`" for key, twin in twins.items())
-    joined = events.join(
-        ranges.withColumnsRenamed(twins), F.expr(f"{same_cell} AND _moment >= _from AND _moment <= _to"), "left"
-    )
-    return joined.drop("_moment", "_cell", "_from", "_to", *twins.values())
+def _join_ranges(
+    events: DataFrame, ranges: DataFrame, time: str, cell: timedelta, by: Sequence[str], how: str
+) -> DataFrame:
+    """Match events to the microseconds ``_from`` to ``_to`` of ranges that are listed once per ``_cell``."""
+    placed = events.selectExpr("*", f"{to_micros(quote(time))} AS _at", f"{slot_number(quote(time), cell)} AS _cell")
+    twins = {key: f"_range_{key}" for key in ("_cell", *by)}
+    same_cell = all_of(f"{quote(key)} = {quote(twin)}" for key, twin in twins.items())
+    joined = placed.join(ranges.withColumnsRenamed(twins), F.expr(f"{same_cell} AND _at >= _from AND _at <= _to"), how)
+    return joined.drop("_at", "_cell", "_from", "_to", *twins.values())

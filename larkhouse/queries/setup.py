@@ -1,0 +1,32 @@
+"""What the queries share: how they open their input, where they write, and their default moments."""
+
+from datetime import date, datetime
+
+from pyspark.sql import SparkSession
+
+from larkhouse.jobs.warehouse import Warehouse
+from larkhouse.plans.models import Models
+from larkhouse.session import use_utc
+from larkhouse.sources.inputs import Inputs
+from larkhouse.sources.scratch import new_folder
+
+# Defaults that make results repeatable: the 2026 season's last bronze load and last delivery, in UTC,
+# and the local dates that its dashboard shows.
+LAST_LOAD = datetime(2026, 11, 2)
+LAST_DELIVERY = datetime(2026, 11, 3)
+FIRST_DAY, LAST_DAY = date(2026, 8, 18), date(2026, 11, 1)
+
+
+def open_inputs(spark: SparkSession, folder: str) -> Inputs:
+    """Switch the session to UTC and open an input folder."""
+    return Inputs(use_utc(spark), folder)
+
+
+def open_models(spark: SparkSession, folder: str) -> Models:
+    """Return the lazy models over an input folder's bronze tables."""
+    return Models(open_inputs(spark, folder))
+
+
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    """Return an empty warehouse in the shared folder."""
+    return Warehouse(use_utc(spark), new_folder(spark, "warehouse"))

@@ -10,6 +10,7 @@ class Rules:
 
     Attributes:
         zone: Time zone of the gold tables. Everything before gold is in UTC.
+        zone_label: Short name of that zone, shown after local times.
         min_score: Lowest classifier score that is accepted.
         medium_score: Lowest score of the ``Medium`` tier.
         high_score: Lowest score of the ``High`` tier.
@@ -20,9 +21,12 @@ class Rules:
         lookback: Stretch before a device's newest stored row that an incremental run recomputes.
         alert_window: Time for which a first sighting counts as news.
         freshness: Age beyond which a device's newest data is stale.
+        upload_age: Age beyond which a device's newest uploaded file is stale.
+        max_silence: Longest pause between readings or uploads that still counts as being online.
     """
 
     zone: str = "America/Chicago"
+    zone_label: str = "CT"
     min_score: float = 0.30
     medium_score: float = 0.50
     high_score: float = 0.70
@@ -33,6 +37,17 @@ class Rules:
     lookback: timedelta = timedelta(days=2)
     alert_window: timedelta = timedelta(days=1)
     freshness: timedelta = timedelta(minutes=180)
+    upload_age: timedelta = timedelta(minutes=15)
+    max_silence: timedelta = timedelta(minutes=30)
+
+    def __post_init__(self) -> None:
+        if self.reading_cadence <= timedelta(0) or timedelta(hours=1) % self.reading_cadence:
+            raise ValueError(f"an hour must hold a whole number of readings, not one per {self.reading_cadence}")
+
+    @property
+    def readings_per_hour(self) -> int:
+        """Number of readings that a healthy device takes in an hour."""
+        return timedelta(hours=1) // self.reading_cadence
 
 
 DEFAULT_RULES = Rules()

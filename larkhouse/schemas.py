@@ -1,7 +1,10 @@
 """Declared columns of every input and stored table. All timestamps are naive: UTC before gold, local in gold."""
 
+from dataclasses import dataclass
+
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -12,7 +15,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-BIGINT, INT, DOUBLE, STRING, TIME = LongType(), IntegerType(), DoubleType(), StringType(), TimestampNTZType()
+BIGINT, INT, DOUBLE = LongType(), IntegerType(), DoubleType()
+BOOLEAN, STRING, TIME = BooleanType(), StringType(), TimestampNTZType()
 
 
 def declare(*bases: StructType, **columns: DataType) -> StructType:
@@ -71,8 +75,30 @@ NEW_SPECIES_ALERTS = declare(
     alert_message=STRING,
 )
 
-# Devices number their own rows, so every key starts with the device.
+
+@dataclass(frozen=True)
+class RowKey:
+    """What identifies a row when a delivery is merged into a table.
+
+    Attributes:
+        column: The column in which a sender numbers or times its own rows.
+        sender: Columns that name who delivered a row. Each sender's delivery is judged on its own.
+        newest: Time column that decides between several delivered versions of a row.
+        repeats: Whether the stored table may hold a key more than once.
+    """
+
+    column: str
+    sender: tuple[str, ...] = ()
+    newest: str | None = None
+    repeats: bool = False
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The whole key."""
+        return (*self.sender, self.column)
+
+
 DEVICE = ("device_id",)
-DETECTION_KEY = ("device_id", "id")
-READING_KEY = ("device_id", "recorded_at")
-GOLD_KEY = ("device_id", "detection_id")
+DETECTION_KEY = RowKey("id", DEVICE, newest="received_at")
+READING_KEY = RowKey("recorded_at", DEVICE, newest="received_at", repeats=True)
+GOLD_KEY = RowKey("detection_id", DEVICE)

@@ -1,6 +1,6 @@
 """UTF-8 CSV files with a header line, quoted as RFC 4180 says."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from larkhouse.sources.tables import Table
@@ -9,7 +9,7 @@ from larkhouse.sources.tables import Table
 _RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
     """Read CSV files, inferring types unless a schema is declared. Empty fields are null.
 
     A header that differs from the declared columns fails the read, and so does a malformed line.
@@ -26,8 +26,8 @@ def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
 class CsvTable(Table):
     """A table without periods that is stored as CSV, for lists that people open and edit."""
 
-    def _scan(self) -> DataFrame:
-        return scan_csv(self.spark, self.path, self.schema)
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        return scan_csv(self.spark, folders, schema)
 
-    def _write(self, rows: DataFrame, path: str, mode: str, written: Observation | None = None) -> None:
-        write_csv(rows, path, mode)
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        write_csv(rows, folder, "overwrite")

@@ -17,27 +17,32 @@ def store_copies(uploads: DataFrame, folder: str) -> DataFrame:
     """Write each row's ``content``, byte for byte, as its device's copy. Expects one row per device.
 
     A file is written beside the folder and renamed into it, so readers see the old copy or the new one,
-    and a retried task does no harm. Returns the rows with the stored ``size_bytes`` in place of ``content``.
+    and a retried task does no harm. A null ``content`` leaves the old copy. Returns the rows with the
+    length of the new copy, ``stored_bytes``, in place of ``content``.
     """
     spark = uploads.sparkSession
     files.make_folder(spark, folder)
     with files.own_folder(spark, f"{folder}.staged") as staging:
-        folder_uri, staging_uri = files.qualified(spark, folder), files.qualified(spark, staging)
+        folder_uri, staging_uri = _arrow_uri(spark, folder), _arrow_uri(spark, staging)
 
-        def store(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def store_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, copies = FileSystem.from_uri(folder_uri)
             _, drafts = FileSystem.from_uri(staging_uri)
+
+            def store(device: pa.Scalar, content: pa.Scalar) -> int | None:
+                if not content.is_valid:
+                    return None
+                draft, copy = f"{drafts}/{uuid4().hex}", f"{copies}/{device.as_py()}.db"
+                with system.open_output_stream(draft) as stream:
+                    stream.write(content.as_buffer())
+                system.move(draft, copy)
+                return system.get_file_info(copy).size
+
             for batch in batches:
-                sizes = []
-                for device, content in zip(batch["device_id"].to_pylist(), batch["content"], strict=True):
-                    draft, copy = f"{drafts}/{uuid4().hex}", f"{copies}/{device}.db"
-                    with system.open_output_stream(draft) as stream:
-                        stream.write(content.as_py())
-                    system.move(draft, copy)
-                    sizes.append(system.get_file_info(copy).size)
-                yield batch.drop_columns("content").append_column("size_bytes", pa.array(sizes, pa.int64()))
+                sizes = pa.array(map(store, batch["device_id"], batch["content"]), pa.int64())
+                yield batch.drop_columns("content").append_column("stored_bytes", sizes)
 
-        return checkpointed(uploads.mapInArrow(store, declare(uploads.drop("content").schema, size_bytes=BIGINT)))
+        return checkpointed(uploads.mapInArrow(store_all, declare(uploads.drop("content").schema, stored_bytes=BIGINT)))
 
 
 def scan_copies(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
@@ -56,3 +61,8 @@ def scan_copies(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
         )
         .where("device_id IS NOT NULL")
     )
+
+
+def _arrow_uri(spark: SparkSession, path: str) -> str:
+    """Executors write through Arrow's file systems, which know S3 under a shorter scheme than Hadoop's."""
+    return files.qualified(spark, path).replace("s3a://", "s3://", 1)

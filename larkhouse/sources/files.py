@@ -76,18 +76,15 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 
 @contextmanager
-def own_folder(spark: SparkSession, prefix: str, keep_on_failure: bool = False) -> Iterator[str]:
+def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """Make a folder under a name that was never used, and remove it again when the block ends.
 
-    This is the only place where the library deletes anything, so it cannot delete what it did not make.
+    This is the only place where the library removes anything, so it cannot remove what it did not make.
     """
     path = f"{prefix}-{uuid4().hex}"
     system, location = _locate(spark, path)
     system.mkdirs(location)
     try:
         yield path
-    except BaseException:
-        if not keep_on_failure:
-            system.delete(location, True)
-        raise
-    system.delete(location, True)
+    finally:
+        system.delete(location, True)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larkhouse import schemas
 from larkhouse.operators.contracts import require_columns
 from larkhouse.session import require_utc
+from larkhouse.sources import files
 
 INPUT_SCHEMAS = {
     "detections": schemas.DETECTIONS,
@@ -43,6 +44,10 @@ class Inputs(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(INPUT_SCHEMAS)
 
+    def has_files(self, name: str) -> bool:
+        """Tell whether the folder holds a table."""
+        return files.exists(self.spark, self._path(name))
+
     def as_written(self, name: str) -> DataFrame:
         """Open a table with the columns that its files really have."""
         return self.spark.read.parquet(self._path(name), mergeSchema=True)

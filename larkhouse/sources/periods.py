@@ -1,0 +1,51 @@
+"""Large tables are stored in one folder per period of time, so that a change rewrites only what it touches."""
+
+from bisect import bisect_right
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from larkhouse.functions.measurements import clamp
+from larkhouse.sources import files
+
+PERIOD = "period"
+GRAINS = ("day", "week", "month")
+
+# Rows from a wild clock share these two periods, which bounds the number of folders. Rows without a time go last.
+_FIRST_PERIOD, _LAST_PERIOD = date(2000, 1, 1), date(2100, 1, 1)
+
+
+def period_of(time: str, grain: str = "week") -> str:
+    """Return the first day of the period that holds a time. A later time never has an earlier period."""
+    if grain not in GRAINS:
+        raise ValueError(f"a period is one of {', '.join(GRAINS)}, not {grain}")
+    day = f"try_cast({time} AS date)"
+    return clamp(day if grain == "day" else f"trunc({day}, '{grain}')", _FIRST_PERIOD, _LAST_PERIOD)
+
+
+def periods_in(rows: DataFrame, period: str) -> list[str]:
+    """List the values that a ``period_of`` expression takes on some rows."""
+    return sorted(str(day) for (day,) in rows.selectExpr(period).distinct().collect())
+
+
+def periods_between(periods: Iterable[str], start: date | None, end: date | None) -> list[str]:
+    """Select the periods that can hold a date from ``start`` to ``end``. None leaves that side open."""
+    periods = sorted(periods)
+    first = 0 if start is None else max(bisect_right(periods, str(start)) - 1, 0)
+    return periods[first : None if end is None else max(bisect_right(periods, str(end)), 1)]
+
+
+def stored_periods(spark: SparkSession, folder: str) -> list[str]:
+    """List the periods that have a subfolder."""
+    names = (name.partition("=") for name in files.list_names(spark, folder))
+    return [value for column, _, value in names if column == PERIOD]
+
+
+def write_periods(rows: DataFrame, folder: str, period: str, mode: str, regroup: bool = True) -> None:
+    """Write Parquet files in one subfolder per period.
+
+    ``regroup`` shuffles the rows into files of a good size first, splitting a large period over many tasks.
+    """
+    placed = rows.selectExpr("*", f"{period} AS {PERIOD}")
+    (placed.hint("rebalance", PERIOD) if regroup else placed).write.parquet(folder, mode=mode, partitionBy=PERIOD)

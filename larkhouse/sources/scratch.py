@@ -5,10 +5,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
-from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from larkhouse.errors import ConfigurationError
 from larkhouse.sources import files
@@ -23,12 +22,12 @@ def _single_machine_folder() -> tempfile.TemporaryDirectory:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """Return the folder named by ``spark.checkpoint.dir``. Only a session on one machine may go without."""
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if context.master.partition("[")[0] not in ("local", "local-cluster"):
         raise ConfigurationError(f"set {_SHARED_FOLDER} to a folder that every executor can reach")
     return _single_machine_folder().name
 
@@ -49,19 +48,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[str]:
             _scope.reset(outer)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute rows once and read them back, which cuts their lineage and tells the planner their true size."""
-    spark = rows.sparkSession
+def checkpointed(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute rows once and read them back, which cuts their lineage and tells the planner their true size.
+
+    ``reader`` is the session to read them into, by default their own.
+    """
+    spark = reader or rows.sparkSession
     path = new_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def checkpointed_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint rows and take small aggregates of them in the same pass.
-
-    A retried task may be observed twice, so use aggregates that repeats don't change: sets, minima and maxima.
-    """
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    return checkpointed(observed), observation.get

@@ -1,166 +1,189 @@
-"""Stored tables: plain folders that any Spark reader can open, written so that a stopped job loses nothing."""
+"""Stored tables: Parquet folders that a stopped job can never leave half changed.
+
+A write goes to a folder ``v0``, ``v1``, ... that the table is not using, and counts only once the small
+file ``current.json`` names that folder. Folders that have fallen out of use are written over in turn,
+so they don't pile up. A table has one writer at a time, and what a reader has opened stays valid until
+the second write after that.
+"""
 
 import json
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from larkhouse.errors import EmptySource
-from larkhouse.functions.columns import ColumnLike, as_column
+from larkhouse.errors import ConfigurationError, EmptySource
+from larkhouse.functions.sql import quote
 from larkhouse.operators.contracts import require_columns
-from larkhouse.schemas import declare
 from larkhouse.sources import files
 from larkhouse.sources.literals import no_rows
+from larkhouse.sources.periods import PERIOD, periods_in, stored_periods, write_periods
 
-PERIOD = "period"
-
-# The period of rows without a time. It sorts after every real one.
-UNDATED = "9999-12-31"
-
+# The one period of a table that is not divided by time.
+_WHOLE = "all"
 
-def week_of(time: ColumnLike) -> Column:
-    """Return the period in which a row is stored: the Monday of its week, or ``UNDATED``."""
-    return F.coalesce(F.trunc(as_column(time).try_cast("date"), "week"), F.lit(UNDATED).cast("date"))
 
+@dataclass(frozen=True)
+class _Current:
+    """What ``current.json`` says: the stored columns, and the folder that holds each period."""
 
-def period_set(*periods: ColumnLike) -> Column:
-    """Aggregate periods into the distinct texts that ``Table`` takes. The calendar bounds their number."""
-    return F.array_distinct(F.concat(*map(F.collect_set, periods))).cast("array<string>")
-
-
-def require_rows(rows: DataFrame, what: str) -> DataFrame:
-    """Return ``rows`` unless there are none, which for a whole-table load always means a broken delivery."""
-    if rows.isEmpty():
-        raise EmptySource(f"{what} has no rows")
-    return rows
+    columns: dict | None = None
+    period: str | None = None
+    folders: dict[str, str] = field(default_factory=dict)
+    last_batch: int = -1
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A Parquet folder with declared columns and one writer at a time. Every write checks the columns first.
+    """A table with declared columns, which every write checks first.
 
     Attributes:
-        period: Expression that assigns each row to a partition folder, so that a change rewrites only
-            the periods that it touches. Rows that share a key must share a period. Tables that are
-            always replaced whole may go without.
-        regroup: Whether rows are shuffled into files of a good size as they are written. Tables whose
+        period: A ``period_of`` expression. A table that is always replaced whole may go without.
+        regroup: Whether rows are shuffled into files of a good size as they are written. A table whose
             rows already arrive period by period can save that shuffle.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    period: Column | None = None
+    period: str | None = None
     regroup: bool = True
 
     def exists(self) -> bool:
         """Tell whether a first write has been completed."""
-        return files.exists(self.spark, self.path)
+        return self._current().columns is not None
 
     def periods(self) -> list[str]:
-        """List the periods that have a folder."""
-        names = (name.partition("=") for name in files.list_names(self.spark, self.path))
-        return [value for column, _, value in names if column == PERIOD]
+        """List the stored periods in time order."""
+        return sorted(self._current().folders)
+
+    def periods_of(self, rows: DataFrame) -> list[str]:
+        """List the periods in which some rows belong."""
+        return periods_in(rows, self.period or f"'{_WHOLE}'")
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Tell whether a stream's micro-batch has been written, so that a restart does not apply it twice."""
+        return batch_id <= self._current().last_batch
+
+    def folders(self) -> list[str]:
+        """List the folders that hold the current rows, for readers outside this library."""
+        return self._paths(self._current().folders)
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """Return the stored rows, or only those of some periods. A table that was never written has none."""
-        if not self.exists():
-            return no_rows(self.spark, self.schema)
-        rows = self._scan()
-        return (rows if periods is None else rows.where(F.col(PERIOD).isin(*periods))).drop(PERIOD)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as read back. The old rows stay until all are computed."""
-        rows = self._conform(rows)
-        if not self.recover().exists():
-            self._create(rows)
-        elif self.period is None:
-            self._overwrite_from_copy(rows, [])
-        else:
-            self._overwrite(rows, self.periods())
-        return self.read()
+        current = self._current()
+        schema = StructType.fromJson(current.columns) if current.columns else self.schema
+        chosen = {period: name for period, name in current.folders.items() if periods is None or period in periods}
+        return self._scan(self._paths(chosen), schema) if chosen else no_rows(self.spark, schema)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without touching the stored ones."""
-        self._write(self._conform(rows), self.recover().path, "append")
+    def replace(self, rows: DataFrame, audit: Callable[[DataFrame], object] | None = None) -> DataFrame:
+        """Make ``rows`` the whole table and return them as read back.
 
-    def rewrite(self, rows: DataFrame, periods: Collection[str]) -> None:
+        ``audit`` sees the written rows before any reader does. If it raises, the old rows stay.
+        """
+        folders = self._write_aside(rows, self._current())
+        written = self._scan(self._paths(folders), self.schema) if folders else no_rows(self.spark, self.schema)
+        if audit:
+            audit(written)
+        self._switch_to(folders)
+        return written
+
+    def rewrite(self, rows: DataFrame, periods: Collection[str], batch_id: int | None = None) -> None:
         """Make ``rows``, which may be computed from this table, the whole content of some periods.
 
-        Rows may also fall in periods that the table does not have yet. If the job is stopped, then
-        after ``recover`` either every period has changed or none.
+        Rows may also fall in periods that the table does not have yet. All periods change at once.
         """
-        rows = self._conform(rows)
-        if self.exists():
-            self._overwrite_from_copy(rows, periods)
+        current = self._current()
+        if current.columns:
+            require_columns(rows.schema, StructType.fromJson(current.columns), self.path)
+            if current.period != self.period:
+                raise ConfigurationError(f"{self.path} is stored in other periods; replace it whole first")
+        kept = {period: name for period, name in current.folders.items() if period not in periods}
+        written = self._write_aside(rows, current)
+        if clashes := sorted(kept.keys() & written.keys()):
+            raise ValueError(f"{self.path}: rows fall in periods that are not being rewritten: {', '.join(clashes)}")
+        self._switch_to(kept | written, current.last_batch if batch_id is None else batch_id)
+
+    def _current(self) -> _Current:
+        return _Current(**json.loads(files.read_note(self.spark, f"{self.path}/current.json") or "{}"))
+
+    def _switch_to(self, folders: dict[str, str], last_batch: int = -1) -> None:
+        current = _Current(self.schema.jsonValue(), self.period, folders, last_batch)
+        files.write_note(self.spark, f"{self.path}/current.json", json.dumps(asdict(current)))
+
+    def _write_aside(self, rows: DataFrame, current: _Current) -> dict[str, str]:
+        in_use = set(current.folders.values())
+        name = next(f"v{number}" for number in count() if f"v{number}" not in in_use)
+        self._write(conformed(rows, self.schema, self.path), f"{self.path}/{name}")
+        return dict.fromkeys(stored_periods(self.spark, f"{self.path}/{name}") if self.period else [_WHOLE], name)
+
+    def _paths(self, folders: dict[str, str]) -> list[str]:
+        return [
+            f"{self.path}/{name}" if period == _WHOLE else f"{self.path}/{name}/{PERIOD}={period}"
+            for period, name in sorted(folders.items())
+        ]
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.period:
+            write_periods(rows, folder, self.period, "overwrite", self.regroup)
         else:
-            self._create(rows)
-
-    def recover(self) -> "Table":
-        """Finish a rewrite that a stopped job left half done. Call this before reading the table to change it."""
-        note = files.read_note(self.spark, self._pending_note)
-        if note:
-            pending = json.loads(note)
-            self._overwrite(self.spark.read.schema(self.schema).parquet(pending["rows"]), pending["periods"])
-            files.write_note(self.spark, self._pending_note, "")
-        return self
-
-    @property
-    def _pending_note(self) -> str:
-        return f"{self.path}.pending"
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        require_columns(rows.schema, self.schema, self.path)
-        return rows if rows.columns == self.schema.names else rows.select(self.schema.names)
-
-    def _create(self, rows: DataFrame) -> None:
-        with files.own_folder(self.spark, f"{self.path}.staged") as folder:
-            staged = f"{folder}/rows"
-            self._write(rows, staged, "error")
-            if self.period is not None and not Table(self.spark, staged, self.schema).periods():
-                self._write_empty_period(staged, UNDATED)
-            files.rename(self.spark, staged, self.path)
-
-    def _overwrite_from_copy(self, rows: DataFrame, periods: Collection[str]) -> None:
-        # Spark swaps folders one by one. A complete copy, named in a note, lets a later run redo a broken swap.
-        with files.own_folder(self.spark, f"{self.path}.staged", keep_on_failure=True) as folder:
-            rows.write.parquet(f"{folder}/rows")
-            pending = {"rows": f"{folder}/rows", "periods": sorted(periods)}
-            files.write_note(self.spark, self._pending_note, json.dumps(pending))
-            self.recover()
-
-    def _overwrite(self, rows: DataFrame, periods: Collection[str]) -> None:
-        if self.period is None:
-            self._write(rows, self.path, "overwrite")
-            return
-        written = Observation()
-        self._write(rows, self.path, "overwrite", written)
-        # A dynamic overwrite leaves a period as it is when none of the new rows fall in it.
-        for period in set(periods).difference(written.get["periods"]):
-            self._write_empty_period(self.path, period)
-
-    def _write_empty_period(self, path: str, period: str) -> None:
-        no_rows(self.spark, self.schema).write.parquet(f"{path}/{PERIOD}={period}", mode="overwrite")
-
-    def _scan(self) -> DataFrame:
-        schema = self.schema if self.period is None else declare(self.schema, **{PERIOD: DateType()})
-        return self.spark.read.schema(schema).parquet(self.path)
-
-    def _write(self, rows: DataFrame, path: str, mode: str, written: Observation | None = None) -> None:
-        if self.period is None:
-            rows.write.parquet(path, mode=mode)
-            return
-        rows = rows.withColumn(PERIOD, self.period)
-        if self.regroup:
-            rows = rows.hint("rebalance", PERIOD)
-        if written is not None:
-            rows = rows.observe(written, period_set(PERIOD).alias("periods"))
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode=mode, partitionBy=PERIOD)
+            rows.write.parquet(folder, mode="overwrite")
+
+
+@dataclass(frozen=True, eq=False)
+class AppendOnlyTable:
+    """A plain Parquet folder, divided by a ``period_of`` expression, whose rows never change once written."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    period: str
+
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """Return the stored rows, or only those of some periods, without listing the files of the others."""
+        chosen = [period for period in stored_periods(self.spark, self.path) if periods is None or period in periods]
+        if not chosen:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{PERIOD}={period}" for period in chosen))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without touching the stored ones."""
+        write_periods(conformed(rows, self.schema, self.path), self.path, self.period, "append")
+
+
+def conformed(rows: DataFrame, schema: StructType, what: str) -> DataFrame:
+    """Return rows in the declared column order, unless their names or types break the declaration."""
+    require_columns(rows.schema, schema, what)
+    return rows if rows.columns == schema.names else rows.selectExpr(*map(quote, schema.names))
+
+
+def require_rows(rows: DataFrame, what: str) -> DataFrame:
+    """Return ``rows`` unless there are none, which for a whole-table load always means a broken delivery."""
+    if rows.isEmpty():
+        raise EmptySource(f"{what} has no rows")
+    return rows
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Store rows as the whole table at ``path``, with whatever columns they have, and return them as read back."""
     return Table(rows.sparkSession, path, rows.schema).replace(rows)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read the current rows of the Parquet ``Table`` at a path."""
+    table = Table(spark, path, StructType())
+    if not table.exists():
+        raise FileNotFoundError(f"{path} holds no table")
+    return table.read()
+
+
+def export_parquet(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write rows for other tools as plain ``<name>.parquet``, in place of the last such export, and read them back."""
+    path = f"{folder}/{name}.parquet"
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

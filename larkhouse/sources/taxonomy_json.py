@@ -3,25 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkhouse.functions.columns import evaluated_once
+from larkhouse.functions.sql import evaluated_once
 from larkhouse.functions.text import strip_white_space
 
 _ENVELOPE = "entries ARRAY<STRUCT<sciName: STRING, comName: STRING>>, complete BOOLEAN, malformed STRING"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
-}
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'malformed'
+)"""
 
 
 def usable_responses(payloads: DataFrame) -> DataFrame:
     """Keep the fetches whose ``body`` is a well-formed array of objects, parsed into ``entries``."""
     # On its own, from_json takes a lone object for an array and ignores text after the array's end.
     # Inside an envelope both are errors.
-    wrapped = F.concat(F.lit('{"entries":'), "body", F.lit(',"complete":true}'))
-    parsed = evaluated_once(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
+    wrapped = """concat('{"entries":', body, ',"complete":true}')"""
+    parsed = evaluated_once(f"from_json({wrapped}, '{_ENVELOPE}', {_STRICT_JSON})")
     return (
-        payloads.select("fetch_id", "fetched_at", parsed.alias("parsed"))
+        payloads.selectExpr("fetch_id", "fetched_at", f"{parsed} AS parsed")
         .where("parsed.complete AND parsed.malformed IS NULL AND forall(parsed.entries, entry -> entry IS NOT NULL)")
         .select("fetch_id", "fetched_at", "parsed.entries")
     )
@@ -29,9 +27,9 @@ def usable_responses(payloads: DataFrame) -> DataFrame:
 
 def tidy_name_pairs(names: DataFrame) -> DataFrame:
     """Strip both names, lower-case the scientific one, and drop pairs in which either is missing or empty."""
-    return names.select(
-        F.lower(strip_white_space("scientific_name")).alias("scientific_name"),
-        strip_white_space("common_name").alias("common_name"),
+    return names.selectExpr(
+        f"lower({strip_white_space('scientific_name')}) AS scientific_name",
+        f"{strip_white_space('common_name')} AS common_name",
     ).where("scientific_name != '' AND common_name != ''")
 
 
