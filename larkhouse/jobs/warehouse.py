@@ -1,14 +1,17 @@
 """The layout of the stored bronze, silver and gold tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from larkhouse import schemas
 from larkhouse.functions.times import epoch_to_utc
+from larkhouse.operators.filters import date_range_filter
 from larkhouse.plans.models import Models
 from larkhouse.rules import DEFAULT_RULES, Rules
 from larkhouse.session import require_utc
-from larkhouse.sources.periods import period_of
+from larkhouse.sources.periods import period_of, periods_between
 from larkhouse.sources.tables import Table, read_table, save_table
 
 
@@ -39,6 +42,11 @@ class Warehouse:
         """Return the lazy models over the bronze tables as they are now."""
         return Models({name: table.read() for name, table in self.bronze.items()}, self.rules)
 
+    @staticmethod
+    def between(table: Table, start: date | None, end: date | None) -> DataFrame:
+        """Read the facts or the enriched table from one local date to another, opening only those periods."""
+        return date_range_filter(table.read(periods_between(table.periods(), start, end)), "detected_at", start, end)
+
     def record(self, name: str, report: DataFrame) -> DataFrame:
         """Store a job's report in place of its last one, and return it as read back."""
         return save_table(report, f"{self.folder}/reports/{name}")

@@ -48,11 +48,12 @@ def nearest_join(
 
     asking = _in_blocks(events, slot_number(quote(event_time), block), keys)
     offered = _offer(filter_time(readings, reading_time), quote(reading_time), values, reach, keys)
-    crowds = _crowded_blocks(asking, _in_blocks(readings, slot_number(quote(reading_time), block), keys))
-    partition = ["_group", "_block", *keys]
-    if crowds is not None:
-        asking, offered = _split_crowds(asking, offered, crowds, partition)
-        partition.append("_part")
+    partition = ["_group", "_block", *by]
+    if not (is_small(events) and is_small(readings)):
+        crowds = _crowded_blocks(asking, _in_blocks(readings, slot_number(quote(reading_time), block), keys))
+        if not crowds.isEmpty():
+            asking, offered = _split_crowds(asking, offered, broadcast_if_small(crowds), partition)
+            partition.append("_part")
 
     timeline = stack([asking.selectExpr("*", f"{slot_number(quote(event_time), SECOND)} AS _second"), offered])
     return _choose(timeline, partition, reach).selectExpr(
@@ -83,7 +84,7 @@ def _offer(readings: DataFrame, time: str, values: Sequence[str], reach: int, ke
 
 
 def _choose(timeline: DataFrame, partition: Sequence[str], reach: int) -> DataFrame:
-    in_order = f"PARTITION BY {', '.join(partition)} ORDER BY _second, _reading NULLS LAST"
+    in_order = f"PARTITION BY {', '.join(map(quote, partition))} ORDER BY _second, _reading NULLS LAST"
     so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
     neighbours = timeline.selectExpr(
         "*",
@@ -102,17 +103,14 @@ def _choose(timeline: DataFrame, partition: Sequence[str], reach: int) -> DataFr
     return in_band.selectExpr("*", f"IF(_before IS NULL OR {later_is_nearer}, _after, _before) AS _nearest")
 
 
-def _crowded_blocks(events: DataFrame, readings: DataFrame) -> DataFrame | None:
-    """Return the number of ``_parts`` for each crowded ``_group``, or None if there is none."""
+def _crowded_blocks(events: DataFrame, readings: DataFrame) -> DataFrame:
+    """Return the number of ``_parts`` for each crowded ``_group``."""
     rows = events.selectExpr("_group", "true AS _is_event").union(readings.selectExpr("_group", "false"))
-    if is_small(events) and is_small(readings):
-        return None
     parts = f"int(least(count_if(_is_event) DIV {_SAMPLES_PER_CROWD} + 1, {_MAX_PARTS})) AS _parts"
     sampled = rows.sample(min(1.0, _SAMPLES_PER_CROWD / CROWDED_ROWS), seed=1)
     counted = sampled.groupBy("_group").agg(*exprs("count(*) AS _samples", parts))
     # Both sides must be split by the same list, so it is written instead of being sampled twice.
-    crowds = checkpointed(counted.where(f"_samples >= {_SAMPLES_PER_CROWD}").drop("_samples"))
-    return None if crowds.isEmpty() else broadcast_if_small(crowds)
+    return checkpointed(counted.where(f"_samples >= {_SAMPLES_PER_CROWD}").drop("_samples"))
 
 
 def _split_crowds(

@@ -40,8 +40,8 @@ def keep_top_members(rows: DataFrame, key: str, k: int, size: str = "count(*)")
     """
     sizes = rows.groupBy(F.expr(f"{quote(key)} AS _member")).agg(F.expr(f"{size} AS _size"))
     top = sizes.orderBy(*exprs("-_size", "isnull(_member)", "_member")).limit(k).where("_member IS NOT NULL")
-    # A plain equality would push a null filter into one branch only, and the two could not share their work.
-    return rows.join(F.broadcast(top), F.expr(f"{quote(key)} <=> _member"), "left_semi")
+    # A semi-join or a plain equality would be pushed into one branch, and the two could not share their work.
+    return rows.join(F.broadcast(top), F.expr(f"{quote(key)} <=> _member")).drop("_member", "_size")
 
 
 def number_rows(rows: DataFrame, order: SortOrder, name: str, by: Sequence[str] = ()) -> DataFrame:

@@ -30,7 +30,7 @@ class Inputs(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         require_utc(spark)
         self.spark = spark
-        self._folder = str(folder).rstrip("/")
+        self.folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -58,4 +58,4 @@ class Inputs(Mapping[str, DataFrame]):
         return self[name]
 
     def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+        return f"{self.folder}/{name}.parquet"

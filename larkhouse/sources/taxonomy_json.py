@@ -19,7 +19,8 @@ def usable_responses(payloads: DataFrame) -> DataFrame:
     wrapped = """concat('{"entries":', body, ',"complete":true}')"""
     parsed = evaluated_once(f"from_json({wrapped}, '{_ENVELOPE}', {_STRICT_JSON})")
     return (
-        payloads.selectExpr("fetch_id", "fetched_at", f"{parsed} AS parsed")
+        payloads.where(f"size(json_object_keys({wrapped})) = 2")
+        .selectExpr("fetch_id", "fetched_at", f"{parsed} AS parsed")
         .where("parsed.complete AND parsed.malformed IS NULL AND forall(parsed.entries, entry -> entry IS NOT NULL)")
         .select("fetch_id", "fetched_at", "parsed.entries")
     )

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from larkhouse.functions.times import whole_seconds
 from larkhouse.rules import DEFAULT_RULES, Rules
 from larkhouse.session import require_utc
+from larkhouse.sources import files
 from larkhouse.sources.inputs import INPUT_SCHEMAS
 from larkhouse.sources.periods import period_of
 from larkhouse.sources.scratch import checkpointed, scratch_scope
@@ -17,6 +18,7 @@ from larkhouse.sources.scratch import checkpointed, scratch_scope
 
 def read_inbox(spark: SparkSession, folder: str, name: str, max_bytes: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive under ``<folder>/<name>``, with the declared schema of that input."""
+    files.make_folder(spark, f"{folder}/{name}")
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", True)
     return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(f"{folder}/{name}")
 

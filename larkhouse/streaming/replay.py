@@ -25,7 +25,6 @@ def replay(job: TableStream, history: Mapping[str, DataFrame], deliveries: int =
 
         def cut(name: str, rows: DataFrame) -> DataFrame:
             rows.selectExpr("*", f"{delivery} AS delivery").write.parquet(f"{waiting}/{name}", partitionBy="delivery")
-            files.make_folder(spark, f"{inbox}/{name}")
             return read_inbox(spark, inbox, name)
 
         streams = concurrently(spark, *(partial(cut, *table) for table in zip(job.inputs, tables, strict=True)))
