@@ -1,4 +1,9 @@
-"""Expressions over naive timestamps. They expect a session in UTC (see ``session.require_utc``)."""
+"""Expressions over times. They expect a session in UTC (see ``session.require_utc``).
+
+Stored tables and results hold naive timestamps. Each cast between those and instants goes through the
+calendar, so parsed times stay instants until ``naive`` is applied on the way out. Every expression here
+takes either kind.
+"""
 
 from datetime import timedelta
 
@@ -17,27 +22,31 @@ _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?+(?:Z|[+-]\d\
 
 
 def epoch_to_utc(seconds: str) -> str:
-    """Read Unix seconds as UTC time; null outside the years 1 to 9999."""
-    valid = f"{seconds} >= {_FIRST_SECOND} AND {seconds} <= {_LAST_SECOND}"
-    return f"IF({valid}, CAST(timestamp_seconds({seconds}) AS timestamp_ntz), NULL)"
+    """Read Unix seconds as an instant; null outside the years 1 to 9999."""
+    return f"IF({seconds} >= {_FIRST_SECOND} AND {seconds} <= {_LAST_SECOND}, timestamp_seconds({seconds}), NULL)"
 
 
 def iso_to_utc(text: str) -> str:
-    """Read ISO date-and-time text as UTC time, applying its offset if it has one; null if it is no valid time."""
+    """Read ISO date-and-time text as an instant, applying its offset if it has one; null if it is no valid time."""
     # A zero offset changes nothing, and without it the cast skips a zone lookup for every row.
     instant = f"try_cast(replace(trim({text}), '+00:00') AS timestamp)"
-    return f"IF(trim({text}) RLIKE {literal(_ISO_TIME)}, CAST({instant} AS timestamp_ntz), NULL)"
+    return f"IF(trim({text}) RLIKE {literal(_ISO_TIME)}, {instant}, NULL)"
+
+
+def naive(time: str) -> str:
+    """Return a time as a naive timestamp in UTC."""
+    return f"CAST({time} AS timestamp_ntz)"
 
 
 def utc_to_local(time: str, zone: str) -> str:
     """Return the wall-clock time in ``zone``. Two instants share one value when the clocks go back."""
     # Unlike convert_timezone, from_utc_timestamp resolves a constant zone once instead of per row.
-    return f"CAST(from_utc_timestamp(CAST({time} AS timestamp), {literal(zone)}) AS timestamp_ntz)"
+    return naive(f"from_utc_timestamp(CAST({time} AS timestamp), {literal(zone)})")
 
 
 def local_to_utc(time: str, zone: str) -> str:
-    """Read a wall-clock time in ``zone`` as UTC. A repeated or skipped time uses the offset before the change."""
-    return f"CAST(to_utc_timestamp(CAST({time} AS timestamp), {literal(zone)}) AS timestamp_ntz)"
+    """Return the instant of a wall-clock time. A repeated or skipped time uses the offset before the change."""
+    return f"to_utc_timestamp(CAST({time} AS timestamp), {literal(zone)})"
 
 
 def to_micros(time: str) -> str:
@@ -47,12 +56,13 @@ def to_micros(time: str) -> str:
 
 def slot_number(time: str, width: timedelta) -> str:
     """Number the slot that holds a time, when time is cut into slots of ``width`` from 1970 on."""
-    return f"floor(unix_seconds(CAST({time} AS timestamp)) / {whole_seconds(width)})"
+    seconds = f"unix_seconds(CAST({time} AS timestamp))"
+    return seconds if width == SECOND else f"floor({seconds} / {whole_seconds(width)})"
 
 
 def slot_start(number: str, width: timedelta) -> str:
-    """Return the time at which a slot of ``slot_number`` begins."""
-    return f"CAST(timestamp_seconds(({number}) * {whole_seconds(width)}) AS timestamp_ntz)"
+    """Return the naive time at which a slot of ``slot_number`` begins."""
+    return naive(f"timestamp_seconds(({number}) * {whole_seconds(width)})")
 
 
 def hour_start(time: str) -> str:

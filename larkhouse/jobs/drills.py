@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from larkhouse.errors import VerificationFailure
 from larkhouse.jobs import bronze, build
 from larkhouse.jobs.warehouse import Warehouse
-from larkhouse.operators.lookups import stack
+from larkhouse.operators.frames import stack
 from larkhouse.operators.parity import compare_checksums
 from larkhouse.plans.models import Models
 from larkhouse.plans.quality import enriched_fingerprint
@@ -46,8 +46,10 @@ def rerun_check(spark: SparkSession, models: Models, as_of: datetime, report_fol
                 lambda: enriched_fingerprint(isolated.enriched.read()).first(),
             )
 
-        results = build.stored_test_results(isolated, models, as_of=None)
-        (first, second), _ = concurrently(spark, rerun, lambda: save_table(results, f"{report_folder}/rerun_data_tests"))
+        def run_tests() -> None:
+            save_table(build.stored_test_results(isolated, models, as_of=None), f"{report_folder}/rerun_data_tests")
+
+        (first, second), _ = concurrently(spark, rerun, run_tests)
     return literal_rows(spark, [("first", *first), ("rerun", *second)], "run_name string, n bigint, chk decimal(38,0)")
 
 

@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larkhouse.operators.lookups import count_rows
+from larkhouse.operators.frames import count_rows
 from larkhouse.plans import dashboard
 from larkhouse.session import concurrently
 from larkhouse.sources import files

@@ -6,7 +6,8 @@ from larkhouse.functions.sql import exprs, literal
 from larkhouse.functions.times import hour_start
 from larkhouse.learning.linear import fit_linear_model, scaled
 from larkhouse.operators.filters import filter_time
-from larkhouse.operators.lookups import stack, with_group_values
+from larkhouse.operators.frames import stack
+from larkhouse.operators.lookups import with_group_values
 from larkhouse.schemas import DEVICE
 from larkhouse.sources.scratch import checkpointed
 

@@ -30,8 +30,8 @@ def score_unlikely_flags(detections: DataFrame) -> DataFrame:
     )
     labels = broadcast_if_small(_label_odds(cells))
 
-    features = ["coalesce(label_odds, 0)", "score"]
-    probability = fit_linear_model(cells.join(labels, "label_id", "left"), features, "flagged / seen", "seen", "binomial")
+    examples, features = cells.join(labels, "label_id", "left"), ["coalesce(label_odds, 0)", "score"]
+    probability = fit_linear_model(examples, features, target="flagged / seen", weight="seen", family="binomial")
     return rows.join(labels, "label_id", "left").selectExpr("id", "row_role", f"{probability} AS probability")
 
 

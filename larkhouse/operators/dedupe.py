@@ -41,5 +41,6 @@ def dedupe_and_count(rows: DataFrame, keys: Sequence[str], newest: str) -> DataF
     """
     fields = [f"isnull({quote(newest)})", f"-{to_micros(quote(newest))}"]
     fields += ordered_fields([name for name in rows.columns if name not in keys])
-    chosen = rows.groupBy(finest_first(keys)).agg(*exprs(f"min(struct({', '.join(fields)})) AS _row", "count(*) AS copies"))
-    return chosen.selectExpr(*(quote(name) if name in keys else f"_row.{quote(name)}" for name in rows.columns), "copies")
+    choice = exprs(f"min(struct({', '.join(fields)})) AS _row", "count(*) AS copies")
+    columns = (quote(name) if name in keys else f"_row.{quote(name)}" for name in rows.columns)
+    return rows.groupBy(*map(quote, finest_first(keys))).agg(*choice).selectExpr(*columns, "copies")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larkhouse.functions.sql import any_of, evaluated_once, is_in, literal, quote
-from larkhouse.functions.times import utc_to_local
+from larkhouse.functions.times import DAY, slot_number, utc_to_local
+from larkhouse.operators.frames import replace_columns
 from larkhouse.operators.lookups import with_group_values
 
 # Where a lookback starts for a series that has no stored rows yet.
@@ -20,14 +21,12 @@ def filter_time(rows: DataFrame, column: str, test: str = "IS NOT NULL") -> Data
     Parsing a time or changing its zone costs more than reading the row. A plain filter would have
     Catalyst do it once for every comparison and once more for the output.
     """
-    once = f"{evaluated_once(quote(column))} AS {quote(column)}"
-    computed = rows.selectExpr(*(once if name == column else quote(name) for name in rows.columns))
-    return computed.where(f"{quote(column)} {test}")
+    return replace_columns(rows, {column: evaluated_once(quote(column))}).where(f"{quote(column)} {test}")
 
 
 def outside_dates(time: str, dates: Collection[date]) -> str:
     """True if a time falls on none of the dates; never true for a null time."""
-    return f"NOT {is_in(f'CAST({time} AS date)', dates)}"
+    return f"NOT {is_in(slot_number(time, DAY), ((day - date(1970, 1, 1)).days for day in dates))}"
 
 
 def date_range_filter(rows: DataFrame, column: str, start: date | None, end: date | None) -> DataFrame:

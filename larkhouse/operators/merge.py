@@ -5,10 +5,10 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from larkhouse.functions.sql import any_of, exprs, literal, quote
+from larkhouse.functions.sql import all_of, any_of, exprs, literal, quote
 from larkhouse.operators.contracts import require_columns
 from larkhouse.operators.dedupe import dedupe_by_key, finest_first
-from larkhouse.operators.lookups import as_lookup
+from larkhouse.operators.lookups import as_lookup, broadcast_if_small
 from larkhouse.schemas import RowKey
 from larkhouse.sources.scratch import checkpointed
 
@@ -137,7 +137,7 @@ def merge_stats(target: DataFrame, diff: DataFrame, key: RowKey) -> DataFrame:
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return the target with each batch row in place of the rows with its key, or added. Nothing is deleted."""
     require_columns(batch.schema, target.schema, "the batch")
-    kept = target.join(batch, finest_first(keys), "left_anti")
+    kept = target.join(broadcast_if_small(batch.selectExpr(*map(quote, keys))), finest_first(keys), "left_anti")
     return kept.unionByName(batch).selectExpr(*map(quote, target.columns))
 
 
@@ -148,4 +148,5 @@ def _value_columns(rows: DataFrame, key: RowKey) -> list[str]:
 def _with_changes(target: DataFrame, changes: DataFrame, key: RowKey, how: str) -> DataFrame:
     twins = {quote(name): quote(f"_changed_{name}") for name in finest_first(key.columns)}
     renamed = changes.selectExpr(*(f"{name} AS {twin}" for name, twin in twins.items()), "change_type", "new")
-    return target.join(renamed, exprs(" AND ".join(f"{name} <=> {twin}" for name, twin in twins.items())), how)
+    same_key = all_of(f"{name} <=> {twin}" for name, twin in twins.items())
+    return target.join(broadcast_if_small(renamed), exprs(same_key), how)

@@ -63,7 +63,7 @@ def around(
     keys = list(map(quote, by))
     occupied = anchors.selectExpr(*keys, f"{slot_number(quote(anchor_time), reach)} AS _cell")
     nearby = occupied.selectExpr(*keys, "explode(array(_cell - 1, _cell, _cell + 1)) AS _cell").distinct()
-    placed = rows.selectExpr("*", f"{slot_number(quote(row_time), reach)} AS _cell")
+    placed = filter_time(rows, row_time).selectExpr("*", f"{slot_number(quote(row_time), reach)} AS _cell")
     return placed.join(as_lookup(nearby), ["_cell", *by], "left_semi").selectExpr(*map(quote, rows.columns))
 
 

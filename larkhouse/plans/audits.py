@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from larkhouse.functions.sql import exprs, literal
 from larkhouse.functions.times import DAY, local_to_utc, seconds_between
 from larkhouse.operators.filters import FIRST_CUTOFF, filter_time, lookback_cutoffs
-from larkhouse.operators.lookups import broadcast_if_small, stack
-from larkhouse.operators.time_joins import band_join
+from larkhouse.operators.frames import naive_times, replace_columns, stack
+from larkhouse.operators.lookups import broadcast_if_small, with_group_values
+from larkhouse.operators.time_joins import around, band_join
 from larkhouse.plans import gold
 from larkhouse.plans.models import Models
-from larkhouse.plans.staging import typed_detections, typed_readings
+from larkhouse.plans.staging import typed_detections
 from larkhouse.rules import Rules
 from larkhouse.schemas import DEVICE, SENSOR_VALUES
+from larkhouse.session import concurrently
 from larkhouse.sources.scratch import checkpointed
 
 _IDENTITY = ("detection_id", "device_id", "detected_at_utc")
@@ -23,8 +25,8 @@ _SENSOR_VALUES = f"struct({', '.join(SENSOR_VALUES.names)})"
 
 def readings_in_band(detections: DataFrame, readings: DataFrame, rules: Rules) -> DataFrame:
     """Pair each raw detection with every silver reading that is near enough to be chosen for it."""
-    asking = typed_detections(detections).selectExpr(*_IDENTITY)
-    measured = readings.selectExpr("device_id", "recorded_at_utc", *gold.MEASURED)
+    asking = naive_times(typed_detections(detections).selectExpr(*_IDENTITY))
+    measured = naive_times(readings.selectExpr("device_id", "recorded_at_utc", *gold.MEASURED))
     return band_join(asking, measured, "detected_at_utc", "recorded_at_utc", rules.reading_tolerance, DEVICE)
 
 
@@ -32,7 +34,7 @@ def nearest_readings(detections: DataFrame, readings: DataFrame, rules: Rules) -
     """Show for each raw detection, accepted or not, which reading is nearest and how far away it is."""
     paired = gold.with_nearest_reading(typed_detections(detections).selectExpr(*_IDENTITY), readings, rules)
     distance = f"abs({seconds_between('detected_at_utc', 'recorded_at_utc')}) AS seconds_apart"
-    return paired.selectExpr(*_IDENTITY, "recorded_at_utc", distance, *gold.MEASURED)
+    return naive_times(paired.selectExpr(*_IDENTITY, "recorded_at_utc", distance, *gold.MEASURED))
 
 
 def zone_shift_error(accepted: DataFrame, readings: DataFrame, rules: Rules) -> DataFrame:
@@ -44,9 +46,7 @@ def zone_shift_error(accepted: DataFrame, readings: DataFrame, rules: Rules) ->
     right = gold.with_nearest_reading(accepted.selectExpr(*_IDENTITY), readings, rules).selectExpr(
         "detection_id", "device_id", f"{gold.local_time(rules)} AS detected_at_utc", "enclosure_temp_f AS right_temp_f"
     )
-    shifted = readings.selectExpr(
-        "* EXCEPT (recorded_at_utc)", f"{local_to_utc('recorded_at_utc', rules.zone)} AS recorded_at_utc"
-    )
+    shifted = replace_columns(readings, {"recorded_at_utc": local_to_utc("recorded_at_utc", rules.zone)})
     figures = exprs(
         "count(*) AS detections",
         "count_if(NOT enclosure_temp_f <=> right_temp_f) AS changed",
@@ -72,13 +72,31 @@ def incremental_drift(incremental: DataFrame, full: DataFrame) -> DataFrame:
     )
 
 
-def drift_after_next_run(target: DataFrame, models: Models) -> DataFrame:
-    """List the drift that an incremental run will not mend, as it lies before the cutoff. Only a full build can."""
-    target = checkpointed(target.selectExpr("detection_id", "device_id", "detected_at", *SENSOR_VALUES.names))
-    cutoffs = lookback_cutoffs(target, "detected_at", models.rules.lookback, DEVICE)
-    drift = incremental_drift(target, models.enriched)
-    beyond_reach = f"detected_at < coalesce(cutoff, {literal(FIRST_CUTOFF)})"
-    return drift.join(cutoffs, "device_id", "left").where(beyond_reach).selectExpr(*drift.columns)
+def drift_since(models: Models, built_at: datetime) -> DataFrame:
+    """List the drift of a table that was built in full at a UTC moment and has had one incremental run since.
+
+    Such a run mends everything from the cutoff on. Before it, a row can differ only near something that
+    arrived late, so both versions are built for just those stretches of each device's time.
+    """
+    rules, reach, on_time = models.rules, models.rules.reading_tolerance, f"received_at <= {literal(built_at)}"
+    detections = models.accepted.selectExpr("*", f"{gold.local_time(rules)} AS _local")
+    cutoffs = checkpointed(lookback_cutoffs(detections.where(on_time), "_local", rules.lookback, DEVICE))
+    cutoff = f"coalesce(cutoff, {literal(FIRST_CUTOFF)})"
+
+    arrivals = detections.selectExpr("device_id", "detected_at_utc AS at", "received_at").union(
+        models.readings.selectExpr("device_id", "recorded_at_utc", "received_at")
+    )
+    late = filter_time(with_group_values(arrivals.where(f"NOT {on_time}"), cutoffs, DEVICE), "at")
+    late = checkpointed(late.where(f"at < {cutoff} + {literal(DAY + reach)}"))
+
+    unmended = filter_time(with_group_values(detections, cutoffs, DEVICE), "_local", f"< {cutoff}")
+    suspects, readings = concurrently(
+        late.sparkSession,
+        lambda: checkpointed(around(unmended, late, "detected_at_utc", "at", reach, DEVICE)),
+        lambda: checkpointed(around(models.readings, late, "recorded_at_utc", "at", 3 * reach, DEVICE)),
+    )
+    stored = gold.enriched_detections(suspects.where(on_time), readings.where(on_time), models.names, rules)
+    return incremental_drift(stored, gold.enriched_detections(suspects, readings, models.names, rules))
 
 
 def orphaned_by(changes: DataFrame, rules: Rules) -> DataFrame:
@@ -111,7 +129,7 @@ def replay_incremental_runs(models: Models, run_times: Sequence[datetime]) -> Da
     arrival = " ".join(f"WHEN received_at <= {moment} THEN {run}" for run, moment in enumerate(moments))
     first_run = f"CASE {arrival} END AS first_run"
     detections = models.accepted.selectExpr(*_IDENTITY, f"{gold.local_time(rules)} AS detected_at", first_run)
-    readings = typed_readings(models.bronze["raw_telemetry"]).selectExpr("*", first_run)
+    readings = models.readings.selectExpr("*", first_run)
     cutoffs = _cutoffs_per_run(detections, len(moments), rules)
 
     def once_per_run(rows: DataFrame, time: str, starts: str) -> DataFrame:

@@ -11,7 +11,7 @@ from larkhouse.functions.sql import exprs, is_in, literal
 from larkhouse.functions.text import LOG_TIME, STATUS_TIME, TILE_TIME, format_count, format_time, hour_label
 from larkhouse.functions.times import days_between
 from larkhouse.operators.filters import date_range_filter, search_text
-from larkhouse.operators.lookups import stack
+from larkhouse.operators.frames import stack
 from larkhouse.operators.ranking import keep_top_members, number_rows, top_k
 
 PLACEHOLDER_ID = -1

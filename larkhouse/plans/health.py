@@ -5,15 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from larkhouse.functions.sql import exprs, literal
-from larkhouse.functions.times import DAY, HOUR, MICROSECOND, slot_number, to_micros
+from larkhouse.functions.times import DAY, MICROSECOND, naive, slot_number, to_micros
 from larkhouse.operators.checks import stale_series
 from larkhouse.operators.filters import filter_time
-from larkhouse.operators.lookups import stack
+from larkhouse.operators.frames import naive_times, stack
 from larkhouse.operators.series import find_gaps, incomplete_hours
 from larkhouse.operators.time_joins import interval_join
 from larkhouse.plans.gold import is_accepted
 from larkhouse.plans.models import Models
-from larkhouse.plans.staging import typed_detections, typed_readings
+from larkhouse.plans.staging import typed_detections
 from larkhouse.rules import Rules
 from larkhouse.schemas import DEVICE
 from larkhouse.sources.scratch import checkpointed
@@ -22,7 +22,7 @@ from larkhouse.sources.scratch import checkpointed
 def stale_sensors(readings: DataFrame, as_of: datetime, rules: Rules) -> DataFrame:
     """List the devices whose newest reading is older than ``rules.freshness``."""
     return stale_series(readings, "recorded_at_utc", as_of, rules.freshness, DEVICE).selectExpr(
-        "device_id", "newest AS most_recent_reading_utc", f"{literal(as_of)} AS checked_at_utc"
+        "device_id", f"{naive('newest')} AS most_recent_reading_utc", f"{literal(as_of)} AS checked_at_utc"
     )
 
 
@@ -32,10 +32,14 @@ def quiet_devices(models: Models, as_of: datetime) -> DataFrame:
     heard = typed_detections(models.bronze["detections"]).selectExpr(
         "device_id", f"IF({is_accepted(models.rules)}, detected_at_utc, NULL) AS accepted_at"
     )
+    latest = exprs(
+        f"{naive('max(accepted_at)')} AS last_detection_utc",
+        f"(max(recorded_at_utc) >= {since}) IS TRUE AS sensor_alive",
+    )
     return (
-        stack([heard, models.silver_telemetry])
+        stack([heard, models.readings])
         .groupBy("device_id")
-        .agg(*exprs("max(accepted_at) AS last_detection_utc", f"(max(recorded_at_utc) >= {since}) IS TRUE sensor_alive"))
+        .agg(*latest)
         .where(f"last_detection_utc IS NULL OR last_detection_utc < {since}")
     )
 
@@ -43,7 +47,7 @@ def quiet_devices(models: Models, as_of: datetime) -> DataFrame:
 def daily_health(models: Models) -> DataFrame:
     """Return one line per device and day: readings taken, enclosure heat, detections and classifier time."""
     instants = (
-        filter_time(models.silver_telemetry, "recorded_at_utc")
+        filter_time(models.readings, "recorded_at_utc")
         .groupBy("device_id", "recorded_at_utc")
         .agg(*exprs("max(enclosure_temp_f) AS temp_f"))
         .selectExpr("device_id", "to_date(recorded_at_utc) AS utc_date", "true AS is_reading", "temp_f")
@@ -73,7 +77,7 @@ def late_arrivals(models: Models) -> DataFrame:
         return rows.selectExpr(f"'{name}' AS table_name", "device_id", f"{delay} AS delay")
 
     of_detections = delays("detections", typed_detections(models.bronze["detections"]), "detected_at_utc")
-    of_readings = delays("raw_telemetry", typed_readings(models.bronze["raw_telemetry"]), "recorded_at_utc")
+    of_readings = delays("raw_telemetry", models.readings, "recorded_at_utc")
     figures = exprs(
         "count(delay) AS timed_rows",
         f"count_if(delay > {models.rules.lookback // MICROSECOND}) AS late_rows",
@@ -85,7 +89,7 @@ def late_arrivals(models: Models) -> DataFrame:
 
 def reading_gaps(readings: DataFrame, rules: Rules) -> DataFrame:
     """List each device's outages and how many readings each one cost."""
-    return find_gaps(readings, "recorded_at_utc", rules.reading_cadence, DEVICE)
+    return naive_times(find_gaps(readings, "recorded_at_utc", rules.reading_cadence, DEVICE))
 
 
 def short_hours(readings: DataFrame, rules: Rules) -> DataFrame:

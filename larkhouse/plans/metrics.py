@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from larkhouse.functions.measurements import HIGH
 from larkhouse.functions.sql import exprs
-from larkhouse.operators.lookups import stack
+from larkhouse.operators.frames import stack
 from larkhouse.operators.metric_view import TOTAL, MetricView
 
 # The metric layer over the enriched gold table. Dates and hours are local.

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from larkhouse.functions.sql import literal
+from larkhouse.operators.frames import naive_times
 from larkhouse.plans import gold, staging
 from larkhouse.plans.names import SpeciesNames
 from larkhouse.rules import DEFAULT_RULES, Rules
@@ -38,32 +39,37 @@ class Models:
     @cached_property
     def staged_detections(self) -> DataFrame:
         """Every detection with its UTC time and names."""
-        return staging.stage_detections(self.bronze["detections"], self.names)
+        return naive_times(self._staged)
 
     @cached_property
     def silver_detections(self) -> DataFrame:
         """The staged detections with normalised scientific names."""
         return staging.clean_detections(self.staged_detections)
 
+    @cached_property
+    def readings(self) -> DataFrame:
+        """Every reading with its time as an instant, on which analyses are cheaper than on the silver rows."""
+        return staging.typed_readings(self.bronze["raw_telemetry"])
+
     @cached_property
     def silver_telemetry(self) -> DataFrame:
         """Every reading with its UTC time. Staging gives the same rows, since there is nothing more to clean."""
-        return staging.clean_telemetry(self.bronze["raw_telemetry"])
+        return naive_times(staging.clean_telemetry(self.readings))
 
     @cached_property
     def accepted(self) -> DataFrame:
-        """Each detection that becomes a fact, once, still in UTC and without names."""
+        """Each detection that becomes a fact, once, with its time as an instant and without names."""
         return staging.typed_detections(self.bronze["detections"]).where(gold.is_accepted(self.rules))
 
     @cached_property
     def facts(self) -> DataFrame:
         """The gold fact table."""
-        return gold.detection_facts(self.silver_detections, self.rules)
+        return gold.detection_facts(staging.clean_detections(self._staged), self.rules)
 
     @cached_property
     def enriched(self) -> DataFrame:
         """A full build of the gold table that pairs each accepted detection with its nearest reading."""
-        return gold.enriched_detections(self.accepted, self.silver_telemetry, self.names, self.rules)
+        return gold.enriched_detections(self.accepted, self.readings, self.names, self.rules)
 
     def alerts(self, as_of: datetime) -> DataFrame:
         """The gold table of new-species alerts at a UTC moment."""
@@ -76,3 +82,7 @@ class Models:
     def received_by(self, moment: datetime) -> "Models":
         """Return the models over the rows that had reached the hub by a UTC moment."""
         return self.narrowed(lambda rows: rows.where(f"received_at <= {literal(moment)}"))
+
+    @cached_property
+    def _staged(self) -> DataFrame:
+        return staging.stage_detections(self.bronze["detections"], self.names)

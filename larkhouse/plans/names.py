@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from larkhouse.functions.sql import exprs
 from larkhouse.functions.text import title_case
+from larkhouse.operators.frames import stack
 from larkhouse.operators.graph import connected_components
-from larkhouse.operators.lookups import broadcast_if_small, every_match, smallest_match, stack
+from larkhouse.operators.lookups import broadcast_if_small, every_match, smallest_match
 from larkhouse.sources.scratch import checkpointed
 from larkhouse.sources.taxonomy_json import flatten_responses, tidy_name_pairs, usable_responses
 

@@ -11,7 +11,8 @@ from larkhouse.functions.measurements import TIERS
 from larkhouse.functions.sql import literal
 from larkhouse.operators import checks
 from larkhouse.operators.contracts import check_contract
-from larkhouse.operators.lookups import broadcast_if_small, stack
+from larkhouse.operators.frames import stack
+from larkhouse.operators.lookups import broadcast_if_small
 from larkhouse.operators.parity import Parity, check_parity, fingerprint
 from larkhouse.plans.models import Models
 from larkhouse.schemas import DEVICE, SENSOR_VALUES

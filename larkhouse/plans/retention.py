@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larkhouse.functions.sql import exprs, literal
-from larkhouse.functions.times import epoch_to_utc
+from larkhouse.functions.times import epoch_to_utc, naive
 from larkhouse.operators.ranking import number_rows
 
 BACKUPS_KEPT = 7
@@ -25,6 +25,6 @@ def expired_clips(detections: DataFrame, as_of: datetime, lifetime: timedelta =
     return (
         detections.where("endswith(clip_name, '.wav')")
         .groupBy("device_id", "clip_name")
-        .agg(*exprs(f"{epoch_to_utc('max(detected_at)')} AS last_detected_at_utc", "count(*) AS detections"))
+        .agg(*exprs(f"{naive(epoch_to_utc('max(detected_at)'))} AS last_detected_at_utc", "count(*) AS detections"))
         .where(f"last_detected_at_utc < {literal(as_of - lifetime)}")
     )

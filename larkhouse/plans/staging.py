@@ -52,6 +52,6 @@ def clean_detections(staged: DataFrame) -> DataFrame:
     )
 
 
-def clean_telemetry(bronze: DataFrame) -> DataFrame:
-    """Return the silver readings. A row whose text is no valid time stays, with a null time."""
-    return typed_readings(bronze).selectExpr(*schemas.SILVER_TELEMETRY.names)
+def clean_telemetry(readings: DataFrame) -> DataFrame:
+    """Keep the silver columns of ``typed_readings``. A row whose text is no valid time stays, with a null time."""
+    return readings.selectExpr(*schemas.SILVER_TELEMETRY.names)

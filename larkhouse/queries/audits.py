@@ -29,7 +29,7 @@ LEFT JOIN ({SILVER_TELEMETRY_SQL}) r ON {IN_BAND_SQL}"""
 def readings_in_band(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw detection with each reading of its device within 15 minutes."""
     models = open_models(spark, folder)
-    return audits.readings_in_band(models.bronze["detections"], models.silver_telemetry, models.rules)
+    return audits.readings_in_band(models.bronze["detections"], models.readings, models.rules)
 
 
 READINGS_IN_BAND_SQL = f"""
@@ -41,7 +41,7 @@ FROM {CANDIDATE_PAIRS_SQL}"""
 def nearest_reading(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw detection with its nearest reading and the seconds between them."""
     models = open_models(spark, folder)
-    return audits.nearest_readings(models.bronze["detections"], models.silver_telemetry, models.rules)
+    return audits.nearest_readings(models.bronze["detections"], models.readings, models.rules)
 
 
 NEAREST_READING_SQL = f"""
@@ -53,7 +53,7 @@ FROM {CANDIDATE_PAIRS_SQL} QUALIFY {IS_NEAREST_SQL}"""
 def zone_shift_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per device, how wrong the temperatures are when UTC reading times are misread as local ones."""
     models = open_models(spark, folder)
-    return audits.zone_shift_error(models.accepted, models.silver_telemetry, models.rules)
+    return audits.zone_shift_error(models.accepted, models.readings, models.rules)
 
 
 # DuckDB reads a repeated wall-clock time as its second pass. Going by the hour before gives the first.
@@ -73,8 +73,7 @@ GROUP BY ALL"""
 
 def incremental_drift(spark: SparkSession, folder: str, built_at: datetime = EARLIER_BUILD) -> DataFrame:
     """What a table built at ``built_at`` still lacks after an incremental run, compared with a full build."""
-    models = open_models(spark, folder)
-    return audits.drift_after_next_run(models.received_by(built_at).enriched, models)
+    return audits.drift_since(open_models(spark, folder), built_at)
 
 
 INCREMENTAL_DRIFT_SQL = f"""

@@ -36,7 +36,7 @@ FROM ({DETECTION_FACTS_SQL})"""
 def headline_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the status page's counts and newest times, and read them back. Fails if there is no data."""
     models = open_models(spark, folder)
-    return publish_headline(models.facts, models.silver_telemetry, new_folder(spark, "status"), models.rules.zone_label)
+    return publish_headline(models.facts, models.readings, new_folder(spark, "status"), models.rules.zone_label)
 
 
 HEADLINE_STATS_SQL = f"""

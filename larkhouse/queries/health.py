@@ -15,7 +15,7 @@ SELECT DISTINCT device_id, recorded_at_utc AS instant FROM ({SILVER_TELEMETRY_SQ
 def telemetry_freshness(spark: SparkSession, folder: str, as_of: datetime = LAST_LOAD) -> DataFrame:
     """The devices whose newest reading is more than three hours old."""
     models = open_models(spark, folder)
-    return health.stale_sensors(models.silver_telemetry, as_of, models.rules)
+    return health.stale_sensors(models.readings, as_of, models.rules)
 
 
 STALE_SENSORS_SQL = f"""
@@ -72,7 +72,7 @@ GROUP BY ALL"""
 def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's outages and how many readings each one cost."""
     models = open_models(spark, folder)
-    return health.reading_gaps(models.silver_telemetry, models.rules)
+    return health.reading_gaps(models.readings, models.rules)
 
 
 READING_GAPS_SQL = f"""
@@ -85,7 +85,7 @@ WHERE gap_end >= gap_start + INTERVAL 450 SECONDS"""
 def hourly_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """The hours in which a device took fewer than its twelve readings, empty ones included."""
     models = open_models(spark, folder)
-    return health.short_hours(models.silver_telemetry, models.rules)
+    return health.short_hours(models.readings, models.rules)
 
 
 SHORT_HOURS_SQL = f"""
@@ -99,7 +99,7 @@ FROM hours LEFT JOIN taken USING (device_id, hour_start) GROUP BY ALL HAVING rea
 def outage_lost_detections(spark: SparkSession, folder: str) -> DataFrame:
     """How many detections each long outage should have held, and how many it did."""
     models = open_models(spark, folder)
-    return health.lost_detections(models.accepted, models.silver_telemetry, models.rules)
+    return health.lost_detections(models.accepted, models.readings, models.rules)
 
 
 LOST_DETECTIONS_SQL = f"""

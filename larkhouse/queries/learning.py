@@ -11,7 +11,7 @@ from larkhouse.queries.setup import open_inputs, open_models
 def hourly_activity_model(spark: SparkSession, folder: str) -> DataFrame:
     """The real and the expected number of detections for each device and hour with a reading."""
     models = open_models(spark, folder)
-    return predict_hourly_detections(models.accepted, models.silver_telemetry)
+    return predict_hourly_detections(models.accepted, models.readings)
 
 
 def unlikely_flag_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from larkhouse.jobs import bronze
 from larkhouse.jobs.warehouse import Warehouse
 from larkhouse.operators import merge
 from larkhouse.operators.dedupe import dedupe_and_count
-from larkhouse.operators.lookups import stack
+from larkhouse.operators.frames import stack
 from larkhouse.queries.setup import new_warehouse, open_inputs
 from larkhouse.schemas import DETECTION_KEY
 from larkhouse.session import concurrently
@@ -148,7 +148,8 @@ def bronze_full_reload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RELOAD_REPORT_SQL = """
-SELECT table_name, if(sent = 0, 'refused', 'replaced') AS status, rows_before, if(sent = 0, rows_before, sent) rows_after
+SELECT table_name, if(sent = 0, 'refused', 'replaced') AS status,
+       rows_before, if(sent = 0, rows_before, sent) AS rows_after
 FROM (VALUES ('detections', (SELECT count(*) FROM detections), (SELECT count(*) FROM detections_export)),
              ('raw_telemetry', (SELECT count(*) FROM raw_telemetry), (SELECT count(*) FROM telemetry_export)),
              ('species_labels', (SELECT count(*) FROM species_labels), (SELECT count(*) FROM species_labels)),

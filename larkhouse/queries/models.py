@@ -105,7 +105,8 @@ SECONDS_APART_SQL = "abs(epoch_us(r.recorded_at_utc) - epoch_us(d.detected_at_ut
 
 IS_NEAREST_SQL = f"""row_number() OVER (
     PARTITION BY d.device_id, d.detection_id
-    ORDER BY {SECONDS_APART_SQL}, r.recorded_at_utc, r.enclosure_temp_c, r.enclosure_humidity_pct, r.pressure_hpa) = 1"""
+    ORDER BY {SECONDS_APART_SQL}, r.recorded_at_utc, r.enclosure_temp_c, r.enclosure_humidity_pct, r.pressure_hpa
+) = 1"""
 
 ENRICHED_DETECTIONS_SQL = f"""
 SELECT detection_id, d.device_id, detected_at, common_name, scientific_name, confidence_score, confidence_tier,

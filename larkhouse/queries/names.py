@@ -41,7 +41,8 @@ SELECT label_id, l.scientific_name,
        CASE WHEN l.id IS NULL THEN 'unknown_label' WHEN l.scientific_name IS NULL THEN 'unnamed'
             WHEN lower(l.scientific_name) IN (SELECT lower(scientific_name) FROM taxonomy WHERE common_name NOTNULL)
                 THEN 'taxonomy'
-            WHEN lower(l.scientific_name) IN (SELECT scientific_name FROM species_common_names WHERE common_name NOTNULL)
+            WHEN lower(l.scientific_name) IN (SELECT scientific_name FROM species_common_names
+                                              WHERE common_name NOTNULL)
                 THEN 'name_list'
             ELSE 'fallback' END AS name_source,
        n AS detections

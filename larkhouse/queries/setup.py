@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from larkhouse.jobs.warehouse import Warehouse
 from larkhouse.plans.models import Models
-from larkhouse.session import use_utc
+from larkhouse.session import configure
 from larkhouse.sources.inputs import Inputs
 from larkhouse.sources.scratch import new_folder
 
@@ -18,8 +18,8 @@ FIRST_DAY, LAST_DAY = date(2026, 8, 18), date(2026, 11, 1)
 
 
 def open_inputs(spark: SparkSession, folder: str) -> Inputs:
-    """Switch the session to UTC and open an input folder."""
-    return Inputs(use_utc(spark), folder)
+    """Set the session up and open an input folder."""
+    return Inputs(configure(spark), folder)
 
 
 def open_models(spark: SparkSession, folder: str) -> Models:
@@ -29,4 +29,4 @@ def open_models(spark: SparkSession, folder: str) -> Models:
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """Return an empty warehouse in the shared folder."""
-    return Warehouse(use_utc(spark), new_folder(spark, "warehouse"))
+    return Warehouse(configure(spark), new_folder(spark, "warehouse"))

@@ -50,7 +50,8 @@ LEFT JOIN (SELECT device_id, dataset, max(modified_at) AS last_modified FROM sna
 def sync_detection_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Copy each expected unit's newest detections database to a bronze folder, and log what was copied."""
     inputs = open_inputs(spark, folder)
-    return snapshots.sync_detections(inputs["snapshot_files"], inputs["expected_snapshots"], new_folder(spark, "copies"))
+    files, expected = inputs["snapshot_files"], inputs["expected_snapshots"]
+    return snapshots.sync_detections(files, expected, new_folder(spark, "copies"))
 
 
 SYNCED_DETECTIONS_SQL = """

@@ -14,27 +14,37 @@ UTC_ZONES = ("UTC", "Etc/UTC")
 
 _TIME_ZONE = "spark.sql.session.timeZone"
 _MAX_CONCURRENT_STEPS = 8
-_SETTINGS = {
-    _TIME_ZONE: "UTC",
+
+# Settings that must be made before a session starts.
+_AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that suit the jobs, unless the cluster or the user has made another choice.
+_DEFAULTS = {
+    # Split a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task whose rows span only a few periods writes them side by side, without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A task may keep a sketch per label in memory before it falls back on sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session set up for the library. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("larkhouse").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("larkhouse").config(map={**_AT_START, **(settings or {})})
+    return configure((builder.master(master) if master else builder).getOrCreate())
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Switch a session to UTC, in which casts between naive times and instants lose nothing."""
+def configure(spark: SparkSession) -> SparkSession:
+    """Set a running session up for the library: UTC, in which casts of naive times lose nothing, and its defaults."""
     spark.conf.set(_TIME_ZONE, "UTC")
+    for name, value in _DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -29,5 +29,5 @@ class CsvTable(Table):
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         return scan_csv(self.spark, folders, schema)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, regroup: bool) -> None:
         write_csv(rows, folder, "overwrite")

@@ -10,7 +10,7 @@ from larkhouse.functions.sql import exprs, quote
 from larkhouse.operators import merge
 from larkhouse.operators.contracts import require_columns
 from larkhouse.operators.dedupe import dedupe_by_key, finest_first
-from larkhouse.operators.lookups import with_group_values
+from larkhouse.operators.lookups import is_small, with_group_values
 from larkhouse.schemas import RowKey
 from larkhouse.sources.periods import periods_in
 from larkhouse.sources.scratch import checkpointed
@@ -82,7 +82,7 @@ def upsert_in_place(table: Table, batch: DataFrame, keys: Sequence[str]) -> None
     batch = checkpointed(batch)
     periods = table.periods_of(batch)
     if periods:
-        table.rewrite(merge.upsert(table.read(periods), batch, keys), periods)
+        table.rewrite(merge.upsert(table.read(periods), batch, keys), periods, regroup=not is_small(batch))
 
 
 def append_unseen(table: AppendOnlyTable, batch: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -97,5 +97,6 @@ def _apply(table: Table, changes: DataFrame, key: RowKey) -> DataFrame:
     periods = table.periods_of(merge.both_versions(changes, key))
     replaced = table.read(periods)
     if periods:
-        table.rewrite(merge.apply_diff(replaced, changes, key), periods)
+        # Few changes are broadcast, and then the stored rows go from the old files to the new without a shuffle.
+        table.rewrite(merge.apply_diff(replaced, changes, key), periods, regroup=not is_small(changes))
     return replaced

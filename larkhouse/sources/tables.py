@@ -41,7 +41,7 @@ class Table:
 
     Attributes:
         period: A ``period_of`` expression. A table that is always replaced whole may go without.
-        regroup: Whether rows are shuffled into files of a good size as they are written. A table whose
+        regroup: Whether ``replace`` shuffles the rows into files of a good size. A table whose
             rows already arrive period by period can save that shuffle.
     """
 
@@ -83,17 +83,20 @@ class Table:
 
         ``audit`` sees the written rows before any reader does. If it raises, the old rows stay.
         """
-        folders = self._write_aside(rows, self._current())
+        folders = self._write_aside(rows, self._current(), self.regroup)
         written = self._scan(self._paths(folders), self.schema) if folders else no_rows(self.spark, self.schema)
         if audit:
             audit(written)
         self._switch_to(folders)
         return written
 
-    def rewrite(self, rows: DataFrame, periods: Collection[str], batch_id: int | None = None) -> None:
+    def rewrite(
+        self, rows: DataFrame, periods: Collection[str], batch_id: int | None = None, regroup: bool = True
+    ) -> None:
         """Make ``rows``, which may be computed from this table, the whole content of some periods.
 
         Rows may also fall in periods that the table does not have yet. All periods change at once.
+        Switch ``regroup`` off if the rows still come period by period, as they were read.
         """
         current = self._current()
         if current.columns:
@@ -101,7 +104,7 @@ class Table:
             if current.period != self.period:
                 raise ConfigurationError(f"{self.path} is stored in other periods; replace it whole first")
         kept = {period: name for period, name in current.folders.items() if period not in periods}
-        written = self._write_aside(rows, current)
+        written = self._write_aside(rows, current, regroup)
         if clashes := sorted(kept.keys() & written.keys()):
             raise ValueError(f"{self.path}: rows fall in periods that are not being rewritten: {', '.join(clashes)}")
         self._switch_to(kept | written, current.last_batch if batch_id is None else batch_id)
@@ -113,10 +116,10 @@ class Table:
         current = _Current(self.schema.jsonValue(), self.period, folders, last_batch)
         files.write_note(self.spark, f"{self.path}/current.json", json.dumps(asdict(current)))
 
-    def _write_aside(self, rows: DataFrame, current: _Current) -> dict[str, str]:
+    def _write_aside(self, rows: DataFrame, current: _Current, regroup: bool) -> dict[str, str]:
         in_use = set(current.folders.values())
         name = next(f"v{number}" for number in count() if f"v{number}" not in in_use)
-        self._write(conformed(rows, self.schema, self.path), f"{self.path}/{name}")
+        self._write(conformed(rows, self.schema, self.path), f"{self.path}/{name}", regroup)
         return dict.fromkeys(stored_periods(self.spark, f"{self.path}/{name}") if self.period else [_WHOLE], name)
 
     def _paths(self, folders: dict[str, str]) -> list[str]:
@@ -128,9 +131,9 @@ class Table:
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, regroup: bool) -> None:
         if self.period:
-            write_periods(rows, folder, self.period, "overwrite", self.regroup)
+            write_periods(rows, folder, self.period, "overwrite", regroup)
         else:
             rows.write.parquet(folder, mode="overwrite")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from larkhouse.functions.sql import exprs
 from larkhouse.functions.times import hour_start, iso_to_utc, to_micros
 from larkhouse.operators.filters import filter_time
+from larkhouse.operators.frames import naive_times
 from larkhouse.plans.models import Models
 from larkhouse.schemas import BIGINT, BOOLEAN, DOUBLE, READING_KEY, STRING, TIME, declare
 from larkhouse.sources.loads import append_unseen
@@ -36,7 +37,7 @@ class UniqueReadings(TableStream):
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         timed = readings.selectExpr("* EXCEPT (received_at)", f"{iso_to_utc('recorded_at')} AS recorded_at_utc")
-        return filter_time(timed, "recorded_at_utc")
+        return naive_times(filter_time(timed, "recorded_at_utc"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         append_unseen(self._readings, self._staged(batch), READING_KEY.columns)
@@ -65,7 +66,7 @@ class HourlyCounts(TableStream):
     def prepare(self, detections: DataFrame, readings: DataFrame) -> DataFrame:
         models = Models({"detections": detections, "raw_telemetry": readings}, self.rules)
         heard = models.accepted.selectExpr("device_id", hour_start("detected_at_utc"), "false", "detection_id")
-        taken = filter_time(models.silver_telemetry, "recorded_at_utc").selectExpr(
+        taken = filter_time(models.readings, "recorded_at_utc").selectExpr(
             "device_id", hour_start("recorded_at_utc"), "true", to_micros("recorded_at_utc")
         )
         return heard.union(taken).toDF(*_COUNTED.names)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larkhouse.functions.sql import exprs, literal
 from larkhouse.operators.dedupe import dedupe_by_key
 from larkhouse.operators.filters import filter_time
-from larkhouse.operators.lookups import stack
+from larkhouse.operators.frames import naive_times, stack
 from larkhouse.operators.time_joins import around
 from larkhouse.plans import gold, staging
 from larkhouse.plans.models import Models
@@ -58,8 +58,8 @@ class EnrichedDetections(TableStream):
     def prepare(self, detections: DataFrame, readings: DataFrame) -> DataFrame:
         models = Models({"detections": detections, "raw_telemetry": readings}, self.rules)
         heard = models.accepted.selectExpr("device_id", "detected_at_utc AS time_utc", *_DETECTION.names)
-        taken = models.silver_telemetry.selectExpr("device_id", "recorded_at_utc AS time_utc", *gold.MEASURED)
-        return stack([heard, filter_time(taken, "time_utc")])
+        taken = models.readings.selectExpr("device_id", "recorded_at_utc AS time_utc", *gold.MEASURED)
+        return naive_times(stack([heard, filter_time(taken, "time_utc")]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch, tolerance = self._staged(batch), self.rules.reading_tolerance

@@ -6,8 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from larkhouse.functions.sql import literal
+from larkhouse.operators.frames import naive_times
 from larkhouse.operators.series import merge_spans, slot_spans, with_next_start
-from larkhouse.plans.staging import clean_telemetry
+from larkhouse.plans.staging import typed_readings
 from larkhouse.schemas import BIGINT, DEVICE, TIME, declare
 from larkhouse.sources.periods import periods_between
 from larkhouse.sources.tables import Table
@@ -31,13 +32,13 @@ class DeviceSessions(TableStream):
         return Table(self.spark, f"{self.folder}/sessions", _SESSIONS, self._period("last_reading"))
 
     def prepare(self, readings: DataFrame) -> DataFrame:
-        return clean_telemetry(readings).selectExpr("device_id", "recorded_at_utc")
+        return typed_readings(readings).selectExpr("device_id", "recorded_at_utc")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._sessions.has_batch(batch_id):
             return
         pause = self.rules.max_silence
-        spans = self._staged(slot_spans(batch, "recorded_at_utc", pause, DEVICE))
+        spans = self._staged(naive_times(slot_spans(batch, "recorded_at_utc", pause, DEVICE)))
         arrived, earliest = spans.selectExpr("count(*)", self._period(f"min(first_at) - {literal(pause)}")).first()
         if arrived:
             periods = periods_between(self._sessions.periods(), earliest, None)

@@ -39,12 +39,13 @@ def test_iso_text_is_read_with_its_offset(check):
     invalid = [None, "", "clock not set", "2026", "2026-10-05", "07:05:03", "2026-10-05T07:05", "2026-02-30T00:00:00"]
     invalid += ["0000-01-01T00:00:00+00:00", "2026-10-05T24:00:00", "2026-10-05T07:05:03 EST", "now", "2026-1-5 7:5:3"]
     invalid += ["2026-10-05T07:05:03-05:00 +00:00", "2026-1-5T07:05:03.1+00:00", "2026-10-05T07:05:3Z+00:00"]
-    check(times.iso_to_utc("x"), "string", valid | dict.fromkeys(invalid))
+    check(times.naive(times.iso_to_utc("x")), "string", valid | dict.fromkeys(invalid))
 
 
 def test_epoch_seconds_outside_the_calendar_are_null(check):
     cases = {0: at("1970-01-01"), -1: at("1969-12-31 23:59:59"), 253402300799: at("9999-12-31 23:59:59")}
-    check(times.epoch_to_utc("x"), "bigint", cases | dict.fromkeys([None, 253402300800, -62135596801, 2**63 - 1]))
+    cases |= dict.fromkeys([None, 253402300800, -62135596801, 2**63 - 1])
+    check(times.naive(times.epoch_to_utc("x")), "bigint", cases)
 
 
 def test_two_instants_share_a_local_time_when_the_clocks_go_back(check):
@@ -54,7 +55,7 @@ def test_two_instants_share_a_local_time_when_the_clocks_go_back(check):
 
 def test_a_repeated_or_skipped_local_time_uses_the_offset_before_the_change(check):
     cases = {at("2026-11-01 01:30"): at("2026-11-01 06:30"), at("2026-03-08 02:30"): at("2026-03-08 08:30")}
-    check(times.local_to_utc("x", CHICAGO), "timestamp_ntz", cases)
+    check(times.naive(times.local_to_utc("x", CHICAGO)), "timestamp_ntz", cases)
 
 
 def test_hours_are_floored_also_before_1970(check):

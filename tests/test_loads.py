@@ -123,7 +123,8 @@ def test_an_empty_lookup_stops_the_load_but_not_its_test_mode(spark, warehouse,
 
 
 def test_a_reload_from_an_empty_source_keeps_the_table(warehouse, table, detections):
-    assert rows_of(bronze.reload_bronze(warehouse, {"detections": detections([])})) == [("detections", "refused", 20, 20)]
+    report = bronze.reload_bronze(warehouse, {"detections": detections([])})
+    assert rows_of(report) == [("detections", "refused", 20, 20)]
     assert_same_rows(table.read(), STORED)
 
 

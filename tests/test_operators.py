@@ -89,7 +89,8 @@ def test_a_lookback_counts_from_the_newest_stored_row(spark):
 
 
 def test_search_takes_its_text_literally(spark):
-    rows = literal_rows(spark, [("Say's 100% É", None), ("say's 1000 é", "x"), ("say's 10", "0% é")], "a string, b string")
+    lines = [("Say's 100% É", None), ("say's 1000 é", "x"), ("say's 10", "0% é")]
+    rows = literal_rows(spark, lines, "a string, b string")
     assert rows_of(filters.search_text(rows, "SAY'S 100% é", ["a", "b"])) == [("Say's 100% É", None)]
 
 

@@ -21,7 +21,8 @@ def series(seed, count):
     random, start = Random(seed), at("1970-01-01")
 
     def time(step):
-        return None if random.random() < 0.03 else start + step * random.randint(-150 * SECOND // step, 150 * SECOND // step)
+        steps = 150 * SECOND // step
+        return None if random.random() < 0.03 else start + step * random.randint(-steps, steps)
 
     events = [(number, random.choice((1, 1, 2, None)), time(SECOND)) for number in range(1500)]
     readings = [
@@ -115,6 +116,7 @@ def test_interval_join_leaves_out_both_ends(spark):
     events, start = series(4, 0)[0], at("1970-01-01")
     intervals = [(1, start - 100 * SECOND, start + 7 * SECOND), (1, start, start + 2 * SECOND), (2, start, start)]
     spans = literal_rows(spark, intervals, "device int, opens timestamp_ntz, closes timestamp_ntz")
-    result = interval_join(literal_rows(spark, events, EVENTS), spans, "heard", "opens", "closes", TOLERANCE, ["device"])
+    moments = literal_rows(spark, events, EVENTS)
+    result = interval_join(moments, spans, "heard", "opens", "closes", TOLERANCE, ["device"])
     timed = [event for event in events if event[2]]
     assert_same_rows(result, [(*e, *i[1:]) for e in timed for i in intervals if e[1] == i[0] and i[1] < e[2] < i[2]])
