@@ -48,6 +48,8 @@ _OPTIONS = {
     "warehouse": {"required": True, "help": "folder of the stored bronze, silver and gold tables"},
     "grain": {"choices": GRAINS, "default": "week", "help": "period by which large tables are stored"},
     "output": {"required": True, "help": "folder to write to"},
+    "backups": {"required": True, "help": "folder that the backup command writes to"},
+    "copies": {"help": "folder that sync-uploads writes to, to be read in place of the uploads table"},
     "save_to": {"help": "folder in which to write the whole result as NAME.parquet"},
     "as_of": {"type": moment, "help": "the moment that counts as now, in UTC unless it has an offset"},
     "start": {"type": date.fromisoformat, "help": "first local date"},

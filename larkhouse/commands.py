@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from collections import ChainMap
 from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
 
@@ -12,19 +13,21 @@ from larkhouse import queries
 from larkhouse.errors import ConfigurationError, VerificationFailure
 from larkhouse.jobs import bronze, drills, snapshots
 from larkhouse.jobs import build as builds
-from larkhouse.jobs.backup import SOURCE_TABLES, back_up
+from larkhouse.jobs.backup import SOURCE_TABLES, back_up, restore
 from larkhouse.jobs.publish import publish_dashboard, publish_headline
 from larkhouse.jobs.refresh import refresh as run_refresh
 from larkhouse.jobs.taxonomy import sync_taxonomy
 from larkhouse.jobs.warehouse import Warehouse
+from larkhouse.operators.frames import count_rows
 from larkhouse.plans import audits
 from larkhouse.plans.metrics import DETECTION_METRICS
 from larkhouse.plans.models import Models
 from larkhouse.rules import DEFAULT_RULES
+from larkhouse.session import for_each
 from larkhouse.sources.inputs import Inputs
 from larkhouse.sources.tables import export_parquet
 from larkhouse.streaming.base import read_inbox
-from larkhouse.streaming.counts import HourlyCounts, UniqueReadings
+from larkhouse.streaming.counts import ArrivalDelays, HourlyCounts, UniqueReadings
 from larkhouse.streaming.gold import EnrichedDetections, FirstSightings
 from larkhouse.streaming.ingest import SnapshotIngest
 from larkhouse.streaming.replay import replay
@@ -36,6 +39,7 @@ STREAMS = {
     "enrich": lambda spark, folder, inputs: EnrichedDetections(spark, folder, Models(inputs).names),
     "sightings": lambda spark, folder, inputs: FirstSightings(spark, folder, Models(inputs).names, utc_now),
     "counts": lambda spark, folder, _: HourlyCounts(spark, folder),
+    "delays": lambda spark, folder, _: ArrivalDelays(spark, folder),
     "sessions": lambda spark, folder, _: DeviceSessions(spark, folder),
     "heartbeats": lambda spark, folder, _: HeartbeatAlerts(spark, folder),
 }
@@ -119,9 +123,10 @@ def build_gated(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     return builds.build_gated(warehouse, warehouse.models(), as_of)
 
 
-def build_from_files(inputs: Inputs, warehouse: Warehouse, as_of: datetime) -> None:
+def build_from_files(inputs: Inputs, warehouse: Warehouse, as_of: datetime, copies: str | None) -> None:
     """Build silver and gold straight from the units' databases, without bronze."""
-    builds.build_from_files(warehouse, inputs, as_of)
+    synced = {"snapshot_files": snapshots.synced_copies(inputs.spark, copies)} if copies else {}
+    builds.build_from_files(warehouse, ChainMap(synced, inputs), as_of)
 
 
 def check_data(warehouse: Warehouse, as_of: datetime) -> None:
@@ -160,6 +165,12 @@ def backup(warehouse: Warehouse, output: str, as_of: datetime) -> DataFrame:
     return report
 
 
+def restore_bronze(warehouse: Warehouse, backups: str) -> DataFrame:
+    """Replace the bronze tables by their newest verified backups."""
+    restored = for_each(warehouse.spark, SOURCE_TABLES, lambda name: restore(warehouse.bronze[name], backups, name))
+    return count_rows(restored)
+
+
 def metrics(
     warehouse: Warehouse,
     by: list[str],
@@ -219,6 +230,7 @@ COMMANDS = (
     publish,
     status,
     backup,
+    restore_bronze,
     metrics,
     sql,
     stream,

@@ -5,16 +5,17 @@ import logging
 import re
 from collections.abc import Callable, Mapping
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larkhouse.errors import EmptySource
 from larkhouse.functions.sql import naive_utc
 from larkhouse.operators.parity import compare_checksums
 from larkhouse.plans.retention import BACKUPS_KEPT
-from larkhouse.session import concurrently
+from larkhouse.session import for_each
 from larkhouse.sources import files
 from larkhouse.sources.literals import literal_rows
+from larkhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,7 @@ def back_up(
     path of each expired one, for an operator's own removal or archiving.
     """
     stamp = f"{naive_utc(run_at):%Y%m%d_%H%M%S}"
-    outcomes = concurrently(spark, *(partial(_copy, rows, folder, f"{name}_{stamp}") for name, rows in tables.items()))
+    outcomes = for_each(spark, tables, lambda name: _copy(tables[name], folder, f"{name}_{stamp}"))
 
     backups = {name: list_backups(spark, folder, name) for name in tables}
     retention = {name: {"kept": paths[:keep], "expired": paths[keep:]} for name, paths in backups.items()}
@@ -49,8 +50,15 @@ def back_up(
             for path in lists["expired"]:
                 on_expired(path)
 
-    lines = [(name, stamp, *outcome) for name, outcome in zip(tables, outcomes, strict=True)]
-    return literal_rows(spark, lines, _REPORT)
+    return literal_rows(spark, [(name, stamp, *outcome) for name, outcome in outcomes.items()], _REPORT)
+
+
+def restore(table: Table, folder: str, dataset: str) -> DataFrame:
+    """Replace a table by the newest verified backup of a dataset, and return its rows."""
+    backups = list_backups(table.spark, folder, dataset)
+    if not backups:
+        raise EmptySource(f"{folder} holds no backup of {dataset}")
+    return table.replace(table.spark.read.parquet(backups[0]))
 
 
 def list_backups(spark: SparkSession, folder: str, dataset: str) -> list[str]:

@@ -42,7 +42,7 @@ def rerun_check(spark: SparkSession, models: Models, as_of: datetime, report_fol
 
         def rerun() -> tuple[Row, Row]:
             return check_idempotent(
-                lambda: build.update_enriched(isolated.enriched, models, isolated.silver_telemetry.read()),
+                lambda: build.update_enriched(isolated.enriched, models, as_of, isolated.silver_telemetry.read()),
                 lambda: enriched_fingerprint(isolated.enriched.read()).first(),
             )
 
@@ -64,7 +64,7 @@ def repair_drill(source: DataFrame, damaged: DataFrame, folder: str) -> DataFram
     clone.replace(damaged)
     runs = []
     for run_no in (1, 2):
-        report = bronze.merge_report(clone, merge_snapshot(clone, source, DETECTION_KEY))
+        report = bronze.with_rows_after(merge_snapshot(clone, source, DETECTION_KEY), clone)
         lines = report.selectExpr("device_id", f"{run_no} AS run_no", "inserted", "updated", "deleted", "rows_after")
         runs.append(drill.record(f"run_{run_no}", lines))
     if not compare_checksums(source, clone.read()).first().agree:

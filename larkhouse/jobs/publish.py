@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larkhouse.operators.frames import count_rows
 from larkhouse.plans import dashboard
-from larkhouse.session import concurrently
+from larkhouse.session import for_each
 from larkhouse.sources import files
 from larkhouse.sources.scratch import scratch_scope
 from larkhouse.sources.tables import Table, export_parquet, require_rows
@@ -37,8 +37,7 @@ def publish_dashboard(
     side = "green" if files.read_note(spark, f"{folder}/current") == "blue" else "blue"
 
     def write(outputs: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        steps = (lambda name=name: export_parquet(outputs[name](), f"{folder}/{side}", name) for name in outputs)
-        return dict(zip(outputs, concurrently(spark, *steps), strict=True))
+        return for_each(spark, outputs, lambda name: export_parquet(outputs[name](), f"{folder}/{side}", name))
 
     with scratch_scope(spark):
         extracts = write(

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +14,17 @@ BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Tell, without running a job, whether the files behind some rows are within the broadcast limit."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= BROADCAST_LIMIT_BYTES
+    """Tell from file sizes, without running a job, whether some rows are within the broadcast limit.
+
+    Spark's estimate assumes that no filter drops a row and that a join pairs all rows, so it errs upwards.
+    """
+    return _bytes(rows._jdf.queryExecution().optimizedPlan()) <= BROADCAST_LIMIT_BYTES
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Tell whether all the files that some rows are computed from are together within the broadcast limit."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(_bytes(scans.apply(at)) for at in range(scans.size())) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -65,3 +75,7 @@ def smallest_match(rows: DataFrame, key: str, lookups: Sequence[DataFrame], fall
         smallest = f"least({value}, IF({final}, NULL, {smallest}))"
         added += [value, final]
     return rows.selectExpr(f"* EXCEPT ({', '.join(added)})", f"{smallest} AS {quote(name)}")
+
+
+def _bytes(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))

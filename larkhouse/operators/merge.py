@@ -1,6 +1,7 @@
 """Comparing and combining a stored table with a delivery, as DataFrame results that leave the table alone."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,24 @@ ACCEPTED, REFUSED, NOT_DELIVERED = "accepted", "refused", "not_delivered"
 MIN_SNAPSHOT_RATIO = Fraction(9, 10)
 
 
+@dataclass(frozen=True)
+class MergePlan:
+    """What mirroring a delivery would do.
+
+    Attributes:
+        verdicts: Each sender's line of ``check_snapshot_size``.
+        changes: The lines of ``snapshot_diff`` that change a row of an accepted sender.
+    """
+
+    key: RowKey
+    verdicts: DataFrame
+    changes: DataFrame
+
+    def refused(self) -> DataFrame:
+        """Return the verdicts of the senders whose snapshot is too small to believe."""
+        return self.verdicts.where(f"status = '{REFUSED}'")
+
+
 def check_snapshot_size(
     target: DataFrame, source: DataFrame, key: RowKey, min_ratio: Fraction = MIN_SNAPSHOT_RATIO
 ) -> DataFrame:
@@ -76,13 +95,13 @@ def snapshot_diff(target: DataFrame, source: DataFrame, key: RowKey) -> DataFram
 
 def plan_merge(
     target: DataFrame, source: DataFrame, key: RowKey, min_ratio: Fraction = MIN_SNAPSHOT_RATIO
-) -> tuple[DataFrame, DataFrame]:
-    """Return every sender's verdict, and the lines of ``snapshot_diff`` that change a row of an accepted one."""
+) -> MergePlan:
+    """Check a delivery's columns and sizes now, and describe the changes that mirroring it would make."""
     require_columns(source.schema, target.schema, "the delivery")
     verdicts = checkpointed(check_snapshot_size(target, source, key, min_ratio))
     accepted = verdicts.where(f"status = '{ACCEPTED}'")
     diff = snapshot_diff(rows_of_senders(target, accepted, key), rows_of_senders(source, accepted, key), key)
-    return verdicts, diff.where(f"change_type != '{UNCHANGED}'")
+    return MergePlan(key, verdicts, diff.where(f"change_type != '{UNCHANGED}'"))
 
 
 def describe_diff(diff: DataFrame, key: RowKey) -> DataFrame:

@@ -11,24 +11,17 @@ over several tasks, each of which gets those readings. The result never depends
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from larkhouse.functions.sql import all_of, exprs, quote
+from larkhouse.functions.sql import all_of, quote
 from larkhouse.functions.times import SECOND, slot_number, to_micros, whole_seconds
 from larkhouse.operators.dedupe import dedupe_by_key, ordered_fields
 from larkhouse.operators.filters import filter_time
 from larkhouse.operators.frames import stack
-from larkhouse.operators.lookups import is_small
-from larkhouse.sources.literals import literal_rows
-
-# Rows in a block from which it counts as crowded, and the events that each of its parts then gets.
-CROWDED_ROWS = 100_000
+from larkhouse.operators.lookups import reads_little
+from larkhouse.operators.skew import crowded_groups
 
 _TOLERANCES_PER_BLOCK = 32
-_SAMPLES_PER_CROWD = 50
-_MAX_CROWDS = 10_000
-_MAX_PARTS = 4096
 
 
 def nearest_join(
@@ -52,9 +45,10 @@ def nearest_join(
     asking = _in_blocks(events, slot_number(quote(event_time), block), keys)
     offered = _offer(filter_time(readings, reading_time), quote(reading_time), values, reach, keys)
     partition = ["_group", "_block", *by]
-    if not (is_small(events) and is_small(readings)):
-        crowds = _crowded_blocks(asking, _in_blocks(readings, slot_number(quote(reading_time), block), keys))
-        if crowds:
+    if not (reads_little(events) and reads_little(readings)):
+        taken = _in_blocks(readings, slot_number(quote(reading_time), block), keys).selectExpr("_group", "false")
+        crowds = crowded_groups(asking.selectExpr("_group", "true AS _is_event").union(taken), "_group", "_is_event")
+        if crowds is not None:
             asking, offered = _split_crowds(asking, offered, crowds, partition)
             partition.append("_part")
 
@@ -106,24 +100,9 @@ def _choose(timeline: DataFrame, partition: Sequence[str], reach: int) -> DataFr
     return in_band.selectExpr("*", f"IF(_before IS NULL OR {later_is_nearer}, _after, _before) AS _nearest")
 
 
-def _crowded_blocks(events: DataFrame, readings: DataFrame) -> list[Row]:
-    """Return the number of ``_parts`` for each crowded ``_group``.
-
-    The list is cut off at ``_MAX_CROWDS``, which makes it safe to broadcast. A block that misses it holds
-    less than one row in that many, which one task can take.
-    """
-    rows = events.selectExpr("_group", "true AS _is_event").union(readings.selectExpr("_group", "false"))
-    parts = f"int(least(count_if(_is_event) DIV {_SAMPLES_PER_CROWD} + 1, {_MAX_PARTS})) AS _parts"
-    sampled = rows.sample(min(1.0, _SAMPLES_PER_CROWD / CROWDED_ROWS), seed=1)
-    counted = sampled.groupBy("_group").agg(*exprs("count(*) AS _samples", parts))
-    crowded = counted.where(f"_samples >= {_SAMPLES_PER_CROWD}").orderBy(F.desc("_samples"))
-    return crowded.drop("_samples").take(_MAX_CROWDS)
-
-
 def _split_crowds(
-    events: DataFrame, readings: DataFrame, crowded: list[Row], partition: Sequence[str]
+    events: DataFrame, readings: DataFrame, crowds: DataFrame, partition: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    crowds = F.broadcast(literal_rows(events.sparkSession, crowded, "_group int, _parts int"))
     part = f"coalesce(pmod(hash({', '.join(map(quote, events.columns))}), _parts), 0) AS _part"
     dealt = events.join(crowds, "_group", "left").selectExpr("* EXCEPT (_parts)", part)
 

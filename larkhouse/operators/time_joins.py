@@ -7,6 +7,7 @@ The two sides must share no column names but those in ``by``.
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 from larkhouse.functions.sql import all_of, quote
 from larkhouse.functions.times import MICROSECOND, slot_number, to_micros
 from larkhouse.operators.filters import filter_time
-from larkhouse.operators.lookups import as_lookup, broadcast_if_small
+from larkhouse.operators.frames import stack
+from larkhouse.operators.lookups import as_lookup, broadcast_if_small, reads_little
 from larkhouse.operators.series import explode_range
+from larkhouse.operators.skew import crowded_groups
 from larkhouse.sources.scratch import checkpointed
 
 
@@ -36,7 +39,13 @@ def band_join(
         .selectExpr("*", f"{at} - {reach} AS _from", f"{at} + {reach} AS _to", f"{first_cell} AS _first_cell")
         .selectExpr("* EXCEPT (_first_cell)", "explode(array(_first_cell, _first_cell + 1)) AS _cell")
     )
-    return _join_ranges(events, bands, event_time, 2 * tolerance, by, "left")
+    join = partial(_join_ranges, events, time=event_time, cell=2 * tolerance, by=by)
+    cells = readings.selectExpr(f"hash({', '.join([first_cell, *map(quote, by)])}) AS _group")
+    if reads_little(readings) or crowded_groups(cells, "_group") is None:
+        return join(bands, how="left")
+    # Spark splits a crowded cell on either side of an inner join, but only on the left side of a left join.
+    covered = bands.selectExpr(*map(quote, by), "_cell", "_from", "_to").distinct()
+    return stack([join(bands, how="inner"), join(covered, how="left_anti")])
 
 
 def interval_join(

@@ -10,13 +10,12 @@ from larkhouse.functions.measurements import celsius_to_fahrenheit, confidence_t
 from larkhouse.functions.sql import literal
 from larkhouse.functions.text import alert_message, normalize_name
 from larkhouse.functions.times import DAY, utc_to_local
-from larkhouse.operators.filters import in_trailing_window, lookback_cutoffs, lookback_filter, outside_dates
+from larkhouse.operators.filters import filter_time, in_trailing_window, lookback_filter, outside_dates
 from larkhouse.operators.frames import replace_columns
 from larkhouse.operators.nearest import nearest_join
 from larkhouse.operators.ranking import first_occurrences, first_seen
 from larkhouse.plans.names import SpeciesNames
 from larkhouse.rules import Rules
-from larkhouse.sources.scratch import checkpointed
 
 ALERT_TYPE = "NEW_SPECIES_UNLOCKED"
 
@@ -60,13 +59,12 @@ def enriched_detections(accepted: DataFrame, readings: DataFrame, names: Species
 
 
 def enriched_lookback(
-    accepted: DataFrame, readings: DataFrame, names: SpeciesNames, rules: Rules, target: DataFrame
+    accepted: DataFrame, readings: DataFrame, names: SpeciesNames, rules: Rules, cutoffs: DataFrame
 ) -> DataFrame:
-    """Enrich afresh each device's detections from ``rules.lookback`` before its newest row in ``target``.
+    """Enrich afresh each device's detections from its local time in ``lookback_cutoffs`` on.
 
     Older detections that arrive late are missed until a full build; ``audits.incremental_drift`` finds them.
     """
-    cutoffs = checkpointed(lookback_cutoffs(target, "detected_at", rules.lookback, schemas.DEVICE))
     in_local_time = accepted.selectExpr("*", f"{local_time(rules)} AS _local")
     recent = lookback_filter(in_local_time, cutoffs, "_local", schemas.DEVICE)
     # The cutoff is a local time and the readings are in UTC. No zone is a whole day away from it.
@@ -85,8 +83,9 @@ def new_species_alerts(facts: DataFrame, as_of: datetime, rules: Rules) -> DataF
 
     The first sighting is taken over all tiers, so a species first heard at a low score never alerts.
     """
-    firsts = first_occurrences(facts, ["scientific_name"], "detected_at")
-    return firsts.where(is_news("detected_at", as_of, rules)).selectExpr(
+    firsts = first_seen(facts, ["scientific_name"], "detected_at")
+    recent = filter_time(facts, "detected_at").where(is_news("detected_at", as_of, rules))
+    return recent.join(firsts, ["detected_at", "scientific_name"], "left_semi").selectExpr(
         "detection_id",
         "device_id",
         "detected_at",

@@ -1,12 +1,13 @@
 """Is each device alive, complete and on time? Every time here is in UTC."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from larkhouse.functions.sql import exprs, literal
 from larkhouse.functions.times import DAY, MICROSECOND, naive, slot_number, to_micros
-from larkhouse.operators.checks import stale_series
+from larkhouse.operators.checks import freshness
 from larkhouse.operators.filters import filter_time
 from larkhouse.operators.frames import naive_times, stack
 from larkhouse.operators.series import find_gaps, incomplete_hours
@@ -21,8 +22,9 @@ from larkhouse.sources.scratch import checkpointed
 
 def stale_sensors(readings: DataFrame, as_of: datetime, rules: Rules) -> DataFrame:
     """List the devices whose newest reading is older than ``rules.freshness``."""
-    return stale_series(readings, "recorded_at_utc", as_of, rules.freshness, DEVICE).selectExpr(
-        "device_id", f"{naive('newest')} AS most_recent_reading_utc", f"{literal(as_of)} AS checked_at_utc"
+    fresh = freshness("readings", "recorded_at_utc", as_of, rules.freshness, DEVICE)
+    return fresh.violations({"readings": readings}).selectExpr(
+        "device_id", f"{naive('found')} AS most_recent_reading_utc", f"{literal(as_of)} AS checked_at_utc"
     )
 
 
@@ -71,20 +73,25 @@ def daily_health(models: Models) -> DataFrame:
 
 def late_arrivals(models: Models) -> DataFrame:
     """Measure how late each device's rows reach the hub. Incremental runs can miss those later than the lookback."""
-
-    def delays(name: str, rows: DataFrame, time: str) -> DataFrame:
-        delay = f"{to_micros('received_at')} - {to_micros(time)}"
-        return rows.selectExpr(f"'{name}' AS table_name", "device_id", f"{delay} AS delay")
-
-    of_detections = delays("detections", typed_detections(models.bronze["detections"]), "detected_at_utc")
-    of_readings = delays("raw_telemetry", models.readings, "recorded_at_utc")
     figures = exprs(
         "count(delay) AS timed_rows",
         f"count_if(delay > {models.rules.lookback // MICROSECOND}) AS late_rows",
         "count_if(delay < 0) AS future_rows",
         "max(delay) DIV 1000000 AS max_delay_seconds",
     )
-    return of_detections.union(of_readings).groupBy("table_name", "device_id").agg(*figures)
+    return _delays(models).groupBy("table_name", "device_id").agg(*figures)
+
+
+def lookback_coverage(models: Models, days: Sequence[int]) -> DataFrame:
+    """Show per table what share of the fleet's timed rows arrives within each candidate lookback, in one pass."""
+    options = ", ".join(f"struct({length}, count_if(delay > {length * DAY // MICROSECOND}))" for length in days)
+    return (
+        _delays(models)
+        .groupBy("table_name")
+        .agg(*exprs("count(delay) AS timed_rows", f"array({options}) AS options"))
+        .selectExpr("table_name", "inline(options) AS (lookback_days, later_rows)", "timed_rows")
+        .selectExpr("*", "1 - try_divide(later_rows, timed_rows) AS covered_share")
+    )
 
 
 def reading_gaps(readings: DataFrame, rules: Rules) -> DataFrame:
@@ -123,6 +130,17 @@ def lost_detections(accepted: DataFrame, readings: DataFrame, rules: Rules) -> D
     return stack([expected, observed]).groupBy(outages.columns).agg(*totals)
 
 
+def _delays(models: Models) -> DataFrame:
+    """Return for each row of both event tables the microseconds from its own time to its arrival."""
+
+    def of_table(name: str, rows: DataFrame, time: str) -> DataFrame:
+        delay = f"{to_micros('received_at')} - {to_micros(time)}"
+        return rows.selectExpr(f"'{name}' AS table_name", "device_id", f"{delay} AS delay")
+
+    of_detections = of_table("detections", typed_detections(models.bronze["detections"]), "detected_at_utc")
+    return of_detections.union(of_table("raw_telemetry", models.readings, "recorded_at_utc"))
+
+
 def _detections_per_reading(accepted: DataFrame, readings: DataFrame) -> DataFrame:
     instants = filter_time(readings.selectExpr("device_id", "recorded_at_utc"), "recorded_at_utc").distinct()
     return (

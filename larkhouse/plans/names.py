@@ -40,14 +40,15 @@ class SpeciesNames:
         return self._resolve(rows, smallest_match)
 
     def _resolve(self, rows: DataFrame, match: Callable[..., DataFrame]) -> DataFrame:
-        derived = ("lower(scientific_name) AS _key", f"{title_case('scientific_name')} AS _fallback")
+        key, fallback = "lower(scientific_name) AS _key", title_case("scientific_name")
         if self.labels is None:
-            keyed = rows.selectExpr("*", *derived)
+            keyed = rows.selectExpr("*", key)
         else:
-            labels = self.labels.selectExpr("id AS label_id", "scientific_name", *derived)
-            keyed = rows.join(broadcast_if_small(labels), "label_id", "left")
+            # Both are worked out once per label, not once per detection.
+            labels = self.labels.selectExpr("id AS label_id", "scientific_name", key, f"{fallback} AS _fallback")
+            keyed, fallback = rows.join(broadcast_if_small(labels), "label_id", "left"), "_fallback"
         lookups = [stage_taxonomy(self.taxonomy), self.name_list.selectExpr("scientific_name", "common_name")]
-        return match(keyed, "_key", lookups, "_fallback", "common_name").drop("_key", "_fallback")
+        return match(keyed, "_key", lookups, fallback, "common_name").drop("_key", "_fallback")
 
 
 def name_coverage(detections: DataFrame, names: SpeciesNames) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the retention rules would remove. These reports only list; removal is left to the storage's own tools."""
+"""Reports on backups and audio clips. They only list; removal is left to the storage's own tools."""
 
 from datetime import datetime, timedelta
 
@@ -6,20 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larkhouse.functions.sql import exprs, literal
-from larkhouse.functions.times import epoch_to_utc, naive
+from larkhouse.functions.times import DAY, epoch_to_utc, naive
 from larkhouse.operators.ranking import number_rows
+from larkhouse.operators.series import find_gaps
 
 BACKUPS_KEPT = 7
 CLIP_LIFETIME = timedelta(days=90)
 
+# SQLite's side files are no backups: they neither count nor expire.
+_IS_BACKUP = "NOT (endswith(path, '-wal') OR endswith(path, '-shm'))"
+_SERIES = ("device_id", "dataset")
+
 
 def expired_backups(manifest: DataFrame, keep: int = BACKUPS_KEPT) -> DataFrame:
-    """List all but the newest backups of each device and dataset. SQLite's side files neither count nor expire."""
-    backups = manifest.where("NOT (endswith(path, '-wal') OR endswith(path, '-shm'))")
-    ranked = number_rows(backups, [F.desc("stamp"), F.desc("path")], "age_rank", by=["device_id", "dataset"])
+    """List all but the newest backups of each device and dataset."""
+    ranked = number_rows(manifest.where(_IS_BACKUP), [F.desc("stamp"), F.desc("path")], "age_rank", _SERIES)
     return ranked.where(f"age_rank > {keep}").selectExpr(*manifest.columns, "int(age_rank) AS age_rank")
 
 
+def missed_backups(manifest: DataFrame) -> DataFrame:
+    """List the runs of nights, between two backups of a device and dataset, that have none. Empty files don't count."""
+    nights = manifest.where(f"{_IS_BACKUP} AND NOT size_bytes <=> 0").selectExpr(
+        *_SERIES, r"try_to_date(regexp_extract(stamp, r'^(\d{8})_', 1), 'yyyyMMdd') AS night"
+    )
+    return find_gaps(nights, "night", DAY, _SERIES).selectExpr(
+        *_SERIES, "gap_start + 1 AS first_missed", "gap_end - 1 AS last_missed", "missing_readings AS missed_nights"
+    )
+
+
 def expired_clips(detections: DataFrame, as_of: datetime, lifetime: timedelta = CLIP_LIFETIME) -> DataFrame:
     """List the ``.wav`` clips whose last detection is older than ``lifetime``. A clip without any time is kept."""
     return (

@@ -92,8 +92,8 @@ def incremental_replay(spark: SparkSession, folder: str, as_of: datetime = LAST_
 def orphaned_enriched_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched rows that merging the delivery would leave without a fact."""
     models = open_models(spark, folder)
-    _, changes = plan_merge(models.bronze["detections"], models.bronze["detections_export"], DETECTION_KEY)
-    return audits.orphaned_by(changes, models.rules)
+    plan = plan_merge(models.bronze["detections"], models.bronze["detections_export"], DETECTION_KEY)
+    return audits.orphaned_by(plan.changes, models.rules)
 
 
 ORPHANED_ROWS_SQL = f"""

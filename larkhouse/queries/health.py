@@ -1,5 +1,6 @@
 """Whether each device is alive, complete and on time."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,15 +59,28 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     return health.late_arrivals(open_models(spark, folder))
 
 
+ARRIVALS_SQL = f"""
+SELECT 'detections' AS table_name, device_id, detected_at_utc AS own_time, received_at FROM ({JUDGED_DETECTIONS_SQL})
+UNION ALL SELECT 'raw_telemetry', device_id, {READING_TIME_SQL}, received_at FROM raw_telemetry"""
+
 LATE_ARRIVALS_SQL = f"""
 SELECT table_name, device_id, count(own_time) AS timed_rows,
        count(*) FILTER (received_at > own_time + INTERVAL 48 HOURS) AS late_rows,
        count(*) FILTER (received_at < own_time) AS future_rows,
        max(date_sub('second', own_time, received_at)) AS max_delay_seconds
-FROM (SELECT 'detections' AS table_name, device_id, detected_at_utc AS own_time, received_at
-      FROM ({JUDGED_DETECTIONS_SQL})
-      UNION ALL SELECT 'raw_telemetry', device_id, {READING_TIME_SQL}, received_at FROM raw_telemetry)
-GROUP BY ALL"""
+FROM ({ARRIVALS_SQL}) GROUP BY ALL"""
+
+
+def lookback_coverage(spark: SparkSession, folder: str, days: Sequence[int] = (1, 2, 4, 7, 14, 28)) -> DataFrame:
+    """What share of the rows arrives within each of several lookbacks, to choose one for incremental runs."""
+    return health.lookback_coverage(open_models(spark, folder), days)
+
+
+LOOKBACK_COVERAGE_SQL = f"""
+SELECT table_name, lookback_days, count(*) FILTER (received_at > own_time + to_days(lookback_days)) AS later_rows,
+       count(own_time) AS timed_rows, 1 - later_rows / nullif(timed_rows, 0) AS covered_share
+FROM (SELECT *, unnest([1, 2, 4, 7, 14, 28]) AS lookback_days FROM ({ARRIVALS_SQL}))
+GROUP BY table_name, lookback_days"""
 
 
 def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:

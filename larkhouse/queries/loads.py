@@ -167,5 +167,4 @@ def _prepared(spark: SparkSession, folder: str, *tables: str) -> tuple[Warehouse
 
 def _merged(spark: SparkSession, folder: str, name: str) -> DataFrame:
     warehouse, delivery = _prepared(spark, folder, name)
-    bronze.merge_export(warehouse, name, delivery[name])
-    return warehouse.bronze[name].read()
+    return bronze.merge_export(warehouse, name, delivery[name])

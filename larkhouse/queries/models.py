@@ -119,8 +119,8 @@ QUALIFY {IS_NEAREST_SQL}"""
 def gold_enriched_incremental(spark: SparkSession, folder: str, built_at: datetime = EARLIER_BUILD) -> DataFrame:
     """Build the enriched table from what had arrived by ``built_at``, update it by one incremental run, and read it."""
     models, table = open_models(spark, folder), new_warehouse(spark).enriched
-    update_enriched(table, models.received_by(built_at))
-    update_enriched(table, models)
+    update_enriched(table, models.received_by(built_at), built_at)
+    update_enriched(table, models, LAST_LOAD)
     return table.read()
 
 

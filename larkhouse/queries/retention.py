@@ -34,6 +34,20 @@ SELECT *, row_number() OVER (PARTITION BY device_id, dataset ORDER BY stamp DESC
 FROM backup_manifest WHERE path[-4:] NOT IN ('-wal', '-shm') QUALIFY age_rank > 7"""
 
 
+def missed_backups(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs of nights in which a unit took no backup of a dataset."""
+    return retention.missed_backups(open_inputs(spark, folder)["backup_manifest"])
+
+
+MISSED_BACKUPS_SQL = """
+SELECT device_id, dataset, night + 1 AS first_missed,
+       lead(night) OVER (PARTITION BY device_id, dataset ORDER BY night) - 1 AS last_missed,
+       last_missed - night AS missed_nights
+FROM (SELECT *, try_strptime(stamp[:9], '%Y%m%d_')::DATE AS night FROM backup_manifest
+      WHERE path[-4:] NOT IN ('-wal', '-shm') AND size_bytes IS DISTINCT FROM 0)
+QUALIFY missed_nights > 0"""
+
+
 def clip_expiry(spark: SparkSession, folder: str, as_of: datetime = datetime(2026, 12, 1)) -> DataFrame:
     """The audio clips that a 90-day lifecycle rule would remove."""
     return retention.expired_clips(open_inputs(spark, folder)["detections"], as_of)

@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from larkhouse.queries.health import READING_INSTANTS_SQL
-from larkhouse.queries.models import DETECTION_FACTS_SQL, JUDGED_DETECTIONS_SQL, SILVER_TELEMETRY_SQL
+from larkhouse.queries.models import DETECTION_FACTS_SQL, JUDGED_DETECTIONS_SQL, READING_TIME_SQL, SILVER_TELEMETRY_SQL
 from larkhouse.queries.setup import LAST_LOAD, open_inputs, open_models
 from larkhouse.sources.scratch import new_folder
-from larkhouse.streaming.counts import HourlyCounts, UniqueReadings
+from larkhouse.streaming.counts import ArrivalDelays, HourlyCounts, UniqueReadings
 from larkhouse.streaming.gold import EnrichedDetections, FirstSightings
 from larkhouse.streaming.ingest import SnapshotIngest
 from larkhouse.streaming.replay import replay
@@ -90,3 +90,15 @@ SELECT device_id, received_at AS silent_since, received_at + INTERVAL 30 MINUTES
        lead(received_at) OVER (PARTITION BY device_id ORDER BY received_at) AS recovered_at
 FROM (SELECT DISTINCT device_id, received_at FROM raw_telemetry)
 QUALIFY coalesce(recovered_at, TIMESTAMP '2026-11-02') > alert_at"""
+
+
+def stream_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each device's received and delayed readings per hour of arrival, to see backlogs as they are flushed."""
+    inputs = open_inputs(spark, folder)
+    return replay(ArrivalDelays(spark, new_folder(spark, "stream")), inputs)
+
+
+ARRIVAL_DELAYS_SQL = f"""
+SELECT device_id, date_trunc('hour', received_at) AS hour_start, count(*) AS received,
+       count(*) FILTER (delay > 180 * 60) AS delayed, max(delay) AS max_delay_seconds
+FROM (SELECT *, date_sub('second', {READING_TIME_SQL}, received_at) AS delay FROM raw_telemetry) GROUP BY ALL"""

@@ -71,3 +71,9 @@ def sync_telemetry_snapshots(spark: SparkSession, folder: str, as_of: datetime =
 def export_snapshot_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Export the tables of every unit's newest databases to Parquet, and count them back."""
     return snapshots.export_newest(open_inputs(spark, folder)["snapshot_files"], new_folder(spark, "exports"))
+
+
+def unit_label_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """The heard labels that a unit's own database names otherwise than the hub's label table."""
+    inputs = open_inputs(spark, folder)
+    return uploads.label_mismatches(inputs["snapshot_files"], inputs["species_labels"])

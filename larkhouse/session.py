@@ -1,8 +1,9 @@
 """Spark session set-up, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,10 +21,14 @@ _AT_START = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and micro-batches repeat the same stages, whose generated code then stays compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Settings that suit the jobs, unless the cluster or the user has made another choice.
 _DEFAULTS = {
+    # Equal stages share their generated code, wherever they stand in a plan.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task whose rows span only a few periods writes them side by side, without sorting them first.
@@ -63,3 +68,9 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def for_each(spark: SparkSession, names: Iterable[str], step: Callable[[str], Any]) -> dict[str, Any]:
+    """Run one step for each name, all at once as in ``concurrently``, and return the results by name."""
+    names = list(names)
+    return dict(zip(names, concurrently(spark, *(partial(step, name) for name in names)), strict=True))

@@ -1,7 +1,6 @@
 """Loading a delivery into a stored table. Only periods with a changed row are written, so a rerun writes nothing."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -17,43 +16,24 @@ from larkhouse.sources.scratch import checkpointed
 from larkhouse.sources.tables import AppendOnlyTable, Table
 
 
-@dataclass(frozen=True)
-class Merged:
-    """What a merge did.
-
-    Attributes:
-        verdicts: Each sender's line of ``check_snapshot_size``.
-        changes: The applied lines of ``snapshot_diff``.
-        replaced: The earlier rows of the periods that were rewritten.
-    """
-
-    key: RowKey
-    verdicts: DataFrame
-    changes: DataFrame
-    replaced: DataFrame
-
-    def refused(self) -> DataFrame:
-        """Return the verdicts of the senders whose snapshot was too small to believe."""
-        return self.verdicts.where(f"status = '{merge.REFUSED}'")
-
-    def stats(self) -> DataFrame:
-        """Return each sender's verdict with the rows ``inserted``, ``updated`` and ``deleted`` for it."""
-        stats = merge.merge_stats(self.replaced, self.changes, self.key)
-        counts = (f"coalesce({name}, 0) AS {name}" for name in ("inserted", "updated", "deleted"))
-        joined = self.verdicts.join(stats, list(self.key.sender) or None, "left")
-        return joined.selectExpr(*map(quote, self.key.sender), "status", "source_rows", "rows_before", *counts)
-
-
 def merge_snapshot(
     table: Table, source: DataFrame, key: RowKey, min_ratio: Fraction = merge.MIN_SNAPSHOT_RATIO
-) -> Merged:
+) -> DataFrame:
     """Mirror each sender's full snapshot: insert its new rows, update its changed ones and delete its missing ones.
 
     A sender whose snapshot is empty or smaller than ``min_ratio`` of its stored rows keeps those untouched.
+    Returns the report of ``apply_merge``.
     """
-    verdicts, changes = merge.plan_merge(table.read(), source, key, min_ratio)
-    changes = checkpointed(changes)
-    return Merged(key, verdicts, changes, _apply(table, changes, key))
+    return apply_merge(table, merge.plan_merge(table.read(), source, key, min_ratio))
+
+
+def apply_merge(table: Table, plan: merge.MergePlan) -> DataFrame:
+    """Carry a plan out, and return each sender's verdict with its rows ``inserted``, ``updated`` and ``deleted``."""
+    changes, sender = checkpointed(plan.changes), list(plan.key.sender)
+    stats = merge.merge_stats(_apply(table, changes, plan.key), changes, plan.key)
+    counts = (f"coalesce({name}, 0) AS {name}" for name in ("inserted", "updated", "deleted"))
+    report = plan.verdicts.join(stats, sender or None, "left")
+    return report.selectExpr(*map(quote, sender), "status", "source_rows", "rows_before", *counts)
 
 
 def mirror_senders(table: Table, source: DataFrame, senders: DataFrame, key: RowKey) -> None:
@@ -79,7 +59,7 @@ def upsert_rows(table: Table, batch: DataFrame, key: RowKey) -> None:
 
 def upsert_in_place(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """Upsert rows that never move to another period, reading only the periods of the batch."""
-    batch = checkpointed(batch)
+    batch = checkpointed(batch, table.spark)
     periods = table.periods_of(batch)
     if periods:
         table.rewrite(merge.upsert(table.read(periods), batch, keys), periods, regroup=not is_small(batch))
@@ -94,6 +74,7 @@ def append_unseen(table: AppendOnlyTable, batch: DataFrame, keys: Sequence[str])
 
 
 def _apply(table: Table, changes: DataFrame, key: RowKey) -> DataFrame:
+    """Rewrite the periods that some changes touch, and return the rows that those held before."""
     periods = table.periods_of(merge.both_versions(changes, key))
     replaced = table.read(periods)
     if periods:

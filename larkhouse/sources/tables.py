@@ -27,12 +27,12 @@ _WHOLE = "all"
 
 @dataclass(frozen=True)
 class _Current:
-    """What ``current.json`` says: the stored columns, and the folder that holds each period."""
+    """What ``current.json`` says: the stored columns, the folder of each period, and who wrote last."""
 
     columns: dict | None = None
     period: str | None = None
     folders: dict[str, str] = field(default_factory=dict)
-    last_batch: int = -1
+    run: int | str | None = None
 
 
 @dataclass(frozen=True, eq=False)
@@ -63,9 +63,9 @@ class Table:
         """List the periods in which some rows belong."""
         return periods_in(rows, self.period or f"'{_WHOLE}'")
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Tell whether a stream's micro-batch has been written, so that a restart does not apply it twice."""
-        return batch_id <= self._current().last_batch
+    def was_written_by(self, run: int | str) -> bool:
+        """Tell whether a run or micro-batch made the last ``rewrite``, so that a restart does not apply it twice."""
+        return self._current().run == run
 
     def folders(self) -> list[str]:
         """List the folders that hold the current rows, for readers outside this library."""
@@ -91,7 +91,7 @@ class Table:
         return written
 
     def rewrite(
-        self, rows: DataFrame, periods: Collection[str], batch_id: int | None = None, regroup: bool = True
+        self, rows: DataFrame, periods: Collection[str], run: int | str | None = None, regroup: bool = True
     ) -> None:
         """Make ``rows``, which may be computed from this table, the whole content of some periods.
 
@@ -107,13 +107,13 @@ class Table:
         written = self._write_aside(rows, current, regroup)
         if clashes := sorted(kept.keys() & written.keys()):
             raise ValueError(f"{self.path}: rows fall in periods that are not being rewritten: {', '.join(clashes)}")
-        self._switch_to(kept | written, current.last_batch if batch_id is None else batch_id)
+        self._switch_to(kept | written, run)
 
     def _current(self) -> _Current:
         return _Current(**json.loads(files.read_note(self.spark, f"{self.path}/current.json") or "{}"))
 
-    def _switch_to(self, folders: dict[str, str], last_batch: int = -1) -> None:
-        current = _Current(self.schema.jsonValue(), self.period, folders, last_batch)
+    def _switch_to(self, folders: dict[str, str], run: int | str | None = None) -> None:
+        current = _Current(self.schema.jsonValue(), self.period, folders, run)
         files.write_note(self.spark, f"{self.path}/current.json", json.dumps(asdict(current)))
 
     def _write_aside(self, rows: DataFrame, current: _Current, regroup: bool) -> dict[str, str]:

@@ -1,16 +1,16 @@
-"""Streams that count or keep each row once, however often and however late it is delivered."""
+"""Streams that keep or count delivered rows, however often and however late they come."""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from larkhouse.functions.sql import exprs
-from larkhouse.functions.times import hour_start, iso_to_utc, to_micros
+from larkhouse.functions.times import hour_start, iso_to_utc, naive, seconds_between, to_micros, whole_seconds
 from larkhouse.operators.filters import filter_time
 from larkhouse.operators.frames import naive_times
 from larkhouse.plans.models import Models
 from larkhouse.schemas import BIGINT, BOOLEAN, DOUBLE, READING_KEY, STRING, TIME, declare
-from larkhouse.sources.loads import append_unseen
+from larkhouse.sources.loads import append_unseen, upsert_in_place
 from larkhouse.sources.tables import AppendOnlyTable, Table
 from larkhouse.streaming.base import TableStream
 
@@ -24,6 +24,7 @@ _READINGS = declare(
 )
 _COUNTED = declare(device_id=BIGINT, hour_start=TIME, is_reading=BOOLEAN, identity=BIGINT)
 _COUNTS = declare(device_id=BIGINT, hour_start=TIME, detections=BIGINT, readings=BIGINT)
+_DELAYS = declare(device_id=BIGINT, hour_start=TIME, received=BIGINT, delayed=BIGINT, max_delay_seconds=BIGINT)
 
 
 class UniqueReadings(TableStream):
@@ -79,3 +80,39 @@ class HourlyCounts(TableStream):
 
     def result(self) -> DataFrame:
         return self._counts.read()
+
+
+class ArrivalDelays(TableStream):
+    """Counts per device and hour of arrival the readings received, and those older than ``rules.freshness``.
+
+    A burst of delayed readings is a device flushing its backlog. The hub stamps arrivals in order, so here
+    a watermark loses nothing, and lets Spark's state store forget each hour once it is over.
+    """
+
+    inputs = ("raw_telemetry",)
+    output_mode = "update"
+
+    @cached_property
+    def _delays(self) -> Table:
+        return Table(self.spark, f"{self.folder}/delays", _DELAYS, self._period("hour_start"))
+
+    def prepare(self, readings: DataFrame) -> DataFrame:
+        delay = seconds_between(iso_to_utc("recorded_at"), "received_at")
+        figures = exprs(
+            "count(*) AS received",
+            f"count_if(delay > {whole_seconds(self.rules.freshness)}) AS delayed",
+            "max(delay) AS max_delay_seconds",
+        )
+        return (
+            readings.selectExpr("device_id", "timestamp(received_at) AS arrived", f"{delay} AS delay")
+            .withWatermark("arrived", "1 day")
+            .groupBy(*exprs("device_id", "window(arrived, '1 hour')"))
+            .agg(*figures)
+            .selectExpr("* EXCEPT (window)", f"{naive('window.start')} AS hour_start")
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        upsert_in_place(self._delays, batch, ["device_id", "hour_start"])
+
+    def result(self) -> DataFrame:
+        return self._delays.read()

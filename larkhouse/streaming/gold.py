@@ -75,7 +75,8 @@ class EnrichedDetections(TableStream):
             "device_id", "time_utc AS detected_at_utc", *_DETECTION.names
         )
         readings = nearby("detection_id IS NULL", reach).withColumnRenamed("time_utc", "recorded_at_utc")
-        redone = gold.enriched_detections(dedupe_by_key(detections, GOLD_KEY.columns), readings, self.names, self.rules)
+        # A micro-batch that is repeated after a stop may be among the earlier arrivals already.
+        redone = dedupe_by_key(gold.enriched_detections(detections, readings, self.names, self.rules), GOLD_KEY.columns)
         concurrently(
             self.spark,
             partial(upsert_in_place, self._enriched, redone, GOLD_KEY.columns),

@@ -50,7 +50,7 @@ class SnapshotIngest(TableStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The files that verdicts depend on are recorded last, so a repeated micro-batch is judged alike.
-        if self._last_applied.has_batch(batch_id):
+        if self._last_applied.was_written_by(batch_id):
             return
         before = self._last_applied.read()
         verdicts = self._staged(judge_uploads(batch, before))

@@ -1,13 +1,12 @@
 """Backfilling a streaming job from stored history, in the order in which the rows arrived."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import TimestampNTZType
 
 from larkhouse.functions.times import to_micros
-from larkhouse.session import concurrently
+from larkhouse.session import for_each
 from larkhouse.sources import files
 from larkhouse.streaming.base import TableStream, read_inbox
 
@@ -18,16 +17,17 @@ def replay(job: TableStream, history: Mapping[str, DataFrame], deliveries: int =
     The job is started from its checkpoint after each delivery and runs until it has caught up, as a
     scheduled one would. It can go on with live files in the same inbox afterwards.
     """
-    spark, inbox, tables = job.spark, job.inbox, [history[name] for name in job.inputs]
-    delivery = _delivery_number(tables[0], job.arrival_order, deliveries)
+    spark, inbox = job.spark, job.inbox
+    delivery = _delivery_number(history[job.inputs[0]], job.arrival_order, deliveries)
 
     with files.own_folder(spark, f"{inbox}.waiting") as waiting:
 
-        def cut(name: str, rows: DataFrame) -> DataFrame:
-            rows.selectExpr("*", f"{delivery} AS delivery").write.parquet(f"{waiting}/{name}", partitionBy="delivery")
-            return read_inbox(spark, inbox, name)
+        def cut(name: str) -> None:
+            numbered = history[name].selectExpr("*", f"{delivery} AS delivery")
+            numbered.write.parquet(f"{waiting}/{name}", partitionBy="delivery")
 
-        streams = concurrently(spark, *(partial(cut, *table) for table in zip(job.inputs, tables, strict=True)))
+        for_each(spark, job.inputs, cut)
+        streams = [read_inbox(spark, inbox, name) for name in job.inputs]
         for number in range(deliveries):
             for name in job.inputs:
                 if files.exists(spark, f"{waiting}/{name}/delivery={number}"):

@@ -35,7 +35,7 @@ class DeviceSessions(TableStream):
         return typed_readings(readings).selectExpr("device_id", "recorded_at_utc")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._sessions.has_batch(batch_id):
+        if self._sessions.was_written_by(batch_id):
             return
         pause = self.rules.max_silence
         spans = self._staged(naive_times(slot_spans(batch, "recorded_at_utc", pause, DEVICE)))

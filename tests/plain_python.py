@@ -3,6 +3,7 @@
 import sqlite3
 import tempfile
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
@@ -96,6 +97,13 @@ def scan_detection_files(db: Duck) -> Iterator[tuple]:
         yield from ((file.device_id, file.upload_id, *row, names.get(row[2])) for row in file.rows("detections"))
 
 
+def unit_label_mismatches(db: Duck) -> Iterator[tuple]:
+    hub_names = dict(db.table("species_labels").fetchall())
+    for (device, label, own), count in Counter((row[0], row[4], row[-1]) for row in scan_detection_files(db)).items():
+        if len({name and name.lower().strip(" ") for name in (own, hub_names.get(label))}) > 1:
+            yield device, label, own, hub_names.get(label), count
+
+
 def scan_telemetry_files(db: Duck) -> Iterator[tuple]:
     for file in _newest_usable(db, "telemetry"):
         yield from ((file.device_id, file.upload_id, *row) for row in file.rows("raw_telemetry"))

@@ -58,8 +58,8 @@ def test_an_incremental_run_revises_only_its_lookback(spark, tmp_path):
         raw_telemetry=[reading("2026-10-07T12:00:00Z", 10.0), reading("2026-10-10T12:00:00Z", 20.0)],
     )
     models, table = Models(Inputs(spark, folder)), Warehouse(spark, tmp_path).enriched
-    build.update_enriched(table, models.received_by(at("2026-10-10")))
-    build.update_enriched(table, models)
+    build.update_enriched(table, models.received_by(at("2026-10-10")), at("2026-10-10"))
+    build.update_enriched(table, models, LAST_LOAD)
 
     stored = table.read().select("device_id", "detection_id", "enclosure_temp_f")
     assert rows_of(stored) == [(1, 1, None), (1, 2, 68.0), (1, 4, None), (2, 1, None)]
@@ -67,6 +67,20 @@ def test_an_incremental_run_revises_only_its_lookback(spark, tmp_path):
     assert rows_of(drift) == [(1, "stale_reading"), (3, "missing")]
 
 
+def test_a_repeated_run_keeps_its_cutoffs_although_a_correction_moved_them_back(spark, tmp_path):
+    table = Warehouse(spark, tmp_path).enriched
+
+    def run(day, *detections):
+        folder = write_inputs(tmp_path / day, detections=detections)
+        build.update_enriched(table, Models(Inputs(spark, folder)), at(day))
+        return [number for (number,) in rows_of(table.read().select("detection_id"))]
+
+    corrected = detection(1, "2026-10-09 12:00"), detection(2, "2026-10-08 00:00")
+    assert run("2026-10-11", detection(1, "2026-10-10 12:00")) == [1]
+    assert run("2026-10-12", *corrected) == run("2026-10-12", *corrected) == [1]
+    assert run("2026-10-13", *corrected) == [1, 2]
+
+
 def test_a_gated_build_publishes_only_passing_devices(spark, awkward, tmp_path):
     warehouse = Warehouse(spark, tmp_path, grain="month")
     outcome = build.build_gated(warehouse, Models(Inputs(spark, awkward)), LAST_LOAD).select("device_id", "status")

@@ -19,7 +19,7 @@ def inputs(tmp_path):
         species_labels=[(1, "Aus bus")],
         taxonomy=names,
         species_common_names=names,
-        snapshot_files=[(1, 9, "telemetry", at("2026-10-05 13:00"), database({TELEMETRY_DDL: []}))],
+        snapshot_files=[(1, 9, "telemetry", at("2026-10-05 13:00"), database({TELEMETRY_DDL: [(None, 10, 1, 1)]}))],
         expected_snapshots=[(9, "telemetry")],
     )
     return f"--inputs={folder}"
@@ -46,10 +46,18 @@ def test_a_delivery_is_loaded_built_tested_and_queried(run, inputs, tmp_path):
     assert "|2|" in run("sql", warehouse, "SELECT count(*) FROM gold_detection_facts")
     assert "2026-10-0507:00CT" in run("status", warehouse, output)
     assert "|detections|20261005_130000|2|2|true|" in run("backup", warehouse, output, AS_OF)
+    assert "|detections|2|" in run("restore-bronze", f"--warehouse={tmp_path}/restored", f"--backups={tmp_path}/out")
+    run("restore-bronze", warehouse, f"--backups={tmp_path}/nowhere", status=cli.REFUSED)
 
 
-def test_uploads_are_synced_and_a_stream_is_backfilled(run, inputs, tmp_path):
+def test_uploads_are_synced_and_built_from(run, inputs, tmp_path):
     assert "|telemetry|synced|1|" in run("sync-uploads", inputs, f"--output={tmp_path}/copies", AS_OF)
+    warehouse = f"--warehouse={tmp_path}/warehouse"
+    run("build-from-files", inputs, warehouse, f"--copies={tmp_path}/copies")
+    assert "|9|50.0|" in run("sql", warehouse, "SELECT device_id, enclosure_temp_f FROM silver_telemetry")
+
+
+def test_a_stream_is_backfilled(run, inputs, tmp_path):
     assert "2026-10-0512:01:00" in run("stream", "dedupe", inputs, f"--output={tmp_path}/stream", "--backfill")
 
 

@@ -50,12 +50,12 @@ def test_a_merge_writes_only_changed_periods_and_a_rerun_nothing(table, detectio
     source = [moved, *STORED[2:], detection(21, "2026-12-01")]
     untouched = table.read(["2026-10-05", "2026-10-12"]).inputFiles()
 
-    assert rows_of(merge_snapshot(table, detections(source), KEY).stats()) == [(1, "accepted", 20, 20, 1, 1, 1)]
+    assert rows_of(merge_snapshot(table, detections(source), KEY)) == [(1, "accepted", 20, 20, 1, 1, 1)]
     assert_same_rows(table.read(), source)
     assert table.read(["2026-10-05", "2026-10-12"]).inputFiles() == untouched
 
     written = data_files(table.path)
-    assert rows_of(merge_snapshot(table, detections(source), KEY).stats()) == [(1, "accepted", 20, 20, 0, 0, 0)]
+    assert rows_of(merge_snapshot(table, detections(source), KEY)) == [(1, "accepted", 20, 20, 0, 0, 0)]
     assert data_files(table.path) == written
 
 
@@ -74,7 +74,7 @@ def test_stored_repeats_stay_and_null_keys_match_nothing(spark, warehouse):
     table.replace(literal_rows(spark, stored, table.schema))
 
     merged = merge_snapshot(table, literal_rows(spark, source, table.schema), schemas.READING_KEY)
-    assert rows_of(merged.stats()) == [(1, "accepted", 5, 5, 4, 1, 2)]
+    assert rows_of(merged) == [(1, "accepted", 5, 5, 4, 1, 2)]
     assert_same_rows(table.read(), [source[0]] * 3 + [source[1], *source[3:]])
 
 
@@ -85,7 +85,7 @@ def test_a_table_of_one_sender_and_nothing_but_keys_can_be_merged(spark, tmp_pat
         (spark.range(2, 11), ("accepted", 9, 10, 1, 0, 2), 9),
         (spark.range(3), ("refused", 3, 9, 0, 0, 0), 9),
     ):
-        assert rows_of(merge_snapshot(table, source, key).stats()) == [outcome]
+        assert rows_of(merge_snapshot(table, source, key)) == [outcome]
         assert table.read().count() == size
 
 

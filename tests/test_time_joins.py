@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from larkhouse.operators import nearest
+from larkhouse.operators import skew
 from larkhouse.operators.nearest import nearest_join
 from larkhouse.operators.time_joins import around, band_join, interval_join
 from larkhouse.sources.literals import literal_rows
@@ -59,7 +59,7 @@ def test_nearest_join_equals_the_best_of_all_pairs(spark, count):
 
 
 def test_crowded_blocks_are_split_without_changing_the_result(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(nearest, "CROWDED_ROWS", 400)
+    monkeypatch.setattr(skew, "CROWDED_ROWS", 400)
     events, readings = series(1, 300)
     stuck = at("1970-01-01 00:01:35")
     events += [(number, 1, stuck if number % 3 else None) for number in range(2000, 5000)]
@@ -98,8 +98,11 @@ def test_bounds_and_ties_of_a_single_series(spark, offsets, chosen):
     assert nearest_join(event, readings, "heard", "taken", 900 * SECOND).first().x == chosen
 
 
-def test_band_join_gives_every_pair_once(spark):
+@pytest.mark.parametrize("copies", [0, 1000])
+def test_band_join_gives_every_pair_once_also_around_a_crowd_of_readings(spark, as_if_large, monkeypatch, copies):
+    monkeypatch.setattr(skew, "CROWDED_ROWS", 400)
     events, readings = series(2, 300)
+    readings += [(1, at("1970-01-01"), 1.0, "x")] * copies
     pairs = [(*event, *row) for event in events for row in in_band(event, readings) or [(None,) * 3]]
     assert_same_rows(joined(spark, band_join, events, readings), pairs)
 

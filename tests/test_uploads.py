@@ -52,6 +52,15 @@ def test_a_file_in_write_ahead_mode_is_read(spark, tmp_path):
     assert rows_of(uploads.scan_telemetry(files)) == [(0, 0, "now", 1.0, 2.0, 3.0)]
 
 
+def test_a_virtual_table_of_an_unknown_kind_counts_but_is_not_read(spark):
+    with closing(sqlite3.connect(":memory:")) as odd:
+        entry = "'table', 'raw_telemetry', 'raw_telemetry', 0, 'CREATE VIRTUAL TABLE raw_telemetry USING unknown'"
+        odd.executescript(f"PRAGMA writable_schema = ON; INSERT INTO sqlite_master VALUES ({entry})")
+        files = uploaded(spark, odd.serialize())
+    assert rows_of(uploads.check_snapshot_integrity(files).select("status", "table_count")) == [("ok", 1)]
+    assert uploads.scan_telemetry(files).isEmpty()
+
+
 def test_no_damage_fails_the_job(spark):
     # Files corrupted at random for the test.
     random, sound = Random(4), telemetry(*range(300))
