@@ -26,7 +26,7 @@ from larkhouse.rules import DEFAULT_RULES
 from larkhouse.session import for_each
 from larkhouse.sources.inputs import Inputs
 from larkhouse.sources.tables import export_parquet
-from larkhouse.streaming.base import read_inbox
+from larkhouse.streaming.base import TableStream, read_inbox
 from larkhouse.streaming.counts import ArrivalDelays, HourlyCounts, UniqueReadings
 from larkhouse.streaming.gold import EnrichedDetections, FirstSightings
 from larkhouse.streaming.ingest import SnapshotIngest
@@ -34,14 +34,14 @@ from larkhouse.streaming.replay import replay
 from larkhouse.streaming.uptime import DeviceSessions, HeartbeatAlerts
 
 STREAMS = {
-    "ingest": lambda spark, folder, _: SnapshotIngest(spark, folder),
-    "dedupe": lambda spark, folder, _: UniqueReadings(spark, folder),
-    "enrich": lambda spark, folder, inputs: EnrichedDetections(spark, folder, Models(inputs).names),
-    "sightings": lambda spark, folder, inputs: FirstSightings(spark, folder, Models(inputs).names, utc_now),
-    "counts": lambda spark, folder, _: HourlyCounts(spark, folder),
-    "delays": lambda spark, folder, _: ArrivalDelays(spark, folder),
-    "sessions": lambda spark, folder, _: DeviceSessions(spark, folder),
-    "heartbeats": lambda spark, folder, _: HeartbeatAlerts(spark, folder),
+    "ingest": SnapshotIngest,
+    "dedupe": UniqueReadings,
+    "enrich": EnrichedDetections,
+    "sightings": FirstSightings,
+    "counts": HourlyCounts,
+    "delays": ArrivalDelays,
+    "sessions": DeviceSessions,
+    "heartbeats": HeartbeatAlerts,
 }
 
 
@@ -50,6 +50,14 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def open_stream(name: str, inputs: Inputs, folder: str, grain: str = "week") -> TableStream:
+    """Return the streaming job of a name. Those that need lookups take them from ``inputs``."""
+    needs = {"names": Models(inputs).names} if name in ("enrich", "sightings") else {}
+    if name == "sightings":
+        needs["clock"] = utc_now
+    return STREAMS[name](inputs.spark, folder, grain=grain, **needs)
+
+
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Find every function of ``larkhouse.queries`` by name."""
     names = (f"{queries.__name__}.{module.name}" for module in pkgutil.iter_modules(queries.__path__))
@@ -189,9 +197,11 @@ def sql(warehouse: Warehouse, statement: str) -> DataFrame:
     return warehouse.spark.sql(statement)
 
 
-def stream(inputs: Inputs, output: str, job: str, backfill: bool, every: timedelta | None, max_bytes: int) -> DataFrame:
+def stream(
+    inputs: Inputs, output: str, job: str, grain: str, backfill: bool, every: timedelta | None, max_bytes: int
+) -> DataFrame:
     """Run a streaming job on the Parquet files that arrive under OUTPUT/inbox."""
-    runner = STREAMS[job](inputs.spark, output, inputs)
+    runner = open_stream(job, inputs, output, grain)
     if backfill:
         replay(runner, inputs)
     sources = (read_inbox(inputs.spark, runner.inbox, name, max_bytes) for name in runner.inputs)

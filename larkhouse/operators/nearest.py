@@ -19,6 +19,7 @@ from larkhouse.operators.dedupe import dedupe_by_key, ordered_fields
 from larkhouse.operators.filters import filter_time
 from larkhouse.operators.frames import stack
 from larkhouse.operators.lookups import reads_little
+from larkhouse.operators.series import explode_range
 from larkhouse.operators.skew import crowded_groups
 
 _TOLERANCES_PER_BLOCK = 32
@@ -81,6 +82,7 @@ def _offer(readings: DataFrame, time: str, values: Sequence[str], reach: int, ke
 
 
 def _choose(timeline: DataFrame, partition: Sequence[str], reach: int) -> DataFrame:
+    """Keep the events, each with its ``_nearest`` reading. Within a second, readings sort before events."""
     in_order = f"PARTITION BY {', '.join(map(quote, partition))} ORDER BY _second, _reading NULLS LAST"
     so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
     neighbours = timeline.selectExpr(
@@ -103,10 +105,10 @@ def _choose(timeline: DataFrame, partition: Sequence[str], reach: int) -> DataFr
 def _split_crowds(
     events: DataFrame, readings: DataFrame, crowds: DataFrame, partition: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
+    """Give each event of a crowded block one ``_part``, and every part the block's readings that can win."""
     part = f"coalesce(pmod(hash({', '.join(map(quote, events.columns))}), _parts), 0) AS _part"
     dealt = events.join(crowds, "_group", "left").selectExpr("* EXCEPT (_parts)", part)
 
     calm = readings.join(crowds, "_group", "left_anti").selectExpr("*", "0 AS _part")
     contenders = dedupe_by_key(readings.join(crowds, "_group"), [*partition, "_whole", "_second"])
-    copied = contenders.selectExpr("* EXCEPT (_parts)", "explode(sequence(0, _parts - 1)) AS _part")
-    return dealt, calm.unionByName(copied)
+    return dealt, calm.unionByName(explode_range(contenders, "0", "_parts - 1", "_part").drop("_parts"))

@@ -23,14 +23,15 @@ _NUMBERS_PER_CHUNK = 4096
 def explode_range(rows: DataFrame, low: str, high: str, name: str) -> DataFrame:
     """Repeat each row for every whole number from ``low`` to ``high``.
 
-    The range is dealt out in chunks first, so a very long one fills neither one array nor one task.
+    The range is dealt out in chunks first, so a very long one fills neither one array nor one task. The
+    number of tasks is given, as Spark would size them by the few bytes that describe the chunks.
     """
     chunk_end = f"least(_chunk + {_NUMBERS_PER_CHUNK - 1}, _high)"
     return (
         rows.selectExpr("*", f"{low} AS _low", f"{high} AS _high")
         .where("_low <= _high")
         .selectExpr("* EXCEPT (_low)", f"explode(sequence(_low, _high, {_NUMBERS_PER_CHUNK})) AS _chunk")
-        .hint("rebalance")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
         .selectExpr("* EXCEPT (_high, _chunk)", f"explode(sequence(_chunk, {chunk_end})) AS {quote(name)}")
     )
 

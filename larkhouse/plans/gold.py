@@ -17,6 +17,7 @@ from larkhouse.operators.ranking import first_occurrences, first_seen
 from larkhouse.plans.names import SpeciesNames
 from larkhouse.rules import Rules
 
+# The value of ``alert_type`` in every new-species alert.
 ALERT_TYPE = "NEW_SPECIES_UNLOCKED"
 
 # What a reading measures, in the order in which it breaks ties between readings of one instant.

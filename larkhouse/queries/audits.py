@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larkhouse.operators.merge import plan_merge
 from larkhouse.plans import audits
+from larkhouse.queries.common import LAST_LOAD, open_models
 from larkhouse.queries.loads import MERGED_DETECTIONS_SQL
 from larkhouse.queries.models import (
     EARLIER_BUILD,
@@ -19,7 +20,6 @@ from larkhouse.queries.models import (
     SILVER_TELEMETRY_SQL,
     TIMED_DETECTIONS_SQL,
 )
-from larkhouse.queries.setup import LAST_LOAD, open_models
 from larkhouse.schemas import DETECTION_KEY
 
 CANDIDATE_PAIRS_SQL = f"""(SELECT id AS detection_id, * FROM ({TIMED_DETECTIONS_SQL})) d

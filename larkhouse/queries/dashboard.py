@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larkhouse.jobs.publish import publish_dashboard, publish_headline
 from larkhouse.plans import dashboard, gold
+from larkhouse.queries.common import FIRST_DAY, LAST_DAY, LAST_LOAD, open_models
 from larkhouse.queries.models import (
     DETECTION_FACTS_SQL,
     ENRICHED_DETECTIONS_SQL,
     NEW_SPECIES_ALERTS_SQL,
     SILVER_TELEMETRY_SQL,
 )
-from larkhouse.queries.setup import FIRST_DAY, LAST_DAY, LAST_LOAD, open_models
 from larkhouse.sources.scratch import new_folder
 
 IN_SEASON_SQL = "detected_at::DATE BETWEEN '2026-08-18' AND '2026-11-01'"

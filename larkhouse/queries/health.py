@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from larkhouse.plans import health
+from larkhouse.queries.common import LAST_LOAD, open_models
 from larkhouse.queries.models import JUDGED_DETECTIONS_SQL, READING_TIME_SQL, SILVER_TELEMETRY_SQL
-from larkhouse.queries.setup import LAST_LOAD, open_models
 
 READING_INSTANTS_SQL = f"""
 SELECT DISTINCT device_id, recorded_at_utc AS instant FROM ({SILVER_TELEMETRY_SQL}) WHERE instant IS NOT NULL"""

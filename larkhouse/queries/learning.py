@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larkhouse.learning.activity import predict_hourly_detections
 from larkhouse.learning.flags import score_unlikely_flags
 from larkhouse.learning.rhythms import cluster_daily_rhythms
-from larkhouse.queries.setup import open_inputs, open_models
+from larkhouse.queries.common import open_inputs, open_models
 
 
 def hourly_activity_model(spark: SparkSession, folder: str) -> DataFrame:

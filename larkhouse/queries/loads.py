@@ -7,7 +7,7 @@ from larkhouse.jobs.warehouse import Warehouse
 from larkhouse.operators import merge
 from larkhouse.operators.dedupe import dedupe_and_count
 from larkhouse.operators.frames import stack
-from larkhouse.queries.setup import new_warehouse, open_inputs
+from larkhouse.queries.common import new_warehouse, open_inputs
 from larkhouse.schemas import DETECTION_KEY
 from larkhouse.session import concurrently
 

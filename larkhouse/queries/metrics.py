@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from larkhouse.functions.measurements import HIGH, MEDIUM
 from larkhouse.functions.sql import is_in
 from larkhouse.plans.metrics import DETECTION_METRICS, confidence_quantiles, estimate_distinct_species
+from larkhouse.queries.common import open_inputs, open_models
 from larkhouse.queries.models import ENRICHED_DETECTIONS_SQL
-from larkhouse.queries.setup import open_inputs, open_models
 
 DIMENSIONS_SQL = f"""
 SELECT *, common_name AS species, detected_at::DATE AS detection_date, hour(detected_at)::INT AS detection_hour

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larkhouse.jobs.build import update_enriched
 from larkhouse.plans import gold
-from larkhouse.queries.setup import LAST_LOAD, new_warehouse, open_models
+from larkhouse.queries.common import LAST_LOAD, new_warehouse, open_models
 
 # When the enriched table was last built, for queries that bring it up to date.
 EARLIER_BUILD = datetime(2026, 10, 31)

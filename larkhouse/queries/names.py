@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larkhouse.jobs.taxonomy import sync_taxonomy
 from larkhouse.plans import names
+from larkhouse.queries.common import open_inputs, open_models
 from larkhouse.queries.models import DETECTION_FACTS_SQL, LABEL_NAMES_SQL
-from larkhouse.queries.setup import open_inputs, open_models
 from larkhouse.sources.scratch import checkpointed, new_folder
 from larkhouse.sources.taxonomy_json import newest_taxonomy
 

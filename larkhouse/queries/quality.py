@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larkhouse.operators.filters import outside_dates
 from larkhouse.plans import gold, quality
 from larkhouse.plans.models import Models
+from larkhouse.queries.common import LAST_LOAD, open_inputs, open_models
 from larkhouse.queries.health import STALE_SENSORS_SQL
 from larkhouse.queries.models import (
     DETECTION_FACTS_SQL,
@@ -18,7 +19,6 @@ from larkhouse.queries.models import (
     SILVER_TELEMETRY_SQL,
     STAGED_DETECTIONS_SQL,
 )
-from larkhouse.queries.setup import LAST_LOAD, open_inputs, open_models
 from larkhouse.schemas import DETECTION_FACTS
 from larkhouse.sources.scratch import new_folder
 from larkhouse.sources.tables import export_parquet

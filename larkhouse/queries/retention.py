@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larkhouse.jobs.backup import SOURCE_TABLES, back_up
 from larkhouse.plans import retention
+from larkhouse.queries.common import open_inputs
 from larkhouse.queries.models import TIMED_DETECTIONS_SQL
-from larkhouse.queries.setup import open_inputs
 from larkhouse.sources.scratch import new_folder
 
 

@@ -4,9 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larkhouse.queries.common import LAST_LOAD, open_inputs, open_models
 from larkhouse.queries.health import READING_INSTANTS_SQL
 from larkhouse.queries.models import DETECTION_FACTS_SQL, JUDGED_DETECTIONS_SQL, READING_TIME_SQL, SILVER_TELEMETRY_SQL
-from larkhouse.queries.setup import LAST_LOAD, open_inputs, open_models
 from larkhouse.sources.scratch import new_folder
 from larkhouse.streaming.counts import ArrivalDelays, HourlyCounts, UniqueReadings
 from larkhouse.streaming.gold import EnrichedDetections, FirstSightings

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larkhouse.jobs import snapshots
 from larkhouse.plans import uploads
-from larkhouse.queries.setup import LAST_DELIVERY, open_inputs
+from larkhouse.queries.common import LAST_DELIVERY, open_inputs
 from larkhouse.rules import DEFAULT_RULES
 from larkhouse.sources.scratch import new_folder
 

@@ -7,6 +7,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Object stores on which a file appears only once it is complete, and on which a rename is a copy.
+_WHOLE_UPLOADS = ("s3", "s3a", "gs")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
@@ -60,19 +63,17 @@ def read_note(spark: SparkSession, path: str) -> str:
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Set the text of a small file in one step, so that no reader sees a part of it."""
     system, location = _locate(spark, path)
-    if system.getScheme() == "file":
+    scheme = system.getUri().getScheme()
+    if scheme in _WHOLE_UPLOADS:
+        _put(system, location, text)
+        return
+    if scheme == "file":
         # Hadoop's local checksum file could not be swapped in the same step as the note.
         system = system.getRawFileSystem()
-    draft = location.suffix(f".{uuid4().hex}")
-    with closing(system.create(draft, False)) as stream:
-        stream.write(text.encode())
+    draft = location.suffix(".draft")
+    _put(system, draft, text)
     if not system.rename(draft, location):
-        # HDFS renames onto an existing file only when it is told to.
-        hadoop = spark._jvm.org.apache.hadoop.fs
-        option = getattr(hadoop, "Options$Rename")
-        options = spark.sparkContext._gateway.new_array(option, 1)
-        options[0] = option.OVERWRITE
-        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, options)
+        _rename_onto(spark, system, draft, location)
 
 
 @contextmanager
@@ -88,3 +89,17 @@ def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
         yield path
     finally:
         system.delete(location, True)
+
+
+def _put(system: Any, location: Any, text: str) -> None:
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def _rename_onto(spark: SparkSession, system: Any, source: Any, target: Any) -> None:
+    """HDFS renames onto an existing file only when it is told to."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    option = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(source, target, options)

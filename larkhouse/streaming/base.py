@@ -7,6 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from larkhouse.errors import ConfigurationError
 from larkhouse.functions.times import whole_seconds
 from larkhouse.rules import DEFAULT_RULES, Rules
 from larkhouse.session import require_utc
@@ -57,10 +58,19 @@ class TableStream(ABC):
             with scratch_scope(self.spark):
                 self.apply(batch, batch_id)
 
+        self._require_first_grain()
         trigger = {"processingTime": f"{whole_seconds(every)} seconds"} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.foreachBatch(apply_and_tidy).start(checkpointLocation=f"{self.folder}/checkpoint")
 
+    def _require_first_grain(self) -> None:
+        """Under another grain, the job would look for what it remembers in the wrong periods."""
+        first = files.read_note(self.spark, f"{self.folder}/grain")
+        if not first:
+            files.write_note(self.spark, f"{self.folder}/grain", self.grain)
+        elif first != self.grain:
+            raise ConfigurationError(f"{self.folder} is stored by {first}, not by {self.grain}")
+
     def _period(self, time: str) -> str:
         return period_of(time, self.grain)
 

@@ -27,7 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # The tests run thousands of tiny jobs, on which the JVM's optimising compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[*]", settings)
+    # A second attempt per task lets test_retries.py lose tasks, as a cluster would.
+    session = build_session("local[*, 2]", settings)
     yield session
     session.stop()
 

@@ -11,7 +11,7 @@ from larkhouse.jobs.warehouse import Warehouse
 from larkhouse.plans import audits
 from larkhouse.plans.models import Models
 from larkhouse.queries import models as statements
-from larkhouse.queries.setup import LAST_DELIVERY, LAST_LOAD
+from larkhouse.queries.common import LAST_DELIVERY, LAST_LOAD
 from larkhouse.sources import files
 from larkhouse.sources.inputs import Inputs
 from larkhouse.sources.tables import read_table
