@@ -41,7 +41,7 @@ _POSITIONALS = {
     "statement": {"help": "a Spark SQL query"},
     "job": {"choices": STREAMS},
     "name_list": {"choices": ("taxonomy", "species_common_names")},
-    "csv": {"help": "CSV file or folder with the header scientific_name,common_name"},
+    "csv": {"help": "CSV with the header scientific_name,common_name, such as OUTPUT/taxonomy_csv of update-taxonomy"},
 }
 _OPTIONS = {
     "inputs": {"required": True, "help": "folder with the hub's input tables"},

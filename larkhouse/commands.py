@@ -13,7 +13,7 @@ from larkhouse import queries
 from larkhouse.errors import ConfigurationError, VerificationFailure
 from larkhouse.jobs import bronze, drills, snapshots
 from larkhouse.jobs import build as builds
-from larkhouse.jobs.backup import SOURCE_TABLES, back_up, restore
+from larkhouse.jobs.backup import back_up, restore
 from larkhouse.jobs.publish import publish_dashboard, publish_headline
 from larkhouse.jobs.refresh import refresh as run_refresh
 from larkhouse.jobs.taxonomy import sync_taxonomy
@@ -155,7 +155,7 @@ def check_rerun(warehouse: Warehouse, as_of: datetime, output: str) -> DataFrame
 
 def publish(warehouse: Warehouse, output: str, start: date | None, end: date | None) -> DataFrame:
     """Publish the dashboard's extracts and panels together."""
-    gold = (table.read() for table in (warehouse.facts, warehouse.enriched, warehouse.alerts))
+    gold = (table.required().read() for table in (warehouse.facts, warehouse.enriched, warehouse.alerts))
     return publish_dashboard(*gold, output, start, end)
 
 
@@ -167,7 +167,7 @@ def status(warehouse: Warehouse, output: str) -> DataFrame:
 
 def backup(warehouse: Warehouse, output: str, as_of: datetime) -> DataFrame:
     """Take a stamped backup of the bronze tables, and fail unless every copy is verified."""
-    report = back_up(warehouse.spark, {name: warehouse.bronze[name].read() for name in SOURCE_TABLES}, output, as_of)
+    report = back_up(warehouse.spark, warehouse.models().bronze, output, as_of)
     if failed := [row.dataset for row in report.where("NOT verified").collect()]:
         raise VerificationFailure(f"no verified backup of {', '.join(failed)}")
     return report
@@ -175,7 +175,7 @@ def backup(warehouse: Warehouse, output: str, as_of: datetime) -> DataFrame:
 
 def restore_bronze(warehouse: Warehouse, backups: str) -> DataFrame:
     """Replace the bronze tables by their newest verified backups."""
-    restored = for_each(warehouse.spark, SOURCE_TABLES, lambda name: restore(warehouse.bronze[name], backups, name))
+    restored = for_each(warehouse.spark, warehouse.bronze, lambda name: restore(warehouse.bronze[name], backups, name))
     return count_rows(restored)
 
 

@@ -6,7 +6,7 @@ class LarkhouseError(Exception):
 
 
 class ConfigurationError(LarkhouseError):
-    """The Spark session lacks a setting that the jobs depend on."""
+    """A setting of the session, or a folder or option given to a job, cannot be worked with."""
 
 
 class SchemaMismatch(LarkhouseError):

@@ -40,12 +40,13 @@ class Warehouse:
 
     def models(self) -> Models:
         """Return the lazy models over the bronze tables as they are now."""
-        return Models({name: table.read() for name, table in self.bronze.items()}, self.rules)
+        return Models({name: table.required().read() for name, table in self.bronze.items()}, self.rules)
 
     @staticmethod
     def between(table: Table, start: date | None, end: date | None) -> DataFrame:
         """Read the facts or the enriched table from one local date to another, opening only those periods."""
-        return date_range_filter(table.read(periods_between(table.periods(), start, end)), "detected_at", start, end)
+        rows = table.required().read(periods_between(table.periods(), start, end))
+        return date_range_filter(rows, "detected_at", start, end)
 
     def record(self, name: str, report: DataFrame) -> DataFrame:
         """Store a job's report in place of its last one, and return it as read back."""

@@ -2,9 +2,11 @@
 
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from larkhouse.errors import SchemaMismatch
+from larkhouse.functions.sql import quote
 
 
 class ColumnVerdict(NamedTuple):
@@ -39,3 +41,9 @@ def require_columns(actual: StructType, declared: StructType, what: str) -> None
     ]
     if broken:
         raise SchemaMismatch(f"{what}: {'; '.join(broken)}")
+
+
+def conformed(rows: DataFrame, declared: StructType, what: str) -> DataFrame:
+    """Return rows in the declared column order, unless their names or types break the declaration."""
+    require_columns(rows.schema, declared, what)
+    return rows if rows.columns == declared.names else rows.selectExpr(*map(quote, declared.names))

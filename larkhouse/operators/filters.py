@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from larkhouse.functions.sql import any_of, evaluated_once, is_in, literal, quote
 from larkhouse.functions.times import DAY, slot_number, utc_to_local
-from larkhouse.operators.frames import replace_columns
+from larkhouse.operators.frames import with_column
 from larkhouse.operators.lookups import with_group_values
 
 # Where a lookback starts for a series that has no stored rows yet.
@@ -21,7 +21,7 @@ def filter_time(rows: DataFrame, column: str, test: str = "IS NOT NULL") -> Data
     Parsing a time or changing its zone costs more than reading the row. A plain filter would have
     Catalyst do it once for every comparison and once more for the output.
     """
-    return replace_columns(rows, {column: evaluated_once(quote(column))}).where(f"{quote(column)} {test}")
+    return with_column(rows, column, evaluated_once(quote(column))).where(f"{quote(column)} {test}")
 
 
 def outside_dates(time: str, dates: Collection[date]) -> str:

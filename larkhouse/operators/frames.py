@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larkhouse.functions.sql import literal, quote
 from larkhouse.functions.times import naive
@@ -14,15 +15,17 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)
 
 
-def replace_columns(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    """Give some columns new values, leaving every column in its place."""
-    columns = (f"{values[name]} AS {quote(name)}" if name in values else quote(name) for name in rows.columns)
-    return rows.selectExpr(*columns)
+def with_column(rows: DataFrame, name: str, value: str) -> DataFrame:
+    """Set a column to an expression. An existing column keeps its place."""
+    return rows.withColumn(name, F.expr(value))
 
 
 def naive_times(rows: DataFrame) -> DataFrame:
     """Turn every column of instants into naive UTC timestamps, as tables and results hold them."""
-    return replace_columns(rows, {name: naive(quote(name)) for name, kind in rows.dtypes if kind == "timestamp"})
+    for name, kind in rows.dtypes:
+        if kind == "timestamp":
+            rows = with_column(rows, name, naive(quote(name)))
+    return rows
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from larkhouse.functions.sql import all_of, any_of, exprs, literal, quote
-from larkhouse.operators.contracts import require_columns
+from larkhouse.operators.contracts import conformed, require_columns
 from larkhouse.operators.dedupe import dedupe_by_key, finest_first
 from larkhouse.operators.lookups import as_lookup, broadcast_if_small
 from larkhouse.schemas import RowKey
@@ -61,8 +61,8 @@ def check_snapshot_size(
 
 def rows_of_senders(rows: DataFrame, senders: DataFrame, key: RowKey) -> DataFrame:
     """Keep the rows of the senders that have a line in ``senders``, so that no others count as deleted."""
-    listed = rows.join(as_lookup(senders), list(key.sender) or None, "left_semi")
-    return listed.selectExpr(*map(quote, rows.columns))
+    same_sender = all_of(f"own.{quote(name)} = listed.{quote(name)}" for name in key.sender)
+    return rows.alias("own").join(as_lookup(senders).alias("listed"), exprs(same_sender), "left_semi")
 
 
 def snapshot_diff(target: DataFrame, source: DataFrame, key: RowKey) -> DataFrame:
@@ -73,7 +73,7 @@ def snapshot_diff(target: DataFrame, source: DataFrame, key: RowKey) -> DataFram
     prefers counts. Null values equal each other, but a null key matches nothing: its stored rows are a
     ``delete`` and its source row is an ``insert``.
     """
-    require_columns(source.schema, target.schema, "the delivery")
+    source = conformed(source, target.schema, "the delivery")
     keys, in_shuffle = list(map(quote, key.columns)), finest_first(key.columns)
     row = f"struct({', '.join(map(quote, _value_columns(target, key))) or 'true'})"
 
@@ -83,7 +83,7 @@ def snapshot_diff(target: DataFrame, source: DataFrame, key: RowKey) -> DataFram
         stored = target.groupBy(*map(quote, in_shuffle)).agg(*copies)
     else:
         stored = target.selectExpr(*keys, "1L AS stored_copies", f"{row} AS old")
-    delivered = dedupe_by_key(source.selectExpr(*map(quote, target.columns)), key.columns, key.newest)
+    delivered = dedupe_by_key(source, key.columns, key.newest)
 
     same = "old = new AND _other_old = new" if key.repeats else "old = new"
     change_type = f"""CASE WHEN old IS NULL THEN '{INSERT}' WHEN new IS NULL THEN '{DELETE}'

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from larkhouse.functions.sql import exprs, literal
 from larkhouse.functions.times import DAY, local_to_utc, seconds_between
 from larkhouse.operators.filters import FIRST_CUTOFF, filter_time, lookback_cutoffs
-from larkhouse.operators.frames import naive_times, replace_columns, stack
+from larkhouse.operators.frames import naive_times, stack, with_column
 from larkhouse.operators.lookups import broadcast_if_small, with_group_values
 from larkhouse.operators.time_joins import around, band_join
 from larkhouse.plans import gold
@@ -46,7 +46,7 @@ def zone_shift_error(accepted: DataFrame, readings: DataFrame, rules: Rules) ->
     right = gold.with_nearest_reading(accepted.selectExpr(*_IDENTITY), readings, rules).selectExpr(
         "detection_id", "device_id", f"{gold.local_time(rules)} AS detected_at_utc", "enclosure_temp_f AS right_temp_f"
     )
-    shifted = replace_columns(readings, {"recorded_at_utc": local_to_utc("recorded_at_utc", rules.zone)})
+    shifted = with_column(readings, "recorded_at_utc", local_to_utc("recorded_at_utc", rules.zone))
     figures = exprs(
         "count(*) AS detections",
         "count_if(NOT enclosure_temp_f <=> right_temp_f) AS changed",

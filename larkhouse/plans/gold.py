@@ -11,7 +11,7 @@ from larkhouse.functions.sql import literal
 from larkhouse.functions.text import alert_message, normalize_name
 from larkhouse.functions.times import DAY, utc_to_local
 from larkhouse.operators.filters import filter_time, in_trailing_window, lookback_filter, outside_dates
-from larkhouse.operators.frames import replace_columns
+from larkhouse.operators.frames import with_column
 from larkhouse.operators.nearest import nearest_join
 from larkhouse.operators.ranking import first_occurrences, first_seen
 from larkhouse.plans.names import SpeciesNames
@@ -55,7 +55,7 @@ def enriched_detections(accepted: DataFrame, readings: DataFrame, names: Species
     Names are added after the time join, so that the shuffle carries a label id in place of two texts.
     """
     named = names.add_one_name(with_nearest_reading(accepted, readings, rules))
-    cleaned = replace_columns(named, {"scientific_name": normalize_name("scientific_name")})
+    cleaned = with_column(named, "scientific_name", normalize_name("scientific_name"))
     return _in_gold_terms(cleaned, schemas.ENRICHED_DETECTIONS.names, rules)
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from larkhouse.sources.tables import Table
+from larkhouse.sources import files
+from larkhouse.sources.tables import POINTER, Table
 
 # By default Spark escapes with a backslash and trims values as it writes them.
 _RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -31,3 +32,9 @@ class CsvTable(Table):
 
     def _write(self, rows: DataFrame, folder: str, regroup: bool) -> None:
         write_csv(rows, folder, "overwrite")
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a CSV file, a folder of them, or the current rows of the ``CsvTable`` at a path."""
+    is_table = POINTER in files.list_names(spark, path)
+    return CsvTable(spark, path, schema).read() if is_table else scan_csv(spark, path, schema)

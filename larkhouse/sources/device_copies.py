@@ -21,7 +21,7 @@ def store_copies(uploads: DataFrame, folder: str) -> DataFrame:
     length of the new copy, ``stored_bytes``, in place of ``content``.
     """
     spark = uploads.sparkSession
-    files.make_folder(spark, folder)
+    files.make_folder(spark, files.claimed(spark, folder))
     with files.own_folder(spark, f"{folder}.staged") as staging:
         folder_uri, staging_uri = _arrow_uri(spark, folder), _arrow_uri(spark, staging)
 

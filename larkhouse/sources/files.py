@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from larkhouse.errors import ConfigurationError
+
 # Object stores on which a file appears only once it is complete, and on which a rename is a copy.
 _WHOLE_UPLOADS = ("s3", "s3a", "gs")
 
@@ -63,19 +65,29 @@ def read_note(spark: SparkSession, path: str) -> str:
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Set the text of a small file in one step, so that no reader sees a part of it."""
     system, location = _locate(spark, path)
-    scheme = system.getUri().getScheme()
-    if scheme in _WHOLE_UPLOADS:
+    if system.getUri().getScheme() in _WHOLE_UPLOADS:
         _put(system, location, text)
         return
-    if scheme == "file":
-        # Hadoop's local checksum file could not be swapped in the same step as the note.
-        system = system.getRawFileSystem()
-    draft = location.suffix(".draft")
+    system, draft = _plain(system), location.suffix(".draft")
     _put(system, draft, text)
     if not system.rename(draft, location):
         _rename_onto(spark, system, draft, location)
 
 
+def claimed(spark: SparkSession, path: str) -> str:
+    """Return a path that a write may replace, which it is only if it is new or was claimed when it was.
+
+    An empty file beside the path records the claim, so a mistyped output folder cannot cost anyone's data.
+    """
+    parent, _, name = path.rpartition("/")
+    system, mark = _locate(spark, f"{parent}/_{name}.owned")
+    if not system.exists(mark):
+        if exists(spark, path):
+            raise ConfigurationError(f"{path} was not written by this library, so it will not be replaced")
+        _plain(system).createNewFile(mark)
+    return path
+
+
 @contextmanager
 def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """Make a folder under a name that was never used, and remove it again when the block ends.
@@ -91,6 +103,11 @@ def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+def _plain(system: Any) -> Any:
+    """Leave out Hadoop's local checksum files, which could not be swapped in the same step as a note."""
+    return system.getRawFileSystem() if system.getUri().getScheme() == "file" else system
+
+
 def _put(system: Any, location: Any, text: str) -> None:
     with closing(system.create(location, True)) as stream:
         stream.write(text.encode())

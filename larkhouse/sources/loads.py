@@ -77,7 +77,7 @@ def _apply(table: Table, changes: DataFrame, key: RowKey) -> DataFrame:
     """Rewrite the periods that some changes touch, and return the rows that those held before."""
     periods = table.periods_of(merge.both_versions(changes, key))
     replaced = table.read(periods)
-    if periods:
+    if periods or not table.exists():
         # Few changes are broadcast, and then the stored rows go from the old files to the new without a shuffle.
         table.rewrite(merge.apply_diff(replaced, changes, key), periods, regroup=not is_small(changes))
     return replaced

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from larkhouse.errors import ConfigurationError, EmptySource
-from larkhouse.functions.sql import quote
-from larkhouse.operators.contracts import require_columns
+from larkhouse.operators.contracts import conformed, require_columns
 from larkhouse.sources import files
 from larkhouse.sources.literals import no_rows
 from larkhouse.sources.periods import PERIOD, periods_in, stored_periods, write_periods
 
+POINTER = "current.json"
+
 # The one period of a table that is not divided by time.
 _WHOLE = "all"
 
@@ -55,6 +56,12 @@ class Table:
         """Tell whether a first write has been completed."""
         return self._current().columns is not None
 
+    def required(self) -> "Table":
+        """Return this table if it has been written, so that a mistyped folder is not taken for an empty fleet."""
+        if not self.exists():
+            raise EmptySource(f"{self.path} holds no table")
+        return self
+
     def periods(self) -> list[str]:
         """List the stored periods in time order."""
         return sorted(self._current().folders)
@@ -110,17 +117,18 @@ class Table:
         self._switch_to(kept | written, run)
 
     def _current(self) -> _Current:
-        return _Current(**json.loads(files.read_note(self.spark, f"{self.path}/current.json") or "{}"))
+        return _Current(**json.loads(files.read_note(self.spark, f"{self.path}/{POINTER}") or "{}"))
 
     def _switch_to(self, folders: dict[str, str], run: int | str | None = None) -> None:
         current = _Current(self.schema.jsonValue(), self.period, folders, run)
-        files.write_note(self.spark, f"{self.path}/current.json", json.dumps(asdict(current)))
+        files.write_note(self.spark, f"{self.path}/{POINTER}", json.dumps(asdict(current)))
 
     def _write_aside(self, rows: DataFrame, current: _Current, regroup: bool) -> dict[str, str]:
         in_use = set(current.folders.values())
         name = next(f"v{number}" for number in count() if f"v{number}" not in in_use)
-        self._write(conformed(rows, self.schema, self.path), f"{self.path}/{name}", regroup)
-        return dict.fromkeys(stored_periods(self.spark, f"{self.path}/{name}") if self.period else [_WHOLE], name)
+        rows, folder = conformed(rows, self.schema, self.path), files.claimed(self.spark, f"{self.path}/{name}")
+        self._write(rows, folder, regroup)
+        return dict.fromkeys(stored_periods(self.spark, folder) if self.period else [_WHOLE], name)
 
     def _paths(self, folders: dict[str, str]) -> list[str]:
         return [
@@ -159,12 +167,6 @@ class AppendOnlyTable:
         write_periods(conformed(rows, self.schema, self.path), self.path, self.period, "append")
 
 
-def conformed(rows: DataFrame, schema: StructType, what: str) -> DataFrame:
-    """Return rows in the declared column order, unless their names or types break the declaration."""
-    require_columns(rows.schema, schema, what)
-    return rows if rows.columns == schema.names else rows.selectExpr(*map(quote, schema.names))
-
-
 def require_rows(rows: DataFrame, what: str) -> DataFrame:
     """Return ``rows`` unless there are none, which for a whole-table load always means a broken delivery."""
     if rows.isEmpty():
@@ -179,14 +181,11 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read the current rows of the Parquet ``Table`` at a path."""
-    table = Table(spark, path, StructType())
-    if not table.exists():
-        raise FileNotFoundError(f"{path} holds no table")
-    return table.read()
+    return Table(spark, path, StructType()).required().read()
 
 
 def export_parquet(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write rows for other tools as plain ``<name>.parquet``, in place of the last such export, and read them back."""
-    path = f"{folder}/{name}.parquet"
+    path = files.claimed(rows.sparkSession, f"{folder}/{name}.parquet")
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

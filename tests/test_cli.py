@@ -19,6 +19,7 @@ def inputs(tmp_path):
         species_labels=[(1, "Aus bus")],
         taxonomy=names,
         species_common_names=names,
+        taxonomy_payloads=[(1, at("2026-10-04"), '[{"sciName": "Aus bus", "comName": "Skylark"}]')],
         snapshot_files=[(1, 9, "telemetry", at("2026-10-05 13:00"), database({TELEMETRY_DDL: [(None, 10, 1, 1)]}))],
         expected_snapshots=[(9, "telemetry")],
     )
@@ -57,6 +58,23 @@ def test_uploads_are_synced_and_built_from(run, inputs, tmp_path):
     assert "|9|50.0|" in run("sql", warehouse, "SELECT device_id, enclosure_temp_f FROM silver_telemetry")
 
 
+@pytest.mark.parametrize("command", ["publish", "backup", "check-rerun"])
+def test_a_mistyped_warehouse_is_refused_before_anything_is_written(run, tmp_path, command):
+    run(command, f"--warehouse={tmp_path}/typo", f"--output={tmp_path}/out", status=cli.REFUSED)
+    assert not list(tmp_path.iterdir())
+
+
+def test_the_remaining_commands_run(run, inputs, tmp_path):
+    warehouse, output = f"--warehouse={tmp_path}/warehouse", f"--output={tmp_path}/out"
+    assert "|ok|1|" in run("quarantine-uploads", inputs, output)
+    assert "|9|raw_telemetry|1|exported|1|" in run("export-uploads", inputs, output)
+    assert "|ausbus|Skylark|" in run("update-taxonomy", inputs, output)
+    assert "|detections|replaced|0|2|" in run("reload-bronze", inputs, warehouse)
+    assert "Skylark" in run("load-names", warehouse, "taxonomy", f"{tmp_path}/out/taxonomy_csv")
+    run("upsert-detections", inputs, warehouse)
+    assert "|missing|2|" in run("check-drift", warehouse)
+
+
 def test_a_stream_is_backfilled(run, inputs, tmp_path):
     assert "2026-10-0512:01:00" in run("stream", "dedupe", inputs, f"--output={tmp_path}/stream", "--backfill")
 

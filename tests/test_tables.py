@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from larkhouse.errors import ConfigurationError, SchemaMismatch
+from larkhouse.errors import ConfigurationError, EmptySource, SchemaMismatch
 from larkhouse.schemas import INT, TIME, declare
 from larkhouse.sources import files, scratch
 from larkhouse.sources.literals import literal_rows
@@ -76,7 +76,7 @@ def test_old_versions_do_not_pile_up(table):
 def test_an_empty_table_keeps_its_columns(spark, table):
     table.replace(table.read().limit(0))
     assert table.exists() and read_table(spark, table.path).dtypes == [("id", "int"), ("seen", "timestamp_ntz")]
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(EmptySource, match="holds no table"):
         read_table(spark, f"{table.path}-other")
 
 

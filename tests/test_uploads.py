@@ -5,7 +5,10 @@ from contextlib import closing
 from datetime import timedelta
 from random import Random
 
+import pytest
+
 from larkhouse import schemas
+from larkhouse.errors import ConfigurationError
 from larkhouse.jobs import snapshots
 from larkhouse.plans import uploads
 from larkhouse.sources import sqlite_files
@@ -90,8 +93,8 @@ def test_only_a_fresh_and_sound_file_replaces_a_copy(spark, tmp_path):
     assert sync(old, old, old, taken_at=NOW - MAX_AGE) == ["synced", "synced", "synced", "missing"]
     assert sync(new, new, new, taken_at=NOW - 2 * MAX_AGE) == ["stale", "stale", "stale", "missing"]
     assert sync(new, new[:-1], b"") == ["synced", "corrupt", "no_tables", "missing"]
-    assert copies(tmp_path) == {"telemetry/0.db": new, "telemetry/1.db": old, "telemetry/2.db": old}
-    assert [path.name for path in tmp_path.iterdir()] == ["telemetry"]
+    assert copies(tmp_path / "telemetry") == {"0.db": new, "1.db": old, "2.db": old}
+    assert {path.name for path in tmp_path.iterdir()} == {"telemetry", "_telemetry.owned"}
 
     stored = uploads.scan_telemetry(scan_copies(spark, f"{tmp_path}/telemetry", "telemetry"))
     assert rows_of(stored.select("device_id", "temperature_c")) == [(0, 1.0), (0, 2.0), (1, 1.0), (2, 1.0)]
@@ -101,7 +104,7 @@ def test_detections_files_are_copied_unchecked_and_a_rerun_adds_none(spark, tmp_
     expected = literal_rows(spark, [(0, "detections"), (1, "detections")], schemas.EXPECTED_UPLOADS)
     for contents in ((b"first", b"first"), (b"no database", b"", b"of a device that nobody expects")):
         snapshots.sync_detections(uploaded(spark, *contents, dataset="detections"), expected, tmp_path)
-    assert copies(tmp_path) == {"detections/0.db": b"no database", "detections/1.db": b""}
+    assert copies(tmp_path) == {"detections/0.db": b"no database", "detections/1.db": b"", "_detections.owned": b""}
 
 
 def test_unsound_files_are_quarantined(spark, tmp_path):
@@ -115,3 +118,11 @@ def test_an_export_replaces_the_last_one(spark, tmp_path):
         snapshots.export_newest(uploaded(spark, content), tmp_path)
     exported = spark.read.parquet(f"{tmp_path}/raw_telemetry.parquet")
     assert rows_of(exported.select("device_id", "temperature_c")) == [(0, 3.0)]
+
+
+def test_an_export_never_replaces_what_others_wrote(spark, tmp_path):
+    bronze = tmp_path / "raw_telemetry.parquet"
+    bronze.write_bytes(b"the only copy")
+    with pytest.raises(ConfigurationError, match="not written by this library"):
+        snapshots.export_newest(uploaded(spark, telemetry(1)), tmp_path)
+    assert bronze.read_bytes() == b"the only copy"
