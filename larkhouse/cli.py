@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,7 @@ from larkhouse.errors import LarkhouseError
 from larkhouse.functions.sql import naive_utc
 from larkhouse.jobs.warehouse import Warehouse
 from larkhouse.plans.metrics import DETECTION_METRICS
+from larkhouse.rules import DEFAULT_RULES, Rules
 from larkhouse.session import build_session
 from larkhouse.sources.inputs import Inputs
 from larkhouse.sources.periods import GRAINS
@@ -36,6 +38,14 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=int(text))
 
 
+def rules_file(path: str) -> Rules:
+    """Read rules from a local TOML file."""
+    try:
+        return Rules.from_toml(Path(path).read_text())
+    except (OSError, TypeError, ValueError) as problem:
+        raise argparse.ArgumentTypeError(str(problem)) from problem
+
+
 _POSITIONALS = {
     "name": {"help": "name of the query"},
     "statement": {"help": "a Spark SQL query"},
@@ -47,9 +57,10 @@ _OPTIONS = {
     "inputs": {"required": True, "help": "folder with the hub's input tables"},
     "warehouse": {"required": True, "help": "folder of the stored bronze, silver and gold tables"},
     "grain": {"choices": GRAINS, "default": "week", "help": "period by which large tables are stored"},
+    "rules": {"type": rules_file, "default": DEFAULT_RULES, "help": "TOML file of rules that replace the defaults"},
     "output": {"required": True, "help": "folder to write to"},
     "backups": {"required": True, "help": "folder that the backup command writes to"},
-    "copies": {"help": "folder that sync-uploads writes to, to be read in place of the uploads table"},
+    "copies": {"required": True, "help": "folder with detections/DEVICE.db and telemetry/DEVICE.db"},
     "save_to": {"help": "folder in which to write the whole result as NAME.parquet"},
     "as_of": {"type": moment, "help": "the moment that counts as now, in UTC unless it has an offset"},
     "start": {"type": date.fromisoformat, "help": "first local date"},
@@ -75,7 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand = subcommands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
         subcommand.set_defaults(command=command)
         names = list(inspect.signature(command).parameters)
-        for name in [*names, "grain"] if "warehouse" in names else names:
+        for name in [*names, "rules", "grain"] if "warehouse" in names else names:
             if name in _POSITIONALS:
                 subcommand.add_argument(name, **_POSITIONALS[name])
             else:
@@ -104,7 +115,7 @@ def _opened(spark: SparkSession, options: dict) -> dict:
     if "inputs" in options:
         options["inputs"] = Inputs(spark, options["inputs"])
     if "warehouse" in options:
-        options["warehouse"] = Warehouse(spark, options["warehouse"], grain=options.pop("grain"))
+        options["warehouse"] = Warehouse(spark, options["warehouse"], options.pop("rules"), options.pop("grain"))
     if "as_of" in options:
         options["as_of"] = options["as_of"] or utc_now()
     return options

@@ -3,7 +3,6 @@
 import importlib
 import inspect
 import pkgutil
-from collections import ChainMap
 from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
 
@@ -22,7 +21,7 @@ from larkhouse.operators.frames import count_rows
 from larkhouse.plans import audits
 from larkhouse.plans.metrics import DETECTION_METRICS
 from larkhouse.plans.models import Models
-from larkhouse.rules import DEFAULT_RULES
+from larkhouse.rules import DEFAULT_RULES, Rules
 from larkhouse.session import for_each
 from larkhouse.sources.inputs import Inputs
 from larkhouse.sources.tables import export_parquet
@@ -50,12 +49,14 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def open_stream(name: str, inputs: Inputs, folder: str, grain: str = "week") -> TableStream:
+def open_stream(
+    name: str, inputs: Inputs, folder: str, rules: Rules = DEFAULT_RULES, grain: str = "week"
+) -> TableStream:
     """Return the streaming job of a name. Those that need lookups take them from ``inputs``."""
     needs = {"names": Models(inputs).names} if name in ("enrich", "sightings") else {}
     if name == "sightings":
         needs["clock"] = utc_now
-    return STREAMS[name](inputs.spark, folder, grain=grain, **needs)
+    return STREAMS[name](inputs.spark, folder, rules=rules, grain=grain, **needs)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -77,11 +78,11 @@ def refresh(inputs: Inputs, warehouse: Warehouse, as_of: datetime, stop_on_faile
     run_refresh(inputs.spark, inputs.folder, warehouse.folder, as_of, **settings)
 
 
-def sync_uploads(inputs: Inputs, output: str, as_of: datetime) -> DataFrame:
+def sync_uploads(inputs: Inputs, output: str, as_of: datetime, rules: Rules) -> DataFrame:
     """Copy each expected unit's newest databases to a folder, and count the outcomes."""
     files, expected = inputs["snapshot_files"], inputs["expected_snapshots"]
     detections = snapshots.sync_detections(files, expected, output).selectExpr("'detections' AS dataset", "*")
-    telemetry = snapshots.sync_telemetry(files, expected, output, as_of, DEFAULT_RULES.upload_age)
+    telemetry = snapshots.sync_telemetry(files, expected, output, as_of, rules.upload_age)
     synced = detections.unionByName(telemetry.selectExpr("'telemetry' AS dataset", "*"), allowMissingColumns=True)
     return export_parquet(synced, output, "sync_log").groupBy("dataset", "status").count()
 
@@ -131,10 +132,16 @@ def build_gated(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     return builds.build_gated(warehouse, warehouse.models(), as_of)
 
 
-def build_from_files(inputs: Inputs, warehouse: Warehouse, as_of: datetime, copies: str | None) -> None:
-    """Build silver and gold straight from the units' databases, without bronze."""
-    synced = {"snapshot_files": snapshots.synced_copies(inputs.spark, copies)} if copies else {}
-    builds.build_from_files(warehouse, ChainMap(synced, inputs), as_of)
+def build_from_files(inputs: Inputs, warehouse: Warehouse, as_of: datetime) -> None:
+    """Build silver and gold straight from the units' uploaded databases, without bronze."""
+    builds.build_from_files(warehouse, inputs, as_of)
+
+
+def build_from_copies(copies: str, warehouse: Warehouse, as_of: datetime) -> None:
+    """Build silver and gold from a folder of database files, with the name lists that load-names has stored."""
+    tables = {name: table.read() for name, table in warehouse.bronze.items()}
+    tables["snapshot_files"] = snapshots.synced_copies(warehouse.spark, copies)
+    builds.build_from_files(warehouse, tables, as_of)
 
 
 def check_data(warehouse: Warehouse, as_of: datetime) -> None:
@@ -198,10 +205,17 @@ def sql(warehouse: Warehouse, statement: str) -> DataFrame:
 
 
 def stream(
-    inputs: Inputs, output: str, job: str, grain: str, backfill: bool, every: timedelta | None, max_bytes: int
+    inputs: Inputs,
+    output: str,
+    job: str,
+    rules: Rules,
+    grain: str,
+    backfill: bool,
+    every: timedelta | None,
+    max_bytes: int,
 ) -> DataFrame:
     """Run a streaming job on the Parquet files that arrive under OUTPUT/inbox."""
-    runner = open_stream(job, inputs, output, grain)
+    runner = open_stream(job, inputs, output, rules, grain)
     if backfill:
         replay(runner, inputs)
     sources = (read_inbox(inputs.spark, runner.inbox, name, max_bytes) for name in runner.inputs)
@@ -234,6 +248,7 @@ COMMANDS = (
     build,
     build_gated,
     build_from_files,
+    build_from_copies,
     check_data,
     check_drift,
     check_rerun,

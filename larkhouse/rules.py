@@ -1,6 +1,7 @@
 """The business rules that turn raw detections and readings into gold tables."""
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, fields
 from datetime import date, timedelta
 
 
@@ -44,6 +45,18 @@ class Rules:
         if self.reading_cadence <= timedelta(0) or timedelta(hours=1) % self.reading_cadence:
             raise ValueError(f"an hour must hold a whole number of readings, not one per {self.reading_cadence}")
 
+    @classmethod
+    def from_toml(cls, text: str) -> "Rules":
+        """Read the rules that differ from the defaults. Lengths of time are given in minutes."""
+        given, kinds = tomllib.loads(text), {field.name: type(field.default) for field in fields(cls)}
+        if unknown := sorted(given.keys() - kinds.keys()):
+            raise ValueError(f"there is no rule {', '.join(unknown)}")
+
+        def typed(name: str) -> object:
+            return timedelta(minutes=given[name]) if kinds[name] is timedelta else kinds[name](given[name])
+
+        return cls(**{name: typed(name) for name in given})
+
     @property
     def readings_per_hour(self) -> int:
         """Number of readings that a healthy device takes in an hour."""

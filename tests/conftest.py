@@ -1,36 +1,43 @@
 """One Spark session and the input folders that all tests share."""
 
+import multiprocessing
 import os
 from collections.abc import Iterator
+from multiprocessing.pool import AsyncResult
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from larkhouse.operators import lookups
-from larkhouse.session import build_session
 from tests import awkward_fleet
-from tests.support import write_inputs
+from tests.expectations import compare_all
+from tests.support import start_spark, write_inputs
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Leave the tests that wait for the second process until last."""
+    items.sort(key=lambda item: "comparisons" in item.fixturenames)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def running_comparisons(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> Iterator:
+    """Work through the selected cases of test_queries.py in a second process, as small jobs leave most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(request.getfixturevalue(case["fleet"]), case["query"]) for case in selected]
+    with multiprocessing.get_context("spawn").Pool(1) as pool:
+        yield pool.apply_async(compare_all, (tmp_path_factory.mktemp("comparisons"), cases)) if cases else None
+
+
+@pytest.fixture(scope="session")
+def comparisons(running_comparisons: AsyncResult) -> dict:
+    return running_comparisons.get(timeout=3600)
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.leafNodeDefaultParallelism": "2",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.log.level": "FATAL",
-        "spark.driver.memory": "6g",
-        # The tests run thousands of tiny jobs, on which the JVM's optimising compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    }
-    # A second attempt per task lets test_retries.py lose tasks, as a cluster would.
-    session = build_session("local[*, 2]", settings)
-    yield session
-    session.stop()
+    with start_spark(tmp_path_factory.mktemp("spark")) as session:
+        yield session
 
 
 @pytest.fixture(scope="session")

@@ -1,4 +1,4 @@
-"""Building small inputs and comparing results."""
+"""Starting Spark, building small inputs and comparing results."""
 
 import math
 import sqlite3
@@ -10,9 +10,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from larkhouse.session import build_session
 from larkhouse.sources.inputs import INPUT_SCHEMAS
 
 Rows = DataFrame | duckdb.DuckDBPyRelation | Iterable[Sequence]
@@ -23,6 +24,23 @@ LABELS_DDL = "labels (id INTEGER PRIMARY KEY, scientific_name TEXT)"
 TELEMETRY_DDL = "raw_telemetry (recorded_at TEXT, temperature_c REAL, humidity_pct REAL, pressure_hpa REAL)"
 
 
+def start_spark(scratch: Path) -> SparkSession:
+    settings = {
+        "spark.checkpoint.dir": f"{scratch}/shared",
+        "spark.sql.warehouse.dir": f"{scratch}/catalog",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "FATAL",
+        "spark.driver.memory": "5g",
+        # The tests run thousands of tiny jobs, on which the JVM's optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    }
+    # A second attempt per task lets test_retries.py lose tasks, as a cluster would.
+    return build_session("local[*, 2]", settings)
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 

@@ -4,7 +4,18 @@ import pytest
 
 from larkhouse import cli
 from larkhouse.commands import all_queries
-from tests.support import TELEMETRY_DDL, at, database, detection, reading, rows_of, write_inputs
+from tests.support import (
+    DETECTIONS_DDL,
+    LABELS_DDL,
+    TELEMETRY_DDL,
+    at,
+    database,
+    detection,
+    epoch,
+    reading,
+    rows_of,
+    write_inputs,
+)
 
 AS_OF = "--as-of=2026-10-05T08:00-05:00"
 
@@ -54,10 +65,37 @@ def test_a_delivery_is_loaded_built_tested_and_queried(run, inputs, tmp_path):
 def test_uploads_are_synced_and_built_from(run, inputs, tmp_path):
     assert "|telemetry|synced|1|" in run("sync-uploads", inputs, f"--output={tmp_path}/copies", AS_OF)
     warehouse = f"--warehouse={tmp_path}/warehouse"
-    run("build-from-files", inputs, warehouse, f"--copies={tmp_path}/copies")
+    run("build-from-copies", warehouse, f"--copies={tmp_path}/copies")
     assert "|9|50.0|" in run("sql", warehouse, "SELECT device_id, enclosure_temp_f FROM silver_telemetry")
 
 
+def test_one_recorder_s_files_are_built_under_its_own_rules(run, tmp_path):
+    times = ("2026-08-16 12:00", "2026-10-05 12:00")
+    heard = [(number, epoch(time), 1, 0.2, None, None, None, None, 0) for number, time in enumerate(times)]
+    contents = {
+        "detections/1.db": database({DETECTIONS_DDL: heard, LABELS_DDL: [(1, "Aus bus")]}),
+        "telemetry/1.db": database({TELEMETRY_DDL: [("2026-08-16T12:40:00Z", 10, 1, 1)]}),
+        "names.csv": b"scientific_name,common_name\naus bus,Lerke\n",
+        "rules.toml": b'zone = "Europe/Oslo"\nmin_score = 0.1\nreading_tolerance = 60\nexcluded_dates = [2026-10-05]',
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+
+    warehouse = f"--warehouse={tmp_path}/warehouse"
+    run("load-names", warehouse, "taxonomy", f"{tmp_path}/names.csv")
+    run("build-from-copies", warehouse, f"--copies={tmp_path}", f"--rules={tmp_path}/rules.toml")
+    shown = run("sql", warehouse, "SELECT detected_at, common_name, enclosure_temp_f FROM gold_enriched_detections")
+    assert "|2026-08-1614:00:00|Lerke|50.0|" in shown and "2026-10-05" not in shown
+
+
+def test_an_unknown_rule_is_named(tmp_path, capsys):
+    (tmp_path / "rules.toml").write_text("min_scor = 0.1")
+    with pytest.raises(SystemExit):
+        cli.main(["build", f"--warehouse={tmp_path}", f"--rules={tmp_path}/rules.toml"])
+    assert "there is no rule min_scor" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("command", ["publish", "backup", "check-rerun"])
 def test_a_mistyped_warehouse_is_refused_before_anything_is_written(run, tmp_path, command):
     run(command, f"--warehouse={tmp_path}/typo", f"--output={tmp_path}/out", status=cli.REFUSED)
