@@ -20,7 +20,7 @@ from larkhouse.operators.filters import filter_time
 from larkhouse.operators.frames import stack
 from larkhouse.operators.lookups import reads_little
 from larkhouse.operators.series import explode_range
-from larkhouse.operators.skew import crowded_groups
+from larkhouse.operators.skew import crowded_groups, deal_out
 
 _TOLERANCES_PER_BLOCK = 32
 
@@ -106,9 +106,7 @@ def _split_crowds(
     events: DataFrame, readings: DataFrame, crowds: DataFrame, partition: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Give each event of a crowded block one ``_part``, and every part the block's readings that can win."""
-    part = f"coalesce(pmod(hash({', '.join(map(quote, events.columns))}), _parts), 0) AS _part"
-    dealt = events.join(crowds, "_group", "left").selectExpr("* EXCEPT (_parts)", part)
-
     calm = readings.join(crowds, "_group", "left_anti").selectExpr("*", "0 AS _part")
     contenders = dedupe_by_key(readings.join(crowds, "_group"), [*partition, "_whole", "_second"])
-    return dealt, calm.unionByName(explode_range(contenders, "0", "_parts - 1", "_part").drop("_parts"))
+    copies = explode_range(contenders, "0", "_parts - 1", "_part").drop("_parts")
+    return deal_out(events, crowds, "_group"), calm.unionByName(copies)

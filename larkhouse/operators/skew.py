@@ -1,9 +1,9 @@
-"""Finding the groups that are too large for one task, for operators whose skew Spark cannot split by itself."""
+"""Finding and splitting groups that are too large for one task, where Spark would not split them by itself."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkhouse.functions.sql import exprs
+from larkhouse.functions.sql import exprs, quote
 from larkhouse.sources.literals import literal_rows
 
 # Rows from which a group counts as crowded, and the size of the parts that it is then cut into.
@@ -28,3 +28,9 @@ def crowded_groups(rows: DataFrame, group: str, dealt_out: str = "true") -> Data
     # Every use must see the same list, so it is fetched once and not left as a plan that samples again.
     crowds = largest.take(_MAX_CROWDS)
     return F.broadcast(literal_rows(rows.sparkSession, crowds, largest.schema)) if crowds else None
+
+
+def deal_out(rows: DataFrame, crowds: DataFrame, group: str) -> DataFrame:
+    """Add a ``_part``, which is 0 outside the ``crowded_groups``. It is a hash of the row, so a retry deals alike."""
+    part = f"coalesce(pmod(hash({', '.join(map(quote, rows.columns))}), _parts), 0) AS _part"
+    return rows.join(crowds, group, "left").selectExpr("* EXCEPT (_parts)", part)

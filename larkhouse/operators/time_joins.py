@@ -7,7 +7,6 @@ The two sides must share no column names but those in ``by``.
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +14,10 @@ from pyspark.sql import functions as F
 from larkhouse.functions.sql import all_of, quote
 from larkhouse.functions.times import MICROSECOND, slot_number, to_micros
 from larkhouse.operators.filters import filter_time
-from larkhouse.operators.frames import stack
+from larkhouse.operators.frames import stack, with_column
 from larkhouse.operators.lookups import as_lookup, broadcast_if_small, reads_little
 from larkhouse.operators.series import explode_range
-from larkhouse.operators.skew import crowded_groups
+from larkhouse.operators.skew import crowded_groups, deal_out
 from larkhouse.sources.scratch import checkpointed
 
 
@@ -30,7 +29,10 @@ def band_join(
     tolerance: timedelta,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Left-join each event to every reading at most ``tolerance`` before or after it, bounds included."""
+    """Left-join each event to every reading at most ``tolerance`` before or after it, bounds included.
+
+    The events of a crowded cell are dealt out over several tasks, each of which gets the cell's readings.
+    """
     at, reach = to_micros(quote(reading_time)), tolerance // MICROSECOND
     # A cell is as wide as the band, so a reading reaches into two. An event lies in one, so no pair comes twice.
     first_cell = f"shiftright({slot_number(quote(reading_time), tolerance)} - 1, 1)"
@@ -39,13 +41,29 @@ def band_join(
         .selectExpr("*", f"{at} - {reach} AS _from", f"{at} + {reach} AS _to", f"{first_cell} AS _first_cell")
         .selectExpr("* EXCEPT (_first_cell)", "explode(array(_first_cell, _first_cell + 1)) AS _cell")
     )
-    join = partial(_join_ranges, events, time=event_time, cell=2 * tolerance, by=by)
-    cells = readings.selectExpr(f"hash({', '.join([first_cell, *map(quote, by)])}) AS _group")
-    if reads_little(readings) or crowded_groups(cells, "_group") is None:
-        return join(bands, how="left")
+    cell = 2 * tolerance
+
+    def grouped(rows: DataFrame, number: str) -> DataFrame:
+        return with_column(rows, "_group", f"hash({', '.join([number, *map(quote, by)])})")
+
+    def crowds_of(rows: DataFrame, number: str) -> DataFrame | None:
+        return None if reads_little(rows) else crowded_groups(grouped(rows, number), "_group")
+
+    event_cell, keys = slot_number(quote(event_time), cell), list(by)
+    if (crowds := crowds_of(events, event_cell)) is not None:
+        every_part = "explode(sequence(0, coalesce(_parts, 1) - 1)) AS _part"
+        bands = grouped(bands, "_cell").join(crowds, "_group", "left").selectExpr("*", every_part).drop(*crowds.columns)
+        events = deal_out(grouped(events, event_cell), crowds, "_group").drop("_group")
+        keys.append("_part")
+
+    def join(ranges: DataFrame, how: str) -> DataFrame:
+        return _join_ranges(events, ranges, event_time, cell, keys, how).drop("_part")
+
+    if crowds_of(readings, first_cell) is None:
+        return join(bands, "left")
     # Spark splits a crowded cell on either side of an inner join, but only on the left side of a left join.
-    covered = bands.selectExpr(*map(quote, by), "_cell", "_from", "_to").distinct()
-    return stack([join(bands, how="inner"), join(covered, how="left_anti")])
+    covered = bands.selectExpr(*map(quote, keys), "_cell", "_from", "_to").distinct()
+    return stack([join(bands, "inner"), join(covered, "left_anti")])
 
 
 def interval_join(

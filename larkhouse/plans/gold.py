@@ -54,7 +54,9 @@ def enriched_detections(accepted: DataFrame, readings: DataFrame, names: Species
 
     Names are added after the time join, so that the shuffle carries a label id in place of two texts.
     """
-    named = names.add_one_name(with_nearest_reading(accepted, readings, rules))
+    label = "scientific_name" if names.labels is None else "label_id"
+    slim = accepted.selectExpr("detection_id", "device_id", "detected_at_utc", "confidence_score", label)
+    named = names.add_one_name(with_nearest_reading(slim, readings, rules))
     cleaned = with_column(named, "scientific_name", normalize_name("scientific_name"))
     return _in_gold_terms(cleaned, schemas.ENRICHED_DETECTIONS.names, rules)
 

@@ -15,10 +15,14 @@ def replay(job: TableStream, history: Mapping[str, DataFrame], deliveries: int =
     """Deliver a new job's inputs to its inbox in parts of about equal size, and return the job's table.
 
     The job is started from its checkpoint after each delivery and runs until it has caught up, as a
-    scheduled one would. It can go on with live files in the same inbox afterwards.
+    scheduled one would. It can go on with live files in the same inbox afterwards. A replay that was
+    stopped can be run again with the same arguments.
     """
     spark, inbox = job.spark, job.inbox
-    delivery = _delivery_number(history[job.inputs[0]], job.arrival_order, deliveries)
+    # The cuts are estimates, so they are kept for a restart, which must not draw them elsewhere.
+    note = f"{job.folder}/history_cuts"
+    delivery = files.read_note(spark, note) or _delivery_number(history[job.inputs[0]], job.arrival_order, deliveries)
+    files.write_note(spark, note, delivery)
 
     with files.own_folder(spark, f"{inbox}.waiting") as waiting:
 
@@ -30,8 +34,9 @@ def replay(job: TableStream, history: Mapping[str, DataFrame], deliveries: int =
         streams = [read_inbox(spark, inbox, name) for name in job.inputs]
         for number in range(deliveries):
             for name in job.inputs:
-                if files.exists(spark, f"{waiting}/{name}/delivery={number}"):
-                    files.rename(spark, f"{waiting}/{name}/delivery={number}", f"{inbox}/{name}/history-{number}")
+                part, delivered = f"{waiting}/{name}/delivery={number}", f"{inbox}/{name}/history-{number}"
+                if files.exists(spark, part) and not files.exists(spark, delivered):
+                    files.rename(spark, part, delivered)
             job.start(*streams).awaitTermination()
     return job.result()
 

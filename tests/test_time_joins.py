@@ -98,11 +98,12 @@ def test_bounds_and_ties_of_a_single_series(spark, offsets, chosen):
     assert nearest_join(event, readings, "heard", "taken", 900 * SECOND).first().x == chosen
 
 
-@pytest.mark.parametrize("copies", [0, 1000])
-def test_band_join_gives_every_pair_once_also_around_a_crowd_of_readings(spark, as_if_large, monkeypatch, copies):
+@pytest.mark.parametrize(("stuck", "copies"), [(0, 0), (0, 1000), (1000, 0), (1000, 1000)])
+def test_band_join_gives_every_pair_once_also_around_crowds(spark, as_if_large, monkeypatch, stuck, copies):
     monkeypatch.setattr(skew, "CROWDED_ROWS", 400)
     events, readings = series(2, 300)
-    readings += [(1, at("1970-01-01"), 1.0, "x")] * copies
+    events += [(2000 + number, 1, at("1970-01-01 00:01")) for number in range(stuck)]
+    readings += [(1, at("1970-01-01"), 1.0, "x")] * copies + [(1, at("1970-01-01 00:00:58"), 2.0, None)]
     pairs = [(*event, *row) for event in events for row in in_band(event, readings) or [(None,) * 3]]
     assert_same_rows(joined(spark, band_join, events, readings), pairs)
 
