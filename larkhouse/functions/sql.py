@@ -56,6 +56,11 @@ def evaluated_once(value: str) -> str:
     return f"explode(array({value}))"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """Name a value inside an expression, so that a lambda in ``body`` does not compute it anew for each element."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def exprs(*texts: str) -> list[Column]:
     """Turn expressions into columns, for the methods that take no text, such as ``agg``."""
     return [F.expr(text) for text in texts]

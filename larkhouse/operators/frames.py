@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkhouse.functions.sql import literal, quote
@@ -20,6 +21,18 @@ def with_column(rows: DataFrame, name: str, value: str) -> DataFrame:
     return rows.withColumn(name, F.expr(value))
 
 
+def with_columns(rows: DataFrame, **values: str) -> DataFrame:
+    """Set several columns to expressions over the rows as they were."""
+    return rows.withColumns({name: F.expr(value) for name, value in values.items()})
+
+
+def with_fields(rows: DataFrame, record: Column) -> DataFrame:
+    """Compute a costly struct once per row and add its fields, in place of any columns with their names."""
+    name = f"_{uuid4().hex}"
+    computed = rows.withColumn(name, F.explode(F.array(record)))
+    return computed.drop(*computed.schema[name].dataType.names).selectExpr(f"* EXCEPT ({name})", f"{name}.*")
+
+
 def naive_times(rows: DataFrame) -> DataFrame:
     """Turn every column of instants into naive UTC timestamps, as tables and results hold them."""
     for name, kind in rows.dtypes:

@@ -8,6 +8,7 @@ the neighbours of a node are never gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larkhouse.operators.skew import join_salted
 from larkhouse.sources.scratch import checkpointed
 
 
@@ -32,9 +33,9 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each node's larger neighbours at its smallest neighbour."""
+    """Point each node's larger neighbours at its smallest neighbour. The root of a giant component is a hot key."""
     onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root")
+    return join_salted(edges, onward, "root", "node").selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larkhouse.functions.sql import exprs, quote
+from larkhouse.session import shuffle_partitions
 from larkhouse.sources.literals import literal_rows
 
 # Rows from which a group counts as crowded, and the size of the parts that it is then cut into.
@@ -34,3 +35,15 @@ def deal_out(rows: DataFrame, crowds: DataFrame, group: str) -> DataFrame:
     """Add a ``_part``, which is 0 outside the ``crowded_groups``. It is a hash of the row, so a retry deals alike."""
     part = f"coalesce(pmod(hash({', '.join(map(quote, rows.columns))}), _parts), 0) AS _part"
     return rows.join(crowds, group, "left").selectExpr("* EXCEPT (_parts)", part)
+
+
+def join_salted(rows: DataFrame, per_key: DataFrame, key: str, spread: str) -> DataFrame:
+    """Left-join a table of any size with one row per ``key`` to rows of which one key may hold most.
+
+    The rows are salted by a hash of the expression ``spread``. A key's row is repeated only for the salts that
+    its rows have, so a rare key costs one copy and a hot key one per shuffle partition. ``rows`` is read twice.
+    """
+    salt = F.expr(f"pmod(xxhash64({spread}), {shuffle_partitions(rows.sparkSession)})")
+    salted = rows.withColumn("_salt", salt)
+    wanted = salted.select(key, "_salt").distinct().join(per_key, key)
+    return salted.join(wanted, [key, "_salt"], "left").drop("_salt")

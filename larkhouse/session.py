@@ -35,6 +35,8 @@ _DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A task may keep a sketch per label in memory before it falls back on sorting its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # A Python worker holds a few batches at once, and a row can be a whole file or a long text.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
@@ -60,6 +62,11 @@ def require_utc(spark: SparkSession) -> None:
         raise ConfigurationError(f"{_TIME_ZONE} must be UTC, not {zone}")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one step's last tasks don't leave the cluster idle.
 
