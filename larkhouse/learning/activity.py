@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from larkhouse.functions.sql import exprs, literal
 from larkhouse.functions.times import hour_start
-from larkhouse.learning.linear import fit_linear_model, scaled
+from larkhouse.learning.linear import MAX_PASSES, fit_linear_model, scaled
 from larkhouse.operators.filters import filter_time
 from larkhouse.operators.frames import stack
 from larkhouse.operators.lookups import with_group_values
@@ -27,22 +27,18 @@ _FEATURES = [
 ]
 
 
-def predict_hourly_detections(accepted: DataFrame, readings: DataFrame) -> DataFrame:
+def predict_hourly_detections(accepted: DataFrame, readings: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """Return ``held_out``, the real ``detections`` and the ``predicted`` ones for each device and hour with a reading.
 
     A Poisson regression combines the device's usual level, a daily curve and the enclosure's climate.
     """
     hours = checkpointed(_device_hours(accepted, readings))
-    # A stuck clock can pile weeks of detections into one hour, which must not shape the curve.
-    (busy,) = hours.where("NOT held_out").selectExpr("coalesce(percentile(detections, 0.99), 0)").first()
-    hours = hours.selectExpr("*", f"least(detections, {literal(5 * busy + 10)}) AS believed")
-
     training = hours.where("NOT held_out")
-    (usual,) = training.selectExpr("(coalesce(sum(believed), 0) + 1) / (count(*) + 1)").first()
-    level = f"ln((sum(believed) / {literal(usual)} + {_PRIOR_HOURS}) / (count(*) + {_PRIOR_HOURS})) AS device_level"
+    (usual,) = training.selectExpr("(coalesce(sum(detections), 0) + 1) / (count(*) + 1)").first()
+    level = f"ln((sum(detections) / {literal(usual)} + {_PRIOR_HOURS}) / (count(*) + {_PRIOR_HOURS})) AS device_level"
     hours = with_group_values(hours, training.groupBy("device_id").agg(*exprs(level)), DEVICE)
 
-    predicted = fit_linear_model(hours.where("NOT held_out"), _FEATURES, "believed", "1", "poisson")
+    predicted = fit_linear_model(hours.where("NOT held_out"), _FEATURES, "detections", "1", "poisson", max_passes)
     return hours.selectExpr("device_id", "hour_start", "held_out", "detections", f"{predicted} AS predicted")
 
 

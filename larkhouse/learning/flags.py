@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from larkhouse.functions.sql import exprs
-from larkhouse.learning.linear import fit_linear_model, scaled
+from larkhouse.learning.linear import MAX_PASSES, fit_linear_model, scaled
 from larkhouse.operators.lookups import broadcast_if_small
 from larkhouse.sources.scratch import checkpointed
 
@@ -14,7 +14,7 @@ _ROLE = "IF(unlikely IN (0, 1), IF(day(received_at) % 5 = 0, 'test', 'train'), '
 _PRIOR_ROWS = 20
 
 
-def score_unlikely_flags(detections: DataFrame) -> DataFrame:
+def score_unlikely_flags(detections: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
     """Return every raw detection's ``id``, ``row_role`` and the ``probability`` that its flag is 1.
 
     A logistic regression combines the score with how often the label is flagged. Training rows are
@@ -31,7 +31,7 @@ def score_unlikely_flags(detections: DataFrame) -> DataFrame:
     labels = broadcast_if_small(_label_odds(cells))
 
     examples, features = cells.join(labels, "label_id", "left"), ["coalesce(label_odds, 0)", "score"]
-    probability = fit_linear_model(examples, features, target="flagged / seen", weight="seen", family="binomial")
+    probability = fit_linear_model(examples, features, "flagged / seen", "seen", "binomial", max_passes)
     return rows.join(labels, "label_id", "left").selectExpr("id", "row_role", f"{probability} AS probability")
 
 

@@ -1,5 +1,6 @@
 """Generalised linear models that are fitted by MLlib and applied as plain SQL."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -11,24 +12,30 @@ from larkhouse.functions.measurements import clamp
 from larkhouse.functions.sql import literal
 from larkhouse.sources.scratch import checkpointed
 
+MAX_PASSES = 50
+
 _INVERSE_LINKS = {"poisson": "exp({})", "binomial": "1 / (1 + exp(-{}))"}
 _RIDGE = 1e-4
-_MAX_PASSES = 12
 
 
-def fit_linear_model(examples: DataFrame, features: Sequence[str], target: str, weight: str, family: str) -> str:
+def fit_linear_model(
+    examples: DataFrame, features: Sequence[str], target: str, weight: str, family: str, max_passes: int = MAX_PASSES
+) -> str:
     """Fit a ``poisson`` or ``binomial`` model, and return the expression that predicts ``target``.
 
     All arguments are SQL expressions, and features must never be null. An example may stand for a
-    group of rows, with their mean as its target and their number as its weight.
+    group of rows, with their mean as its target and their number as its weight. A fit that uses up
+    ``max_passes`` is returned with a ``RuntimeWarning``.
     """
     rows = examples.selectExpr(f"array({', '.join(features)}) AS x", f"double({target}) y", f"double({weight}) w")
     # One neutral example keeps the fit finite when there are no others, or all have the same target.
     neutral = examples.sparkSession.sql(f"SELECT array_repeat(0D, {len(features)}), 0.5D, 1D")
     training = checkpointed(rows.union(neutral)).withColumn("features", array_to_vector(F.expr("x")))
     model = GeneralizedLinearRegression(
-        family=family, labelCol="y", weightCol="w", regParam=_RIDGE, maxIter=_MAX_PASSES, tol=0.01
+        family=family, labelCol="y", weightCol="w", regParam=_RIDGE, maxIter=max_passes, tol=0.01
     ).fit(training)
+    if model.summary.numIterations >= max_passes:
+        warnings.warn(f"the {family} model did not converge in {max_passes} passes", RuntimeWarning, stacklevel=2)
 
     terms = (f"{literal(slope)} * ({feature})" for slope, feature in zip(model.coefficients, features, strict=True))
     return _INVERSE_LINKS[family].format(clamp(" + ".join([literal(model.intercept), *terms]), -30.0, 30.0))

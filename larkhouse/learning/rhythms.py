@@ -1,5 +1,7 @@
 """Species grouped by their daily rhythm, such as dawn singers and night callers."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,18 +11,19 @@ from larkhouse.errors import VerificationFailure
 from larkhouse.functions.sql import exprs, literal
 from larkhouse.sources.scratch import checkpointed
 
-_MAX_ITERATIONS = 300
 _MAX_STARTS = 20
 
 
-def cluster_daily_rhythms(facts: DataFrame, clusters: int = 4, min_detections: int = 30) -> DataFrame:
+def cluster_daily_rhythms(
+    facts: DataFrame, clusters: int = 4, min_detections: int = 30, max_passes: int = 300
+) -> DataFrame:
     """Cluster the species that are heard often enough by their share of detections in each local hour.
 
     Returns ``common_name``, ``detections``, ``cluster_no`` and the ``distance`` to the cluster's mean.
-    Every species weighs the same, however common it is.
+    Every species weighs the same, however common it is. A fit that uses up ``max_passes`` gives a ``RuntimeWarning``.
     """
     profiles = checkpointed(_profiles(facts, min_detections))
-    distances = ", ".join(_distance_to(centre) for centre in _centres(profiles, clusters))
+    distances = ", ".join(_distance_to(centre) for centre in _centres(profiles, clusters, max_passes))
     return profiles.selectExpr("*", f"CAST(array({distances}) AS array<double>) AS distances").selectExpr(
         "common_name",
         "detections",
@@ -43,15 +46,17 @@ def _profiles(facts: DataFrame, min_detections: int) -> DataFrame:
     )
 
 
-def _centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
+def _centres(profiles: DataFrame, clusters: int, max_passes: int) -> list[list[float]]:
     """Return the means of ``clusters`` non-empty clusters, or each distinct profile if there are no more than that."""
     distinct = profiles.selectExpr("shares").distinct().take(clusters + 1)
     if len(distinct) <= clusters:
         return sorted(row.shares for row in distinct)
     points = profiles.withColumn("features", array_to_vector(F.expr("shares")))
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed, initSteps=2 + seed, tol=0.0, maxIter=_MAX_ITERATIONS).fit(points)
+        model = KMeans(k=clusters, seed=seed, initSteps=2 + seed, tol=0.0, maxIter=max_passes).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+            if model.summary.numIter >= max_passes:
+                warnings.warn(f"k-means did not converge in {max_passes} passes", RuntimeWarning, stacklevel=3)
             return sorted(centre.tolist() for centre in model.clusterCenters())
     raise VerificationFailure(f"k-means left a cluster empty from each of {_MAX_STARTS} starts")
 
