@@ -1,19 +1,20 @@
 """The data tests of each layer, and reports on what is wrong with raw rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from larkhouse.functions.measurements import TIERS
+from larkhouse.functions.measurements import TIERS, confidence_tier
 from larkhouse.functions.sql import literal
 from larkhouse.operators import checks
 from larkhouse.operators.contracts import check_contract
-from larkhouse.operators.frames import stack
+from larkhouse.operators.frames import stack, with_columns
 from larkhouse.operators.lookups import broadcast_if_small
 from larkhouse.operators.parity import Parity, check_parity, fingerprint
+from larkhouse.plans.gold import is_accepted
 from larkhouse.plans.models import Models
 from larkhouse.schemas import DEVICE, SENSOR_VALUES
 from larkhouse.sources.literals import literal_rows
@@ -41,7 +42,7 @@ _DELIVERED_KEYS = {
 class Suite:
     """Data tests together with the models that they read. Suites of several layers add up with ``+``."""
 
-    models: dict[str, DataFrame]
+    models: dict[str, DataFrame | checks.View]
     tests: list[checks.Check]
 
     def __add__(self, other: "Suite") -> "Suite":
@@ -103,6 +104,30 @@ def whole_suite(staging: Suite, silver: Suite, gold: Suite) -> Suite:
     return staging + silver + gold + Suite({}, [checks.session_is_utc(spark)])
 
 
+def lineage_suite(models: Models, as_of: datetime) -> Suite:
+    """Test all layers of models that are not stored, without computing each layer from bronze anew.
+
+    Staging, silver and the facts agree row by row in every column that is tested. So they and the enriched rows are
+    views of one DataFrame, which is grouped once by device and id.
+    """
+    rules, silver, readings = models.rules, models.silver_detections, models.silver_telemetry
+    apart = whole_suite(
+        staging_suite(models, as_of),
+        silver_suite(silver, readings),
+        gold_suite(models.facts, models.enriched, models.alerts(as_of)),
+    )
+    tier = confidence_tier("confidence_score", rules.high_score, rules.medium_score)
+    layered = with_columns(silver, raw_id="detection_id", confidence_tier=tier, is_fact=f"{is_accepted(rules)} <=> true")
+    rows = stack([layered, models.enriched])
+    shared = {
+        "stage_detections": checks.View(rows, "is_fact IS NOT NULL", {"raw_id": "detection_id"}),
+        "silver_detections": checks.View(rows, "is_fact IS NOT NULL"),
+        "gold_detection_facts": checks.View(rows, "is_fact"),
+        "gold_enriched_detections": checks.View(rows, "is_fact IS NULL"),
+    }
+    return apart + Suite(shared, [])
+
+
 def rule_violations(detections: DataFrame, labels: DataFrame) -> DataFrame:
     """Return one line per raw detection and rule that it breaks, in one pass."""
     known = labels.selectExpr("id AS label_id", "true AS known_label")
@@ -132,9 +157,9 @@ def contract_report(candidates: Mapping[str, DataFrame], declared: StructType) -
     return literal_rows(spark, lines, columns)
 
 
-def enriched_fingerprint(enriched: DataFrame) -> DataFrame:
+def enriched_fingerprint(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fingerprint what an incremental run can change: which detections there are, their times and their readings."""
-    return fingerprint(enriched, ["detection_id", "detected_at", *SENSOR_VALUES.names])
+    return fingerprint(enriched, ["detection_id", "detected_at", *SENSOR_VALUES.names], by)
 
 
 def facts_parity(first: DataFrame, second: DataFrame) -> Parity:

@@ -1,5 +1,6 @@
 """Data tests, schema contracts, checksums and parity."""
 
+import logging
 from dataclasses import replace
 from datetime import datetime
 
@@ -23,15 +24,12 @@ from larkhouse.schemas import DETECTION_FACTS
 from larkhouse.sources.scratch import new_folder
 from larkhouse.sources.tables import export_parquet
 
+log = logging.getLogger(__name__)
+
 
 def data_test_suite(spark: SparkSession, folder: str, as_of: datetime = LAST_LOAD) -> DataFrame:
     """The failures of each of the 29 data tests over the staging, silver and gold models."""
-    models = open_models(spark, folder)
-    return quality.whole_suite(
-        quality.staging_suite(models, as_of),
-        quality.silver_suite(models.silver_detections, models.silver_telemetry),
-        quality.gold_suite(models.facts, models.enriched, models.alerts(as_of)),
-    ).results()
+    return quality.lineage_suite(open_models(spark, folder), as_of).results()
 
 
 DATA_TESTS_SQL = f"""
@@ -126,10 +124,10 @@ def table_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     return quality.enriched_fingerprint(open_models(spark, folder).enriched)
 
 
-def gold_parity_check(spark: SparkSession, folder: str) -> DataFrame:
+def gold_parity_check(spark: SparkSession, folder: str, report_folder: str | None = None) -> DataFrame:
     """The fact rows that differ when the microphone test days are excluded by local date in place of UTC date.
 
-    Each side's row count and checksums are written as a report too.
+    Both sides' row counts and checksums are logged, and written as ``parity_totals.parquet`` to ``report_folder``.
     """
     models = open_models(spark, folder)
     every_day = gold.detection_facts(models.silver_detections, replace(models.rules, excluded_dates=()))
@@ -138,7 +136,9 @@ def gold_parity_check(spark: SparkSession, folder: str) -> DataFrame:
 
     side = "IF({}, 'utc_dates', 'local_dates') AS side"
     totals = parity.totals.selectExpr(side.format("is_first"), "* EXCEPT (is_first)")
-    export_parquet(totals, new_folder(spark, "reports"), "parity_totals")
+    report_folder = report_folder or new_folder(spark, "reports")
+    for line in export_parquet(totals, report_folder, "parity_totals").collect():
+        log.info("parity totals in %s: %s", report_folder, line.asDict())
     shown = ("detection_id", "device_id", "detected_at", "common_name", "confidence_score")
     return parity.differences.selectExpr(side.format("surplus > 0"), *shown, "abs(surplus) AS extra_copies")
 

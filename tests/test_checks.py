@@ -8,7 +8,7 @@ from larkhouse.errors import ConfigurationError, VerificationFailure
 from larkhouse.jobs.drills import check_idempotent
 from larkhouse.jobs.warehouse import Warehouse
 from larkhouse.operators import checks, parity
-from larkhouse.queries.quality import gold_contract_check
+from larkhouse.queries.quality import gold_contract_check, gold_parity_check
 from larkhouse.sources.literals import literal_rows
 from tests.support import at, rows_of
 
@@ -44,6 +44,17 @@ def test_counted_failures_agree_with_listed_violations(tables):
     assert {check: check.violations(tables).count() for check in SUITE} == SUITE
 
 
+def test_views_of_one_dataframe_share_a_pass_and_count_alike(tables):
+    rows = tables["child"].selectExpr("*", "id AS key")
+    views = {"all": checks.View(rows, same_as={"key": "id"}), "odd": checks.View(rows, "tier = 'Odd'")}
+    suite = [checks.unique("all", "key"), checks.unique("odd", "id"), checks.not_null("odd", "id")]
+    suite.append(checks.relationship("all", "id", "odd", "id"))
+    shared = checks.run_checks(views, suite)
+    assert "Union" not in shared._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(shared) == rows_of(checks.run_checks({"all": rows, "odd": rows.where("tier = 'Odd'")}, suite))
+    assert [line[3] for line in rows_of(shared)] == [1, 1, 1, 0]
+
+
 def test_each_group_can_be_tested_on_its_own_rows(tables):
     failed = checks.run_checks(tables, list(SUITE), by=["device"]).where("device = 1 AND NOT passed")
     assert rows_of(failed.select("column_name", "test_name")) == [("id", "unique"), ("tier", "accepted_values")]
@@ -74,6 +85,7 @@ ROWS = [(1, "a", None), (1, "a", None), (2, "b", "c"), (None, None, None)]
     ("other", "differences"),
     [
         (ROWS[::-1], []),
+        ([], [(1, "a", None, 2), (2, "b", "c", 1), (None, None, None, 1)]),
         (ROWS[1:], [(1, "a", None, 1)]),
         ([(1, None, "a"), *ROWS[1:]], [(1, "a", None, 1), (1, None, "a", -1)]),
         ([*ROWS, ROWS[3], ROWS[3]], [(None, None, None, -2)]),
@@ -88,6 +100,12 @@ def test_parity_ignores_order_but_not_repeats_or_moved_nulls(spark, other, diffe
     assert rows_of(outcome.totals) == [(False, len(other), sum(row[0] or 0 for row in other)), (True, 4, 4)]
 
 
+def test_both_sides_totals_go_to_the_named_folder_even_without_rows(spark, empty, tmp_path):
+    gold_parity_check(spark, empty, str(tmp_path))
+    totals = spark.read.parquet(f"{tmp_path}/parity_totals.parquet")
+    assert rows_of(totals) == [("local_dates", 0, 0, 0), ("utc_dates", 0, 0, 0)]
+
+
 def test_a_step_that_changes_the_table_again_is_caught():
     table = []
     with pytest.raises(VerificationFailure):
