@@ -47,8 +47,8 @@ def nearest_join(
     offered = _offer(filter_time(readings, reading_time), quote(reading_time), values, reach, keys)
     partition = ["_group", "_block", *by]
     if not (reads_little(events) and reads_little(readings)):
-        taken = _in_blocks(readings, slot_number(quote(reading_time), block), keys).selectExpr("_group", "false")
-        crowds = crowded_groups(asking.selectExpr("_group", "true AS _is_event").union(taken), "_group", "_is_event")
+        taken = _in_blocks(readings, slot_number(quote(reading_time), block), keys).selectExpr("_group")
+        crowds = crowded_groups([asking.selectExpr("_group", "true AS _is_event"), taken], "_group", "_is_event")
         if crowds is not None:
             asking, offered = _split_crowds(asking, offered, crowds, partition)
             partition.append("_part")

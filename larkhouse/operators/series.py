@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from larkhouse.functions.sql import exprs, literal, quote
 from larkhouse.functions.times import HOUR, MICROSECOND, hour_start, slot_number, slot_start, to_micros
 from larkhouse.operators.filters import filter_time
+from larkhouse.session import shuffle_partitions
 
 _BLOCK = timedelta(days=7)
 _NUMBERS_PER_CHUNK = 4096
@@ -31,7 +32,7 @@ def explode_range(rows: DataFrame, low: str, high: str, name: str) -> DataFrame:
         rows.selectExpr("*", f"{low} AS _low", f"{high} AS _high")
         .where("_low <= _high")
         .selectExpr("* EXCEPT (_low)", f"explode(sequence(_low, _high, {_NUMBERS_PER_CHUNK})) AS _chunk")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .repartition(shuffle_partitions(rows.sparkSession))
         .selectExpr("* EXCEPT (_high, _chunk)", f"explode(sequence(_chunk, {chunk_end})) AS {quote(name)}")
     )
 

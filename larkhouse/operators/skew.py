@@ -1,9 +1,12 @@
 """Finding and splitting groups that are too large for one task, where Spark would not split them by itself."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larkhouse.functions.sql import exprs, quote
+from larkhouse.operators.frames import stack
 from larkhouse.session import shuffle_partitions
 from larkhouse.sources.literals import literal_rows
 
@@ -15,15 +18,16 @@ _MAX_CROWDS = 10_000
 _MAX_PARTS = 4096
 
 
-def crowded_groups(rows: DataFrame, group: str, dealt_out: str = "true") -> DataFrame | None:
-    """Return each crowded value of the column ``group``, going by a sample, or None if there is none.
+def crowded_groups(tables: Sequence[DataFrame], group: str, dealt_out: str = "true") -> DataFrame | None:
+    """Return each crowded value of the column ``group`` in some tables together, going by a sample, or else None.
 
     ``_parts`` is the number of tasks that the group's rows need, counting those for which ``dealt_out``
     holds. The list ends after the ``_MAX_CROWDS`` largest, which is why it can always be broadcast. A group
     beyond those holds less than one row in that many, and one task can take it.
     """
     parts = f"int(least(count_if({dealt_out}) DIV {_SAMPLES_PER_CROWD} + 1, {_MAX_PARTS})) AS _parts"
-    sampled = rows.sample(min(1.0, _SAMPLES_PER_CROWD / CROWDED_ROWS), seed=1)
+    # Sampled before the union, a row that is passed over never has its group computed.
+    sampled = stack(rows.sample(min(1.0, _SAMPLES_PER_CROWD / CROWDED_ROWS), seed=1) for rows in tables)
     counted = sampled.groupBy(group).agg(*exprs("count(*) AS _samples", parts))
     largest = counted.where(f"_samples >= {_SAMPLES_PER_CROWD}").orderBy(F.desc("_samples")).drop("_samples")
     # Every use must see the same list, so it is fetched once and not left as a plan that samples again.

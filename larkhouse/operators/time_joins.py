@@ -47,7 +47,7 @@ def band_join(
         return with_column(rows, "_group", f"hash({', '.join([number, *map(quote, by)])})")
 
     def crowds_of(rows: DataFrame, number: str) -> DataFrame | None:
-        return None if reads_little(rows) else crowded_groups(grouped(rows, number), "_group")
+        return None if reads_little(rows) else crowded_groups([grouped(rows, number)], "_group")
 
     event_cell, keys = slot_number(quote(event_time), cell), list(by)
     if (crowds := crowds_of(events, event_cell)) is not None:
