@@ -17,7 +17,7 @@ from larkhouse.plans.metrics import DETECTION_METRICS
 from larkhouse.rules import DEFAULT_RULES, Rules
 from larkhouse.session import build_session
 from larkhouse.sources.inputs import Inputs
-from larkhouse.sources.periods import GRAINS
+from larkhouse.sources.partitions import DEFAULT_LAYOUT, GRAINS, Layout
 from larkhouse.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -56,16 +56,19 @@ _POSITIONALS = {
 _OPTIONS = {
     "inputs": {"required": True, "help": "folder with the hub's input tables"},
     "warehouse": {"required": True, "help": "folder of the stored bronze, silver and gold tables"},
-    "grain": {"choices": GRAINS, "default": "week", "help": "period by which large tables are stored"},
+    "grain": {"choices": GRAINS, "default": DEFAULT_LAYOUT.grain, "help": "period by which large tables are stored"},
+    "buckets": {"type": int, "default": DEFAULT_LAYOUT.buckets, "help": "groups of devices that are stored apart"},
     "rules": {"type": rules_file, "default": DEFAULT_RULES, "help": "TOML file of rules that replace the defaults"},
     "output": {"required": True, "help": "folder to write to"},
     "backups": {"required": True, "help": "folder that the backup command writes to"},
+    "rebuilt": {"required": True, "help": "folder of the warehouse to compare with"},
+    "run_no": {"required": True, "type": int, "help": "number of the run: a higher one each time, the same for a retry"},
     "copies": {"required": True, "help": "folder with detections/DEVICE.db and telemetry/DEVICE.db"},
     "save_to": {"help": "folder in which to write the whole result as NAME.parquet"},
     "as_of": {"type": moment, "help": "the moment that counts as now, in UTC unless it has an offset"},
     "start": {"type": date.fromisoformat, "help": "first local date"},
     "end": {"type": date.fromisoformat, "help": "last local date"},
-    "stop_on_failed_test": {"action": "store_true", "help": "fail the run if a data test fails"},
+    "stop_on_failed_test": {"action": "store_true", "help": "fail, with gold unchanged, if a data test fails"},
     "test_mode": {"action": "store_true", "help": "merge into clones and leave the real tables alone"},
     "full": {"action": "store_true", "help": "rebuild the enriched table in place of updating it"},
     "by": {"nargs": "+", "default": [], "choices": DETECTION_METRICS.dimensions},
@@ -75,6 +78,8 @@ _OPTIONS = {
     "every": {"type": seconds, "help": "keep running, with this many seconds between micro-batches"},
     "max_bytes": {"type": int, "default": 64 << 30, "help": "size limit of a micro-batch"},
 }
+# Parameters that are put together from several options.
+_COMPOSED = {"warehouse": ["warehouse", "rules", "grain", "buckets"], "layout": ["grain", "buckets"]}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -86,7 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand = subcommands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
         subcommand.set_defaults(command=command)
         names = list(inspect.signature(command).parameters)
-        for name in [*names, "rules", "grain"] if "warehouse" in names else names:
+        for name in (option for parameter in names for option in _COMPOSED.get(parameter, [parameter])):
             if name in _POSITIONALS:
                 subcommand.add_argument(name, **_POSITIONALS[name])
             else:
@@ -114,8 +119,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _opened(spark: SparkSession, options: dict) -> dict:
     if "inputs" in options:
         options["inputs"] = Inputs(spark, options["inputs"])
+    if "grain" in options:
+        options["layout"] = Layout(options.pop("grain"), options.pop("buckets"))
     if "warehouse" in options:
-        options["warehouse"] = Warehouse(spark, options["warehouse"], options.pop("rules"), options.pop("grain"))
+        options["warehouse"] = Warehouse(spark, options["warehouse"], options.pop("rules"), options.pop("layout"))
     if "as_of" in options:
         options["as_of"] = options["as_of"] or utc_now()
     return options

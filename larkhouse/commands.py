@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 
 from larkhouse import queries
 from larkhouse.errors import ConfigurationError, VerificationFailure
-from larkhouse.jobs import bronze, drills, snapshots
+from larkhouse.jobs import backup as backups_job
+from larkhouse.jobs import bronze, change_export, cutover, drills, snapshots
 from larkhouse.jobs import build as builds
-from larkhouse.jobs.backup import back_up, restore
+from larkhouse.jobs import refresh as refreshes
 from larkhouse.jobs.publish import publish_dashboard, publish_headline
-from larkhouse.jobs.refresh import refresh as run_refresh
 from larkhouse.jobs.taxonomy import sync_taxonomy
 from larkhouse.jobs.warehouse import Warehouse
 from larkhouse.operators.frames import count_rows
@@ -24,13 +24,14 @@ from larkhouse.plans.models import Models
 from larkhouse.rules import DEFAULT_RULES, Rules
 from larkhouse.session import for_each
 from larkhouse.sources.inputs import Inputs
+from larkhouse.sources.partitions import DEFAULT_LAYOUT, Layout
 from larkhouse.sources.tables import export_parquet
 from larkhouse.streaming.base import TableStream, read_inbox
 from larkhouse.streaming.counts import ArrivalDelays, HourlyCounts, UniqueReadings
 from larkhouse.streaming.gold import EnrichedDetections, FirstSightings
 from larkhouse.streaming.ingest import SnapshotIngest
 from larkhouse.streaming.replay import replay
-from larkhouse.streaming.uptime import DeviceSessions, HeartbeatAlerts
+from larkhouse.streaming.uptime import DeviceSessions, HeartbeatAlerts, HubOutages, Watchdog
 
 STREAMS = {
     "ingest": SnapshotIngest,
@@ -41,6 +42,7 @@ STREAMS = {
     "delays": ArrivalDelays,
     "sessions": DeviceSessions,
     "heartbeats": HeartbeatAlerts,
+    "outages": HubOutages,
 }
 
 
@@ -50,13 +52,13 @@ def utc_now() -> datetime:
 
 
 def open_stream(
-    name: str, inputs: Inputs, folder: str, rules: Rules = DEFAULT_RULES, grain: str = "week"
+    name: str, inputs: Inputs, folder: str, rules: Rules = DEFAULT_RULES, layout: Layout = DEFAULT_LAYOUT
 ) -> TableStream:
     """Return the streaming job of a name. Those that need lookups take them from ``inputs``."""
     needs = {"names": Models(inputs).names} if name in ("enrich", "sightings") else {}
     if name == "sightings":
         needs["clock"] = utc_now
-    return STREAMS[name](inputs.spark, folder, rules=rules, grain=grain, **needs)
+    return STREAMS[name](inputs.spark, folder, rules=rules, layout=layout, **needs)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -74,8 +76,22 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def refresh(inputs: Inputs, warehouse: Warehouse, as_of: datetime, stop_on_failed_test: bool) -> None:
     """Export the uploads, merge the delivery, rebuild silver and gold, and run the data tests."""
-    settings = {"stop_on_failed_test": stop_on_failed_test, "rules": warehouse.rules, "grain": warehouse.grain}
-    run_refresh(inputs.spark, inputs.folder, warehouse.folder, as_of, **settings)
+    settings = {"stop_on_failed_test": stop_on_failed_test, "rules": warehouse.rules, "layout": warehouse.layout}
+    refreshes.refresh(inputs.spark, inputs.folder, warehouse.folder, as_of, **settings)
+
+
+def refresh_and_publish(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    output: str,
+    as_of: datetime,
+    start: date | None,
+    end: date | None,
+    stop_on_failed_test: bool,
+) -> DataFrame:
+    """Merge the delivery, update the devices that pass their data tests, and publish the dashboard."""
+    settings = {"start": start, "end": end, "stop_on_failed_test": stop_on_failed_test}
+    return refreshes.refresh_and_publish(inputs, warehouse, output, as_of, **settings)
 
 
 def sync_uploads(inputs: Inputs, output: str, as_of: datetime, rules: Rules) -> DataFrame:
@@ -97,6 +113,11 @@ def export_uploads(inputs: Inputs, output: str) -> DataFrame:
     return snapshots.export_newest(inputs["snapshot_files"], output)
 
 
+def export_changes(inputs: Inputs, output: str) -> DataFrame:
+    """Export what the units' new databases insert, update and delete, and count all changes so far."""
+    return change_export.export_changes(inputs["snapshot_files"], output).groupBy("change_type").count()
+
+
 def update_taxonomy(inputs: Inputs, output: str) -> DataFrame:
     """Write the taxonomy service's newest good response as a CSV name list."""
     return sync_taxonomy(inputs["taxonomy_payloads"], output)
@@ -112,6 +133,16 @@ def load_bronze(inputs: Inputs, warehouse: Warehouse, test_mode: bool) -> DataFr
     return bronze.load_bronze(warehouse, bronze.read_delivery(inputs), test_mode)
 
 
+def merge_detections(inputs: Inputs, warehouse: Warehouse, run_no: int) -> DataFrame:
+    """Merge the detections export as a numbered run, and show what each such run changed and wrote."""
+    return bronze.merge_and_record(warehouse, "detections", inputs.checked("detections_export"), run_no)
+
+
+def compact(warehouse: Warehouse) -> None:
+    """Rewrite the partitions to which many loads have each added a few rows."""
+    for_each(warehouse.spark, warehouse.tables, lambda name: warehouse.tables[name].compact())
+
+
 def reload_bronze(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Replace all bronze tables whole by the delivery."""
     return bronze.reload_bronze(warehouse, bronze.read_delivery(inputs))
@@ -146,7 +177,8 @@ def build_from_copies(copies: str, warehouse: Warehouse, as_of: datetime) -> Non
 
 def check_data(warehouse: Warehouse, as_of: datetime) -> None:
     """Run the data tests on the stored tables, and fail if any does."""
-    builds.record_test_results(warehouse, warehouse.models(), as_of, stop_on_failure=True)
+    results = builds.stored_test_results(warehouse, warehouse.models(), as_of)
+    builds.record_test_results(warehouse, results, stop_on_failure=True)
 
 
 def check_drift(warehouse: Warehouse) -> DataFrame:
@@ -160,6 +192,14 @@ def check_rerun(warehouse: Warehouse, as_of: datetime, output: str) -> DataFrame
     return drills.rerun_check(warehouse.spark, warehouse.models(), as_of, output)
 
 
+def check_parity(warehouse: Warehouse, rebuilt: str, output: str) -> DataFrame:
+    """Compare the gold tables with those of another build, and fail if any row differs."""
+    totals = cutover.compare_builds(warehouse, Warehouse(warehouse.spark, rebuilt), output).where("device_id IS NULL")
+    if differing := [row.table_name for row in totals.where("NOT in_parity").collect()]:
+        raise VerificationFailure(f"the builds differ in {', '.join(differing)}; see {output}")
+    return totals
+
+
 def publish(warehouse: Warehouse, output: str, start: date | None, end: date | None) -> DataFrame:
     """Publish the dashboard's extracts and panels together."""
     gold = (table.required().read() for table in (warehouse.facts, warehouse.enriched, warehouse.alerts))
@@ -174,16 +214,22 @@ def status(warehouse: Warehouse, output: str) -> DataFrame:
 
 def backup(warehouse: Warehouse, output: str, as_of: datetime) -> DataFrame:
     """Take a stamped backup of the bronze tables, and fail unless every copy is verified."""
-    report = back_up(warehouse.spark, warehouse.models().bronze, output, as_of)
+    report = backups_job.back_up(warehouse.spark, warehouse.models().bronze, output, as_of)
     if failed := [row.dataset for row in report.where("NOT verified").collect()]:
         raise VerificationFailure(f"no verified backup of {', '.join(failed)}")
     return report
 
 
 def restore_bronze(warehouse: Warehouse, backups: str) -> DataFrame:
-    """Replace the bronze tables by their newest verified backups."""
-    restored = for_each(warehouse.spark, warehouse.bronze, lambda name: restore(warehouse.bronze[name], backups, name))
-    return count_rows(restored)
+    """Replace the bronze tables by their newest sound backups."""
+    restored = backups_job.restore(warehouse, backups, warehouse.bronze)
+    return count_rows({name: warehouse.bronze[name].read() for name in restored})
+
+
+def recover(warehouse: Warehouse, backups: str, as_of: datetime) -> DataFrame:
+    """Restore bronze from its newest sound backups, and rebuild silver and gold in full."""
+    backups_job.recover(warehouse, backups, as_of)
+    return count_rows({name: table.read() for name, table in warehouse.tables.items()})
 
 
 def metrics(
@@ -209,19 +255,20 @@ def stream(
     output: str,
     job: str,
     rules: Rules,
-    grain: str,
+    layout: Layout,
     backfill: bool,
     every: timedelta | None,
     max_bytes: int,
 ) -> DataFrame:
     """Run a streaming job on the Parquet files that arrive under OUTPUT/inbox."""
-    runner = open_stream(job, inputs, output, rules, grain)
+    runner = open_stream(job, inputs, output, rules, layout)
     if backfill:
         replay(runner, inputs)
     sources = (read_inbox(inputs.spark, runner.inbox, name, max_bytes) for name in runner.inputs)
-    runner.start(*sources, every=every).awaitTermination()
-    if isinstance(runner, HeartbeatAlerts):
-        runner.advance_clock(utc_now())
+    running = runner.start(*sources, every=every)
+    if isinstance(runner, Watchdog):
+        runner.watch(running, utc_now)
+    running.awaitTermination()
     return runner.result()
 
 
@@ -230,19 +277,23 @@ def query(inputs: Inputs, name: str, as_of: datetime, save_to: str | None) -> Da
     known = all_queries()
     if name not in known:
         raise ConfigurationError(f"there is no query {name}; choose one of {', '.join(sorted(known))}")
-    moment = {"as_of": as_of} if "as_of" in inspect.signature(known[name]).parameters else {}
-    result = known[name](inputs.spark, inputs.folder, **moment)
+    offered, taken = {"as_of": as_of, "report_folder": save_to}, inspect.signature(known[name]).parameters
+    result = known[name](inputs.spark, inputs.folder, **{option: offered[option] for option in offered.keys() & taken})
     return export_parquet(result, save_to, name) if save_to else result
 
 
 COMMANDS = (
     refresh,
+    refresh_and_publish,
     sync_uploads,
     quarantine_uploads,
     export_uploads,
+    export_changes,
     update_taxonomy,
     load_names,
     load_bronze,
+    merge_detections,
+    compact,
     reload_bronze,
     upsert_detections,
     build,
@@ -252,10 +303,12 @@ COMMANDS = (
     check_data,
     check_drift,
     check_rerun,
+    check_parity,
     publish,
     status,
     backup,
     restore_bronze,
+    recover,
     metrics,
     sql,
     stream,

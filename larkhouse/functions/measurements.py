@@ -1,6 +1,8 @@
 """Units, tiers and bands for classifier scores and sensor values."""
 
-from larkhouse.functions.sql import literal
+from collections.abc import Collection
+
+from larkhouse.functions.sql import any_of, literal
 
 # Confidence tiers in display order.
 HIGH, MEDIUM, LOW = TIERS = ("High", "Medium", "Low")
@@ -11,6 +13,17 @@ def confidence_tier(score: str, high: float, medium: float) -> str:
     return f"IF({score} >= {literal(high)}, '{HIGH}', IF({score} >= {literal(medium)}, '{MEDIUM}', '{LOW}'))"
 
 
+def in_tiers(score: str, tiers: Collection[str], high: float, medium: float) -> str:
+    """True if a score lies in one of the tiers, as plain comparisons that a scan can test."""
+    below_high = f"{score} < {literal(high)}"
+    ranges = {
+        HIGH: f"{score} >= {literal(high)}",
+        MEDIUM: f"{below_high} AND {score} >= {literal(medium)}",
+        LOW: f"{below_high} AND {score} < {literal(medium)}",
+    }
+    return any_of(ranges[tier] for tier in tiers)
+
+
 def tier_order(tier: str) -> str:
     """Return a tier's place in display order, from 1. Anything unknown goes last."""
     return f"decode({tier}, '{HIGH}', 1, '{MEDIUM}', 2, 3)"
@@ -23,7 +36,8 @@ def celsius_to_fahrenheit(celsius: str) -> str:
 
 def band_start(value: str, width: int) -> str:
     """Return the largest multiple of ``width`` that is not above a value; null if no bigint can hold it."""
-    return f"IF(abs({value}) < 9E18, floor({value}) - pmod(floor({value}), {width}), NULL)"
+    fits = f"{value} >= {literal(-(2.0**63))} AND {value} < {literal(2.0**63)}"
+    return f"IF({fits}, try_subtract(floor({value}), pmod(floor({value}), {width})), NULL)"
 
 
 def clamp(value: str, low: object, high: object) -> str:

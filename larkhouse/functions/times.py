@@ -5,9 +5,9 @@ calendar, so parsed times stay instants until ``naive`` is applied on the way ou
 takes either kind.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from larkhouse.functions.sql import literal
+from larkhouse.functions.sql import all_of, literal
 
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
@@ -33,6 +33,27 @@ def iso_to_utc(text: str) -> str:
     return f"IF(trim({text}) RLIKE {literal(_ISO_TIME)}, {instant}, NULL)"
 
 
+def epoch_near_dates(seconds: str, start: date | None, end: date | None, slack: timedelta) -> str:
+    """True if Unix seconds lie from ``slack`` before one UTC date to ``slack`` after another. A scan can test this."""
+    epoch = date(1970, 1, 1)
+    lower = [f"{seconds} >= {(start - epoch - slack) // SECOND}L"] if start else []
+    return all_of(lower + ([f"{seconds} < {(end - epoch + DAY + slack) // SECOND}L"] if end else []))
+
+
+def epoch_on_local_dates(seconds: str, start: date | None, end: date | None, zone: str) -> str:
+    """True if Unix seconds fall in a range of dates in ``zone``. Only times near its ends need converting."""
+    local_date = f"to_date({utc_to_local(epoch_to_utc(seconds), zone)})"
+    on_dates = f"{local_date} BETWEEN {literal(start or date.min)} AND {literal(end or date.max)}"
+    return f"({epoch_near_dates(seconds, start, end, -DAY)} OR {on_dates})"
+
+
+def iso_near_dates(text: str, start: date | None, end: date | None, slack: timedelta) -> str:
+    """True at least if ISO text is written with a date within ``slack`` of a range. A scan can test this."""
+    lower = [f"{text} >= '{start - slack - DAY}'"] if start and start - date.min > slack + DAY else []
+    upper = [f"{text} < '{end + slack + 2 * DAY}'"] if end and date.max - end > slack + 2 * DAY else []
+    return f"({all_of(lower + upper)} OR startswith({text}, ' '))"
+
+
 def naive(time: str) -> str:
     """Return a time as a naive timestamp in UTC."""
     return f"CAST({time} AS timestamp_ntz)"

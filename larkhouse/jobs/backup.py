@@ -1,29 +1,53 @@
-"""Stamped, verified backups of whole tables, each a plain Parquet folder ``<dataset>_<stamp>``."""
+"""Stamped, verified backups of whole tables, and recovery from them.
+
+A backup is a plain Parquet folder ``<dataset>_<stamp>``. Once it has been compared with its source, it gets a seal
+with its row count and checksum. Only a sealed folder counts, and it is checked against its seal before any restore.
+"""
 
 import json
 import logging
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from larkhouse.errors import EmptySource
-from larkhouse.functions.sql import naive_utc
-from larkhouse.operators.parity import compare_checksums
+from larkhouse.functions.sql import literal, naive_utc
+from larkhouse.jobs.build import build_models
+from larkhouse.jobs.warehouse import Warehouse
+from larkhouse.operators.frames import stack
+from larkhouse.operators.parity import check_parity, content_digest
 from larkhouse.plans.retention import BACKUPS_KEPT
-from larkhouse.session import for_each
+from larkhouse.session import concurrently, for_each
 from larkhouse.sources import files
 from larkhouse.sources.literals import literal_rows
-from larkhouse.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 SOURCE_TABLES = ("detections", "raw_telemetry", "species_labels", "taxonomy")
+SEAL = "_verified.json"
 
 _REPORT = "dataset string, stamp string, source_rows bigint, restored_rows bigint, verified boolean"
 
 
+class Choice(NamedTuple):
+    """A dataset's newest sound backup, if it has one, and the ``faults`` of the newer ones by stamp."""
+
+    stamp: str | None
+    faults: dict[str, str]
+
+
+def stamp_of(run_at: datetime) -> str:
+    """Return a moment as it stands in a backup's name."""
+    return f"{naive_utc(run_at):%Y%m%d_%H%M%S}"
+
+
 def back_up(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -34,12 +58,12 @@ def back_up(
 ) -> DataFrame:
     """Copy each table, compare the copy with it, and report per ``dataset`` whether it was ``verified``.
 
-    A copy gets its name only after the comparison, so a failed or unfinished one never counts. Then the
-    newest ``keep`` backups of each dataset are listed as kept in ``retention.json``, and the others as
-    expired. The job itself never removes a backup of an earlier run: ``on_expired`` is called with the
-    path of each expired one, for an operator's own removal or archiving.
+    A copy gets its seal and its name only after the comparison; a failed one is removed. Then the newest ``keep``
+    backups of each dataset are listed as kept in ``retention.json``, and the others as expired. The job itself never
+    removes a backup of an earlier run: ``on_expired`` is called with the path of each expired one, for an operator's
+    own removal or archiving.
     """
-    stamp = f"{naive_utc(run_at):%Y%m%d_%H%M%S}"
+    stamp = stamp_of(run_at)
     outcomes = for_each(spark, tables, lambda name: _copy(tables[name], folder, f"{name}_{stamp}"))
 
     backups = {name: list_backups(spark, folder, name) for name in tables}
@@ -53,34 +77,124 @@ def back_up(
     return literal_rows(spark, [(name, stamp, *outcome) for name, outcome in outcomes.items()], _REPORT)
 
 
-def restore(table: Table, folder: str, dataset: str) -> DataFrame:
-    """Replace a table by the newest verified backup of a dataset, and return its rows."""
-    backups = list_backups(table.spark, folder, dataset)
-    if not backups:
-        raise EmptySource(f"{folder} holds no backup of {dataset}")
-    return table.replace(table.spark.read.parquet(backups[0]))
+def list_backups(spark: SparkSession, folder: str, dataset: str) -> list[str]:
+    """Return the paths of a dataset's sealed backups, newest first."""
+    paths = (f"{folder}/{dataset}_{stamp}" for stamp in _stamps(spark, folder, dataset))
+    return [path for path in paths if _read_seal(spark, path)]
+
+
+def find_fault(spark: SparkSession, path: str) -> str | None:
+    """Check a backup by itself, and return ``unfinished``, ``unreadable`` or ``altered`` unless it is sound."""
+    seal = _read_seal(spark, path)
+    if not seal:
+        return "unfinished"
+    try:
+        digest = content_digest(spark.read.schema(StructType.fromJson(seal["columns"])).parquet(path))
+    except (PySparkException, Py4JJavaError) as failure:
+        # Trouble with the cluster is no reason to fall back on older data.
+        if "FAILED_READ_FILE" not in str(failure):
+            raise
+        return "unreadable"
+    return None if digest == (seal["rows"], seal["checksum"]) else "altered"
+
+
+def choose_backup(spark: SparkSession, folder: str, dataset: str) -> Choice:
+    """Check a dataset's backups from the newest on, until one is sound."""
+    faults = {}
+    for stamp in _stamps(spark, folder, dataset):
+        if not (fault := find_fault(spark, f"{folder}/{dataset}_{stamp}")):
+            return Choice(stamp, faults)
+        log.warning("passing over the backup %s of %s, which is %s", stamp, dataset, fault)
+        faults[stamp] = fault
+    return Choice(None, faults)
+
+
+def restore(warehouse: Warehouse, folder: str, datasets: Iterable[str]) -> dict[str, str]:
+    """Replace bronze tables by their newest sound backups, and return those backups' stamps. No backup is changed.
+
+    The backups that were passed over go to the report ``skipped_backups``. If a dataset has no sound one, this raises
+    before any table is replaced.
+    """
+    spark = warehouse.spark
+    choices = for_each(spark, datasets, partial(choose_backup, spark, folder))
+    skipped = [(name, *fault) for name, choice in choices.items() for fault in choice.faults.items()]
+    warehouse.record("skipped_backups", literal_rows(spark, skipped, "dataset string, stamp string, reason string"))
+    if lost := [name for name, choice in choices.items() if not choice.stamp]:
+        raise EmptySource(f"{folder} holds no sound backup of {', '.join(lost)}")
 
+    def copy_back(name: str) -> Callable[[], None]:
+        table = warehouse.bronze[name]
+        return table.draft(spark.read.schema(table.schema).parquet(f"{folder}/{name}_{choices[name].stamp}")).commit
 
-def list_backups(spark: SparkSession, folder: str, dataset: str) -> list[str]:
-    """Return the paths of a dataset's verified backups, newest first."""
-    is_backup = re.compile(rf"{re.escape(dataset)}_\d{{8}}_\d{{6}}").fullmatch
-    return [f"{folder}/{name}" for name in reversed(files.list_names(spark, folder)) if is_backup(name)]
+    for commit in for_each(spark, choices, copy_back).values():
+        commit()
+    return {name: choice.stamp for name, choice in choices.items()}
+
+
+def recover(warehouse: Warehouse, folder: str, as_of: datetime, name_list: DataFrame | None = None) -> dict[str, str]:
+    """Restore bronze and rebuild silver and gold in full. Returns the stamp of each restored dataset.
+
+    The hand-kept ``name_list`` is restored like the rest, unless it is given because it is kept elsewhere.
+    """
+    stamps = restore(warehouse, folder, warehouse.bronze if name_list is None else SOURCE_TABLES)
+    if name_list is not None:
+        warehouse.bronze["species_common_names"].replace(name_list)
+    build_models(warehouse, warehouse.models(), as_of, full=True)
+    return stamps
+
+
+def report_losses(warehouse: Warehouse, originals: Mapping[str, DataFrame], stamps: Mapping[str, str]) -> DataFrame:
+    """Count for a recovery drill the rows of each original table, of the recovered one, and those that were lost."""
+    tables = warehouse.bronze | warehouse.tables
+
+    def losses(name: str) -> DataFrame:
+        parity = check_parity(originals[name], tables[name].read(), tables[name].partition, {})
+        return stack([parity.totals, parity.differences.select("surplus")]).selectExpr(
+            f"{literal(name)} AS table_name",
+            f"string({literal(stamps[name]) if name in stamps else 'NULL'}) AS stamp",
+            "sum(IF(is_first, row_count, 0)) AS source_rows",
+            "sum(IF(NOT is_first, row_count, 0)) AS restored_rows",
+            "sum(greatest(surplus, 0)) AS lost_rows",
+        )
+
+    return warehouse.record("recovery", stack(for_each(warehouse.spark, originals, losses).values()))
+
+
+def _stamps(spark: SparkSession, folder: str, dataset: str) -> list[str]:
+    named = map(re.compile(rf"{re.escape(dataset)}_(\d{{8}}_\d{{6}})").fullmatch, files.list_names(spark, folder))
+    return sorted((match[1] for match in named if match), reverse=True)
+
+
+def _read_seal(spark: SparkSession, path: str) -> dict | None:
+    try:
+        return json.loads(files.read_note(spark, f"{path}/{SEAL}"))
+    except ValueError:
+        return None
 
 
 def _copy(rows: DataFrame, folder: str, name: str) -> tuple[int, int, bool]:
     spark, path = rows.sparkSession, f"{folder}/{name}"
-    if files.exists(spark, path):
-        return _verify(rows, path)
-    with files.own_folder(spark, f"{folder}/unverified") as staging:
-        rows.write.parquet(f"{staging}/{name}")
-        source_rows, restored_rows, verified = _verify(rows, f"{staging}/{name}")
-        if verified:
-            files.rename(spark, f"{staging}/{name}", path)
-    return source_rows, restored_rows, verified
+    if not files.exists(spark, path):
+        with files.own_folder(spark, f"{folder}/unverified") as staging:
+            rows.write.parquet(f"{staging}/{name}")
+            source_rows, restored_rows, verified = _verify(rows, f"{staging}/{name}")
+            if verified:
+                files.rename(spark, f"{staging}/{name}", path)
+        return source_rows, restored_rows, verified
+    # The run is a repeat. Its copy must stop counting if it has been damaged since.
+    if fault := find_fault(spark, path):
+        files.write_note(spark, f"{path}/{SEAL}", "")
+    return (rows.count(), 0, False) if fault == "unreadable" else _verify(rows, path)
 
 
 def _verify(rows: DataFrame, path: str) -> tuple[int, int, bool]:
-    outcome = compare_checksums(rows, rows.sparkSession.read.schema(rows.schema).parquet(path)).first()
-    if not outcome.agree:
+    """Compare a copy with its source, and seal it if they agree."""
+    spark = rows.sparkSession
+    copy = spark.read.schema(rows.schema).parquet(path)
+    wanted, found = concurrently(spark, partial(content_digest, rows), partial(content_digest, copy))
+    if found == wanted:
+        seal = {"rows": found[0], "checksum": found[1], "columns": rows.schema.jsonValue()}
+        files.write_note(spark, f"{path}/{SEAL}", json.dumps(seal))
+    else:
         log.error("%s does not hold the rows of its source", path)
-    return outcome.first_rows, outcome.second_rows, outcome.agree
+    return wanted[0], found[0], found == wanted

@@ -42,7 +42,7 @@ def rerun_check(spark: SparkSession, models: Models, as_of: datetime, report_fol
 
         def rerun() -> tuple[Row, Row]:
             return check_idempotent(
-                lambda: build.update_enriched(isolated.enriched, models, as_of, isolated.silver_telemetry.read()),
+                lambda: build.update_enriched(isolated.enriched, models, as_of),
                 lambda: enriched_fingerprint(isolated.enriched.read()).first(),
             )
 

@@ -1,5 +1,8 @@
 """The layout of the stored bronze, silver and gold tables."""
 
+from collections import ChainMap
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,46 +10,80 @@ from pyspark.sql.types import StructType
 
 from larkhouse import schemas
 from larkhouse.functions.times import epoch_to_utc
-from larkhouse.operators.filters import date_range_filter
+from larkhouse.operators.filters import date_range_filter, lookback_filter
 from larkhouse.plans.models import Models
 from larkhouse.rules import DEFAULT_RULES, Rules
-from larkhouse.session import require_utc
-from larkhouse.sources.periods import period_of, periods_between
+from larkhouse.session import for_each, require_utc
+from larkhouse.sources.extents import extents
+from larkhouse.sources.partitions import DEFAULT_LAYOUT, PARTITION, Layout, Partitioning, values_in
 from larkhouse.sources.tables import Table, read_table, save_table
 
+# The key that each event table is merged on.
+MERGE_KEYS = {"detections": schemas.DETECTION_KEY, "raw_telemetry": schemas.READING_KEY}
+
+
+@dataclass(frozen=True)
+class StoredModels(Models):
+    """The models over a warehouse's bronze ``tables``, whose partitions can be opened one by one."""
+
+    tables: Mapping[str, Table] = field(kw_only=True)
+
+    def is_scattered(self, name: str) -> bool:
+        """Stored rows come period by period."""
+        return False
+
+    def reaching(self, cutoffs: DataFrame) -> Models:
+        """Open only the partitions that hold some device's lookback. A new or silent device adds just its own."""
+
+        def recent(name: str) -> DataFrame:
+            summary = extents(self.tables[name], MERGE_KEYS[name])
+            needed = lookback_filter(summary, cutoffs, "latest", schemas.DEVICE, self.slack[name])
+            return self.tables[name].read(values_in(needed, PARTITION))
+
+        return Models(ChainMap(for_each(cutoffs.sparkSession, MERGE_KEYS, recent), self.bronze), self.rules)
+
 
 class Warehouse:
-    """The tables under one folder. Large ones are divided by ``grain``: a day, week or month of their own time."""
+    """The tables under one folder. Large ones are divided as the ``layout`` says, by their own time."""
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, grain: str = "week") -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, layout: Layout = DEFAULT_LAYOUT
+    ) -> None:
         require_utc(spark)
-        self.spark, self.folder, self.rules, self.grain = spark, str(folder).rstrip("/"), rules, grain
+        self.spark, self.folder, self.rules, self.layout = spark, str(folder).rstrip("/"), rules, layout
+        table, by_time, by_device = self._table, layout.by_time, layout.by_device
 
+        # The date as written is good enough to file a reading under, and far cheaper than its parsed time.
+        written_date = "left(ltrim(recorded_at), 10)"
         self.bronze = {
-            "detections": self._table("bronze/detections", schemas.DETECTIONS, epoch_to_utc("detected_at")),
-            # The date as written is good enough to file a reading under, and far cheaper than its parsed time.
-            "raw_telemetry": self._table("bronze/raw_telemetry", schemas.RAW_TELEMETRY, "left(recorded_at, 10)"),
-            "species_labels": self._table("bronze/species_labels", schemas.LABELS),
-            "taxonomy": self._table("bronze/taxonomy", schemas.NAME_LIST),
-            "species_common_names": self._table("bronze/species_common_names", schemas.NAME_LIST),
+            "detections": table("bronze/detections", schemas.DETECTIONS, by_device(epoch_to_utc("detected_at"))),
+            "raw_telemetry": table("bronze/raw_telemetry", schemas.RAW_TELEMETRY, by_device(written_date)),
+            "species_labels": table("bronze/species_labels", schemas.LABELS),
+            "taxonomy": table("bronze/taxonomy", schemas.NAME_LIST),
+            "species_common_names": table("bronze/species_common_names", schemas.NAME_LIST),
         }
-        # These three follow bronze row by row, so they inherit its grouping without a shuffle.
-        self.silver_detections = self._table("silver/detections", schemas.SILVER_DETECTIONS, "detected_at_utc", False)
-        self.silver_telemetry = self._table("silver/telemetry", schemas.SILVER_TELEMETRY, "recorded_at_utc", False)
-        self.facts = self._table("gold/detection_facts", schemas.DETECTION_FACTS, "detected_at", False)
+        self.silver_detections = table("silver/detections", schemas.SILVER_DETECTIONS, by_time("detected_at_utc"))
+        self.silver_telemetry = table("silver/telemetry", schemas.SILVER_TELEMETRY, by_time("recorded_at_utc"))
+        self.facts = table("gold/detection_facts", schemas.DETECTION_FACTS, by_time("detected_at"))
+        self.enriched = table("gold/enriched_detections", schemas.ENRICHED_DETECTIONS, by_device("detected_at"))
+        self.alerts = table("gold/new_species_alerts", schemas.NEW_SPECIES_ALERTS)
 
-        self.enriched = self._table("gold/enriched_detections", schemas.ENRICHED_DETECTIONS, "detected_at")
-        self.alerts = self._table("gold/new_species_alerts", schemas.NEW_SPECIES_ALERTS)
+    @property
+    def tables(self) -> dict[str, Table]:
+        """Every table, under a name like ``gold_detection_facts``."""
+        derived = (self.silver_detections, self.silver_telemetry, self.facts, self.enriched, self.alerts)
+        return {"_".join(table.path.split("/")[-2:]): table for table in (*self.bronze.values(), *derived)}
 
     def models(self) -> Models:
         """Return the lazy models over the bronze tables as they are now."""
-        return Models({name: table.required().read() for name, table in self.bronze.items()}, self.rules)
+        rows = {name: table.required().read() for name, table in self.bronze.items()}
+        return StoredModels(rows, self.rules, tables=self.bronze)
 
     @staticmethod
     def between(table: Table, start: date | None, end: date | None) -> DataFrame:
         """Read the facts or the enriched table from one local date to another, opening only those periods."""
-        rows = table.required().read(periods_between(table.periods(), start, end))
-        return date_range_filter(rows, "detected_at", start, end)
+        partitions = table.partitioning.between(table.partitions(), start, end) if start or end else None
+        return date_range_filter(table.required().read(partitions), "detected_at", start, end)
 
     def record(self, name: str, report: DataFrame) -> DataFrame:
         """Store a job's report in place of its last one, and return it as read back."""
@@ -57,11 +94,9 @@ class Warehouse:
         return read_table(self.spark, f"{self.folder}/reports/{name}")
 
     def register_views(self) -> None:
-        """Offer every table as it is now to ``spark.sql``, under a name like ``gold_detection_facts``."""
-        derived = (self.silver_detections, self.silver_telemetry, self.facts, self.enriched, self.alerts)
-        for table in (*self.bronze.values(), *derived):
-            table.read().createOrReplaceTempView("_".join(table.path.split("/")[-2:]))
+        """Offer every table as it is now to ``spark.sql``."""
+        for name, table in self.tables.items():
+            table.read().createOrReplaceTempView(name)
 
-    def _table(self, name: str, schema: StructType, time: str | None = None, regroup: bool = True) -> Table:
-        period = period_of(time, self.grain) if time else None
-        return Table(self.spark, f"{self.folder}/{name}", schema, period, regroup)
+    def _table(self, name: str, schema: StructType, partitioning: Partitioning | None = None) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", schema, partitioning)

@@ -1,17 +1,23 @@
 """Joins to small tables, which are broadcast when their size allows and shuffled like any other when not."""
 
+import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larkhouse.functions.sql import exprs, quote
+from larkhouse.operators.frames import stack
 from larkhouse.sources.scratch import checkpointed
 
 # Size on disk up to which a table is sent to every executor.
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 
+# Ids per broadcast where a list of any length is sent in slices.
+IDS_PER_SLICE = 1_000_000
+
 
 def is_small(rows: DataFrame) -> bool:
     """Tell from file sizes, without running a job, whether some rows are within the broadcast limit.
@@ -51,6 +57,25 @@ def with_group_values(rows: DataFrame, summary: DataFrame, by: Sequence[str]) ->
     return rows.withColumns({name: summary.select(quote(name)).scalar() for name in summary.columns})
 
 
+def keep_listed(rows: DataFrame, listed: DataFrame, column: str) -> DataFrame:
+    """Semi-join on a bigint id without ever shuffling ``rows``, which may be whole files.
+
+    A list that is too long to broadcast is cut by value into slices that are not. Each slice filters its own range of
+    ids, which the scan can pick out if the rows are stored roughly in that order.
+    """
+    name = quote(column)
+    if is_small(ids := listed.selectExpr(name)):
+        return rows.join(F.broadcast(ids), column, "left_semi")
+    ids = checkpointed(ids.dropna().distinct())
+    slices = math.ceil(ids.count() / IDS_PER_SLICE)
+    shares = [number / slices for number in range(1, slices)]
+    # At this accuracy no slice is more than a fifth too long.
+    cuts = ids.select(F.percentile_approx(name, shares, 10 * slices)).first()[0] if shares else []
+    bounds = pairwise([-(2**63) - 1, *cuts, 2**63 - 1])
+    ranges = (f"{name} >= {low + 1}L AND {name} <= {high}L" for low, high in bounds if low < high)
+    return stack(rows.where(own).join(F.broadcast(ids.where(own)), column, "left_semi") for own in ranges)
+
+
 def every_match(rows: DataFrame, key: str, lookups: Sequence[DataFrame], fallback: str, name: str) -> DataFrame:
     """Add the first value that a chain of lookups, each of a key and a value column, has for a row, else ``fallback``.
 

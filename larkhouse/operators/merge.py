@@ -1,6 +1,5 @@
 """Comparing and combining a stored table with a delivery, as DataFrame results that leave the table alone."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -115,8 +114,8 @@ def describe_diff(diff: DataFrame, key: RowKey) -> DataFrame:
 
 
 def both_versions(diff: DataFrame, key: RowKey) -> DataFrame:
-    """Return the old and the new row of each key in a diff, in the columns of the table."""
-    versions = diff.selectExpr(*map(quote, key.columns), "explode(array(old, new)) AS _version")
+    """Return the old and the new row of each key in a diff, in the columns of the table and with ``is_old``."""
+    versions = diff.selectExpr(*map(quote, key.columns), "explode(map(true, old, false, new)) AS (is_old, _version)")
     return versions.where("_version IS NOT NULL").selectExpr("* EXCEPT (_version)", "_version.*")
 
 
@@ -153,13 +152,6 @@ def merge_stats(target: DataFrame, diff: DataFrame, key: RowKey) -> DataFrame:
     return changes.groupBy(*sender).agg(*counts)
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return the target with each batch row in place of the rows with its key, or added. Nothing is deleted."""
-    require_columns(batch.schema, target.schema, "the batch")
-    kept = target.join(broadcast_if_small(batch.selectExpr(*map(quote, keys))), finest_first(keys), "left_anti")
-    return kept.unionByName(batch).selectExpr(*map(quote, target.columns))
-
-
 def _value_columns(rows: DataFrame, key: RowKey) -> list[str]:
     return [name for name in rows.columns if name not in key.columns]
 

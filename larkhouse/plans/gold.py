@@ -10,7 +10,7 @@ from larkhouse.functions.measurements import celsius_to_fahrenheit, confidence_t
 from larkhouse.functions.sql import literal
 from larkhouse.functions.text import alert_message, normalize_name
 from larkhouse.functions.times import DAY, utc_to_local
-from larkhouse.operators.filters import filter_time, in_trailing_window, lookback_filter, outside_dates
+from larkhouse.operators.filters import in_trailing_window, lookback_filter, outside_dates
 from larkhouse.operators.frames import with_column
 from larkhouse.operators.nearest import nearest_join
 from larkhouse.operators.ranking import first_occurrences, first_seen
@@ -81,14 +81,15 @@ def is_news(time: str, as_of: datetime, rules: Rules) -> str:
     return f"(confidence_score >= {literal(rules.alert_score)} AND {recent})"
 
 
-def new_species_alerts(facts: DataFrame, as_of: datetime, rules: Rules) -> DataFrame:
+def new_species_alerts(facts: DataFrame, as_of: datetime, rules: Rules, recent: DataFrame | None = None) -> DataFrame:
     """Alert on the fleet's first-ever sightings that are recent and confident.
 
-    The first sighting is taken over all tiers, so a species first heard at a low score never alerts.
+    The first sighting is taken over all tiers, so a species first heard at a low score never alerts. All of history is
+    read for that in two columns only. ``recent`` may be a part of the facts that covers the alert window.
     """
     firsts = first_seen(facts, ["scientific_name"], "detected_at")
-    recent = filter_time(facts, "detected_at").where(is_news("detected_at", as_of, rules))
-    return recent.join(firsts, ["detected_at", "scientific_name"], "left_semi").selectExpr(
+    news = (facts if recent is None else recent).where(is_news("detected_at", as_of, rules))
+    return news.join(firsts, ["detected_at", "scientific_name"], "left_semi").selectExpr(
         "detection_id",
         "device_id",
         "detected_at",

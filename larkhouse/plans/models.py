@@ -1,15 +1,18 @@
 """All models over one set of bronze tables, as lazy DataFrames."""
 
 from collections import ChainMap
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from larkhouse.functions.sql import literal
+from larkhouse.functions.measurements import clamp, in_tiers
+from larkhouse.functions.sql import literal, naive_utc
+from larkhouse.functions.times import DAY, epoch_near_dates, epoch_on_local_dates, iso_near_dates
 from larkhouse.operators.frames import naive_times
+from larkhouse.operators.lookups import reads_little
 from larkhouse.plans import gold, staging
 from larkhouse.plans.names import SpeciesNames
 from larkhouse.rules import DEFAULT_RULES, Rules
@@ -18,6 +21,23 @@ EVENT_TABLES = ("detections", "raw_telemetry")
 LOOKUP_TABLES = ("species_labels", "taxonomy", "species_common_names")
 
 
+@dataclass(frozen=True)
+class _Filtered(Mapping[str, DataFrame]):
+    """Tables of which some are filtered, each still opened only when it is asked for."""
+
+    tables: Mapping[str, DataFrame]
+    conditions: Mapping[str, str]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.tables[name].where(self.conditions[name]) if name in self.conditions else self.tables[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.tables)
+
+    def __len__(self) -> int:
+        return len(self.tables)
+
+
 @dataclass(frozen=True)
 class Models:
     """The lineage from bronze to gold. Nothing is stored, and a table is opened only when a model needs it.
@@ -73,7 +93,44 @@ class Models:
 
     def alerts(self, as_of: datetime) -> DataFrame:
         """The gold table of new-species alerts at a UTC moment."""
-        return gold.new_species_alerts(self.facts, as_of, self.rules)
+        recent = self.near_dates((naive_utc(as_of) - self.rules.alert_window).date(), None)
+        return gold.new_species_alerts(self.facts, as_of, self.rules, recent.facts)
+
+    def is_scattered(self, name: str) -> bool:
+        """Tell whether an event table's rows need a shuffle before they are stored, or each task writes every period."""
+        return not reads_little(self.bronze[name])
+
+    @property
+    def slack(self) -> dict[str, timedelta]:
+        """How far from a local time a detection's UTC time can lie, and the written date of a reading near that."""
+        return {"detections": DAY, "raw_telemetry": 3 * DAY + self.rules.reading_tolerance}
+
+    def near_dates(self, start: date | None, end: date | None, also: str = "false") -> "Models":
+        """Keep at least the rows that gold needs for a range of local dates, and those for which ``also`` holds.
+
+        The bounds are on the raw columns, so they reach the Parquet scans, and nothing outside them is parsed.
+        """
+        return self._where(
+            detections=f"{epoch_near_dates('detected_at', start, end, self.slack['detections'])} OR {also}",
+            raw_telemetry=f"{iso_near_dates('recorded_at', start, end, self.slack['raw_telemetry'])} OR {also}",
+        )
+
+    def between(self, start: date | None, end: date | None) -> "Models":
+        """Return the models over the detections from one local date to another, both included."""
+        on_dates = epoch_on_local_dates("detected_at", start, end, self.rules.zone)
+        return self.near_dates(start, end)._where(detections=on_dates)
+
+    def in_tiers(self, tiers: Collection[str]) -> "Models":
+        """Return the models over the detections of some confidence tiers, chosen before any join."""
+        return self._where(detections=in_tiers("confidence", tiers, self.rules.high_score, self.rules.medium_score))
+
+    def reaching(self, cutoffs: DataFrame) -> "Models":
+        """Keep at least the rows that each device needs from its local ``cutoff`` on; all of a device without one."""
+        devices = self.bronze["detections"].select("device_id").distinct().join(cutoffs, "device_id", "left")
+        new_device = "IF(cutoff IS NULL, device_id, NULL)"
+        earliest = clamp("to_date(min(cutoff))", date.min, date.max)
+        start, lowest, highest = devices.selectExpr(earliest, f"min({new_device})", f"max({new_device})").first()
+        return self.near_dates(start, None, "false" if lowest is None else f"device_id BETWEEN {lowest} AND {highest}")
 
     def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> "Models":
         """Return the models over the rows that ``keep`` leaves of both event tables."""
@@ -83,6 +140,9 @@ class Models:
         """Return the models over the rows that had reached the hub by a UTC moment."""
         return self.narrowed(lambda rows: rows.where(f"received_at <= {literal(moment)}"))
 
+    def _where(self, **conditions: str) -> "Models":
+        return Models(_Filtered(self.bronze, conditions), self.rules)
+
     @cached_property
     def _staged(self) -> DataFrame:
         return staging.stage_detections(self.bronze["detections"], self.names)

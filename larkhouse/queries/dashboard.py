@@ -79,7 +79,7 @@ FROM ({ALERTS_EXTRACT_SQL}) WHERE detection_id > 0 QUALIFY row_order <= 5"""
 
 def tier_breakdown(spark: SparkSession, folder: str, start: date = FIRST_DAY, end: date = LAST_DAY) -> DataFrame:
     """Detections per confidence tier in a date range."""
-    return dashboard.tier_breakdown(open_models(spark, folder).facts, start, end)
+    return dashboard.tier_breakdown(open_models(spark, folder).between(start, end).facts)
 
 
 TIER_BREAKDOWN_SQL = f"""
@@ -89,7 +89,7 @@ FROM ({SEASON_FACTS_SQL}) GROUP BY ALL"""
 
 def top_species(spark: SparkSession, folder: str, start: date = FIRST_DAY, end: date = LAST_DAY) -> DataFrame:
     """The 15 most detected species in a date range."""
-    return dashboard.top_species(open_models(spark, folder).facts, start, end)
+    return dashboard.top_species(open_models(spark, folder).between(start, end).facts)
 
 
 TOP_SPECIES_SQL = f"""
@@ -100,7 +100,7 @@ FROM ({SEASON_FACTS_SQL}) GROUP BY common_name QUALIFY row_order <= 15"""
 
 def hourly_activity(spark: SparkSession, folder: str, start: date = FIRST_DAY, end: date = LAST_DAY) -> DataFrame:
     """Detections per local hour of the day in a date range."""
-    return dashboard.hourly_activity(open_models(spark, folder).facts, start, end)
+    return dashboard.hourly_activity(open_models(spark, folder).between(start, end).facts)
 
 
 HOURLY_ACTIVITY_SQL = f"""
@@ -109,7 +109,7 @@ SELECT hour(detected_at)::INT AS hour_of_day, count(*) AS detections FROM ({SEAS
 
 def species_hour_heatmap(spark: SparkSession, folder: str, start: date = FIRST_DAY, end: date = LAST_DAY) -> DataFrame:
     """Detections per local hour for the ten most detected species in a date range."""
-    return dashboard.species_hour_heatmap(open_models(spark, folder).facts, start, end)
+    return dashboard.species_hour_heatmap(open_models(spark, folder).between(start, end).facts)
 
 
 SPECIES_HOUR_HEATMAP_SQL = f"""
@@ -135,7 +135,7 @@ def sensor_scatter(
     species: Collection[str] | None = None,
 ) -> DataFrame:
     """Enclosure temperature against humidity at detection time, for some species or all, in a date range."""
-    return dashboard.sensor_scatter(open_models(spark, folder).enriched, start, end, species)
+    return dashboard.sensor_scatter(open_models(spark, folder).between(start, end).enriched, species=species)
 
 
 SENSOR_SCATTER_SQL = f"""

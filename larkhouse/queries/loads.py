@@ -1,7 +1,10 @@
 """Checking a delivery and loading it into bronze. Loads start from a copy of the input folder's bronze tables."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from larkhouse.functions.sql import literal
 from larkhouse.jobs import bronze
 from larkhouse.jobs.warehouse import Warehouse
 from larkhouse.operators import merge
@@ -10,6 +13,7 @@ from larkhouse.operators.frames import stack
 from larkhouse.queries.common import new_warehouse, open_inputs
 from larkhouse.schemas import DETECTION_KEY
 from larkhouse.session import concurrently
+from larkhouse.sources.scratch import scratch_scope
 
 _DELIVERED = (*bronze.EXPORTS, "species_labels", "taxonomy")
 
@@ -92,6 +96,18 @@ SELECT * FROM detections ANTI JOIN accepted USING (device_id)
 UNION ALL SELECT * EXCLUDE (copies) FROM ({DEDUPED_DETECTIONS_SQL}) SEMI JOIN accepted USING (device_id)"""
 
 
+def merge_history(spark: SparkSession, folder: str, since: datetime = datetime(2026, 11, 1, 0, 7)) -> DataFrame:
+    """Replay a day of three-hourly merges from ``since``, then the delivery twice: what each run changed and wrote."""
+    inputs, warehouse = open_inputs(spark, folder), new_warehouse(spark)
+    stored, delivered = inputs.checked("detections"), inputs.checked("detections_export")
+    start, *earlier = (stored.where(f"received_at <= {literal(since + timedelta(hours=3 * run))}") for run in range(8))
+    warehouse.bronze["detections"].replace(start)
+    for run_no, snapshot in enumerate([*earlier, stored, delivered, delivered], start=1):
+        with scratch_scope(spark):
+            history = bronze.merge_and_record(warehouse, "detections", snapshot, run_no)
+    return history
+
+
 def merge_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """The bronze readings after mirroring the delivered snapshot into them, keyed on the raw time text."""
     return _merged(spark, folder, "raw_telemetry")

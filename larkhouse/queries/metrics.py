@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larkhouse.functions.measurements import HIGH, MEDIUM
-from larkhouse.functions.sql import is_in
 from larkhouse.plans.metrics import DETECTION_METRICS, confidence_quantiles, estimate_distinct_species
 from larkhouse.queries.common import open_inputs, open_models
 from larkhouse.queries.models import ENRICHED_DETECTIONS_SQL
@@ -27,8 +26,8 @@ METRICS_BY_SPECIES_SQL = f"SELECT species, {MEASURES_SQL} FROM ({DIMENSIONS_SQL}
 
 def metrics_by_date_hour(spark: SparkSession, folder: str) -> DataFrame:
     """The measures per local date and hour, over the detections of medium or high confidence."""
-    enriched, credible = open_models(spark, folder).enriched, is_in("confidence_tier", (HIGH, MEDIUM))
-    return DETECTION_METRICS.query(enriched, ["detection_date", "detection_hour"], where=credible)
+    credible = open_models(spark, folder).in_tiers((HIGH, MEDIUM))
+    return DETECTION_METRICS.query(credible.enriched, ["detection_date", "detection_hour"])
 
 
 METRICS_BY_DATE_HOUR_SQL = f"""

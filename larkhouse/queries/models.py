@@ -39,7 +39,8 @@ FROM ({TIMED_DETECTIONS_SQL}) LEFT JOIN ({LABEL_NAMES_SQL}) USING (label_id)"""
 
 def silver_detections(spark: SparkSession, folder: str) -> DataFrame:
     """Write the silver detections, whose scientific names are normalised, and read them back."""
-    return new_warehouse(spark).silver_detections.replace(open_models(spark, folder).silver_detections)
+    models, table = open_models(spark, folder), new_warehouse(spark).silver_detections
+    return table.replace(models.silver_detections, regroup=models.is_scattered("detections"))
 
 
 SILVER_DETECTIONS_SQL = f"""
@@ -51,7 +52,8 @@ FROM ({STAGED_DETECTIONS_SQL})"""
 
 def silver_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """Write the silver readings, with times parsed to UTC and Fahrenheit added, and read them back."""
-    return new_warehouse(spark).silver_telemetry.replace(open_models(spark, folder).silver_telemetry)
+    models, table = open_models(spark, folder), new_warehouse(spark).silver_telemetry
+    return table.replace(models.silver_telemetry, regroup=models.is_scattered("raw_telemetry"))
 
 
 READING_TIME_SQL = r"""
@@ -69,7 +71,8 @@ FROM raw_telemetry"""
 
 def gold_detection_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact table of accepted detections, in local time and with a tier, and read it back."""
-    return new_warehouse(spark).facts.replace(open_models(spark, folder).facts)
+    models = open_models(spark, folder)
+    return new_warehouse(spark).facts.replace(models.facts, regroup=models.is_scattered("detections"))
 
 
 IS_ACCEPTED_SQL = """(confidence_score >= 0.30::DOUBLE AND is_unlikely = 0

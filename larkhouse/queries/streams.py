@@ -5,14 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from larkhouse.queries.common import LAST_LOAD, open_inputs, open_models
-from larkhouse.queries.health import READING_INSTANTS_SQL
+from larkhouse.queries.health import ARRIVALS_SQL, READING_INSTANTS_SQL
 from larkhouse.queries.models import DETECTION_FACTS_SQL, JUDGED_DETECTIONS_SQL, READING_TIME_SQL, SILVER_TELEMETRY_SQL
 from larkhouse.sources.scratch import new_folder
 from larkhouse.streaming.counts import ArrivalDelays, HourlyCounts, UniqueReadings
 from larkhouse.streaming.gold import EnrichedDetections, FirstSightings
 from larkhouse.streaming.ingest import SnapshotIngest
 from larkhouse.streaming.replay import replay
-from larkhouse.streaming.uptime import DeviceSessions, HeartbeatAlerts
+from larkhouse.streaming.uptime import DeviceSessions, HeartbeatAlerts, HubOutages
 
 
 def stream_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,6 +92,25 @@ FROM (SELECT DISTINCT device_id, received_at FROM raw_telemetry)
 QUALIFY coalesce(recovered_at, TIMESTAMP '2026-11-02') > alert_at"""
 
 
+def stream_hub_outages(spark: SparkSession, folder: str, as_of: datetime = datetime(2026, 11, 2, 4)) -> DataFrame:
+    """Raise one alert whenever nothing at all reaches the hub for over half an hour, and count what was held up."""
+    inputs = open_inputs(spark, folder)
+    job = HubOutages(spark, new_folder(spark, "stream"), until=as_of)
+    replay(job, inputs)
+    job.advance_clock(as_of)
+    return job.result()
+
+
+HUB_OUTAGES_SQL = f"""
+WITH arrivals AS (SELECT * FROM ({ARRIVALS_SQL}) WHERE received_at <= '2026-11-02 04:00')
+SELECT *, (SELECT count(*) FROM arrivals
+           WHERE received_at >= recovered_at AND own_time > silent_since AND own_time < recovered_at) AS backlog_rows
+FROM (SELECT received_at AS silent_since, received_at + INTERVAL 30 MINUTES AS alert_at,
+             lead(received_at) OVER (ORDER BY received_at) AS recovered_at
+      FROM (SELECT DISTINCT received_at FROM arrivals)
+      QUALIFY coalesce(recovered_at, TIMESTAMP '2026-11-02 04:00') > alert_at)"""
+
+
 def stream_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Count each device's received and delayed readings per hour of arrival, to see backlogs as they are flushed."""
     inputs = open_inputs(spark, folder)

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from larkhouse.jobs import snapshots
+from larkhouse.jobs.change_export import export_changes
 from larkhouse.plans import uploads
 from larkhouse.queries.common import LAST_DELIVERY, open_inputs
 from larkhouse.rules import DEFAULT_RULES
@@ -42,7 +43,7 @@ SNAPSHOT_AGES_SQL = """
 SELECT device_id, dataset, last_modified, date_sub('second', last_modified, TIMESTAMP '2026-11-03') AS age_seconds,
        CASE WHEN last_modified IS NULL THEN 'missing' WHEN last_modified < '2026-11-02 23:45' THEN 'stale'
             ELSE 'fresh' END AS status
-FROM expected_snapshots
+FROM (SELECT DISTINCT * FROM expected_snapshots)
 LEFT JOIN (SELECT device_id, dataset, max(modified_at) AS last_modified FROM snapshot_files GROUP BY ALL)
     USING (device_id, dataset)"""
 
@@ -73,6 +74,11 @@ def export_snapshot_tables(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.export_newest(open_inputs(spark, folder)["snapshot_files"], new_folder(spark, "exports"))
 
 
+def incremental_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the detections that each unit's successive databases insert, update and delete, and read them back."""
+    return export_changes(open_inputs(spark, folder)["snapshot_files"], new_folder(spark, "exports"))
+
+
 def unit_label_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """The heard labels that a unit's own database names otherwise than the hub's label table."""
     inputs = open_inputs(spark, folder)

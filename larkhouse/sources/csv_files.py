@@ -1,22 +1,37 @@
 """UTF-8 CSV files with a header line, quoted as RFC 4180 says."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from larkhouse.operators.frames import stack
 from larkhouse.sources import files
 from larkhouse.sources.tables import POINTER, Table
 
 # By default Spark escapes with a backslash and trims values as it writes them.
 _RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_LONGEST_HEADER = 1 << 16
 
 
 def scan_csv(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
     """Read CSV files, inferring types unless a schema is declared. Empty fields are null.
 
-    A header that differs from the declared columns fails the read, and so does a malformed line.
+    A header that differs from the declared columns fails the read, and so does a malformed line. Line breaks inside
+    quotes stay as they are, whether a file's own lines end in CRLF or in LF.
     """
-    reader = spark.read.options(**_RFC_4180, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+
+    def read(paths: str | list[str], line_end: str | None = None) -> DataFrame:
+        reader = spark.read.options(**_RFC_4180, multiLine=True, mode="FAILFAST", enforceSchema=False)
+        return reader.csv(paths, schema=schema, inferSchema=schema is None, lineSep=line_end)
+
+    # Where Spark has to detect that lines end in CRLF, it also turns a quoted CRLF into LF.
+    guessed, by_line_end = read(path), {}
+    for file in map(unquote, guessed.inputFiles()):
+        header = files.read_start(spark, file, _LONGEST_HEADER).partition(b"\n")[0]
+        is_crlf = header.endswith(b"\r") and b"\0" not in header
+        by_line_end.setdefault("\r\n" if is_crlf else None, []).append(file)
+    return stack(read(paths, end) for end, paths in by_line_end.items()) if any(by_line_end) else guessed
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
@@ -25,12 +40,12 @@ def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
 
 
 class CsvTable(Table):
-    """A table without periods that is stored as CSV, for lists that people open and edit."""
+    """A table without partitions that is stored as CSV, for lists that people open and edit."""
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         return scan_csv(self.spark, folders, schema)
 
-    def _write(self, rows: DataFrame, folder: str, regroup: bool) -> None:
+    def _write_folder(self, rows: DataFrame, folder: str) -> None:
         write_csv(rows, folder, "overwrite")
 
 

@@ -44,6 +44,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """Return the bytes of the files directly in a folder."""
+    system, location = _locate(spark, folder)
+    return sum(entry.getLen() for entry in system.listStatus(location))
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not taken yet."""
     system, location = _locate(spark, target)
@@ -62,6 +68,13 @@ def read_note(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def read_start(spark: SparkSession, path: str, length: int) -> bytes:
+    """Return the first bytes of a file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(length))
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Set the text of a small file in one step, so that no reader sees a part of it."""
     system, location = _locate(spark, path)
@@ -92,17 +105,29 @@ def claimed(spark: SparkSession, path: str) -> str:
 def own_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
     """Make a folder under a name that was never used, and remove it again when the block ends.
 
-    This is the only place where the library removes anything, so it cannot remove what it did not make.
+    The library removes nothing but these folders and those of ``session_folder``, so never what it did not just make.
     """
-    path = f"{prefix}-{uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
+    path, system, location = _new_folder(spark, prefix)
     try:
         yield path
     finally:
         system.delete(location, True)
 
 
+def session_folder(spark: SparkSession, prefix: str) -> str:
+    """Make a folder under a name that was never used, which is removed when the application ends."""
+    path, system, location = _new_folder(spark, prefix)
+    system.deleteOnExit(location)
+    return path
+
+
+def _new_folder(spark: SparkSession, prefix: str) -> tuple[str, Any, Any]:
+    path = f"{prefix}-{uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return path, system, location
+
+
 def _plain(system: Any) -> Any:
     """Leave out Hadoop's local checksum files, which could not be swapped in the same step as a note."""
     return system.getRawFileSystem() if system.getUri().getScheme() == "file" else system

@@ -3,11 +3,13 @@
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from larkhouse import schemas
 from larkhouse.operators.contracts import require_columns
 from larkhouse.session import require_utc
 from larkhouse.sources import files
+from larkhouse.sources.literals import no_rows
 
 INPUT_SCHEMAS = {
     "detections": schemas.DETECTIONS,
@@ -23,6 +25,9 @@ INPUT_SCHEMAS = {
     "backup_manifest": schemas.BACKUP_MANIFEST,
 }
 
+# A row of these tables is a whole file, so a task decodes this many at a time in place of Spark's 4096.
+_ROWS_PER_BATCH = {"snapshot_files": 64, "taxonomy_payloads": 16}
+
 
 class Inputs(Mapping[str, DataFrame]):
     """The tables of an input folder by name. Each is opened when first asked for, with its declared schema."""
@@ -35,7 +40,7 @@ class Inputs(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._path(name))
+            self._opened[name] = _scan(self.spark, self._path(name), INPUT_SCHEMAS[name], _ROWS_PER_BATCH.get(name))
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -59,3 +64,12 @@ class Inputs(Mapping[str, DataFrame]):
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+
+def _scan(spark: SparkSession, path: str, schema: StructType, rows_per_batch: int | None) -> DataFrame:
+    if rows_per_batch is None:
+        return spark.read.schema(schema).parquet(path)
+    # A scan keeps the reader settings of the session that opened it, and a union belongs to its first side's session.
+    opener = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    opener.conf.set("spark.sql.parquet.columnarReaderBatchSize", rows_per_batch)
+    return no_rows(spark, schema).union(opener.read.schema(schema).parquet(path))

@@ -1,4 +1,8 @@
-"""Loading a delivery into a stored table. Only periods with a changed row are written, so a rerun writes nothing."""
+"""Loading a delivery into a stored table.
+
+Only a partition that loses a row, by an update or a delete, is rewritten. Any other is given just its new rows, and a
+rerun writes nothing.
+"""
 
 from collections.abc import Sequence
 from fractions import Fraction
@@ -6,14 +10,16 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from larkhouse.functions.sql import exprs, quote
+from larkhouse.functions.times import HOUR, slot_number
 from larkhouse.operators import merge
-from larkhouse.operators.contracts import require_columns
+from larkhouse.operators.contracts import conformed, require_columns
 from larkhouse.operators.dedupe import dedupe_by_key, finest_first
-from larkhouse.operators.lookups import is_small, with_group_values
+from larkhouse.operators.lookups import as_lookup, broadcast_if_small, is_small, with_group_values
 from larkhouse.schemas import RowKey
-from larkhouse.sources.periods import periods_in
+from larkhouse.sources.extents import extents
+from larkhouse.sources.partitions import PARTITION, values_in
 from larkhouse.sources.scratch import checkpointed
-from larkhouse.sources.tables import AppendOnlyTable, Table
+from larkhouse.sources.tables import AppendOnlyTable, Draft, Run, Table
 
 
 def merge_snapshot(
@@ -22,62 +28,98 @@ def merge_snapshot(
     """Mirror each sender's full snapshot: insert its new rows, update its changed ones and delete its missing ones.
 
     A sender whose snapshot is empty or smaller than ``min_ratio`` of its stored rows keeps those untouched.
-    Returns the report of ``apply_merge``.
+    Returns the report of ``draft_merge``.
     """
     return apply_merge(table, merge.plan_merge(table.read(), source, key, min_ratio))
 
 
 def apply_merge(table: Table, plan: merge.MergePlan) -> DataFrame:
-    """Carry a plan out, and return each sender's verdict with its rows ``inserted``, ``updated`` and ``deleted``."""
-    changes, sender = checkpointed(plan.changes), list(plan.key.sender)
-    stats = merge.merge_stats(_apply(table, changes, plan.key), changes, plan.key)
-    counts = (f"coalesce({name}, 0) AS {name}" for name in ("inserted", "updated", "deleted"))
-    report = plan.verdicts.join(stats, sender or None, "left")
-    return report.selectExpr(*map(quote, sender), "status", "source_rows", "rows_before", *counts)
+    """Carry a plan out, and return the report of ``draft_merge``."""
+    draft, report = draft_merge(table, plan)
+    draft.commit()
+    return report
 
 
-def mirror_senders(table: Table, source: DataFrame, senders: DataFrame, key: RowKey) -> None:
-    """Make the stored rows of some senders exactly those of ``source``, which has been judged already."""
-    diff = merge.snapshot_diff(merge.rows_of_senders(table.read(), senders, key), source, key)
-    _apply(table, checkpointed(diff.where(f"change_type != '{merge.UNCHANGED}'")), key)
+def draft_merge(table: Table, plan: merge.MergePlan) -> tuple[Draft, DataFrame]:
+    """Write a plan's changes, and report each sender's verdict and rows ``inserted``, ``updated`` and ``deleted``."""
+    changes, sender = checkpointed(plan.changes), list(plan.key.sender)
+    draft, replaced = _draft(table, changes, plan.key)
+    counts = (f"coalesce({name}, 0) AS {name}" for name in ("inserted", "updated", "deleted"))
+    report = plan.verdicts.join(merge.merge_stats(replaced, changes, plan.key), sender or None, "left")
+    return draft, report.selectExpr(*map(quote, sender), "status", "source_rows", "rows_before", *counts)
 
 
 def upsert_rows(table: Table, batch: DataFrame, key: RowKey) -> None:
     """Put each batch row in place of the stored row with its key, or add it. Nothing is deleted.
 
-    A corrected time can move a row to another period, so old versions are sought in the whole table.
-    Only stored rows within the range of keys that their sender has in the batch are shuffled for that.
+    The table's summary is brought up to date at once, so that a rerun has nothing at all to write.
     """
-    stored = table.read()
-    require_columns(batch.schema, stored.schema, f"the batch for {table.path}")
+    draft_upsert(table, batch, key).commit()
+    extents(table, key)
+
+
+def draft_upsert(table: Table, batch: DataFrame, key: RowKey) -> Draft:
+    """Write the changes of an upsert.
+
+    A corrected time can move a row to another period, so old versions are sought by key. Only the partitions are
+    opened, and only the rows shuffled, that lie within the range of keys that their sender has in the batch.
+    """
+    require_columns(batch.schema, table.read([]).schema, f"the batch for {table.path}")
     batch, column = checkpointed(batch), quote(key.column)
     ranges = batch.groupBy(*key.sender).agg(*exprs(f"min({column}) AS _low", f"max({column}) AS _high"))
+    overlapping = with_group_values(extents(table, key), ranges, key.sender).where("low <= _high AND high >= _low")
+    stored = table.read(values_in(overlapping, PARTITION))
     in_range = with_group_values(stored, ranges, key.sender).where(f"{column} BETWEEN _low AND _high")
     diff = merge.snapshot_diff(in_range.selectExpr(*map(quote, stored.columns)), batch, key)
-    _apply(table, checkpointed(diff.where(f"change_type IN ('{merge.INSERT}', '{merge.UPDATE}')")), key)
+    return _draft(table, checkpointed(diff.where(f"change_type IN ('{merge.INSERT}', '{merge.UPDATE}')")), key)[0]
 
 
-def upsert_in_place(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
-    """Upsert rows that never move to another period, reading only the periods of the batch."""
+def replace_rows(table: Table, old: DataFrame, new: DataFrame, key: RowKey, run: Run = None) -> None:
+    """Put ``new`` in place of ``old``, which are some of the stored rows, writing only where they differ.
+
+    This is for streams, whose many small additions it also joins from time to time.
+    """
+    diff = merge.snapshot_diff(conformed(old, table.schema, table.path), new, key)
+    _draft(table, checkpointed(diff.where(f"change_type != '{merge.UNCHANGED}'")), key)[0].commit(run)
+    table.compact()
+
+
+def mirror_senders(table: Table, source: DataFrame, senders: DataFrame, key: RowKey) -> None:
+    """Make the stored rows of some senders exactly those of ``source``, opening only those senders' buckets."""
+    stored = table.read(table.partitioning.in_buckets_of(table.partitions(), senders))
+    replace_rows(table, merge.rows_of_senders(stored, senders, key), source, key)
+
+
+def stored_versions(table: Table, batch: DataFrame, key: RowKey) -> DataFrame:
+    """Return the stored rows with the keys of a checkpointed batch, whose rows never move to another partition."""
+    keys = broadcast_if_small(batch.selectExpr(*map(quote, key.columns)))
+    return table.read(table.partitions_of(batch)).join(keys, finest_first(key.columns), "left_semi")
+
+
+def upsert_in_place(table: Table, batch: DataFrame, key: RowKey) -> None:
+    """Upsert rows that never move to another partition, reading only the partitions of the batch."""
     batch = checkpointed(batch, table.spark)
-    periods = table.periods_of(batch)
-    if periods:
-        table.rewrite(merge.upsert(table.read(periods), batch, keys), periods, regroup=not is_small(batch))
-
-
-def append_unseen(table: AppendOnlyTable, batch: DataFrame, keys: Sequence[str]) -> list[str]:
-    """Add one row for each key that the table lacks, and return the batch's periods. The key must fix the period."""
-    periods = periods_in(batch, table.period)
-    if periods:
-        table.append(dedupe_by_key(batch, keys).join(table.read(periods), finest_first(keys), "left_anti"))
-    return periods
-
-
-def _apply(table: Table, changes: DataFrame, key: RowKey) -> DataFrame:
-    """Rewrite the periods that some changes touch, and return the rows that those held before."""
-    periods = table.periods_of(merge.both_versions(changes, key))
-    replaced = table.read(periods)
-    if periods or not table.exists():
-        # Few changes are broadcast, and then the stored rows go from the old files to the new without a shuffle.
-        table.rewrite(merge.apply_diff(replaced, changes, key), periods, regroup=not is_small(changes))
-    return replaced
+    replace_rows(table, stored_versions(table, batch, key), batch, key)
+
+
+def rows_near(table: AppendOnlyTable, batch: DataFrame) -> DataFrame:
+    """Return the stored rows that share their hour, and the columns of their bucket, with a row of the batch."""
+    by, hour = table.partitioning.by, f"{slot_number(table.partitioning.time, HOUR)} AS _hour"
+    stored = table.read(values_in(batch, table.partitioning.name)).selectExpr("*", hour)
+    hours = as_lookup(batch.selectExpr(*map(quote, by), hour).distinct())
+    return stored.join(hours, ["_hour", *by], "left_semi").drop("_hour")
+
+
+def append_unseen(table: AppendOnlyTable, batch: DataFrame, keys: Sequence[str]) -> None:
+    """Add one row for each key that the table lacks. The key must fix a row's time, which is not null, and bucket."""
+    table.append(dedupe_by_key(batch, keys).join(rows_near(table, batch), finest_first(keys), "left_anti"))
+
+
+def _draft(table: Table, changes: DataFrame, key: RowKey) -> tuple[Draft, DataFrame]:
+    """Write checkpointed changes. Also returns what the rewritten partitions held before."""
+    touched = merge.both_versions(changes, key).groupBy(*exprs(table.partition)).agg(*exprs("any(is_old)")).collect()
+    losing, gaining = [name for name, loses in touched if loses], [name for name, loses in touched if not loses]
+    replaced = table.read(losing)
+    # Few changes are broadcast, and then the stored rows go from the old files to the new without a shuffle.
+    draft = table.draft_change(merge.apply_diff(replaced, changes, key), losing, gaining, regroup=not is_small(changes))
+    return draft, replaced

@@ -14,6 +14,7 @@ from larkhouse.sources import files
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_session_folders: dict[tuple[str, str], str] = {}
 
 
 @cache
@@ -51,9 +52,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[str]:
 def checkpointed(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows once and read them back, which cuts their lineage and tells the planner their true size.
 
-    ``reader`` is the session to read them into, by default their own.
+    The files go with the current ``scratch_scope``, or else with the application. ``reader`` is the session to read
+    them into, by default their own.
     """
     spark = reader or rows.sparkSession
-    path = new_folder(spark, "rows")
+    path = f"{_scope.get() or _session_folder(spark)}/rows-{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _session_folder(spark: SparkSession) -> str:
+    owner = spark.sparkContext.applicationId, shared_folder(spark)
+    if owner not in _session_folders:
+        _session_folders[owner] = files.session_folder(spark, f"{owner[1]}/scratch")
+    return _session_folders[owner]

@@ -1,60 +1,66 @@
 """Stored tables: Parquet folders that a stopped job can never leave half changed.
 
-A write goes to a folder ``v0``, ``v1``, ... that the table is not using, and counts only once the small
-file ``current.json`` names that folder. Folders that have fallen out of use are written over in turn,
-so they don't pile up. A table has one writer at a time, and what a reader has opened stays valid until
-the second write after that.
+A write goes to folders that the table is not using, and counts only once the small file ``current.json`` names them.
+Each partition has two main folders, 0 and 1, that take turns, so it is never on disk more than twice. Rows that are
+only added get a folder 2, 3, ... beside it, until the partition is next rewritten. A table has one writer at a time,
+and what a reader has opened stays valid until the second write after that.
 """
 
 import json
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
-from itertools import count
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from larkhouse.errors import ConfigurationError, EmptySource
+from larkhouse.functions.sql import is_in
 from larkhouse.operators.contracts import conformed, require_columns
 from larkhouse.sources import files
 from larkhouse.sources.literals import no_rows
-from larkhouse.sources.periods import PERIOD, periods_in, stored_periods, write_periods
+from larkhouse.sources.partitions import PARTITION, Partitioning, chosen, folder_writer, subfolders, values_in
 
 POINTER = "current.json"
 
-# The one period of a table that is not divided by time.
+# Folders of a partition beyond which ``compact`` joins them.
+MAX_PIECES = 16
+
+# The one partition of a table that is not divided.
 _WHOLE = "all"
 
+Run = int | str | None
+
 
 @dataclass(frozen=True)
-class _Current:
-    """What ``current.json`` says: the stored columns, the folder of each period, and who wrote last."""
+class _State:
+    """What ``current.json`` says. ``changed`` has the ``version`` at which each partition last changed."""
 
     columns: dict | None = None
-    period: str | None = None
-    folders: dict[str, str] = field(default_factory=dict)
-    run: int | str | None = None
+    partition: str | None = None
+    pieces: dict[str, list[int]] = field(default_factory=dict)
+    changed: dict[str, int] = field(default_factory=dict)
+    version: int = 0
+    run: Run = None
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table with declared columns, which every write checks first.
-
-    Attributes:
-        period: A ``period_of`` expression. A table that is always replaced whole may go without.
-        regroup: Whether ``replace`` shuffles the rows into files of a good size. A table whose
-            rows already arrive period by period can save that shuffle.
-    """
+    """A table with declared columns, which every write checks first. A small one may go without a partitioning."""
 
     spark: SparkSession
     path: str
     schema: StructType
-    period: str | None = None
-    regroup: bool = True
+    partitioning: Partitioning | None = None
+
+    @property
+    def partition(self) -> str:
+        """The expression for a row's partition."""
+        return self.partitioning.name if self.partitioning else f"'{_WHOLE}'"
 
     def exists(self) -> bool:
         """Tell whether a first write has been completed."""
-        return self._current().columns is not None
+        return self._state().columns is not None
 
     def required(self) -> "Table":
         """Return this table if it has been written, so that a mistyped folder is not taken for an empty fleet."""
@@ -62,109 +68,178 @@ class Table:
             raise EmptySource(f"{self.path} holds no table")
         return self
 
-    def periods(self) -> list[str]:
-        """List the stored periods in time order."""
-        return sorted(self._current().folders)
+    def partitions(self) -> list[str]:
+        """List the stored partitions in time order."""
+        return sorted(self._as_declared().pieces)
 
-    def periods_of(self, rows: DataFrame) -> list[str]:
-        """List the periods in which some rows belong."""
-        return periods_in(rows, self.period or f"'{_WHOLE}'")
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """List the partitions in which some rows belong."""
+        return values_in(rows, self.partition)
 
-    def was_written_by(self, run: int | str) -> bool:
-        """Tell whether a run or micro-batch made the last ``rewrite``, so that a restart does not apply it twice."""
-        return self._current().run == run
+    def last_run(self) -> Run:
+        """Return the run or micro-batch that made the last change, so that a restart does not apply it twice."""
+        return self._state().run
+
+    def changed_since(self, version: int) -> tuple[int, list[str]]:
+        """Return the present version, and the partitions that were written or emptied after an earlier one."""
+        state = self._as_declared()
+        return state.version, [name for name, changed in state.changed.items() if changed > version]
 
     def folders(self) -> list[str]:
         """List the folders that hold the current rows, for readers outside this library."""
-        return self._paths(self._current().folders)
+        return self._paths(self._state().pieces)
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """Return the stored rows, or only those of some periods. A table that was never written has none."""
-        current = self._current()
-        schema = StructType.fromJson(current.columns) if current.columns else self.schema
-        chosen = {period: name for period, name in current.folders.items() if periods is None or period in periods}
-        return self._scan(self._paths(chosen), schema) if chosen else no_rows(self.spark, schema)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Return the stored rows, or only those of some partitions. A table that was never written has none."""
+        state = self._state()
+        schema = StructType.fromJson(state.columns) if state.columns else self.schema
+        return self._rows({name: state.pieces[name] for name in chosen(state.pieces, partitions)}, schema)
 
-    def replace(self, rows: DataFrame, audit: Callable[[DataFrame], object] | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, audit: Callable[[DataFrame], object] | None = None, run: Run = None, regroup: bool = True
+    ) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back.
 
         ``audit`` sees the written rows before any reader does. If it raises, the old rows stay.
         """
-        folders = self._write_aside(rows, self._current(), self.regroup)
-        written = self._scan(self._paths(folders), self.schema) if folders else no_rows(self.spark, self.schema)
+        draft = self.draft(rows, regroup)
+        written = draft.read()
         if audit:
             audit(written)
-        self._switch_to(folders)
+        draft.commit(run)
         return written
 
-    def rewrite(
-        self, rows: DataFrame, periods: Collection[str], run: int | str | None = None, regroup: bool = True
-    ) -> None:
-        """Make ``rows``, which may be computed from this table, the whole content of some periods.
+    def draft(self, rows: DataFrame, regroup: bool = True) -> "Draft":
+        """Write rows that are to become the whole table. Without ``regroup``, they must come partition by partition."""
+        state = self._state()
+        written = self._write(rows, {name: 1 for name, own in state.pieces.items() if own[0] == 0}, True, regroup)
+        return self._draft(state, written, written, [*state.pieces, *written])
+
+    def draft_change(
+        self, rows: DataFrame, replacing: Collection[str], adding: Collection[str] = (), regroup: bool = True
+    ) -> "Draft":
+        """Write rows that are to be the whole content of some partitions, or to be added to others.
 
-        Rows may also fall in periods that the table does not have yet. All periods change at once.
-        Switch ``regroup`` off if the rows still come period by period, as they were read.
+        The rows may be computed from this table. One that falls in neither kind of partition fails the write.
         """
-        current = self._current()
-        if current.columns:
-            require_columns(rows.schema, StructType.fromJson(current.columns), self.path)
-            if current.period != self.period:
-                raise ConfigurationError(f"{self.path} is stored in other periods; replace it whole first")
-        kept = {period: name for period, name in current.folders.items() if period not in periods}
-        written = self._write_aside(rows, current, regroup)
-        if clashes := sorted(kept.keys() & written.keys()):
-            raise ValueError(f"{self.path}: rows fall in periods that are not being rewritten: {', '.join(clashes)}")
-        self._switch_to(kept | written, run)
-
-    def _current(self) -> _Current:
-        return _Current(**json.loads(files.read_note(self.spark, f"{self.path}/{POINTER}") or "{}"))
-
-    def _switch_to(self, folders: dict[str, str], run: int | str | None = None) -> None:
-        current = _Current(self.schema.jsonValue(), self.period, folders, run)
-        files.write_note(self.spark, f"{self.path}/{POINTER}", json.dumps(asdict(current)))
-
-    def _write_aside(self, rows: DataFrame, current: _Current, regroup: bool) -> dict[str, str]:
-        in_use = set(current.folders.values())
-        name = next(f"v{number}" for number in count() if f"v{number}" not in in_use)
-        rows, folder = conformed(rows, self.schema, self.path), files.claimed(self.spark, f"{self.path}/{name}")
-        self._write(rows, folder, regroup)
-        return dict.fromkeys(stored_periods(self.spark, folder) if self.period else [_WHOLE], name)
-
-    def _paths(self, folders: dict[str, str]) -> list[str]:
+        state = self._as_declared()
+        if state.columns:
+            require_columns(rows.schema, StructType.fromJson(state.columns), self.path)
+        slots = {name: len(state.pieces[name]) + 1 if name in state.pieces else 0 for name in adding}
+        slots |= {name: 1 - state.pieces.get(name, [1])[0] for name in replacing}
+        written = self._write(rows, slots, False, regroup) if slots else {}
+        kept = {name: state.pieces[name] for name in state.pieces.keys() - set(replacing)}
+        return self._draft(state, kept | {name: kept.get(name, []) + new for name, new in written.items()}, written, slots)
+
+    def compact(self, max_pieces: int = MAX_PIECES) -> None:
+        """Rewrite each partition that additions have spread over more than ``max_pieces`` folders."""
+        state = self._state()
+        if scattered := [name for name, own in state.pieces.items() if len(own) > max_pieces]:
+            self.draft_change(self.read(scattered), scattered).commit(state.run)
+
+    def _state(self) -> _State:
+        return _State(**json.loads(files.read_note(self.spark, f"{self.path}/{POINTER}") or "{}"))
+
+    def _as_declared(self) -> _State:
+        state = self._state()
+        if state.columns and state.partition != self.partition:
+            raise ConfigurationError(f"{self.path} is stored in other partitions; name its layout, or replace it whole")
+        return state
+
+    def _draft(self, old: _State, pieces: dict, written: dict, touched: Collection[str]) -> "Draft":
+        version = old.version + bool(touched)
+        changed = old.changed | dict.fromkeys(touched, version)
+        return Draft(self, _State(self.schema.jsonValue(), self.partition, pieces, changed, version), written)
+
+    def _write(self, rows: DataFrame, slots: Mapping[str, int], others: bool, regroup: bool) -> dict[str, list[int]]:
+        """Write each partition to its folder in ``slots``, and any ``others`` to 0. Returns the folders with rows."""
+        rows = conformed(rows, self.schema, self.path)
+        if not self.partitioning:
+            written = {_WHOLE: [slots.get(_WHOLE, 0)]}
+            self._write_folder(rows, files.claimed(self.spark, *self._paths(written)))
+            return written
+
+        names = defaultdict(list)
+        for name, slot in slots.items():
+            names[slot].append(name)
+        slot = "'0'" if others else f"raise_error('rows fall in ' || {self.partition} || ', which is not being written')"
+        for number, own in names.items():
+            slot = f"IF({is_in(self.partition, own)}, '{number}', {slot})"
+        root = files.claimed(self.spark, f"{self.path}/data")
+
+        def contents() -> dict[str, list[str]]:
+            found = (folder.rpartition(".") for folder in subfolders(self.spark, root))
+            return {
+                name: files.list_names(self.spark, f"{root}/{PARTITION}={name}.{number}")
+                for name, _, number in found
+                if int(number) == slots.get(name, 0 if others else None)
+            }
+
+        # Spark replaces only the folders that get rows, and names the files of every write anew.
+        before, writer = contents(), folder_writer(rows, f"concat({self.partition}, '.', {slot})", regroup)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(root, mode="overwrite")
+        return {name: [slots.get(name, 0)] for name, own in contents().items() if own != before.get(name)}
+
+    def _paths(self, pieces: Mapping[str, list[int]]) -> list[str]:
         return [
-            f"{self.path}/{name}" if period == _WHOLE else f"{self.path}/{name}/{PERIOD}={period}"
-            for period, name in sorted(folders.items())
+            f"{self.path}/v{slot}" if name == _WHOLE else f"{self.path}/data/{PARTITION}={name}.{slot}"
+            for name, own in sorted(pieces.items())
+            for slot in own
         ]
 
+    def _rows(self, pieces: Mapping[str, list[int]], schema: StructType) -> DataFrame:
+        return self._scan(self._paths(pieces), schema) if pieces else no_rows(self.spark, schema)
+
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, folder: str, regroup: bool) -> None:
-        if self.period:
-            write_periods(rows, folder, self.period, "overwrite", regroup)
-        else:
-            rows.write.parquet(folder, mode="overwrite")
+    def _write_folder(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder, mode="overwrite")
+
+
+@dataclass(frozen=True)
+class Draft:
+    """A change whose files are complete, but which no reader sees yet. The table's next draft makes it void."""
+
+    table: Table
+    _state: _State
+    _written: dict[str, list[int]]
+
+    def read(self) -> DataFrame:
+        """Return the whole table as it will be."""
+        return self.table._rows(self._state.pieces, self.table.schema)
+
+    def written(self) -> DataFrame:
+        """Return the rows that this change had to write."""
+        return self.table._rows(self._written, self.table.schema)
+
+    def written_bytes(self) -> int:
+        """Return the size of the files that this change had to write."""
+        return sum(files.size(self.table.spark, folder) for folder in self.table._paths(self._written))
+
+    def commit(self, run: Run = None) -> None:
+        """Make the change count in all of its partitions at once."""
+        pointer = json.dumps(asdict(replace(self._state, run=run)))
+        files.write_note(self.table.spark, f"{self.table.path}/{POINTER}", pointer)
 
 
 @dataclass(frozen=True, eq=False)
 class AppendOnlyTable:
-    """A plain Parquet folder, divided by a ``period_of`` expression, whose rows never change once written."""
+    """A plain partitioned Parquet folder whose rows never change once written."""
 
     spark: SparkSession
     path: str
     schema: StructType
-    period: str
+    partitioning: Partitioning
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """Return the stored rows, or only those of some periods, without listing the files of the others."""
-        chosen = [period for period in stored_periods(self.spark, self.path) if periods is None or period in periods]
-        if not chosen:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{PERIOD}={period}" for period in chosen))
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Return the stored rows, or only those of some partitions, without listing the files of the others."""
+        folders = [f"{self.path}/{PARTITION}={name}" for name in chosen(subfolders(self.spark, self.path), partitions)]
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""
-        write_periods(conformed(rows, self.schema, self.path), self.path, self.period, "append")
+        folder_writer(conformed(rows, self.schema, self.path), self.partitioning.name).parquet(self.path, mode="append")
 
 
 def require_rows(rows: DataFrame, what: str) -> DataFrame:

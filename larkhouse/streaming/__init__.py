@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Devices deliver backlogs weeks late, and no watermark may drop those. So most of these jobs keep their
-memory in tables divided by period, where a micro-batch reads only the periods that it touches, and not
+memory in tables divided by period and device, of which a micro-batch opens only what it touches, and not
 in Spark's state store, which would then have to hold the whole history.
 """

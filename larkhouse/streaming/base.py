@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
+from threading import RLock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from larkhouse.rules import DEFAULT_RULES, Rules
 from larkhouse.session import require_utc
 from larkhouse.sources import files
 from larkhouse.sources.inputs import INPUT_SCHEMAS
-from larkhouse.sources.periods import period_of
+from larkhouse.sources.partitions import DEFAULT_LAYOUT, Layout
 from larkhouse.sources.scratch import checkpointed, scratch_scope
 
 
@@ -34,10 +35,13 @@ class TableStream(ABC):
     arrival_order: ClassVar[str] = "received_at"
     output_mode: ClassVar[str] = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, grain: str = "week") -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES, layout: Layout = DEFAULT_LAYOUT
+    ) -> None:
         require_utc(spark)
-        self.spark, self.folder, self.rules, self.grain = spark, str(folder).rstrip("/"), rules, grain
+        self.spark, self.folder, self.rules, self.layout = spark, str(folder).rstrip("/"), rules, layout
         self.inbox = f"{self.folder}/inbox"
+        self._writing = RLock()
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -55,24 +59,22 @@ class TableStream(ABC):
         """Go on from the checkpoint. Without ``every``, the query ends once it has caught up."""
 
         def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self.spark):
+            with self._writing, scratch_scope(self.spark):
                 self.apply(batch, batch_id)
 
-        self._require_first_grain()
+        self._require_first_layout()
         trigger = {"processingTime": f"{whole_seconds(every)} seconds"} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
         return writer.foreachBatch(apply_and_tidy).start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def _require_first_grain(self) -> None:
-        """Under another grain, the job would look for what it remembers in the wrong periods."""
-        first = files.read_note(self.spark, f"{self.folder}/grain")
+    def _require_first_layout(self) -> None:
+        """Under another layout, the job would look for what it remembers in the wrong partitions."""
+        note, layout = f"{self.folder}/layout", f"{self.layout.grain} in {self.layout.buckets} buckets"
+        first = files.read_note(self.spark, note)
         if not first:
-            files.write_note(self.spark, f"{self.folder}/grain", self.grain)
-        elif first != self.grain:
-            raise ConfigurationError(f"{self.folder} is stored by {first}, not by {self.grain}")
-
-    def _period(self, time: str) -> str:
-        return period_of(time, self.grain)
+            files.write_note(self.spark, note, layout)
+        elif first != layout:
+            raise ConfigurationError(f"{self.folder} is stored by {first}, not by {layout}")
 
     def _staged(self, batch: DataFrame) -> DataFrame:
         """Compute a micro-batch once for several uses, and bring it out of the stream's own session."""

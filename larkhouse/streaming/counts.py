@@ -5,12 +5,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from larkhouse.functions.sql import exprs
-from larkhouse.functions.times import hour_start, iso_to_utc, naive, seconds_between, to_micros, whole_seconds
+from larkhouse.functions.times import hour_start, iso_to_utc, seconds_between, to_micros, whole_seconds
 from larkhouse.operators.filters import filter_time
 from larkhouse.operators.frames import naive_times
 from larkhouse.plans.models import Models
-from larkhouse.schemas import BIGINT, BOOLEAN, DOUBLE, READING_KEY, STRING, TIME, declare
-from larkhouse.sources.loads import append_unseen, upsert_in_place
+from larkhouse.schemas import BIGINT, BOOLEAN, DEVICE, DOUBLE, READING_KEY, STRING, TIME, RowKey, declare
+from larkhouse.sources.loads import append_unseen, replace_rows, rows_near, stored_versions, upsert_in_place
 from larkhouse.sources.tables import AppendOnlyTable, Table
 from larkhouse.streaming.base import TableStream
 
@@ -25,6 +25,7 @@ _READINGS = declare(
 _COUNTED = declare(device_id=BIGINT, hour_start=TIME, is_reading=BOOLEAN, identity=BIGINT)
 _COUNTS = declare(device_id=BIGINT, hour_start=TIME, detections=BIGINT, readings=BIGINT)
 _DELAYS = declare(device_id=BIGINT, hour_start=TIME, received=BIGINT, delayed=BIGINT, max_delay_seconds=BIGINT)
+_DEVICE_HOUR = RowKey("hour_start", DEVICE)
 
 
 class UniqueReadings(TableStream):
@@ -34,7 +35,8 @@ class UniqueReadings(TableStream):
 
     @cached_property
     def _readings(self) -> AppendOnlyTable:
-        return AppendOnlyTable(self.spark, f"{self.folder}/readings", _READINGS, self._period("recorded_at_utc"))
+        partitioning = self.layout.by_device("recorded_at_utc")
+        return AppendOnlyTable(self.spark, f"{self.folder}/readings", _READINGS, partitioning)
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         timed = readings.selectExpr("* EXCEPT (received_at)", f"{iso_to_utc('recorded_at')} AS recorded_at_utc")
@@ -50,7 +52,7 @@ class UniqueReadings(TableStream):
 class HourlyCounts(TableStream):
     """Counts accepted detections and distinct reading instants per device and UTC hour.
 
-    What has been counted is remembered by id or instant, and the periods that a micro-batch touches are
+    What has been counted is remembered by id or instant, and the device hours that a micro-batch touches are
     counted again from that. A row that comes twice therefore counts once.
     """
 
@@ -58,11 +60,11 @@ class HourlyCounts(TableStream):
 
     @cached_property
     def _counted(self) -> AppendOnlyTable:
-        return AppendOnlyTable(self.spark, f"{self.folder}/counted", _COUNTED, self._period("hour_start"))
+        return AppendOnlyTable(self.spark, f"{self.folder}/counted", _COUNTED, self.layout.by_device("hour_start"))
 
     @cached_property
     def _counts(self) -> Table:
-        return Table(self.spark, f"{self.folder}/counts", _COUNTS, self._period("hour_start"))
+        return Table(self.spark, f"{self.folder}/counts", _COUNTS, self.layout.by_device("hour_start"))
 
     def prepare(self, detections: DataFrame, readings: DataFrame) -> DataFrame:
         models = Models({"detections": detections, "raw_telemetry": readings}, self.rules)
@@ -73,10 +75,11 @@ class HourlyCounts(TableStream):
         return heard.union(taken).toDF(*_COUNTED.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        periods = append_unseen(self._counted, self._staged(batch), _COUNTED.names)
-        if periods:
-            counts = exprs("count_if(NOT is_reading) AS detections", "count_if(is_reading) AS readings")
-            self._counts.rewrite(self._counted.read(periods).groupBy("device_id", "hour_start").agg(*counts), periods)
+        batch = self._staged(batch)
+        append_unseen(self._counted, batch, _COUNTED.names)
+        counts = exprs("count_if(NOT is_reading) AS detections", "count_if(is_reading) AS readings")
+        recounted = rows_near(self._counted, batch).groupBy(*_DEVICE_HOUR.columns).agg(*counts)
+        upsert_in_place(self._counts, recounted, _DEVICE_HOUR)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -85,34 +88,30 @@ class HourlyCounts(TableStream):
 class ArrivalDelays(TableStream):
     """Counts per device and hour of arrival the readings received, and those older than ``rules.freshness``.
 
-    A burst of delayed readings is a device flushing its backlog. The hub stamps arrivals in order, so here
-    a watermark loses nothing, and lets Spark's state store forget each hour once it is over.
+    A burst of delayed readings is a device flushing its backlog. A file can itself be held up for days on its way
+    here, so there is no watermark: each micro-batch is added to the stored counts of its hours, once.
     """
 
     inputs = ("raw_telemetry",)
-    output_mode = "update"
 
     @cached_property
     def _delays(self) -> Table:
-        return Table(self.spark, f"{self.folder}/delays", _DELAYS, self._period("hour_start"))
+        return Table(self.spark, f"{self.folder}/delays", _DELAYS, self.layout.by_device("hour_start"))
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         delay = seconds_between(iso_to_utc("recorded_at"), "received_at")
-        figures = exprs(
-            "count(*) AS received",
-            f"count_if(delay > {whole_seconds(self.rules.freshness)}) AS delayed",
-            "max(delay) AS max_delay_seconds",
-        )
-        return (
-            readings.selectExpr("device_id", "timestamp(received_at) AS arrived", f"{delay} AS delay")
-            .withWatermark("arrived", "1 day")
-            .groupBy(*exprs("device_id", "window(arrived, '1 hour')"))
-            .agg(*figures)
-            .selectExpr("* EXCEPT (window)", f"{naive('window.start')} AS hour_start")
-        )
+        return readings.selectExpr("device_id", f"{hour_start('received_at')} AS hour_start", f"{delay} AS delay")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        upsert_in_place(self._delays, batch, ["device_id", "hour_start"])
+        if self._delays.last_run() == batch_id:
+            return
+        delayed = f"count_if(delay > {whole_seconds(self.rules.freshness)})"
+        counted = batch.groupBy(*_DEVICE_HOUR.columns).agg(*exprs("count(*)", delayed, "max(delay)"))
+        added = self._staged(counted.toDF(*_DELAYS.names))
+        stored = stored_versions(self._delays, added, _DEVICE_HOUR)
+        sums = exprs("sum(received)", "sum(delayed)", "max(max_delay_seconds)")
+        totals = added.unionByName(stored).groupBy(*_DEVICE_HOUR.columns).agg(*sums)
+        replace_rows(self._delays, stored, totals.toDF(*_DELAYS.names), _DEVICE_HOUR, batch_id)
 
     def result(self) -> DataFrame:
         return self._delays.read()

@@ -18,7 +18,7 @@ from larkhouse.plans.names import SpeciesNames
 from larkhouse.schemas import BIGINT, BOOLEAN, DEVICE, DOUBLE, ENRICHED_DETECTIONS, GOLD_KEY, STRING, TIME, declare
 from larkhouse.session import concurrently
 from larkhouse.sources.loads import upsert_in_place
-from larkhouse.sources.periods import periods_in
+from larkhouse.sources.partitions import values_in
 from larkhouse.sources.tables import AppendOnlyTable, Table
 from larkhouse.streaming.base import TableStream
 
@@ -49,11 +49,11 @@ class EnrichedDetections(TableStream):
 
     @cached_property
     def _arrivals(self) -> AppendOnlyTable:
-        return AppendOnlyTable(self.spark, f"{self.folder}/arrivals", _ARRIVALS, self._period("time_utc"))
+        return AppendOnlyTable(self.spark, f"{self.folder}/arrivals", _ARRIVALS, self.layout.by_device("time_utc"))
 
     @cached_property
     def _enriched(self) -> Table:
-        return Table(self.spark, f"{self.folder}/enriched", ENRICHED_DETECTIONS, self._period("detected_at"))
+        return Table(self.spark, f"{self.folder}/enriched", ENRICHED_DETECTIONS, self.layout.by_device("detected_at"))
 
     def prepare(self, detections: DataFrame, readings: DataFrame) -> DataFrame:
         models = Models({"detections": detections, "raw_telemetry": readings}, self.rules)
@@ -66,7 +66,7 @@ class EnrichedDetections(TableStream):
         # A redone detection lies within two tolerances of an arrival, and its reading within one more.
         reach = 3 * tolerance
         edges = f"explode(array(time_utc - {literal(reach)}, time_utc, time_utc + {literal(reach)})) AS time_utc"
-        earlier = self._arrivals.read(periods_in(batch.selectExpr(edges), self._arrivals.period))
+        earlier = self._arrivals.read(values_in(batch.selectExpr("device_id", edges), self._arrivals.partitioning.name))
 
         def nearby(kind: str, distance: timedelta) -> DataFrame:
             return around(earlier.where(kind), batch, "time_utc", "time_utc", distance, DEVICE).union(batch.where(kind))
@@ -79,7 +79,7 @@ class EnrichedDetections(TableStream):
         redone = dedupe_by_key(gold.enriched_detections(detections, readings, self.names, self.rules), GOLD_KEY.columns)
         concurrently(
             self.spark,
-            partial(upsert_in_place, self._enriched, redone, GOLD_KEY.columns),
+            partial(upsert_in_place, self._enriched, redone, GOLD_KEY),
             partial(self._arrivals.append, batch),
         )
 

@@ -1,26 +1,21 @@
 """A stream that mirrors each unit's detections database into a table as its uploads arrive."""
 
-from collections.abc import Iterable, Iterator
 from functools import cached_property, partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from larkhouse.functions.times import epoch_to_utc
 from larkhouse.operators.dedupe import dedupe_by_key
-from larkhouse.operators.merge import MIN_SNAPSHOT_RATIO
+from larkhouse.plans.upload_verdicts import APPLIED, VERDICTS, judge_uploads
 from larkhouse.plans.uploads import DETECTIONS, of_dataset, pick
-from larkhouse.schemas import BIGINT, DEVICE, DEVICE_DETECTIONS, STRING, TIME, RowKey, declare
+from larkhouse.schemas import BIGINT, DEVICE, DEVICE_DETECTIONS, RowKey, declare
 from larkhouse.session import concurrently
 from larkhouse.sources.loads import append_unseen, mirror_senders
-from larkhouse.sources.sqlite_files import OK, inspect_databases, read_rows
+from larkhouse.sources.sqlite_files import read_rows
 from larkhouse.sources.tables import AppendOnlyTable, Table
 from larkhouse.streaming.base import TableStream
 
-APPLIED = "applied"
-
 _ROWS = declare(declare(device_id=BIGINT), DEVICE_DETECTIONS)
-_VERDICTS = declare(device_id=BIGINT, upload_id=BIGINT, modified_at=TIME, row_count=BIGINT, verdict=STRING)
 
 
 class SnapshotIngest(TableStream):
@@ -35,22 +30,22 @@ class SnapshotIngest(TableStream):
 
     @cached_property
     def _detections(self) -> Table:
-        return Table(self.spark, f"{self.folder}/detections", _ROWS, self._period(epoch_to_utc("detected_at")))
+        return Table(self.spark, f"{self.folder}/detections", _ROWS, self.layout.by_device(epoch_to_utc("detected_at")))
 
     @cached_property
     def _last_applied(self) -> Table:
-        return Table(self.spark, f"{self.folder}/last_applied", _VERDICTS)
+        return Table(self.spark, f"{self.folder}/last_applied", VERDICTS)
 
     @cached_property
     def _rejected(self) -> AppendOnlyTable:
-        return AppendOnlyTable(self.spark, f"{self.folder}/rejected", _VERDICTS, self._period("modified_at"))
+        return AppendOnlyTable(self.spark, f"{self.folder}/rejected", VERDICTS, self.layout.by_time("modified_at"))
 
     def prepare(self, uploads: DataFrame) -> DataFrame:
         return of_dataset(uploads, DETECTIONS).drop("dataset")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The files that verdicts depend on are recorded last, so a repeated micro-batch is judged alike.
-        if self._last_applied.was_written_by(batch_id):
+        if self._last_applied.last_run() == batch_id:
             return
         before = self._last_applied.read()
         verdicts = self._staged(judge_uploads(batch, before))
@@ -63,7 +58,7 @@ class SnapshotIngest(TableStream):
             partial(append_unseen, self._rejected, verdicts.where(f"verdict != '{APPLIED}'"), ["upload_id"]),
         )
         after = dedupe_by_key(before.unionByName(applied), DEVICE, newest="modified_at")
-        self._last_applied.rewrite(after, self._last_applied.periods(), batch_id)
+        self._last_applied.replace(after, run=batch_id)
 
     def result(self) -> DataFrame:
         return self._detections.read()
@@ -71,38 +66,3 @@ class SnapshotIngest(TableStream):
     def rejected(self) -> DataFrame:
         """Read the files that changed nothing, each with the ``verdict`` that says why."""
         return self._rejected.read()
-
-
-def judge_uploads(uploads: DataFrame, last_applied: DataFrame) -> DataFrame:
-    """Give each upload a ``verdict``, going on from each device's last applied file.
-
-    Every verdict depends on the ones before it, which no window can express. The files are inspected in
-    parallel, and only a few numbers per file then flow through the sorted pass, in constant memory.
-    """
-
-    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        device = stored_at = stored_rows = None
-        for batch in batches:
-            verdicts = []
-            for file in batch.to_pylist():
-                if file["device_id"] != device:
-                    device, stored_at, stored_rows = file["device_id"], file["stored_at"], file["stored_rows"] or 0
-                if file["status"] != OK:
-                    verdicts.append(file["status"])
-                elif stored_at is not None and file["modified_at"] <= stored_at:
-                    verdicts.append("overtaken")
-                elif not file["row_count"]:
-                    verdicts.append("no_rows")
-                elif file["row_count"] < MIN_SNAPSHOT_RATIO * stored_rows:
-                    verdicts.append("shrunken")
-                else:
-                    verdicts.append(APPLIED)
-                    stored_at, stored_rows = file["modified_at"], file["row_count"]
-            yield batch.append_column("verdict", pa.array(verdicts, pa.string())).select(_VERDICTS.names)
-
-    inspected = inspect_databases(uploads, ["detections"]).selectExpr(
-        "device_id", "upload_id", "modified_at", "status", "row_counts['detections'] AS row_count"
-    )
-    stored = last_applied.selectExpr("device_id", "modified_at AS stored_at", "row_count AS stored_rows")
-    in_turn = inspected.join(stored, "device_id", "left").repartition("device_id")
-    return in_turn.sortWithinPartitions("device_id", "upload_id").mapInArrow(judge, _VERDICTS)

@@ -1,93 +1,209 @@
-"""Streams that follow whether each device is up: by its readings' own times, and by when they reach the hub."""
+"""Streams that follow who is up: each device by its readings' own times, and devices and hub by what arrives."""
 
+from collections.abc import Callable
 from datetime import date, datetime
 from functools import cached_property
+from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from larkhouse.functions.sql import literal
-from larkhouse.operators.frames import naive_times
+from larkhouse.functions.measurements import clamp
+from larkhouse.functions.sql import exprs, literal, naive_utc
+from larkhouse.functions.times import HOUR, epoch_to_utc, iso_to_utc, slot_number
+from larkhouse.operators.frames import naive_times, stack, with_column
+from larkhouse.operators.lookups import broadcast_if_small, with_group_values
 from larkhouse.operators.series import merge_spans, slot_spans, with_next_start
+from larkhouse.operators.time_joins import interval_join
 from larkhouse.plans.staging import typed_readings
-from larkhouse.schemas import BIGINT, DEVICE, TIME, declare
-from larkhouse.sources.periods import periods_between
+from larkhouse.schemas import BIGINT, DEVICE, TIME, RowKey, declare
+from larkhouse.sources import files
+from larkhouse.sources.literals import no_rows
+from larkhouse.sources.loads import replace_rows
+from larkhouse.sources.partitions import values_in
+from larkhouse.sources.scratch import checkpointed, scratch_scope
 from larkhouse.sources.tables import Table
 from larkhouse.streaming.base import TableStream
 
 _SESSIONS = declare(device_id=BIGINT, first_reading=TIME, last_reading=TIME, readings=BIGINT)
-_SILENCES = declare(device_id=BIGINT, online_since=TIME, silent_since=TIME, alert_at=TIME, recovered_at=TIME)
+_SILENCES = declare(online_since=TIME, silent_since=TIME, alert_at=TIME, recovered_at=TIME)
+_DELAYED = declare(own_time=TIME, copies=BIGINT)
 
 
 class DeviceSessions(TableStream):
     """Keeps each device's runs of readings without a pause longer than ``rules.max_silence``.
 
-    A late reading can extend an old session or join two. Sessions are stored by their end, so only the
-    periods from a micro-batch's earliest reading onwards are merged again.
+    A late reading can extend an old session or join two. Sessions are stored by their end, so a micro-batch opens its
+    devices' buckets from its earliest reading onwards, and merges only the sessions within reach of their readings.
     """
 
     inputs = ("raw_telemetry",)
 
     @cached_property
     def _sessions(self) -> Table:
-        return Table(self.spark, f"{self.folder}/sessions", _SESSIONS, self._period("last_reading"))
+        return Table(self.spark, f"{self.folder}/sessions", _SESSIONS, self.layout.by_device("last_reading"))
 
     def prepare(self, readings: DataFrame) -> DataFrame:
         return typed_readings(readings).selectExpr("device_id", "recorded_at_utc")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._sessions.was_written_by(batch_id):
+        if self._sessions.last_run() == batch_id:
             return
         pause = self.rules.max_silence
         spans = self._staged(naive_times(slot_spans(batch, "recorded_at_utc", pause, DEVICE)))
-        arrived, earliest = spans.selectExpr("count(*)", self._period(f"min(first_at) - {literal(pause)}")).first()
-        if arrived:
-            periods = periods_between(self._sessions.periods(), earliest, None)
-            sessions = merge_spans(spans.union(self._sessions.read(periods)), pause, DEVICE)
-            self._sessions.rewrite(sessions.toDF(*_SESSIONS.names), periods, batch_id)
+        in_reach = f"last_reading >= _from - {literal(pause)} AND first_reading <= _to + {literal(pause)}"
+        touched = _stored_beside(self._sessions, spans, f"first_at - {literal(pause)}", in_reach)
+        sessions = merge_spans(spans.union(touched), pause, DEVICE).toDF(*_SESSIONS.names)
+        replace_rows(self._sessions, touched, sessions, RowKey("first_reading", DEVICE), batch_id)
 
     def result(self) -> DataFrame:
         return self._sessions.read()
 
 
-class HeartbeatAlerts(TableStream):
-    """Raises one alert per silence longer than ``rules.max_silence`` in a device's uploads, and closes it on recovery.
+class Watchdog(TableStream):
+    """Raises one alert per silence longer than ``rules.max_silence`` in a series of arrivals, and closes it again.
 
-    The table has a row for each stretch in which a device was online, whose ``alert_at`` is set once the
-    silence after it is long enough. Rows are stored by recovery, so the open ones share the last period.
-    The clock is the fleet's newest heartbeat; call ``advance_clock`` to notice that all devices are silent.
+    The table has a row for each stretch in which a series was online, whose ``alert_at`` is set once the silence after
+    it is long enough. Rows are stored by recovery, so the open ones share the last period. The clock is stored too.
+    Arrivals and ``advance_clock`` move it on, and nothing moves it back.
     """
 
-    inputs = ("raw_telemetry",)
+    by: ClassVar[tuple[str, ...]]
+    columns: ClassVar[StructType]
 
     @cached_property
     def _silences(self) -> Table:
-        return Table(self.spark, f"{self.folder}/silences", _SILENCES, self._period("recovered_at"))
+        partitioning = self.layout.by_device if self.by else self.layout.by_time
+        return Table(self.spark, f"{self.folder}/silences", self.columns, partitioning("recovered_at"))
 
-    def prepare(self, readings: DataFrame) -> DataFrame:
-        return readings.selectExpr("device_id", "received_at")
+    def watch(self, running: StreamingQuery, clock: Callable[[], datetime], seconds: float = 30) -> None:
+        """Follow the UTC ``clock`` until the running query ends, so that a silence is noticed although no row comes.
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        pause = self.rules.max_silence
-        spans = self._staged(slot_spans(batch, "received_at", pause, DEVICE))
-        earliest, newest = spans.selectExpr(self._period("min(first_at)"), "max(last_at)").first()
-        if newest is None:
-            return
-        periods = periods_between(self._silences.periods(), earliest, None)
-        stored = self._silences.read(periods).selectExpr("device_id", "online_since", "silent_since", "0L")
-        online = with_next_start(merge_spans(spans.union(stored), pause, DEVICE), DEVICE).selectExpr(
-            "device_id", "first_at AS online_since", "last_at AS silent_since", "next_at AS recovered_at"
-        )
-        self._silences.rewrite(self._with_alerts(online, newest), periods)
+        While files are waiting, the clock is left to their rows, which may yet show that there was no silence.
+        """
+        while not running.awaitTermination(seconds):
+            if running.lastProgress and not running.status["isDataAvailable"]:
+                self.advance_clock(clock())
+        self.advance_clock(clock())
 
     def advance_clock(self, now: datetime) -> None:
-        """Raise the alerts that are due by a UTC moment. Call this while the stream is not running."""
-        still_open = periods_between(self._silences.periods(), date.max, None)
-        if still_open:
-            self._silences.rewrite(self._with_alerts(self._silences.read(still_open).drop("alert_at"), now), still_open)
+        """Raise the alerts that are due by a UTC moment."""
+        with self._writing, scratch_scope(self.spark):
+            alert_at, table = self._alert_at(now), self._silences
+            still_open = table.read(table.partitioning.between(table.partitions(), date.max, None))
+            due = still_open.where(f"alert_at IS NULL AND {alert_at} IS NOT NULL")
+            if not due.isEmpty():
+                self._replace(due, with_column(due, "alert_at", alert_at))
 
     def result(self) -> DataFrame:
         return self._silences.read().where("alert_at IS NOT NULL").drop("online_since")
 
-    def _with_alerts(self, online: DataFrame, now: datetime) -> DataFrame:
+    def _signs_of_life(self, batch: DataFrame) -> DataFrame:
+        return self._staged(slot_spans(batch, "received_at", self.rules.max_silence, self.by))
+
+    def _add_signs(self, spans: DataFrame) -> None:
+        """Merge spans of arrivals with the stretches whose silence had not ended before them."""
+        (newest,) = spans.selectExpr("max(last_at)").first()
+        if newest is None:
+            return
+        touched = _stored_beside(self._silences, spans, "first_at", "coalesce(recovered_at, _from) >= _from")
+        known = spans.union(touched.selectExpr(*self.by, "online_since", "silent_since", "0L"))
+        online = with_next_start(merge_spans(known, self.rules.max_silence, self.by), self.by).selectExpr(
+            *self.by, "first_at AS online_since", "last_at AS silent_since", "next_at AS recovered_at"
+        )
+        alerted = with_column(online, "alert_at", self._alert_at(newest))
+        self._replace(touched, stack([no_rows(self.spark, self.columns), alerted]))
+        self.advance_clock(newest)
+
+    def _replace(self, old: DataFrame, new: DataFrame) -> None:
+        replace_rows(self._silences, old, new, RowKey("online_since", self.by))
+
+    def _alert_at(self, moment: datetime) -> str:
+        """Move the clock on to a moment unless it is past it, and return what ``alert_at`` is by the clock."""
+        note = f"{self.folder}/clock"
+        now = max(naive_utc(moment), datetime.fromisoformat(files.read_note(self.spark, note) or str(datetime.min)))
+        files.write_note(self.spark, note, str(now))
         due = f"silent_since + {literal(self.rules.max_silence)}"
-        return online.selectExpr("*", f"IF(coalesce(recovered_at, {literal(now)}) > {due}, {due}, NULL) AS alert_at")
+        return f"IF(coalesce(recovered_at, {literal(now)}) > {due}, {due}, NULL)"
+
+
+class HeartbeatAlerts(Watchdog):
+    """Alerts on each device whose readings stop arriving."""
+
+    inputs = ("raw_telemetry",)
+    by = DEVICE
+    columns = declare(declare(device_id=BIGINT), _SILENCES)
+
+    def prepare(self, readings: DataFrame) -> DataFrame:
+        return readings.selectExpr("device_id", "received_at")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._add_signs(self._signs_of_life(batch))
+
+
+class HubOutages(Watchdog):
+    """Alerts when nothing arrives from any device, and counts the rows from that time which came afterwards.
+
+    A late file can still shorten or split an outage. So the own times of delayed rows are kept, and an outage is
+    counted afresh from them whenever it changes or gains one. Rows received after ``until`` are left out.
+    """
+
+    inputs = ("detections", "raw_telemetry")
+    by = ()
+    columns = declare(_SILENCES, backlog_rows=BIGINT)
+
+    def __init__(self, spark: SparkSession, folder: str, until: datetime = datetime.max, **settings: Any) -> None:
+        super().__init__(spark, folder, **settings)
+        self.until = until
+        self._delayed = Table(spark, f"{self.folder}/delayed", _DELAYED, self.layout.by_time("own_time"))
+
+    def prepare(self, detections: DataFrame, readings: DataFrame) -> DataFrame:
+        heard = detections.selectExpr("received_at", f"{epoch_to_utc('detected_at')} AS own_time")
+        arrivals = heard.union(readings.selectExpr("received_at", iso_to_utc("recorded_at")))
+        return naive_times(arrivals.where(f"received_at <= {literal(self.until)}"))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch = self._staged(batch)
+        spans = self._signs_of_life(batch)
+        delayed = checkpointed(self._possible_backlog(batch, spans))
+        if self._delayed.last_run() != batch_id:
+            self._delayed.draft_change(delayed, [], self._delayed.partitions_of(delayed)).commit(batch_id)
+            self._delayed.compact()
+        self._add_signs(spans)
+        self._count_backlogs(delayed)
+
+    def result(self) -> DataFrame:
+        return super().result().fillna(0, "backlog_rows")
+
+    def _possible_backlog(self, batch: DataFrame, spans: DataFrame) -> DataFrame:
+        """Most rows are from a time between two close arrivals of their own micro-batch, and so from no outage."""
+        slots = " = ".join(slot_number(time, self.rules.max_silence) for time in ("own_time", "first_at"))
+        while_up = exprs(f"{slots} AND own_time BETWEEN first_at AND last_at")
+        unexplained = batch.where("own_time < received_at").join(broadcast_if_small(spans), while_up, "left_anti")
+        return unexplained.groupBy("own_time").agg(*exprs("count(*) AS copies"))
+
+    def _count_backlogs(self, newly_delayed: DataFrame) -> None:
+        def backlogs(delayed: DataFrame, outages: DataFrame) -> DataFrame:
+            inside = interval_join(delayed, outages, "own_time", "silent_since", "recovered_at", HOUR)
+            return inside.groupBy("online_since").agg(*exprs("sum(copies) AS counted"))
+
+        over = self._silences.read().where("recovered_at IS NOT NULL")
+        marked = over.join(backlogs(newly_delayed, over), "online_since", "left")
+        stale = checkpointed(marked.where("backlog_rows IS NULL OR counted > 0").drop("counted"))
+        days = stale.selectExpr("explode(sequence(to_date(silent_since), to_date(recovered_at))) AS day")
+        if periods := values_in(days, self._delayed.partitioning.period_of("day")):
+            counted = stale.join(backlogs(self._delayed.read(periods), stale), "online_since", "left")
+            self._replace(stale, with_column(counted, "backlog_rows", "coalesce(counted, 0)").drop("counted"))
+
+
+def _stored_beside(table: Table, spans: DataFrame, earliest: str, condition: str) -> DataFrame:
+    """Return the stored rows that meet a condition on the extent, ``_from`` and ``_to``, of their series' spans.
+
+    Only those series' buckets are opened, from the smallest value of the time ``earliest`` on.
+    """
+    partitioning = table.partitioning
+    (start,) = spans.selectExpr(clamp(f"to_date(min({earliest}))", date.min, date.max)).first()
+    stored = table.read(partitioning.in_buckets_of(partitioning.between(table.partitions(), start, None), spans))
+    extent = spans.groupBy(*partitioning.by).agg(*exprs("min(first_at) AS _from", "max(last_at) AS _to"))
+    return checkpointed(with_group_values(stored, extent, partitioning.by).where(condition).select(*stored.columns))

@@ -9,10 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from larkhouse.operators import lookups
 from tests import awkward_fleet
 from tests.expectations import compare_all
-from tests.support import start_spark, write_inputs
+from tests.support import nothing_is_small, start_spark, write_inputs
 
 
 def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
@@ -26,7 +25,8 @@ def running_comparisons(request: pytest.FixtureRequest, tmp_path_factory: pytest
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     cases = [(request.getfixturevalue(case["fleet"]), case["query"]) for case in selected]
     with multiprocessing.get_context("spawn").Pool(1) as pool:
-        yield pool.apply_async(compare_all, (tmp_path_factory.mktemp("comparisons"), cases)) if cases else None
+        arguments = tmp_path_factory.mktemp("comparisons"), cases, request.getfixturevalue("large")
+        yield pool.apply_async(compare_all, arguments) if cases else None
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +58,12 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_fleet.tables())
 
 
+@pytest.fixture(scope="session")
+def large(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A second copy of the awkward fleet, on which the queries are compared as if it were large."""
+    return write_inputs(tmp_path_factory.mktemp("large"), **awkward_fleet.tables())
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     """An input folder whose tables have no rows."""
@@ -65,9 +71,6 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def as_if_large(monkeypatch: pytest.MonkeyPatch, spark: SparkSession) -> Iterator[None]:
-    """Treat every table as too large to broadcast, so that the plans for large data run."""
-    monkeypatch.setattr(lookups, "BROADCAST_LIMIT_BYTES", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with nothing_is_small(spark):
+        yield

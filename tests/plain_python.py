@@ -13,8 +13,14 @@ from pathlib import Path
 
 from duckdb import DuckDBPyConnection as Duck
 
-from larkhouse.queries.loads import MERGED_DETECTIONS_SQL, MERGED_READINGS_SQL
-from larkhouse.queries.models import ENRICHED_DETECTIONS_SQL, INCREMENTAL_RUN_SQL
+from larkhouse.queries.builds import GATED_DEVICES_SQL
+from larkhouse.queries.loads import MERGE_REPORT_SQL, MERGED_DETECTIONS_SQL, MERGED_READINGS_SQL
+from larkhouse.queries.models import (
+    DETECTION_FACTS_SQL,
+    ENRICHED_DETECTIONS_SQL,
+    INCREMENTAL_RUN_SQL,
+    NEW_SPECIES_ALERTS_SQL,
+)
 from tests.support import DETECTIONS_DDL, LABELS_DDL, TELEMETRY_DDL, arrow_table, at, database
 
 _TABLES = {"detections": ("detections", "labels"), "telemetry": ("raw_telemetry",)}
@@ -127,7 +133,7 @@ def export_snapshot_tables(db: Duck) -> Iterator[tuple]:
                 yield file.device_id, table, file.upload_id, *outcome
 
 
-def stream_snapshot_ingest(db: Duck) -> list[tuple]:
+def _applied_files(db: Duck) -> Iterator[tuple[Upload, list[tuple]]]:
     stored = {}
     for file in uploads(db):
         if file.dataset == "detections" and "detections" in file.tables:
@@ -135,7 +141,23 @@ def stream_snapshot_ingest(db: Duck) -> list[tuple]:
             rows = list(file.rows("detections"))
             if file.modified_at > taken_at and rows and 10 * len(rows) >= 9 * len(old_rows):
                 stored[file.device_id] = file.modified_at, rows
-    return [(device, *row) for device, (_, rows) in stored.items() for row in rows]
+                yield file, rows
+
+
+def stream_snapshot_ingest(db: Duck) -> list[tuple]:
+    stored = {file.device_id: rows for file, rows in _applied_files(db)}
+    return [(device, *row) for device, rows in stored.items() for row in rows]
+
+
+def incremental_export(db: Duck) -> Iterator[tuple]:
+    stored = {}
+    for file, rows in _applied_files(db):
+        (previous, old), new = stored.get(file.device_id, (None, {})), {row[0]: row for row in rows}
+        for key, row in (old | new).items():
+            if old.get(key) != new.get(key):
+                change = "insert" if key not in old else "delete" if key not in new else "update"
+                yield file.device_id, file.upload_id, previous, change, *row
+        stored[file.device_id] = file.upload_id, new
 
 
 def _add(db: Duck, name: str, rows: list[tuple]) -> None:
@@ -162,10 +184,60 @@ def scheduled_refresh(db: Duck) -> list[tuple]:
         _add(db, "detections_export", rows)
     for file in _newest_usable(db, "telemetry"):
         _add(db, "telemetry_export", [(file.device_id, *row, file.modified_at) for row in file.rows("raw_telemetry")])
+    _merge_and_rebuild(db)
+    return db.sql(INCREMENTAL_RUN_SQL).fetchall()
+
+
+def _merge_and_rebuild(db: Duck) -> None:
     _set(db, "detections", MERGED_DETECTIONS_SQL)
     _set(db, "raw_telemetry", MERGED_READINGS_SQL)
     _set(db, "rebuilt", ENRICHED_DETECTIONS_SQL)
-    return db.sql(INCREMENTAL_RUN_SQL).fetchall()
+
+
+def refresh_and_publish(db: Duck) -> Iterator[tuple]:
+    _set(db, "target", ENRICHED_DETECTIONS_SQL)
+    earlier = db.sql(DETECTION_FACTS_SQL).fetchall(), db.sql("FROM target").fetchall()
+    _merge_and_rebuild(db)
+    renewed = db.sql(DETECTION_FACTS_SQL).fetchall(), db.sql(INCREMENTAL_RUN_SQL).fetchall()
+    for device, status, *_ in db.sql(GATED_DEVICES_SQL.replace("2026-11-01 21:00", "2026-11-02 21:00")).fetchall():
+        published = renewed if status == "published" else earlier
+        facts, enriched = ([row for row in rows if row[1] == device] for rows in published)
+        yield device, status, len(facts), *_fingerprint(enriched)
+
+
+def warehouse_parity(db: Duck) -> Iterator[tuple]:
+    statements = {
+        "gold_detection_facts": DETECTION_FACTS_SQL,
+        "gold_enriched_detections": INCREMENTAL_RUN_SQL,
+        "gold_new_species_alerts": NEW_SPECIES_ALERTS_SQL.replace("2026-10-31 18:00", "2026-11-01 18:00"),
+    }
+
+    def refreshed() -> dict[str, list[tuple]]:
+        _set(db, "target", ENRICHED_DETECTIONS_SQL)
+        _merge_and_rebuild(db)
+        return {name: db.sql(statement).fetchall() for name, statement in statements.items()}
+
+    live = refreshed()
+    db.execute("DELETE FROM detections; DELETE FROM raw_telemetry")
+    for name, rebuilt in refreshed().items():
+        for device in {None, *(row[1] for row in live[name] + rebuilt)}:
+            one, other = ([row for row in rows if device in (None, row[1])] for rows in (live[name], rebuilt))
+            sums = [kind(sum(row[at] for row in rows)) for at, kind in ((0, int), (5, float)) for rows in (one, other)]
+            only = (Counter(one) - Counter(other)).total(), (Counter(other) - Counter(one)).total()
+            yield name, device, len(one), len(other), *sums, *only, only == (0, 0)
+
+
+def merge_counts(db: Duck) -> Iterator[tuple]:
+    _set(db, "history", "FROM detections")
+    _set(db, "delivered", "FROM detections_export")
+    moments = (at("2026-11-01 00:07") + timedelta(hours=3 * run) for run in range(8))
+    start, *earlier = (f"FROM history WHERE received_at <= '{moment}'" for moment in moments)
+    _set(db, "detections", start)
+    for run_no, snapshot in enumerate([*earlier, "FROM history", "FROM delivered", "FROM delivered"], start=1):
+        _set(db, "detections_export", snapshot)
+        report = db.sql(MERGE_REPORT_SQL).filter("table_name = 'detections'")
+        yield run_no, *report.sum("inserted, updated, deleted, rows_after").fetchall()[0]
+        _set(db, "detections", MERGED_DETECTIONS_SQL)
 
 
 def incremental_replay(db: Duck) -> Iterator[tuple]:
@@ -193,10 +265,13 @@ def double_text(value: float | None) -> str:
     return f"{digits if '.' in digits else f'{digits}.0'}E{int(exponent)}"
 
 
-def table_fingerprint(db: Duck) -> list[tuple]:
-    rows = db.sql(ENRICHED_DETECTIONS_SQL).fetchall()
+def _fingerprint(rows: list[tuple]) -> tuple[int, int]:
     texts = ("|".join([str(row[0]), str(row[2]), *map(double_text, row[-3:])]) for row in rows)
-    return [(len(rows), sum(zlib.crc32(text.encode()) for text in texts))]
+    return len(rows), sum(zlib.crc32(text.encode()) for text in texts)
+
+
+def table_fingerprint(db: Duck) -> list[tuple]:
+    return [_fingerprint(db.sql(ENRICHED_DETECTIONS_SQL).fetchall())]
 
 
 def isolated_rerun_check(db: Duck) -> list[tuple]:

@@ -2,10 +2,11 @@
 
 import math
 import sqlite3
-from collections.abc import Iterable, Sequence
-from contextlib import closing
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from larkhouse.operators import lookups
 from larkhouse.session import build_session
 from larkhouse.sources.inputs import INPUT_SCHEMAS
 
@@ -41,6 +43,15 @@ def start_spark(scratch: Path) -> SparkSession:
     return build_session("local[*, 2]", settings)
 
 
+@contextmanager
+def nothing_is_small(spark: SparkSession) -> Iterator[None]:
+    """Treat every table as too large to broadcast, so that the plans for large data run."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    with patch.object(lookups, "BROADCAST_LIMIT_BYTES", -1):
+        yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 

@@ -1,12 +1,14 @@
 """The refresh and the builds: what they store, and what happens when they are stopped."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from larkhouse.errors import DataTestFailure
-from larkhouse.jobs import build, drills
-from larkhouse.jobs.refresh import refresh
+from larkhouse.jobs import bronze, build, drills, publish
+from larkhouse.jobs.cutover import compare_builds
+from larkhouse.jobs.refresh import HEARTBEAT, refresh, refresh_and_publish
 from larkhouse.jobs.warehouse import Warehouse
 from larkhouse.plans import audits
 from larkhouse.plans.models import Models
@@ -14,9 +16,10 @@ from larkhouse.queries import models as statements
 from larkhouse.queries.common import LAST_DELIVERY, LAST_LOAD
 from larkhouse.sources import files
 from larkhouse.sources.inputs import Inputs
+from larkhouse.sources.partitions import Layout
 from larkhouse.sources.tables import read_table
 from tests import plain_python
-from tests.support import assert_same_rows, at, detection, duck, reading, rows_of, write_inputs
+from tests.support import assert_same_rows, at, data_files, detection, duck, reading, rows_of, write_inputs
 
 
 def test_a_refresh_that_is_stopped_again_and_again_ends_with_the_right_tables(spark, awkward, tmp_path, monkeypatch):
@@ -35,6 +38,8 @@ def test_a_refresh_that_is_stopped_again_and_again_ends_with_the_right_tables(sp
         assert not warehouse.alerts.exists()
     with pytest.raises(DataTestFailure, match="confidence_score range"):
         refresh(spark, awkward, tmp_path, LAST_DELIVERY, stop_on_failed_test=True)
+    assert not warehouse.alerts.exists()
+    refresh(spark, awkward, tmp_path, LAST_DELIVERY)
 
     with duck(awkward) as db:
         assert_same_rows(warehouse.enriched.read(), plain_python.scheduled_refresh(db))
@@ -45,6 +50,87 @@ def test_a_refresh_that_is_stopped_again_and_again_ends_with_the_right_tables(sp
     assert warehouse.report("data_tests").count() == 29
 
 
+def delivery(folder, detections, readings):
+    names = {"taxonomy": [("aus bus", "Lark")], "species_common_names": [("cus dus", "Wren")]}
+    events = {"detections_export": detections, "telemetry_export": readings}
+    return write_inputs(folder, species_labels=[(1, "Aus bus")], **names, **events)
+
+
+def test_stale_telemetry_stops_the_refresh_before_gold_changes(spark, tmp_path):
+    heard, taken = [detection(1, "2026-10-05 12:00"), detection(2, "2026-10-06")], [reading("2026-10-05T12:00:00Z")]
+    refresh(spark, delivery(tmp_path / "first", heard[:1], taken), tmp_path, at("2026-10-05 13:00"), stop_on_failed_test=True)
+    with pytest.raises(DataTestFailure, match="freshness"):
+        refresh(spark, delivery(tmp_path / "second", heard, taken), tmp_path, at("2026-10-07"), stop_on_failed_test=True)
+    counts = {name: table.read().count() for name, table in Warehouse(spark, tmp_path).tables.items()}
+    assert counts == dict.fromkeys(counts, 1) | {"bronze_detections": 2}
+
+
+def test_a_failed_device_keeps_its_publication_and_the_heartbeat_comes_last(spark, tmp_path, monkeypatch):
+    warehouse, site = Warehouse(spark, tmp_path), f"{tmp_path}/site"
+    heard = [detection(number, f"2026-10-0{number} 12:00", device) for number in (5, 6) for device in (1, 2)]
+    taken = [reading(f"2026-10-0{day} 12:00:00", device=device) for day, device in ((5, 1), (5, 2), (6, 1))]
+    first, second = delivery(tmp_path / "5", heard[:2], taken[:2]), delivery(tmp_path / "6", heard, taken)
+
+    def run(folder, **settings):
+        as_of = at(f"2026-10-0{folder[-1]} 13:00")
+        return rows_of(refresh_and_publish(Inputs(spark, folder), warehouse, site, as_of, **settings).drop("chk"))
+
+    assert run(first) == [(1, "published", 1, 1), (2, "published", 1, 1)]
+    served = publish.published_folder(spark, site)
+    with pytest.raises(DataTestFailure, match="1 devices"):
+        run(second, stop_on_failed_test=True)
+    assert warehouse.facts.read().count() == warehouse.enriched.read().count() == 2
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(publish, "_panels", lambda *_: 1 / 0)
+        run(second)
+    assert publish.published_folder(spark, site) == served and (tmp_path / HEARTBEAT).read_text().startswith("2026-10-05")
+
+    assert run(second) == [(1, "published", 2, 2), (2, "failed_staging", 1, 1)]
+    assert rows_of(warehouse.report("failed_tests").select("device_id", "test_name")) == [(2, "freshness")]
+    assert (tmp_path / HEARTBEAT).read_text() == "2026-10-06T13:00:00"
+
+
+def test_two_builds_are_compared_without_changing_either(spark, tmp_path):
+    folder = write_inputs(tmp_path / "in", detections=[detection(7, "2026-10-05", confidence=0.5)])
+    live, rebuilt = (Warehouse(spark, tmp_path / "builds" / name) for name in ("live", "rebuilt"))
+    build.build_models(live, Models(Inputs(spark, folder)), LAST_LOAD)
+    build.build_models(rebuilt, Models(Inputs(spark, folder)).received_by(at("2026-01-01")), LAST_LOAD)
+    before = {file: file.stat().st_mtime_ns for file in (tmp_path / "builds").rglob("*")}
+
+    totals = compare_builds(live, rebuilt, f"{tmp_path}/report").where("device_id IS NULL")
+    assert [line[2:] for line in rows_of(totals)] == [(1, 0, 7, 0, 0.5, 0, 1, 0, False)] * 2 + [(*[0] * 8, True)]
+    differences = spark.read.parquet(f"{tmp_path}/report/gold_detection_facts_differences.parquet")
+    assert rows_of(differences.select("detection_id", "surplus")) == [(7, 1)]
+    assert {file: file.stat().st_mtime_ns for file in (tmp_path / "builds").rglob("*")} == before
+
+
+def test_an_incremental_run_leaves_old_periods_unopened_and_still_moves_a_corrected_row(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+
+    def load(name, detections):
+        readings = [reading(f"2026-{month:02}-10 12:00:00", month) for month in range(1, 11)]
+        inputs = Inputs(spark, delivery(tmp_path / name, detections, readings))
+        bronze.load_bronze(warehouse, bronze.read_delivery(inputs))
+
+    heard = [detection(month, f"2026-{month:02}-10 12:00") for month in range(1, 11)]
+    long_silent = detection(1, "2026-01-10", device=2)
+    load("first", [*heard, long_silent])
+    for day in ("2026-10-10", "2026-10-11"):
+        build.update_enriched(warehouse.enriched, warehouse.models(), at(day))
+    heard[8] = detection(9, "2026-10-10 12:01")
+    load("second", [*heard, long_silent, detection(1, "2026-02-10", device=3)])
+
+    old = {file: file.read_bytes() for file in data_files(warehouse.folder) if re.search("=2026-0[3-8]", str(file))}
+    for file in old:
+        # Spoiled for the test, so that opening the file would fail.
+        file.write_bytes(b"spoiled")
+    build.update_enriched(warehouse.enriched, warehouse.models(), at("2026-10-12"))
+    for file, content in old.items():
+        file.write_bytes(content)
+    assert len(old) == 3 * 6
+    assert_same_rows(warehouse.enriched.read(), warehouse.models().enriched)
+
+
 def test_an_incremental_run_revises_only_its_lookback(spark, tmp_path):
     folder = write_inputs(
         tmp_path / "in",
@@ -81,8 +167,16 @@ def test_a_repeated_run_keeps_its_cutoffs_although_a_correction_moved_them_back(
     assert run("2026-10-13", *corrected) == [1, 2]
 
 
+def test_a_new_delivery_under_the_same_moment_gets_new_cutoffs(spark, tmp_path):
+    table, days = Warehouse(spark, tmp_path).enriched, ("2026-10-01", "2026-10-20", "2026-10-10")
+    for count in (1, 2, 3):
+        folder = write_inputs(tmp_path / "in", detections=[detection(at, day) for at, day in enumerate(days[:count])])
+        build.update_enriched(table, Models(Inputs(spark, folder)), LAST_LOAD)
+    assert rows_of(table.read().select("detection_id")) == [(0,), (1,)]
+
+
 def test_a_gated_build_publishes_only_passing_devices(spark, awkward, tmp_path):
-    warehouse = Warehouse(spark, tmp_path, grain="month")
+    warehouse = Warehouse(spark, tmp_path, layout=Layout("month"))
     outcome = build.build_gated(warehouse, Models(Inputs(spark, awkward)), LAST_LOAD).select("device_id", "status")
     assert rows_of(outcome.where("status != 'failed_staging'")) == [(6, "published"), (7, "failed_gold")]
 
@@ -97,7 +191,7 @@ def test_a_gated_build_publishes_only_passing_devices(spark, awkward, tmp_path):
 
 
 def test_the_build_from_files_exports_plain_parquet(spark, awkward, tmp_path):
-    warehouse = Warehouse(spark, tmp_path, grain="day")
+    warehouse = Warehouse(spark, tmp_path, layout=Layout("day"))
     when_every_species_is_news = at("2026-08-15")
     build.build_from_files(warehouse, Inputs(spark, awkward), when_every_species_is_news)
     for name, table in (("detection_facts", warehouse.facts), ("new_species_alerts", warehouse.alerts)):

@@ -59,6 +59,9 @@ def test_a_delivery_is_loaded_built_tested_and_queried(run, inputs, tmp_path):
     assert "2026-10-0507:00CT" in run("status", warehouse, output)
     assert "|detections|20261005_130000|2|2|true|" in run("backup", warehouse, output, AS_OF)
     assert "|detections|2|" in run("restore-bronze", f"--warehouse={tmp_path}/restored", f"--backups={tmp_path}/out")
+    recovered = f"{tmp_path}/recovered"
+    assert "|gold_detection_facts|2|" in run("recover", f"--warehouse={recovered}", f"--backups={tmp_path}/out", AS_OF)
+    assert "|0|0|true|" in run("check-parity", warehouse, f"--rebuilt={recovered}", output)
     run("restore-bronze", warehouse, f"--backups={tmp_path}/nowhere", status=cli.REFUSED)
 
 
@@ -110,6 +113,9 @@ def test_the_remaining_commands_run(run, inputs, tmp_path):
     assert "|detections|replaced|0|2|" in run("reload-bronze", inputs, warehouse)
     assert "Skylark" in run("load-names", warehouse, "taxonomy", f"{tmp_path}/out/taxonomy_csv")
     run("upsert-detections", inputs, warehouse)
+    assert "|7|0|0|0|2|0|0|" in run("merge-detections", inputs, warehouse, "--run-no=7")
+    run("compact", warehouse)
+    run("upsert-detections", inputs, warehouse, "--buckets=2", status=cli.REFUSED)
     assert "|missing|2|" in run("check-drift", warehouse)
 
 

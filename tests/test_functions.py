@@ -107,6 +107,7 @@ def test_tiers_include_their_lower_bound(check):
 def test_units_and_bands(check):
     check(measurements.celsius_to_fahrenheit("x"), "double", {21.37: 21.37 * 9 / 5 + 32, -40.0: -40.0, None: None})
     check(measurements.band_start("x", 5), "double", {-1.0: -5, -5.0: -5, 4.999: 0, 100.0: 100, 1e300: None})
+    check(measurements.band_start("x", 5), "double", {9.2e18: 92 * 10**17, -9.2e18: -92 * 10**17, -(2.0**63): None})
 
 
 def test_doubles_are_written_with_the_fewest_digits(check):

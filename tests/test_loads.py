@@ -1,5 +1,6 @@
 """Merging and upserting deliveries into stored tables."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from larkhouse import schemas
@@ -8,11 +9,13 @@ from larkhouse.jobs import bronze
 from larkhouse.jobs.drills import repair_drill
 from larkhouse.jobs.warehouse import Warehouse
 from larkhouse.operators import merge
+from larkhouse.queries.loads import merge_history
 from larkhouse.sources.inputs import Inputs
 from larkhouse.sources.literals import literal_rows
 from larkhouse.sources.loads import merge_snapshot, upsert_rows
-from larkhouse.sources.tables import Table
-from tests.support import assert_same_rows, data_files, detection, reading, rows_of, write_inputs
+from larkhouse.sources.tables import Draft, Table
+from tests import plain_python
+from tests.support import assert_same_rows, data_files, detection, duck, reading, rows_of, write_inputs
 
 KEY = schemas.DETECTION_KEY
 STORED = [detection(number, f"2026-10-{number:02}") for number in range(1, 21)]
@@ -59,6 +62,60 @@ def test_a_merge_writes_only_changed_periods_and_a_rerun_nothing(table, detectio
     assert data_files(table.path) == written
 
 
+def rows_in(files):
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def test_inserts_write_only_themselves_and_an_update_only_its_bucket(table, detections):
+    fleet = [detection(number, "2026-10-05", device) for device in range(1, 13) for number in range(10)]
+    table.replace(detections(fleet))
+    before = data_files(table.path)
+    fleet += [detection(number, "2026-10-06") for number in range(10, 15)]
+    merge_snapshot(table, detections(fleet), KEY)
+    assert before < data_files(table.path) and rows_in(data_files(table.path) - before) == 5
+
+    before = data_files(table.path)
+    fleet[0] = detection(0, "2026-10-05", confidence=0.1)
+    merge_snapshot(table, detections(fleet), KEY)
+    bucket = table.read(table.partitions_of(detections(fleet[:1]))).count()
+    assert rows_in(data_files(table.path) - before) == bucket < len(fleet) / 2
+    assert_same_rows(table.read(), fleet)
+
+
+def test_partial_merges_leave_at_most_twice_the_live_rows_on_disk(table, detections):
+    days = [f"2026-{month:02}-10" for month in range(1, 9)]
+    rows = [detection(number, day) for number, day in enumerate(days)]
+    table = Table(table.spark, f"{table.path}-other", table.schema, table.partitioning)
+    for first_changed in range(len(days)):
+        rows[first_changed:] = [detection(at, days[at], label_id=first_changed) for at in range(first_changed, len(days))]
+        merge_snapshot(table, detections(rows), KEY)
+    assert_same_rows(table.read(), rows)
+    assert rows_in(data_files(table.path)) <= 2 * len(rows)
+
+
+def test_a_numbered_merge_that_is_stopped_and_repeated_has_one_line(warehouse, table, detections, monkeypatch):
+    def run(run_no, rows):
+        return [line[:-1] for line in rows_of(bronze.merge_and_record(warehouse, "detections", detections(rows), run_no))]
+
+    grown = [*STORED, detection(21, "2026-10-20")]
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        commit = Draft.commit
+        stopping.setattr(Draft, "commit", lambda draft, run: 1 / 0 if draft.table is table else commit(draft, run))
+        run(1, grown)
+    assert run(1, grown) == run(1, grown) == [(1, 1, 0, 0, 21, 1)]
+    assert run(2, grown) == run(1, STORED) == [(1, 1, 0, 0, 21, 1), (2, 0, 0, 0, 21, 0)]
+    assert_same_rows(table.read(), grown)
+
+
+def test_a_day_of_merges_writes_about_what_it_changes(spark, sample):
+    history = rows_of(merge_history(spark, sample))
+    with duck(sample) as db:
+        assert [line[:5] for line in history] == list(plain_python.merge_counts(db))
+    for _, inserted, updated, deleted, rows_after, rows_written, bytes_written in history:
+        assert inserted + updated <= rows_written <= (rows_after if updated or deleted else inserted)
+        assert (bytes_written > 0) == (rows_written > 0)
+
+
 def test_a_refused_device_keeps_its_rows_and_is_reported(warehouse, table, detections):
     newcomer = detection(1, "2026-10-01", device=2)
     bronze.merge_export(warehouse, "detections", detections([*STORED[:17], newcomer]))

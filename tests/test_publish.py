@@ -1,13 +1,10 @@
-"""Publishing the dashboard and the status page, and taking backups."""
-
-import json
-from datetime import timedelta
+"""Publishing the dashboard and the status page."""
 
 import pytest
 
 from larkhouse import schemas
 from larkhouse.errors import EmptySource
-from larkhouse.jobs import backup, publish
+from larkhouse.jobs import publish
 from larkhouse.plans import dashboard
 from larkhouse.sources.literals import literal_rows, no_rows
 from larkhouse.sources.tables import read_table
@@ -53,28 +50,3 @@ def test_the_status_page_keeps_its_figures_without_a_timed_reading(spark, tmp_pa
     with pytest.raises(EmptySource):
         status(None)
     assert rows_of(read_table(spark, f"{tmp_path}/headline_stats")) == figures
-
-
-def test_backups_beyond_the_newest_seven_are_handed_over_as_expired(spark, tmp_path):
-    earlier = [tmp_path / f"ids_202610{day:02}_030200" for day in range(1, 9)]
-    for folder in (*earlier, tmp_path / "ids_notes", tmp_path / "other_ids_20260101_030200"):
-        folder.mkdir()
-
-    expired, run_at = [], at("2026-10-09 03:02")
-    report = backup.back_up(spark, {"ids": spark.range(5)}, tmp_path, run_at, on_expired=expired.append)
-    assert rows_of(report) == [("ids", "20261009_030200", 5, 5, True)]
-    assert expired == [str(earlier[1]), str(earlier[0])] and all(folder.exists() for folder in earlier)
-
-    retention = json.loads((tmp_path / "retention.json").read_text())["ids"]
-    assert len(retention["kept"]) == 7 and retention["expired"] == expired
-    assert rows_of(spark.read.parquet(retention["kept"][0])) == rows_of(spark.range(5))
-    assert rows_of(backup.back_up(spark, {"ids": spark.range(5)}, tmp_path, run_at)) == rows_of(report)
-
-
-def test_a_failed_or_unfaithful_copy_never_counts(spark, tmp_path):
-    changing = spark.range(5).selectExpr("java_method('java.lang.System', 'nanoTime') AS moment")
-    assert not backup.back_up(spark, {"changing": changing}, tmp_path, NOON).first().verified
-    with pytest.raises(Exception, match="lost"):
-        failing = spark.range(5).selectExpr("IF(id = 4, raise_error('lost'), id) AS id")
-        backup.back_up(spark, {"failing": failing}, tmp_path, NOON + timedelta(days=1))
-    assert [path.name for path in tmp_path.iterdir()] == ["retention.json"]

@@ -1,10 +1,13 @@
 """The physical plans that the queries depend on at scale."""
 
 import re
+from datetime import date
 
 import pytest
 
+from larkhouse.jobs.warehouse import Warehouse
 from larkhouse.queries import audits, dashboard, health, loads, metrics, models, quality
+from larkhouse.queries.common import open_models
 from tests.support import assert_same_rows, duck
 
 
@@ -46,6 +49,46 @@ def test_quality_filters_and_column_pruning_reach_the_scan(plan):
     assert "clip_name" not in text
 
 
+def pushed(plan):
+    return " ".join(re.findall("PushedFilters: .*", plan))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        dashboard.tier_breakdown,
+        dashboard.top_species,
+        dashboard.hourly_activity,
+        dashboard.species_hour_heatmap,
+        dashboard.sensor_scatter_grid,
+        dashboard.alerts_extract,
+    ],
+)
+def test_a_date_bound_reaches_the_scan_of_raw_detections(plan, query):
+    assert re.search(r"GreaterThanOrEqual\(detected_at,17\d{8}\)", pushed(plan(query)))
+
+
+def test_readings_and_tiers_are_filtered_below_the_time_join(plan):
+    assert "GreaterThanOrEqual(recorded_at,2026-08" in pushed(plan(dashboard.sensor_scatter))
+    assert "GreaterThanOrEqual(confidence,0.5)" in pushed(plan(metrics.metrics_by_date_hour))
+
+
+@pytest.mark.parametrize("day", [date(2026, 10, 31), date(2026, 11, 1)])
+def test_a_day_at_the_clock_change_is_the_same_from_raw_and_from_stored_rows(spark, awkward, tmp_path, capsys, day):
+    everything, warehouse = open_models(spark, awkward), Warehouse(spark, tmp_path)
+    expected = warehouse.enriched.replace(everything.enriched).where(f"string(detected_at) LIKE '{day}%'")
+    stored = warehouse.between(warehouse.enriched, day, day)
+    stored.explain("formatted")
+    assert f"GreaterThanOrEqual(detected_at,{day}" in pushed(capsys.readouterr().out) and not expected.isEmpty()
+    assert_same_rows(stored, expected)
+    assert_same_rows(everything.between(day, day).enriched, expected)
+
+
+def test_the_data_tests_share_their_scans(plan):
+    scanned = re.findall(r"Location: .*/(\w+)\.parquet", plan(quality.data_test_suite))
+    assert 0 < scanned.count("detections") <= 4 and scanned.count("raw_telemetry") <= 2
+
+
 def test_firsts_are_reduced_before_the_shuffle(plan):
     assert re.search(r"rank\(.*\), 1, Partial", plan(models.device_first_sightings))
     assert "row_number(), 1, Partial" in plan(loads.snapshot_diff)

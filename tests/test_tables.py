@@ -6,12 +6,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from larkhouse.errors import ConfigurationError, EmptySource, SchemaMismatch
 from larkhouse.schemas import INT, TIME, declare
 from larkhouse.sources import files, scratch
 from larkhouse.sources.literals import literal_rows
-from larkhouse.sources.periods import period_of, periods_between
+from larkhouse.sources.partitions import Partitioning
 from larkhouse.sources.tables import Table, read_table
 from tests.support import at, data_files, rows_of
 
@@ -21,21 +22,26 @@ ROWS = [(1, at("2026-10-05")), (2, at("2026-10-11 23:59")), (3, at("2026-10-12")
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = Table(spark, f"{tmp_path}/table", SCHEMA, period_of("seen"))
+    stored = Table(spark, f"{tmp_path}/table", SCHEMA, Partitioning("seen"))
     stored.replace(literal_rows(spark, ROWS, SCHEMA))
     return stored
 
 
+def rewrite(table, rows, partitions, adding=()):
+    table.draft_change(rows, partitions, adding).commit()
+
+
 def test_rows_are_filed_by_week_and_wild_times_share_two_periods(spark, table):
-    assert table.periods() == ["2000-01-01", "2026-10-05", "2026-10-12", "2100-01-01"]
+    assert table.partitions() == ["2000-01-01", "2026-10-05", "2026-10-12", "2100-01-01"]
     assert rows_of(table.read(["2026-10-05"])) == ROWS[:2]
     assert rows_of(read_table(spark, table.path)) == rows_of(spark.read.parquet(*table.folders())) == ROWS
 
 
 def test_a_rewrite_can_read_its_own_table_and_empty_a_period(table):
     untouched = table.read(["2026-10-12"]).inputFiles()
-    table.rewrite(table.read(["2026-10-05"]).selectExpr("id", "seen + INTERVAL 28 DAYS AS seen"), ["2026-10-05"])
-    assert table.periods() == ["2000-01-01", "2026-10-12", "2026-11-02", "2100-01-01"]
+    moved = table.read(["2026-10-05"]).selectExpr("id", "seen + INTERVAL 28 DAYS AS seen")
+    rewrite(table, moved, ["2026-10-05"], adding=["2026-11-02"])
+    assert table.partitions() == ["2000-01-01", "2026-10-12", "2026-11-02", "2100-01-01"]
     assert table.read(["2026-10-12"]).inputFiles() == untouched
     assert table.read().count() == len(ROWS)
 
@@ -48,22 +54,22 @@ def test_failed_writes_leave_the_old_rows(spark, table, monkeypatch):
         table.replace(table.read().selectExpr("IF(id = 3, raise_error('lost'), id) AS id", "seen"))
     with pytest.raises(SchemaMismatch, match="id is wrong_type"):
         table.replace(table.read().selectExpr("string(id) AS id", "seen"))
-    with pytest.raises(ValueError, match="2026-10-12"):
-        table.rewrite(table.read(), ["2026-10-05"])
+    with pytest.raises(PySparkException, match="rows fall in 2026-10-12"):
+        rewrite(table, table.read(["2026-10-05", "2026-10-12"]), ["2026-10-05"])
     with pytest.raises(OSError, match="stopped"):
         table.replace(table.read().limit(1), audit=refuse)
     monkeypatch.setattr(files, "write_note", refuse)
     with pytest.raises(OSError, match="stopped"):
-        table.rewrite(table.read().limit(0), table.periods())
+        rewrite(table, table.read().limit(0), table.partitions())
     assert rows_of(table.read()) == ROWS
 
 
 def test_a_rewrite_refuses_other_columns_or_periods_than_the_stored_ones(table):
     widened = replace(table, schema=declare(SCHEMA, extra=INT))
     with pytest.raises(SchemaMismatch, match="extra"):
-        widened.rewrite(table.read().selectExpr("*", "1 AS extra"), table.periods())
-    with pytest.raises(ConfigurationError, match="other periods"):
-        replace(table, period=period_of("seen", "day")).rewrite(table.read(), table.periods())
+        rewrite(widened, table.read().selectExpr("*", "1 AS extra"), table.partitions())
+    with pytest.raises(ConfigurationError, match="other partitions"):
+        rewrite(replace(table, partitioning=Partitioning("seen", "day")), table.read(), table.partitions())
 
 
 def test_old_versions_do_not_pile_up(table):
@@ -73,6 +79,25 @@ def test_old_versions_do_not_pile_up(table):
     assert len(data_files(table.path)) == 2 * per_version
 
 
+def test_an_old_version_is_not_taken_for_the_rows_of_an_emptied_partition(table):
+    table.replace(table.read())
+    rewrite(table, table.read().limit(0), ["2026-10-05"])
+    assert rows_of(table.read()) == ROWS[2:]
+    assert rows_of(table.replace(table.read().where("id = 3"))) == ROWS[2:3]
+
+
+def test_added_rows_are_written_alone_until_their_partition_is_compacted(spark, table):
+    added = [(number, at("2026-10-06")) for number in (6, 7, 8)]
+    for row in added:
+        draft = table.draft_change(literal_rows(spark, [row], SCHEMA), [], ["2026-10-05"])
+        assert rows_of(draft.written()) == [row] and row not in rows_of(table.read())
+        draft.commit(run=row[0])
+    table.compact(max_pieces=4)
+    assert len(table.folders()) == 7
+    table.compact(max_pieces=3)
+    assert len(table.folders()) == 4 and table.last_run() == 8 and rows_of(table.read()) == ROWS + added
+
+
 def test_an_empty_table_keeps_its_columns(spark, table):
     table.replace(table.read().limit(0))
     assert table.exists() and read_table(spark, table.path).dtypes == [("id", "int"), ("seen", "timestamp_ntz")]
@@ -82,6 +107,7 @@ def test_an_empty_table_keeps_its_columns(spark, table):
 
 def test_periods_between_keeps_every_period_that_can_hold_a_date():
     periods = ["2000-01-01", "2026-10-05", "2026-10-12", "2100-01-01"]
+    periods_between = Partitioning("seen").between
     assert periods_between(periods, date(2026, 10, 11), date(2026, 10, 12)) == periods[1:3]
     assert periods_between(periods, None, date(1970, 1, 1)) == periods[:1]
     assert periods_between(periods, date(2500, 1, 1), None) == periods[3:]

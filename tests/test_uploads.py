@@ -10,12 +10,16 @@ import pytest
 from larkhouse import schemas
 from larkhouse.errors import ConfigurationError
 from larkhouse.jobs import snapshots
+from larkhouse.jobs.change_export import export_changes
+from larkhouse.operators import lookups
 from larkhouse.plans import uploads
 from larkhouse.sources import sqlite_files
 from larkhouse.sources.device_copies import scan_copies
+from larkhouse.sources.inputs import Inputs
 from larkhouse.sources.literals import literal_rows
-from larkhouse.sources.tables import read_table
-from tests.support import TELEMETRY_DDL, at, database, rows_of
+from larkhouse.sources.tables import Table, read_table
+from tests import plain_python
+from tests.support import TELEMETRY_DDL, assert_same_rows, at, database, duck, rows_of
 
 NOW, MAX_AGE = at("2026-11-03"), timedelta(minutes=15)
 
@@ -82,6 +86,53 @@ def test_no_damage_fails_the_job(spark):
     assert read and {statuses[device] for device in read} == {"ok"}
 
 
+def test_an_older_file_is_opened_only_where_the_newest_fails(spark, monkeypatch):
+    contents = [telemetry(1), telemetry(2), telemetry(3), b"junk"]
+    files = literal_rows(spark, [(at, at // 2, "telemetry", NOW, file) for at, file in enumerate(contents)], schemas.UPLOADS)
+    opened, inspect = set(), sqlite_files.inspect_databases
+
+    def recording(rows, tables):
+        opened.update(number for (number,) in rows_of(rows.select("upload_id")))
+        return inspect(rows, tables)
+
+    monkeypatch.setattr(sqlite_files, "inspect_databases", recording)
+    assert rows_of(uploads.scan_telemetry(files).select("device_id", "temperature_c")) == [(0, 2.0), (1, 3.0)]
+    assert opened == {1, 2, 3}
+
+
+def test_no_content_is_shuffled_however_many_files_are_chosen(spark, awkward, as_if_large, monkeypatch, capsys):
+    monkeypatch.setattr(lookups, "IDS_PER_SLICE", 2)
+    scanned = uploads.scan_detections(Inputs(spark, awkward)["snapshot_files"])
+    scanned.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") > 2
+    with duck(awkward) as db:
+        assert_same_rows(scanned, plain_python.scan_detection_files(db))
+
+
+def test_uploads_are_decoded_in_small_batches(spark, sample):
+    files = Inputs(spark, sample)["snapshot_files"].select("upload_id")
+    count, scan = len(files.collect()), files._jdf.queryExecution().executedPlan().child()
+    assert files.sparkSession is spark and scan.metrics().apply("numInputBatches").value() >= count / 64 > 1
+
+
+def test_an_entry_that_is_listed_twice_is_checked_once(spark):
+    expected = literal_rows(spark, [(0, "telemetry")] * 2, schemas.EXPECTED_UPLOADS)
+    ages = uploads.check_snapshot_age(uploaded(spark, b""), expected, NOW, MAX_AGE)
+    assert rows_of(ages.select("status")) == [("fresh",)]
+
+
+def test_changes_are_exported_once_over_runs_with_a_stop_and_without_the_earlier_files(spark, awkward, tmp_path, monkeypatch):
+    files = Inputs(spark, awkward)["snapshot_files"]
+    export_changes(files.where("upload_id <= 15"), tmp_path)
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr(Table, "replace", lambda *_: 1 / 0)
+        export_changes(files.where("upload_id <= 35"), tmp_path)
+    export_changes(files.where("upload_id > 15"), tmp_path)
+    with duck(awkward) as db:
+        assert_same_rows(export_changes(files, tmp_path), plain_python.incremental_export(db))
+
+
 def test_only_a_fresh_and_sound_file_replaces_a_copy(spark, tmp_path):
     expected = literal_rows(spark, [(device, "telemetry") for device in range(4)], schemas.EXPECTED_UPLOADS)
 
