@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkhouse.functions.sql import exprs, quote
-from larkhouse.llm.row_keys import ROW_KEY, keep_rows
+from larkhouse.llm.row_keys import ROW_KEY, fetch_texts, keep_rows
 from larkhouse.llm.texts import TEXT_BYTES
 from larkhouse.operators.frames import with_column, with_columns
 from larkhouse.operators.skew import join_salted
@@ -112,7 +112,7 @@ def find_exact_duplicates(
     rows = fingerprint_texts(docs, how, carry)
     grouped = _with_groups(with_column(rows, "_group", "fingerprint"))
     candidates = checkpointed(grouped.where("group_size > 1").select("row_key", "fingerprint").distinct())
-    texts = docs.selectExpr(f"{ROW_KEY} AS row_key", f"{TEXT_BYTES} AS _bytes").join(candidates, "row_key")
+    texts = with_column(fetch_texts(docs, candidates), "_bytes", TEXT_BYTES)
     chunks = texts.selectExpr("row_key", "fingerprint", how.chunks()).withColumn("_chunk", how.comparable("_chunk"))
     disputed = checkpointed(_differing_chunks(chunks))
     if not disputed.isEmpty():

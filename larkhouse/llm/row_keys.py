@@ -1,6 +1,7 @@
 """Telling documents apart without relying on their ids, so that decisions can be taken on narrow rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larkhouse.functions.sql import quote
 from larkhouse.operators.frames import with_column
@@ -8,12 +9,29 @@ from larkhouse.operators.frames import with_column
 # Rows share this key if they have the same id, or none, and the same text. Null fields of a struct join as equal.
 ROW_KEY = "struct(doc_id, xxhash64(text) AS text_hash)"
 
+# A bitmap of text hashes has at most this many words of 64 bits, whatever the size of the corpus.
+_BITMAP_WORDS = 1 << 20
+
 
 def metadata(docs: DataFrame) -> str:
     """All columns but the text as one string, which can be sorted and hashed whatever their types are."""
     return f"CAST(struct({', '.join(quote(name) for name in docs.columns if name != 'text')}) AS STRING)"
 
 
+def fetch_texts(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add the ``text`` to checkpointed rows with a ``row_key``, once for each row of ``docs`` that has the key.
+
+    Most other texts are dropped where they are read, by a bitmap of fixed size. The fuller it gets, the more of them
+    reach the join, which alone decides. That is a hash join, so that no text is sorted.
+    """
+    word = F.expr(f"pmod(row_key.text_hash >> 6, {_BITMAP_WORDS}) AS _word")
+    bit = "shiftleft(1L, int(row_key.text_hash & 63))"
+    bitmap = F.broadcast(keys.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _bits")))
+    texts = docs.selectExpr(f"{ROW_KEY} AS row_key", "text")
+    likely = texts.select("*", word).join(bitmap, "_word").where(f"_bits & {bit} != 0")
+    return likely.select(*texts.columns).join(keys.hint("shuffle_hash"), "row_key")
+
+
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Return one row of ``docs`` for each ``row_key`` in ``keys``: of several, the one whose metadata sorts first.
 
