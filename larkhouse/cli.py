@@ -62,7 +62,7 @@ _OPTIONS = {
     "output": {"required": True, "help": "folder to write to"},
     "backups": {"required": True, "help": "folder that the backup command writes to"},
     "rebuilt": {"required": True, "help": "folder of the warehouse to compare with"},
-    "run_no": {"required": True, "type": int, "help": "number of the run: a higher one each time, the same for a retry"},
+    "run_no": {"required": True, "type": int, "help": "higher for each run, and the same for a retry"},
     "copies": {"required": True, "help": "folder with detections/DEVICE.db and telemetry/DEVICE.db"},
     "save_to": {"help": "folder in which to write the whole result as NAME.parquet"},
     "as_of": {"type": moment, "help": "the moment that counts as now, in UTC unless it has an offset"},

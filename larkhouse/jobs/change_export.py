@@ -34,7 +34,8 @@ def export_changes(uploads: DataFrame, folder: str) -> DataFrame:
     since their rows follow from the exported changes.
     """
     spark = uploads.sparkSession
-    exported, last_applied = Table(spark, f"{folder}/changes", CHANGES), Table(spark, f"{folder}/last_applied", VERDICTS)
+    exported = Table(spark, f"{folder}/changes", CHANGES)
+    last_applied = Table(spark, f"{folder}/last_applied", VERDICTS)
     with scratch_scope(spark):
         before, uploads = last_applied.read(), of_dataset(uploads, DETECTIONS).drop("dataset")
         unseen = _after(uploads.select("device_id", "upload_id"), before)
@@ -77,7 +78,8 @@ def _changes(files: DataFrame, applied: DataFrame, earlier: DataFrame) -> DataFr
     versions = decoded.join(broadcast_if_small(applied), "upload_id").selectExpr(
         "device_id", "id", f"{roles} AS (upload_id, previous_upload_id, new, old)"
     )
-    firsts = applied.where("is_first").selectExpr("device_id", "upload_id AS first_new", "previous_upload_id AS last_old")
+    seam = ("device_id", "upload_id AS first_new", "previous_upload_id AS last_old")
+    firsts = applied.where("is_first").selectExpr(*seam)
     history = earlier.join(broadcast_if_small(firsts), "device_id").where("upload_id <= last_old")
     last_state = f"max_by(IF(change_type = '{DELETE}', NULL, {_VALUES}), upload_id) AS old"
     known = history.groupBy("id", "device_id", "first_new", "last_old").agg(*exprs(last_state))
@@ -86,4 +88,4 @@ def _changes(files: DataFrame, applied: DataFrame, earlier: DataFrame) -> DataFr
     pairs = stack([versions.where("upload_id IS NOT NULL"), known.toDF(*keys, "old")]).groupBy(*keys)
     differing = pairs.agg(*exprs("min(new) AS new", "min(old) AS old")).where("NOT old <=> new")
     change_type = f"IF(old IS NULL, '{INSERT}', IF(new IS NULL, '{DELETE}', '{UPDATE}')) AS change_type"
-    return differing.selectExpr(*keys, change_type, "coalesce(new, old) AS shown").select(*keys, "change_type", "shown.*")
+    return differing.selectExpr(*keys, change_type, "inline(array(coalesce(new, old)))")

@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkhouse.functions.sql import all_of, any_of, evaluated_once, is_in, literal, quote
+from larkhouse.functions.sql import any_of, evaluated_once, is_in, literal, quote
 from larkhouse.functions.times import DAY, slot_number, utc_to_local
 from larkhouse.operators.frames import with_column
 from larkhouse.operators.lookups import with_group_values
@@ -34,9 +34,11 @@ def date_range_filter(rows: DataFrame, column: str, start: date | None, end: dat
 
     On a stored column the bounds reach the scan. For models over raw rows, ``Models.between`` achieves that.
     """
-    bounds = ((">=", start, datetime.min), ("<=", end, datetime.max))
-    tests = [f"{quote(column)} {sign} {literal(datetime.combine(day, edge.time()))}" for sign, day, edge in bounds if day]
-    return rows.where(all_of(tests)) if tests else rows
+    if start:
+        rows = rows.where(f"{quote(column)} >= {literal(datetime.combine(start, datetime.min.time()))}")
+    if end:
+        rows = rows.where(f"{quote(column)} <= {literal(datetime.combine(end, datetime.max.time()))}")
+    return rows
 
 
 def in_trailing_window(local_time: str, as_of: datetime, zone: str, length: timedelta) -> str:

@@ -97,7 +97,7 @@ class Models:
         return gold.new_species_alerts(self.facts, as_of, self.rules, recent.facts)
 
     def is_scattered(self, name: str) -> bool:
-        """Tell whether an event table's rows need a shuffle before they are stored, or each task writes every period."""
+        """Tell whether an event table needs a shuffle before it is stored, or each task would write every period."""
         return not reads_little(self.bronze[name])
 
     @property

@@ -117,8 +117,8 @@ def lineage_suite(models: Models, as_of: datetime) -> Suite:
         gold_suite(models.facts, models.enriched, models.alerts(as_of)),
     )
     tier = confidence_tier("confidence_score", rules.high_score, rules.medium_score)
-    layered = with_columns(silver, raw_id="detection_id", confidence_tier=tier, is_fact=f"{is_accepted(rules)} <=> true")
-    rows = stack([layered, models.enriched])
+    is_fact = f"{is_accepted(rules)} <=> true"
+    rows = stack([with_columns(silver, raw_id="detection_id", confidence_tier=tier, is_fact=is_fact), models.enriched])
     shared = {
         "stage_detections": checks.View(rows, "is_fact IS NOT NULL", {"raw_id": "detection_id"}),
         "silver_detections": checks.View(rows, "is_fact IS NOT NULL"),

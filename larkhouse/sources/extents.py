@@ -24,10 +24,12 @@ def extents(table: Table, key: RowKey) -> DataFrame:
         figures.append(f"max({quote(key.newest)}) AS {quote(key.newest)}")
 
     def measured(partitions: Collection[str]) -> DataFrame:
-        return table.read(partitions).groupBy(*exprs(f"{table.partition} AS {PARTITION}"), *key.sender).agg(*exprs(*figures))
+        groups = table.read(partitions).groupBy(*exprs(f"{table.partition} AS {PARTITION}"), *key.sender)
+        return groups.agg(*exprs(*figures))
 
     summary = Table(table.spark, f"{table.path}/extents_by_{key.column}", measured([]).schema)
     version, changed = table.changed_since(summary.last_run() or 0)
     if not changed:
         return summary.read()
-    return summary.replace(summary.read().where(f"NOT {is_in(PARTITION, changed)}").union(measured(changed)), run=version)
+    still_true = summary.read().where(f"NOT {is_in(PARTITION, changed)}")
+    return summary.replace(still_true.union(measured(changed)), run=version)

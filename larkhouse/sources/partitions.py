@@ -23,7 +23,7 @@ _FIRST_PERIOD, _LAST_PERIOD = date(2000, 1, 1), date(2100, 1, 1)
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Divides rows by the ``grain`` of the expression ``time``, and by a hash of the columns ``by`` into ``buckets``."""
+    """Divides rows by the ``grain`` of the expression ``time``, and into ``buckets`` by the columns ``by``."""
 
     time: str
     grain: str = "week"

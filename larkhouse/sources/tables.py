@@ -129,7 +129,8 @@ class Table:
         slots |= {name: 1 - state.pieces.get(name, [1])[0] for name in replacing}
         written = self._write(rows, slots, False, regroup) if slots else {}
         kept = {name: state.pieces[name] for name in state.pieces.keys() - set(replacing)}
-        return self._draft(state, kept | {name: kept.get(name, []) + new for name, new in written.items()}, written, slots)
+        pieces = kept | {name: kept.get(name, []) + new for name, new in written.items()}
+        return self._draft(state, pieces, written, slots)
 
     def compact(self, max_pieces: int = MAX_PIECES) -> None:
         """Rewrite each partition that additions have spread over more than ``max_pieces`` folders."""
@@ -162,7 +163,7 @@ class Table:
         names = defaultdict(list)
         for name, slot in slots.items():
             names[slot].append(name)
-        slot = "'0'" if others else f"raise_error('rows fall in ' || {self.partition} || ', which is not being written')"
+        slot = "'0'" if others else f"raise_error('rows fall in ' || {self.partition} || ', which is not listed')"
         for number, own in names.items():
             slot = f"IF({is_in(self.partition, own)}, '{number}', {slot})"
         root = files.claimed(self.spark, f"{self.path}/data")

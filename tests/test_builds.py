@@ -58,9 +58,10 @@ def delivery(folder, detections, readings):
 
 def test_stale_telemetry_stops_the_refresh_before_gold_changes(spark, tmp_path):
     heard, taken = [detection(1, "2026-10-05 12:00"), detection(2, "2026-10-06")], [reading("2026-10-05T12:00:00Z")]
-    refresh(spark, delivery(tmp_path / "first", heard[:1], taken), tmp_path, at("2026-10-05 13:00"), stop_on_failed_test=True)
+    first, second = delivery(tmp_path / "first", heard[:1], taken), delivery(tmp_path / "second", heard, taken)
+    refresh(spark, first, tmp_path, at("2026-10-05 13:00"), stop_on_failed_test=True)
     with pytest.raises(DataTestFailure, match="freshness"):
-        refresh(spark, delivery(tmp_path / "second", heard, taken), tmp_path, at("2026-10-07"), stop_on_failed_test=True)
+        refresh(spark, second, tmp_path, at("2026-10-07"), stop_on_failed_test=True)
     counts = {name: table.read().count() for name, table in Warehouse(spark, tmp_path).tables.items()}
     assert counts == dict.fromkeys(counts, 1) | {"bronze_detections": 2}
 
@@ -83,7 +84,8 @@ def test_a_failed_device_keeps_its_publication_and_the_heartbeat_comes_last(spar
     with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
         stopping.setattr(publish, "_panels", lambda *_: 1 / 0)
         run(second)
-    assert publish.published_folder(spark, site) == served and (tmp_path / HEARTBEAT).read_text().startswith("2026-10-05")
+    assert publish.published_folder(spark, site) == served
+    assert (tmp_path / HEARTBEAT).read_text().startswith("2026-10-05")
 
     assert run(second) == [(1, "published", 2, 2), (2, "failed_staging", 1, 1)]
     assert rows_of(warehouse.report("failed_tests").select("device_id", "test_name")) == [(2, "freshness")]

@@ -86,8 +86,8 @@ def test_partial_merges_leave_at_most_twice_the_live_rows_on_disk(table, detecti
     days = [f"2026-{month:02}-10" for month in range(1, 9)]
     rows = [detection(number, day) for number, day in enumerate(days)]
     table = Table(table.spark, f"{table.path}-other", table.schema, table.partitioning)
-    for first_changed in range(len(days)):
-        rows[first_changed:] = [detection(at, days[at], label_id=first_changed) for at in range(first_changed, len(days))]
+    for first in range(len(days)):
+        rows[first:] = [detection(number, days[number], label_id=first) for number in range(first, len(days))]
         merge_snapshot(table, detections(rows), KEY)
     assert_same_rows(table.read(), rows)
     assert rows_in(data_files(table.path)) <= 2 * len(rows)
@@ -95,7 +95,7 @@ def test_partial_merges_leave_at_most_twice_the_live_rows_on_disk(table, detecti
 
 def test_a_numbered_merge_that_is_stopped_and_repeated_has_one_line(warehouse, table, detections, monkeypatch):
     def run(run_no, rows):
-        return [line[:-1] for line in rows_of(bronze.merge_and_record(warehouse, "detections", detections(rows), run_no))]
+        return rows_of(bronze.merge_and_record(warehouse, "detections", detections(rows), run_no).drop("bytes_written"))
 
     grown = [*STORED, detection(21, "2026-10-20")]
     with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):

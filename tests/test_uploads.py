@@ -88,7 +88,7 @@ def test_no_damage_fails_the_job(spark):
 
 def test_an_older_file_is_opened_only_where_the_newest_fails(spark, monkeypatch):
     contents = [telemetry(1), telemetry(2), telemetry(3), b"junk"]
-    files = literal_rows(spark, [(at, at // 2, "telemetry", NOW, file) for at, file in enumerate(contents)], schemas.UPLOADS)
+    files = uploaded(spark, *contents).selectExpr("device_id DIV 2 AS device_id", "* EXCEPT (device_id)")
     opened, inspect = set(), sqlite_files.inspect_databases
 
     def recording(rows, tables):
@@ -122,7 +122,7 @@ def test_an_entry_that_is_listed_twice_is_checked_once(spark):
     assert rows_of(ages.select("status")) == [("fresh",)]
 
 
-def test_changes_are_exported_once_over_runs_with_a_stop_and_without_the_earlier_files(spark, awkward, tmp_path, monkeypatch):
+def test_changes_are_exported_once_despite_a_stop_and_missing_old_files(spark, awkward, tmp_path, monkeypatch):
     files = Inputs(spark, awkward)["snapshot_files"]
     export_changes(files.where("upload_id <= 15"), tmp_path)
     with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):

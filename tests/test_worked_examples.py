@@ -16,7 +16,8 @@ def run(spark, tmp_path):
 def test_an_outage_costs_each_missing_reading_the_rate_of_its_hour(run):
     taken = [reading(f"2026-10-{time}:00") for time in ("05 10:45", "05 10:50", "05 11:55", "05 11:55")]
     heard = [detection(n, f"2026-10-{time}") for n, time in enumerate(("04 10:00", "05 11:20", "05 11:55", "04 11:00"))]
-    found = run(health.outage_lost_detections, raw_telemetry=taken, detections=[*heard, detection(9, "2026-10-05 11:21", unlikely=1)])
+    heard.append(detection(9, "2026-10-05 11:21", unlikely=1))
+    found = run(health.outage_lost_detections, raw_telemetry=taken, detections=heard)
     # Hour 10 has 1 detection per 2 readings and misses 10:55. Hour 11 has 3 per 1 and misses 11:00 to 11:50.
     assert_same_rows(found, [(1, at("2026-10-05 10:50"), at("2026-10-05 11:55"), 12, 1 * 0.5 + 11 * 3.0, 1)])
 
@@ -32,10 +33,13 @@ def test_drift_is_what_came_late_from_before_the_lookback(run):
     heard = [detection(day, f"2026-10-{day} 12:00", received="2026-10-30 13:00") for day in (20, 21, 30)]
     heard += [detection(1, "2026-10-28 11:59:59"), detection(2, "2026-10-28 12:00")]
     taken = [reading(f"2026-10-{day}T12:10:00Z", 10.0, received="2026-10-22") for day in (20, 21)]
-    taken += [reading("2026-10-20T12:00:00Z", 20.0), reading("2026-10-21T12:00:00Z", 10.0), reading("2026-10-30T12:00:00Z")]
+    taken += [reading(f"2026-10-{day}T12:00:00Z", celsius) for day, celsius in ((20, 20.0), (21, 10.0), (30, 20.0))]
     assert_same_rows(
         run(audits.incremental_drift, detections=heard, raw_telemetry=taken),
-        [(1, 1, at("2026-10-28 06:59:59"), "missing", None, None), (20, 1, at("2026-10-20 07:00"), "stale_reading", 50.0, 68.0)],
+        [
+            (1, 1, at("2026-10-28 06:59:59"), "missing", None, None),
+            (20, 1, at("2026-10-20 07:00"), "stale_reading", 50.0, 68.0),
+        ],
     )
 
 
@@ -58,8 +62,12 @@ def test_only_a_first_sighting_that_is_recent_and_confident_alerts(run):
         ("first rejected", "2026-11-01 12:00", 0.699999988),
     ]
     labels = {name: number for number, (name, *_) in enumerate(sightings)}
-    heard = [detection(n, time, label_id=labels[name], confidence=score) for n, (name, time, score) in enumerate(sightings)]
-    alerts = run(models.gold_new_species_alerts, detections=heard, species_labels=[pair[::-1] for pair in labels.items()])
+    heard = [
+        detection(number, time, label_id=labels[name], confidence=score)
+        for number, (name, time, score) in enumerate(sightings)
+    ]
+    listed = [(number, name) for name, number in labels.items()]
+    alerts = run(models.gold_new_species_alerts, detections=heard, species_labels=listed)
     assert_same_rows(
         alerts.select("detection_id", "detected_at", "alert_message"),
         [
@@ -70,8 +78,8 @@ def test_only_a_first_sighting_that_is_recent_and_confident_alerts(run):
 
 
 def test_a_clip_expires_more_than_ninety_days_after_its_last_detection(run):
-    uses = [("old.wav", "2026-09-01 23:59:59"), ("old.wav", None), ("edge.wav", "2026-09-02"), ("edge.wav", "2026-08-20")]
-    uses += [("loud.WAV", "2026-08-20"), ("timeless.wav", None), (None, "2026-08-20")]
+    uses = [("old.wav", "2026-09-01 23:59:59"), ("old.wav", None), ("edge.wav", "2026-09-02")]
+    uses += [("edge.wav", "2026-08-20"), ("loud.WAV", "2026-08-20"), ("timeless.wav", None), (None, "2026-08-20")]
     heard = [detection(number, time, clip_name=clip, unlikely=1) for number, (clip, time) in enumerate(uses)]
     assert_same_rows(run(retention.clip_expiry, detections=heard), [(1, "old.wav", at("2026-09-01 23:59:59"), 2)])
 
@@ -91,6 +99,7 @@ def test_a_lookback_covers_the_rows_that_are_at_most_that_late(run):
 
 
 def test_a_reading_is_delayed_if_it_is_over_three_hours_old_on_arrival(run):
-    taken = [reading(text, received="2026-10-05 12:59") for text in ("2026-10-05 09:59:00", "2026-10-05 09:58:59", None)]
+    times = ("2026-10-05 09:59:00", "2026-10-05 09:58:59", None)
+    taken = [reading(text, received="2026-10-05 12:59") for text in times]
     found = run(streams.stream_arrival_delays, raw_telemetry=[*taken, reading(None, received="2026-10-05 13:00")])
     assert_same_rows(found, [(1, at("2026-10-05 12:00"), 3, 1, 10_801), (1, at("2026-10-05 13:00"), 1, 0, None)])
