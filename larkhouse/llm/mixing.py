@@ -1,9 +1,9 @@
 """Mixing sources to target weights by Pareto order sampling (Rosén, "On sampling with probability proportional to
 size", 1997).
 
-A source's target is met in two steps. Every document gets as many whole copies as the target allows. The rest is
-a sample without replacement whose size is fixed in words, the unit of the target. Documents are ranked by the odds of
-a uniform draw divided by their odds of inclusion, and taken in that order until the sample is full.
+A source's target is met in two steps. Every document gets as many whole copies as the target allows. For the rest,
+each has a chance of inclusion, and the chances add up to the size of the sample. Documents are ranked by the odds of a
+uniform draw divided by their odds of inclusion, and that many are taken from the top.
 """
 
 from collections.abc import Sequence
@@ -31,11 +31,15 @@ class Recipe:
     The mix has ``volume`` times the words of the corpus, and no document more than ``max_copies`` times. A document's
     chance of one more than its source's whole copies goes with its size to the power ``size_exponent``. At 1, long
     documents are certain and the target is met most closely; at 0, all have the same chance.
+
+    The sample of a source with few documents can miss its target by much. Where it would by more than the share
+    ``tolerance``, it is made longer or shorter, along the same ranking, until it does not.
     """
 
     volume: float = 1.0
     max_copies: int = 2
     size_exponent: float = 1.0
+    tolerance: float = 0.005
     seed: int = 42
 
 
@@ -51,7 +55,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     ``weights`` lists ``source`` and ``weight``. Null is a source like any other, and a source without a positive
     weight gets nothing. What a source cannot supply is shared among the others by weight. A source's copies miss its
-    target by at most half a document. A null or wordless text has size 0 and gets only the whole copies.
+    target by at most the tolerance and half a document. A null or wordless text has size 0 and gets only whole copies.
 
     Draws are hashes of id and text, so reruns agree on any partitioning, and repeats of a row are drawn together.
     Only a few numbers per document are shuffled; the texts are read twice and stay where they are.
@@ -61,7 +65,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     sizes = checkpointed(measured.select("_source", "size", "_draw"))
     sources = _with_cutoffs(_with_scales(_targets(sizes, weights, recipe), sizes, recipe), sizes, recipe)
     ranked = _ranked(measured, sources, recipe)
-    planned = with_column(ranked, "copies", "int(_whole) + int(_chance >= 1 OR _rank < coalesce(_cutoff, 0))")
+    planned = with_column(ranked, "copies", "int(_whole) + int(_chance >= 1 OR _rank < coalesce(_cutoff, 1))")
     return planned.drop(*(name for name in planned.columns if name.startswith("_")))
 
 
@@ -111,20 +115,30 @@ def _with_scales(sources: DataFrame, sizes: DataFrame, recipe: Recipe) -> DataFr
 
 
 def _with_cutoffs(sources: DataFrame, sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add the ``_cutoff``: the rank below which a source's documents fill its sample most nearly.
+    """Add the ``_cutoff``: the rank at which a source's sample has its size, kept between those of its word bounds.
 
-    No source is sorted. The ranks of its n documents are counted into sqrt(n) cells, and only the one cell in which
-    the sample fills up, of about sqrt(n) documents, is put in order. Certain documents come before every cell.
+    No source is sorted. The ranks of its n documents are counted into sqrt(n) cells, and only the cell in which a goal
+    is reached, of about sqrt(n) documents, is put in order. Certain documents come before every cell.
     """
     ranked = _ranked(sizes, sources, recipe).where("_chance > 0")
     ranked = with_column(ranked, "cell", "IF(_chance >= 1, -1, floor(_rank * _cells))")
-    cells = ranked.groupBy("_source", "_rest", "cell").agg(F.sum("size").alias("words"))
-    cells = with_column(cells, "room", "_rest + words - sum(words) OVER (PARTITION BY _source ORDER BY cell)")
-    last_cells = cells.where("cell >= 0 AND room >= 0 AND room < words").selectExpr("_source", "cell AS last", "room")
-    contenders = _per_source(ranked, checkpointed(last_cells)).where("cell = last")
-    overshoots = "sum(size) OVER (PARTITION BY _source ORDER BY _rank) - size / 2 > room"
-    cutoff = with_column(contenders, "cutoff", f"IF({overshoots}, _rank, (cell + 1) / _cells)")
-    return checkpointed(sources.join(cutoff.groupBy("_source").agg(F.min("cutoff").alias("_cutoff")), "_source", "left"))
+    totals = exprs("count(*) AS documents", "sum(size) AS words", "sum(_chance :: DECIMAL(20, 12)) AS chances")
+    cells = ranked.groupBy("_source", "target", "_rest", "cell").agg(*totals)
+    cells = with_column(cells, "sample_size", "double(round(sum(chances) OVER (PARTITION BY _source)))")
+    slack = f"target * {literal(float(recipe.tolerance))}"
+    goals = f"'size', sample_size, documents, 'least', _rest - {slack}, words, 'most', _rest + {slack}, words"
+    cells = cells.selectExpr("_source", "cell", f"stack(3, {goals}) AS (goal, wanted, held)")
+    cells = with_column(cells, "room", "wanted + held - sum(held) OVER (PARTITION BY _source, goal ORDER BY cell)")
+    ends = cells.where("room < held").groupBy("_source", "goal").agg(F.expr("min(struct(cell, room, goal)) AS last"))
+    ends = checkpointed(ends.groupBy("_source").agg(F.collect_list("last").alias("ends")))
+
+    contenders = _per_source(ranked, ends).selectExpr("*", "explode(filter(ends, last -> last.cell = cell)) AS last")
+    amount = "IF(last.goal = 'size', 1, size)"
+    overshoots = f"sum({amount}) OVER (PARTITION BY _source, last.goal ORDER BY _rank) - {amount} / 2 > last.room"
+    bounded = with_column(contenders, "cutoff", f"IF({overshoots}, _rank, (cell + 1) / _cells)")
+    size, least, most = (f"min(IF(last.goal = '{goal}', cutoff, 1))" for goal in ("size", "least", "most"))
+    cutoffs = bounded.groupBy("_source").agg(F.expr(f"greatest({least}, least({size}, {most})) AS _cutoff"))
+    return checkpointed(sources.join(cutoffs, "_source", "left"))
 
 
 def _ranked(rows: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
