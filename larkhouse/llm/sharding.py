@@ -21,8 +21,8 @@ from larkhouse.operators.lookups import broadcast_if_small
 from larkhouse.operators.ranking import number_rows
 from larkhouse.sources.scratch import checkpointed
 
-# Memory that a row takes beside its values.
-_ROW_OVERHEAD = 32
+# Bytes that a row is taken to need beside its text.
+_ROW_OVERHEAD = 256
 # Even a small corpus is spread over this many buckets, so that many tasks share the second pass.
 _MIN_BUCKETS = 32
 
@@ -42,7 +42,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42, bucket_byt
 
     The shards' row counts are at most one apart. The order depends on the rows and the arguments alone, not on how
     the input is partitioned, so a retried task writes what the lost one wrote. Rows with nulls, equal texts and
-    repeated rows are placed like any other. A task holds about ``bucket_bytes`` at a time, or one longer row.
+    repeated rows are placed like any other. A task holds about ``bucket_bytes`` of text, or one longer row.
     """
     docs = docs.drop("shard", "slot", *(name for name in docs.columns if name.startswith("_")))
     drawn, census = _with_draws(docs, seed, bucket_bytes)
@@ -53,39 +53,37 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42, bucket_byt
 
     def permute(rows: pa.Table, before: pa.Table) -> pa.Table:
         (place,) = before.to_pylist()
-        # Rows arrive in any order, so they are lined up by their draws before the seeded Fisher-Yates shuffle.
-        order = pc.sort_indices(rows["_draw"]).to_numpy().copy()
+        # Rows arrive in any order, so they are lined up first. NumPy's shuffle is that of Fisher and Yates.
+        order = pc.sort_indices(rows, [("_draw", "ascending"), ("_metadata", "ascending")]).to_numpy().copy()
         np.random.default_rng([seed % (1 << 64), place["_bucket"]]).shuffle(order)
         positions = place["_before"] + np.arange(len(order))
         shard = np.searchsorted(starts, positions, side="right") - 1
-        shuffled = rows.drop_columns(["_draw", "_bucket"]).take(order)
+        shuffled = rows.drop_columns(["_draw", "_metadata", "_bucket"]).take(order)
         return shuffled.append_column("slot", [positions - starts[shard]]).append_column("shard", [np.int32(shard)])
 
     scattered = with_column(drawn, "_bucket", bucket).groupBy("_bucket")
     offsets = _rows_before(with_column(census, "_bucket", bucket), buckets).groupBy("_bucket")
-    return scattered.cogroup(offsets).applyInArrow(permute, with_columns(docs, slot="0L", shard="0").schema.toNullable())
+    schema = with_columns(docs, slot="0L", shard="0").schema.toNullable()
+    return scattered.cogroup(offsets).applyInArrow(permute, schema)
 
 
 def _with_draws(docs: DataFrame, seed: int, bucket_bytes: int) -> tuple[DataFrame, DataFrame]:
     """Return the rows with a random ``_draw``, and the ``_rows`` and ``_bytes`` that have each draw.
 
-    A draw is a hash of the whole row. Where one row is repeated so often that it would swell its bucket, the repeats
-    are numbered and drawn again. They are all alike, so it does not matter which gets which number.
+    A draw is a hash of id and text. Where these are repeated so often that they would swell their bucket, the repeats
+    are numbered and drawn again. Between rows that are alike in all else, it does not matter which gets which number.
     """
-    drawn = with_columns(
-        docs,
-        _draw=f"xxhash64({seed}, text, {metadata(docs)})",
-        _bytes=f"bigint(octet_length({TEXT})) + octet_length({metadata(docs)}) + {_ROW_OVERHEAD}",
-    )
+    drawn = with_columns(docs, _draw=f"xxhash64({seed}, doc_id, text)", _metadata=metadata(docs))
+    drawn = with_column(drawn, "_bytes", f"octet_length({TEXT}) + {_ROW_OVERHEAD}L")
     census = checkpointed(drawn.groupBy("_draw").agg(*exprs("count(*) AS _rows", "sum(_bytes) AS _bytes")))
     is_crowd = F.expr(f"_rows > 1 AND _bytes > {bucket_bytes // 4}")
     if census.where(is_crowd).isEmpty():
         return drawn.drop("_bytes"), census
     crowds = broadcast_if_small(checkpointed(census.where(is_crowd).select("_draw")))
     repeats = drawn.join(crowds, "_draw", "left_semi").withColumn("_serial", F.monotonically_increasing_id())
-    numbered = number_rows(checkpointed(repeats), ["_draw", "_serial"], "_number")
+    numbered = number_rows(checkpointed(repeats), ["_draw", "_metadata", "_serial"], "_number")
     redrawn = with_column(numbered, "_draw", "xxhash64(_draw, _number)").drop("_number", "_serial")
-    rows = drawn.limit(0).unionByName(drawn.join(crowds, "_draw", "left_anti")).unionByName(redrawn)
+    rows = redrawn.unionByName(drawn.join(crowds, "_draw", "left_anti"))
     return rows.drop("_bytes"), census.where(~is_crowd).union(redrawn.selectExpr("_draw", "1L", "_bytes"))
 
 
