@@ -122,7 +122,7 @@ def fit_url_model(
     The trees see at most ``max_examples`` URLs, those with the smallest hashes. The block rates of the
     ``max_suffixes`` commonest suffixes are counted over all of them. Without examples, the model blocks nothing.
     """
-    known = labelled.select("url", "blocked").dropna().distinct()
+    known = checkpointed(labelled.select("url", "blocked").dropna().distinct())
     total, blocked = known.selectExpr("count(*)", "count_if(blocked)").first()
     if not total:
         return UrlModel(literal(float("-inf")), {}, 0.0)
@@ -132,7 +132,10 @@ def fit_url_model(
     rates = dict(suffixes.orderBy(F.desc("urls"), "suffix").select("suffix", "rate").take(max_suffixes))
     untrained = UrlModel("", rates, blocked / total)
 
-    sample = checkpointed(known.orderBy(F.xxhash64(F.lit(seed), "url"), "url", "blocked").limit(max_examples))
+    # A bound on the draw lets about twice the sample through, so the task that cuts it to size gets no more.
+    drawn = with_column(known, "draw", f"xxhash64({seed}, url) / pow(2, 64) + 0.5")
+    likely = drawn.where(f"draw <= {literal(2 * (max_examples + 10) / total)}")
+    sample = checkpointed(likely.orderBy("draw", "url", "blocked").limit(max_examples))
     tasks = min(total, max_examples) // _EXAMPLES_PER_TASK + 1
     examples = with_host_and_path(sample.repartition(tasks).sortWithinPartitions("url", "blocked")).select(
         array_to_vector(F.expr(untrained.features())).alias("features"), F.expr("double(blocked) AS label")
