@@ -8,12 +8,15 @@ columns of ``documents``, and leave any others out. Every stage accepts null and
 """
 
 import argparse
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larkhouse.llm import queries
 from larkhouse.llm.exact_dedup import drop_exact_duplicates
+from larkhouse.llm.language import HAS_LETTER, UNDETERMINED
 from larkhouse.llm.mixing import mix_sources, repeating_weights
+from larkhouse.llm.packing import build_sequences, pack_pieces
 from larkhouse.llm.simhash import drop_near_duplicates
 from larkhouse.session import build_session, configure
 from larkhouse.sources.scratch import checkpointed, scratch_scope
@@ -26,9 +29,10 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: null texts, texts without a letter, and doubtful ones.
 
-    The model learns from the documents' own labels. Where not one has a label, no language is known and none stays.
+    The model learns from the documents' own labels. Without any label, every text with a letter stays.
     """
-    return queries.with_languages(_documents(spark, docs)).where(f"score >= {MIN_LANGUAGE_SCORE}").select(*COLUMNS)
+    accepted = f"IF(lang_pred = '{UNDETERMINED}', {HAS_LETTER}, score >= {MIN_LANGUAGE_SCORE})"
+    return queries.with_languages(_documents(spark, docs)).where(accepted).select(*COLUMNS)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,20 +67,32 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return what the last one wrote."""
-    docs = queries.read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
-    return docs
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str, pad_id: int = 0) -> None:
+    """Write the sequences that ``run`` lays out, with their ids, to a new folder. No scratch files stay."""
+    with scratch_scope(spark):
+        pieces = pack_pieces(queries.token_pieces(_apply(STAGES[:-1], spark, sf_dir)), queries.SEQUENCE_TOKENS)
+        build_sequences(pieces, pad_id, queries.SEQUENCE_TOKENS).write.parquet(output)
 
 
 def main() -> None:
-    """Run the pipeline from the command line, and remove its intermediate results afterwards."""
+    """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder that holds documents.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="new folder for the training sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="id that fills a sequence up")
     arguments = parser.parse_args()
-    with build_session() as spark, scratch_scope(spark):
-        run(spark, arguments.corpus).write.parquet(arguments.output)
+    with build_session() as spark:
+        write_sequences(spark, arguments.corpus, arguments.output, arguments.pad_id)
+
+
+def _apply(stages: Iterable[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs = queries.read_table(spark, sf_dir)
+    for _, stage in stages:
+        docs = checkpointed(stage(spark, docs, sf_dir))
+    return docs
 
 
 def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from larkhouse.functions.sql import exprs
 from larkhouse.llm.texts import each_text
 from larkhouse.sources.scratch import checkpointed
 
-_PARTS_TYPE = "array<struct<start: bigint, rank: int, end: bigint, kind: string, role: string, weak: boolean, scope: int>>"
+_PARTS_TYPE = "array<struct<start bigint, rank int, end bigint, kind string, role string, weak boolean, scope int>>"
 
 # A scope ends at a blank line, at a document separator of YAML and before a section header of an INI file.
 _SCOPE_END = re.compile(r"\n(?=[ \t\r]*\n|---|\[[^\[\]\n]+\][ \t\r]*\n)")

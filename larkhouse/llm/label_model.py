@@ -71,7 +71,9 @@ class LabelModel:
         return f"1 - 1 / (1 + {' * '.join(factors)})"
 
 
-def fit_label_model(rows: DataFrame, rules: Sequence[Rule], tolerance: float = 1e-6, max_passes: int = 1000) -> LabelModel:
+def fit_label_model(
+    rows: DataFrame, rules: Sequence[Rule], tolerance: float = 1e-6, max_passes: int = 1000
+) -> LabelModel:
     """Fit on the votes of all rows, until no pattern's posterior moves by ``tolerance``. No rows give the belief."""
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"from 1 to {MAX_RULES} rules keep the table of vote patterns small")

@@ -22,6 +22,7 @@ from larkhouse.operators.frames import with_column, with_fields
 from larkhouse.sources.literals import literal_rows
 
 UNDETERMINED = "und"
+HAS_LETTER = r"text RLIKE r'\p{L}'"
 
 # ISO 639-1 codes by family. A label that is not listed forms a family of its own.
 FAMILIES = {
@@ -106,7 +107,7 @@ def fit_language_model(
     those with the smallest hashes, so the model does not depend on ids or partitioning. More than ``max_languages``
     labels are an error, which bounds the model. Without any, it finds every text undetermined.
     """
-    usable = labelled.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'").selectExpr(
+    usable = labelled.where(f"lang IS NOT NULL AND {HAS_LETTER}").selectExpr(
         "string(lang) AS lang", "text", "xxhash64(text) AS hash"
     )
     sizes = dict(usable.groupBy("lang").agg(F.approx_count_distinct("hash")).take(max_languages + 1))

@@ -20,9 +20,10 @@ SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
 class Anchor(NamedTuple):
-    """A hit in a text whose A-Z are lower-cased. An item may not reach back beyond ``floor``."""
+    """A hit in ``text``, the ``original`` with A-Z lower-cased. An item may not reach back beyond ``floor``."""
 
     text: str
+    original: str
     start: int
     end: int
     floor: int
@@ -71,7 +72,7 @@ _IDENTIFIER = re.compile(r"[a-z]{0,3}[0-9][a-z0-9-]{4,22}[0-9]\b")
 _URL_ACCOUNT = re.compile(r"[^\s/?#@]++(?=@)")
 _HANDLE = re.compile(r"(?<![^\s(])@[a-z_][a-z0-9_]{2,29}(?![\w@(]|\.\w)")
 _IPV6 = re.compile(r"(?<![\w:])[0-9a-f]{0,4}(?::[0-9a-f]{0,4}){3,7}(?![\w:])")
-_HOUSE_THEN_NAME = re.compile(r"(?<![\w.,+-])[0-9]{1,5}[a-z]? (?:[^\W\d_]+ ){0,2}[^\W\d_]+\Z")
+_HOUSE_THEN_NAME = re.compile(r"(?<![\w.,+-])[0-9]{1,5}[A-Za-z]?(?: [A-Z][^\W\d_]+){1,3}\Z")
 _LONGEST_STREET_NAME = 60
 
 
@@ -156,9 +157,9 @@ def _handle(at: Anchor) -> Expansion | None:
 
 
 def _street_address(at: Anchor) -> Expansion | None:
-    if at.text[at.end : at.end + 1].isalnum():
+    if not at.original[at.start : at.end].istitle() or at.text[at.end : at.end + 1].isalnum():
         return None
-    found = _HOUSE_THEN_NAME.search(at.text, max(at.floor, at.start - _LONGEST_STREET_NAME), at.start)
+    found = _HOUSE_THEN_NAME.search(at.original, max(at.floor, at.start - _LONGEST_STREET_NAME), at.start)
     return found and Expansion(found.start(), at.end)
 
 
@@ -199,14 +200,14 @@ class Scanner:
 
     def spans(self, data: bytes) -> list[tuple[str, int, int]]:
         """Return the kind, start and end of each item, in the order of the recognisers and then by start."""
-        text = data.lower().decode(errors="replace")
+        text, original = data.lower().decode(errors="replace"), data.decode(errors="replace")
         found, used_up = [], [0] * len(self._recognisers)
         for last, (length, users) in self._automaton.iter(text):
             start = last + 1 - length
             for number in users:
                 if start < used_up[number]:
                     continue
-                if item := self._recognisers[number].expand(Anchor(text, start, last + 1, used_up[number])):
+                if item := self._recognisers[number].expand(Anchor(text, original, start, last + 1, used_up[number])):
                     used_up[number] = item.end
                     if item.valid:
                         found.append((number, item.start, item.end))

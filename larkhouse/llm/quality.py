@@ -73,10 +73,13 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     }
     record = f"struct({', '.join(f'bigint({count}) AS {name}' for name, count in counts.items())})"
     lines = rf"filter(split({TEXT}, '\n'), _line -> _line RLIKE {WORD})"
-    return with_fields(docs, F.expr(let("_words", f"regexp_extract_all({TEXT}, {WORD}, 0)", let("_lines", lines, record))))
+    words = f"regexp_extract_all({TEXT}, {WORD}, 0)"
+    return with_fields(docs, F.expr(let("_words", words, let("_lines", lines, record))))
 
 
-def with_verdicts(measured: DataFrame, model: LabelModel, threshold: float = 0.5, hopeless: str = HOPELESS) -> DataFrame:
+def with_verdicts(
+    measured: DataFrame, model: LabelModel, threshold: float = 0.5, hopeless: str = HOPELESS
+) -> DataFrame:
     """Add to rows with text statistics the posterior ``quality``, ``base_failed`` (if ``hopeless``) and ``kept``."""
     scored = with_columns(measured, quality=model.posterior_sql(), base_failed=hopeless)
     return with_column(scored, "kept", f"NOT base_failed AND quality >= {threshold}")

@@ -67,15 +67,16 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return packing_layout(read_table(spark, folder))
 
 
-def packing_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Tokenize and pack documents, with a checksum in place of each piece's ids.
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """Tokenize and pack documents, with a checksum in place of each piece's ids."""
+    digests = token_pieces(docs).selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return pack_pieces(digests, SEQUENCE_TOKENS)
+
 
-    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
-    """
+def token_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Cut documents into pieces of ids. The folder defaults to the environment variable ``TOKENIZER_DIR``."""
     tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokenize(docs, tokenizer, END_ID, SEQUENCE_TOKENS)
-    digests = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
-    return pack_pieces(digests, SEQUENCE_TOKENS)
+    return tokenize(docs, tokenizer, END_ID, SEQUENCE_TOKENS)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,6 +131,12 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+EXACT_DUPLICATES_SQL = f"""
+SELECT doc_id, max(doc_id) OVER equal_texts AS keep_id, count(*) OVER equal_texts AS group_size,
+       doc_id = keep_id AS kept, sha256(folded) AS text_sha256
+FROM (SELECT doc_id, {lower_ascii(TEXT)} AS folded FROM documents) WINDOW equal_texts AS (PARTITION BY folded)"""
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its SimHash fingerprint in hex, and the smallest id in its group of near copies."""
     found = find_near_duplicates(read_table(spark, folder), SHINGLE_WORDS, MAX_BIT_DISTANCE)
@@ -144,4 +151,5 @@ def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
 
     counts = (f"bigint(size(filter(spans, span -> span.kind = {literal(kind)}))) AS n_{kind}" for kind in base_kinds)
     base = f"filter(spans, span -> {is_in('span.kind', base_kinds)})"
-    return found.selectExpr("doc_id", *counts, f"sha2({listed(base)}, 256) AS base_sha256", f"{listed('spans')} AS spans")
+    digest = f"sha2({listed(base)}, 256) AS base_sha256"
+    return found.selectExpr("doc_id", *counts, digest, f"{listed('spans')} AS spans")
