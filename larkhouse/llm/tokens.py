@@ -1,13 +1,15 @@
 """Turning documents into pieces of token ids."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import batched, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from larkhouse.llm.texts import TEXT_BYTES, blocks
+from larkhouse.llm.texts import TEXT_BYTES
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
@@ -15,51 +17,68 @@ ID_BYTES = 4
 
 # A word of its own between the words of one call to the tokenizer, at whose id the result is cut apart again.
 _DIVIDER = b"\x01"
+_WORDS_PER_CALL = 200
 _REMEMBERED_WORDS = 650_000
+_LONGEST_REMEMBERED = 32
+# Latin or Cyrillic letters, and the punctuation that ends a clause. İ is left out: it folds to i and a mark.
+_STEM_AND_ENDING = "^(?P<stem>[A-Za-zÀ-ÖØ-öø-įı-ȿЀ-ѿ]+)(?P<ending>[.,;:!?]*)$"
 
 
 class Encoder:
     """Gives the ids that a tokenizer gives without added special tokens, as packed bytes.
 
-    A tokenizer that drops white space encodes each word by itself. Its words' ids are remembered in ``known``, up to
-    a fixed number, so that most words of a corpus cost one lookup. Any other tokenizer is given whole texts.
+    A tokenizer that drops white space, ignores case and splits punctuation off encodes every stem by itself. So each
+    distinct stem of a batch is encoded once, and remembered in ``known`` up to a fixed number. Any other tokenizer is
+    given whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes]) -> None:
-        self._tokenizer, self._known = tokenizer, known
+        self._tokenizer, self._merge, self._known = tokenizer, tokenizer.model.tokenize, known
         self._divider = self._ids(_DIVIDER)
-        probe = " One,  twö\n\t3 it's ".encode() + _DIVIDER + b" -\r\n"
-        one_by_one = b"".join(self._ids(word).tobytes() for word in probe.split())
-        self._by_word = len(self._divider) == 1 and one_by_one == self._ids(probe).tobytes()
-
-    def encode(self, text: bytes) -> bytes:
-        """Return the ids of a whole text."""
-        return b"".join(map(self._encode_block, blocks(text))) if self._by_word else self._ids(text).tobytes()
+        probe, in_parts = " McCafé?!  And,\n\t3 it's \x01 Дом.\r\n", "mccafé ?! and , 3 it's \x01 Дом ."
+        one_by_one = b"".join(self._plain_ids(part) or self._ids(part).tobytes() for part in in_parts.encode().split())
+        self._by_stem = len(self._divider) == 1 and one_by_one == self._ids(probe.encode()).tobytes()
+
+    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
+        """Return the ids of each whole text."""
+        if not self._by_stem:
+            return [self._ids(text).tobytes() for text in texts.to_pylist()]
+        split = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
+        words = split.flatten().dictionary_encode()
+        stems, endings = pc.extract_regex(words.dictionary, _STEM_AND_ENDING).flatten()
+        parts = pc.coalesce(pc.ascii_lower(stems), words.dictionary), endings.fill_null("")
+        ids = pc.binary_join_element_wise(*map(self._look_up, parts), b"").take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
     def _ids(self, text: bytes) -> np.ndarray:
         (encoded,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return np.array(encoded.ids, ID_TYPE)
 
-    def _encode_block(self, block: bytes) -> bytes:
-        words = block.split()
-        encoded = list(map(self._known.get, words))
-        places = [at for at, ids in enumerate(encoded) if ids is None]
-        if places:
-            new = self._encode_words(list({words[at] for at in places}))
-            for at in places:
-                encoded[at] = new[words[at]]
-            if len(self._known) < _REMEMBERED_WORDS:
-                self._known.update((word, ids) for word, ids in new.items() if len(word) <= 32)
-        return b"".join(encoded)
-
-    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+    def _plain_ids(self, part: bytes) -> bytes | None:
+        """ASCII letters in lower case need neither normalising nor splitting, which cost more than the merges."""
+        if not part.isalpha():
+            return None
+        return b"".join([token.id.to_bytes(ID_BYTES, "little") for token in self._merge(part.decode())])
+
+    def _look_up(self, parts: pa.StringArray) -> pa.BinaryArray:
+        parts = parts.cast(pa.binary()).dictionary_encode()
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(list(map(self._known.get, distinct)), pa.binary())
+        unknown = parts.dictionary.filter(ids.is_null()).to_numpy(zero_copy_only=False).tolist()
+        new = dict(zip(unknown, map(self._plain_ids, unknown), strict=True))
+        for others in batched([part for part, own in new.items() if own is None], _WORDS_PER_CALL):
+            new.update(zip(others, self._encode_each(others), strict=True))
+        short = (item for item in new.items() if len(item[0]) <= _LONGEST_REMEMBERED)
+        self._known.update(islice(short, _REMEMBERED_WORDS - len(self._known)))
+        return pc.replace_with_mask(ids, ids.is_null(), pa.array(list(new.values()), pa.binary())).take(parts.indices)
+
+    def _encode_each(self, words: Sequence[bytes]) -> list[bytes]:
         ids = self._ids((b" " + _DIVIDER + b" ").join(words))
         ends = (np.flatnonzero(ids == self._divider[0]) * ID_BYTES).tolist()
         if len(ends) != len(words) - 1:
-            return {word: self._ids(word).tobytes() for word in words}
+            return [self._ids(word).tobytes() for word in words]
         packed = ids.tobytes()
-        bounds = zip(words, [-ID_BYTES, *ends], [*ends, len(packed)], strict=True)
-        return {word: packed[before + ID_BYTES : end] for word, before, end in bounds}
+        return [packed[before + ID_BYTES : end] for before, end in pairwise([-ID_BYTES, *ends, len(packed)])]
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int = 2048) -> DataFrame:
@@ -79,7 +98,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(*shared.value)
         for batch in batches:
-            encoded = [encoder.encode(text) + ending for text in batch["text"].to_pylist()]
+            encoded = [ids + ending for ids in encoder.encode(batch["text"])]
             cuts = [(row, at) for row, ids in enumerate(encoded) for at in range(0, len(ids), step)]
             pieces = {
                 "doc_id": batch["doc_id"].take(pa.array([row for row, _ in cuts], pa.int64())),

@@ -5,7 +5,9 @@ import random
 import struct
 import zlib
 from collections import Counter, defaultdict
+from itertools import batched
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -48,8 +50,9 @@ def test_remembered_words_give_the_tokenizer_s_own_ids(name):
     encoder = Encoder(tokenizer, {})
     pieces = [" ", " ", "\n", "\x0b", "\x1c", "\x85", " ", "́", "\x01", "e", "ΟΣ", "İ", "'s", "'", "42", "!?"]
     pieces += ["Lark", "É", "×", "Ж", ".", ",", "😀", "<|endoftext|>"]
-    for text in [*random_texts(pieces, 5000, 12), *(f"J{chr(code)}." for code in range(0x800))]:
-        assert encoder.encode(text.encode()) == packed(tokenizer.encode(text, add_special_tokens=False).ids), text
+    for texts in batched([*random_texts(pieces, 5000, 12), *(f"J{chr(code)}." for code in range(0x800))], 7):
+        expected = [packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+        assert encoder.encode(pa.array(texts, pa.binary())) == expected, texts
 
 
 @pytest.mark.parametrize("seed", range(20))
