@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from larkhouse.errors import VerificationFailure
 from larkhouse.functions.sql import exprs
-from larkhouse.operators.dedupe import dedupe_by_key
+from larkhouse.operators.dedupe import dedupe_by_key, ordered_fields
 from larkhouse.operators.frames import stack, with_columns
 from larkhouse.operators.lookups import broadcast_if_small, with_group_values
 from larkhouse.operators.merge import DELETE, INSERT, UPDATE
@@ -23,7 +23,8 @@ CHANGES = declare(
     declare(device_id=BIGINT, upload_id=BIGINT, previous_upload_id=BIGINT, change_type=STRING), DEVICE_DETECTIONS
 )
 
-_VALUES = f"struct({', '.join(name for name in DEVICE_DETECTIONS.names if name != 'id')})"
+_COMPARED = [name for name in DEVICE_DETECTIONS.names if name != "id"]
+_VALUES = f"struct({', '.join(ordered_fields(_COMPARED))})"
 
 
 def export_changes(uploads: DataFrame, folder: str) -> DataFrame:
@@ -38,8 +39,7 @@ def export_changes(uploads: DataFrame, folder: str) -> DataFrame:
     last_applied = Table(spark, f"{folder}/last_applied", VERDICTS)
     with scratch_scope(spark):
         before, uploads = last_applied.read(), of_dataset(uploads, DETECTIONS).drop("dataset")
-        unseen = _after(uploads.select("device_id", "upload_id"), before)
-        applied = checkpointed(_chained(judge_uploads(pick(uploads, checkpointed(unseen)), before), before))
+        applied = checkpointed(_chained(judge_uploads(_unseen(uploads, before), before), before))
         earlier = exported.read().join(broadcast_if_small(applied.select("device_id")), "device_id", "left_semi")
         # A run that was stopped between its two commits has exported some of these files already.
         changes = checkpointed(_after(_changes(pick(uploads, applied), applied, earlier), earlier))
@@ -53,6 +53,16 @@ def export_changes(uploads: DataFrame, folder: str) -> DataFrame:
     return exported.read()
 
 
+def _unseen(uploads: DataFrame, last_applied: DataFrame) -> DataFrame:
+    """Return the files after their device's last applied one. Only the few below the fleet's last need listing."""
+    (last,) = last_applied.selectExpr("max(upload_id)").first()
+    if last is None:
+        return uploads
+    older = uploads.where(f"upload_id <= {last}")
+    stragglers = checkpointed(_after(older.select("device_id", "upload_id"), last_applied))
+    return uploads.where(f"upload_id > {last}").unionByName(pick(older, stragglers))
+
+
 def _after(rows: DataFrame, done: DataFrame) -> DataFrame:
     """Keep the rows whose upload is later than all of their device's in ``done``."""
     reached = done.groupBy("device_id").agg(*exprs("max(upload_id) AS reached"))
@@ -88,4 +98,4 @@ def _changes(files: DataFrame, applied: DataFrame, earlier: DataFrame) -> DataFr
     pairs = stack([versions.where("upload_id IS NOT NULL"), known.toDF(*keys, "old")]).groupBy(*keys)
     differing = pairs.agg(*exprs("min(new) AS new", "min(old) AS old")).where("NOT old <=> new")
     change_type = f"IF(old IS NULL, '{INSERT}', IF(new IS NULL, '{DELETE}', '{UPDATE}')) AS change_type"
-    return differing.selectExpr(*keys, change_type, "inline(array(coalesce(new, old)))")
+    return differing.selectExpr(*keys, change_type, *(f"coalesce(new, old).{name} AS {name}" for name in _COMPARED))
