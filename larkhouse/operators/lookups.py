@@ -29,8 +29,13 @@ def is_small(rows: DataFrame) -> bool:
 
 def reads_little(rows: DataFrame) -> bool:
     """Tell whether all the files that some rows are computed from are together within the broadcast limit."""
+    return input_bytes(rows) <= BROADCAST_LIMIT_BYTES
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """Return the size of all the files that some rows are computed from."""
     scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(_bytes(scans.apply(at)) for at in range(scans.size())) <= BROADCAST_LIMIT_BYTES
+    return sum(_bytes(scans.apply(at)) for at in range(scans.size()))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
