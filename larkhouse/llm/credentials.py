@@ -117,7 +117,8 @@ def find_secrets(docs: DataFrame, reach: int = 300, rules: Sequence[PartRule] =
     All strong parts are findings. A weak secret is one if an identifier or an endpoint lies in its scope with at most
     ``reach`` characters between them; a weak identifier or endpoint is one if a secret does. Spans count code points,
     exclude their end, and are ordered by start and then by rule. A null or empty text has none. Parts link only
-    within their own row, even where ids are null or repeated. Other columns are ignored.
+    within their own row, even where ids are null or repeated. A long text is searched whole, an empty table gives no
+    rows, and other columns are ignored whatever their names.
     """
     listed = docs.select("doc_id", each_text(partial(list_parts, rules=rules), _PARTS_TYPE).alias("parts"))
     listed = checkpointed(listed.withColumn("serial", F.monotonically_increasing_id()))

@@ -135,7 +135,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, ``family`` and a ``score`` from 0 to 1, from the text alone and without a shuffle.
 
     A text that is null or has no letter is ``und``, with no family and score 0. An exact tie goes to the class whose
-    first language sorts first. Repeated rows get equal answers.
+    first language sorts first. Repeated rows get equal answers, whatever their ids. A long text counts whole, an
+    empty table stays empty, and an input column that is named like a result is replaced.
     """
     return with_fields(docs, each_text(model.predict, "struct<lang_pred: string, family: string, score: double>"))
 

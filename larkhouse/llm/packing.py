@@ -61,7 +61,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
 
     Pieces need ``doc_id``, ``start`` and a ``length`` from 1 to ``max_tokens``; any other length is an error. Further
     columns travel along. Pieces of one length are placed in order of id, nulls first, and start. A repeated piece
-    gets a place for each repeat.
+    gets a place for each repeat. No pieces give no rows, and a column that is named like a result is replaced.
     """
     pieces = pieces.drop("sequence_id", "offset", *(name for name in pieces.columns if name.startswith("_")))
     stored = checkpointed(pieces.withColumn("_serial", F.monotonically_increasing_id()))

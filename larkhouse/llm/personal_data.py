@@ -227,7 +227,8 @@ def find_personal_data(docs: DataFrame, recognisers: Sequence[Recogniser] = RECO
     """Add ``spans``: the ``kind``, ``start`` and ``end`` of each item, in code points with the end excluded.
 
     Spans of one kind are leftmost and never overlap; spans of different kinds may. A null or empty text has none.
-    Each row is scanned where it is read, without a shuffle, so repeated rows get equal spans.
+    Each row is scanned whole where it is read, whatever its id and length, so repeated rows get equal spans and an
+    empty table stays empty. An input column ``spans`` is replaced.
     """
     return docs.withColumn("spans", each_text(Scanner(recognisers).spans, SPANS_TYPE))
 

@@ -90,8 +90,9 @@ def judge_quality(
 ) -> DataFrame:
     """Return each row's ``doc_id``, statistics and verdict, by a model that is fitted on the votes of all rows.
 
-    The texts are read once and never shuffled. A quality equal to the threshold is kept. A null or empty text has no
-    words, and so fails. Each repeat of a row votes, and gets the same verdict. Other columns are ignored.
+    The texts are read once, whole, and never shuffled. A quality equal to the threshold is kept. A null or empty text
+    has no words, and so fails. Each repeat of a row votes, and gets the same verdict; a null id is passed on. An empty
+    table gives no rows, and other columns are ignored whatever their names.
     """
     measured = checkpointed(with_text_statistics(docs.select("doc_id", "text")).drop("text"))
     return with_verdicts(measured, fit_label_model(measured, rules), threshold, hopeless)

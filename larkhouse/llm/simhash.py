@@ -43,7 +43,7 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     Returns per row ``doc_id``, ``fingerprint``, ``component_id`` (its group's smallest id), ``kept`` and ``row_key``.
     A-Z are lower-cased. A text shorter than a shingle is one shingle, and a null or wordless text has fingerprint 0.
     Exactly one row of a group is kept, even if its smallest id comes twice. A null id comes after all others.
-    Other columns are ignored.
+    A long text counts whole, an empty table gives no rows, and other columns are ignored whatever their names.
     """
     fingerprint = each_text(partial(simhash, shingle_words=shingle_words), "bigint").alias("fingerprint")
     member = "struct(row_key.doc_id IS NULL AS unnamed, row_key, monotonically_increasing_id() AS serial) AS member"

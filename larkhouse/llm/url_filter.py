@@ -151,7 +151,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, thre
 
     The longest rule decides, and of equally long ones the first. Without one, a URL is blocked if its probability is
     over the threshold. A null URL counts as empty, and is judged by the model like any other. Rows are judged one by
-    one, whatever their ids, so repeated rows get equal verdicts.
+    one, whatever their ids and lengths, so repeated rows get equal verdicts and an empty table stays empty. An input
+    column that is named like a result is replaced.
     """
     cases = [
         f"WHEN endswith('.' || host, {literal('.' + rule.host)}) AND startswith(path, {literal(rule.path)}) "
