@@ -118,8 +118,8 @@ def find_exact_duplicates(
     if not disputed.isEmpty():
         told_apart = join_salted(rows, checkpointed(_variants(chunks, disputed)), "row_key", "_serial")
         grouped = _with_groups(with_column(told_apart, "_group", "struct(fingerprint, _variant)"))
-    result = with_columns(grouped, doc_id="row_key.doc_id", keep_id="_best.row_key.doc_id", kept="_best._serial = _serial")
-    return result.select(*_RESULT, *map(quote, carry))
+    verdict = {"doc_id": "row_key.doc_id", "keep_id": "_best.row_key.doc_id", "kept": "_best._serial = _serial"}
+    return with_columns(grouped, **verdict).select(*_RESULT, *map(quote, carry))
 
 
 def drop_exact_duplicates(docs: DataFrame, how: Fingerprinting = Fingerprinting()) -> DataFrame:

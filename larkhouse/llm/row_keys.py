@@ -37,6 +37,7 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
     Repeats are thinned out before the one shuffle of the texts, which the window and the join share.
     """
-    keyed = with_column(docs, "_row", ROW_KEY)
+    # A key that differed even in nullability would be cast for the join, and the texts be shuffled again for that.
+    keyed = docs.withColumn("_row", F.expr(ROW_KEY).cast(keys.schema["row_key"].dataType))
     ranked = with_column(keyed, "_place", f"row_number() OVER (PARTITION BY _row ORDER BY {metadata(docs)})")
     return ranked.where("_place = 1").join(keys.selectExpr("row_key AS _row"), "_row").drop("_row", "_place")

@@ -1,5 +1,6 @@
 """Exact deduplication, against grouping the texts themselves."""
 
+import re
 from collections import defaultdict
 
 import duckdb
@@ -57,6 +58,11 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert rows_of(drop_exact_duplicates(frame(spark, rows * 2))) == [rows[2], rows[4]]
 
 
+def test_dropping_shuffles_the_texts_once(spark, sample, as_if_large, capsys):
+    drop_exact_duplicates(spark.read.parquet(f"{sample}/documents.parquet")).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*text#", capsys.readouterr().out)) == 1
+
+
 def test_the_report_on_the_sample_matches_its_sql(spark, sample):
     with duckdb.connect() as db:
         db.read_parquet(f"{sample}/documents.parquet").create("documents")
