@@ -22,6 +22,7 @@ from larkhouse.llm.texts import TEXT, TEXT_BYTES, lower_ascii
 from larkhouse.llm.tokens import tokenize
 from larkhouse.llm.url_filter import UrlRule, fit_url_model, judge_urls, label_by_host_words
 from larkhouse.operators.frames import with_column
+from larkhouse.operators.lookups import input_bytes
 from larkhouse.session import configure
 from larkhouse.sources.scratch import new_folder
 
@@ -44,10 +45,17 @@ URL_RULES = (
 # A quarter of the documents is never learned from, so that accuracy can be measured on it. A null id is learned from.
 HELD_OUT = "crc32(CAST(string(doc_id) AS BINARY)) % 4 <=> 2"
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    """Set the session up and open a table of a corpus folder."""
-    return configure(spark).read.parquet(f"{folder}/{name}.parquet")
+    """Set the session up and open a table of a corpus folder.
+
+    A lone file of less than one row group's size would keep a single task busy, so its rows are dealt out first.
+    """
+    rows = configure(spark).read.parquet(f"{folder}/{name}.parquet")
+    is_one_split = input_bytes(rows) < _ROW_GROUP_BYTES and len(rows.inputFiles()) == 1
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_one_split else rows
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
