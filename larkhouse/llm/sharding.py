@@ -23,8 +23,6 @@ from larkhouse.sources.scratch import checkpointed
 
 # Bytes that a row is taken to need beside its text.
 _ROW_OVERHEAD = 256
-# Even a small corpus is spread over this many buckets, so that many tasks share the second pass.
-_MIN_BUCKETS = 32
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 42, bucket_bytes: int = 16 << 20) -> DataFrame:
@@ -47,8 +45,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42, bucket_byt
     docs = docs.drop("shard", "slot", *(name for name in docs.columns if name.startswith("_")))
     drawn, census = _with_draws(docs, seed, bucket_bytes)
     total, size = census.agg(*exprs("coalesce(sum(_rows), 0)", "coalesce(sum(_bytes), 0)")).first()
-    buckets = max(_MIN_BUCKETS, math.ceil(size / bucket_bytes))
-    bucket = f"pmod(_draw, {buckets})"
+    buckets = max(1, math.ceil(size / bucket_bytes))
+    bucket = f"int(pmod(_draw, {buckets}))"
     starts = np.array([total * shard // shards for shard in range(shards)])
 
     def permute(rows: pa.Table, before: pa.Table) -> pa.Table:
@@ -61,8 +59,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42, bucket_byt
         shuffled = rows.drop_columns(["_draw", "_metadata", "_bucket"]).take(order)
         return shuffled.append_column("slot", [positions - starts[shard]]).append_column("shard", [np.int32(shard)])
 
-    scattered = with_column(drawn, "_bucket", bucket).groupBy("_bucket")
-    offsets = _rows_before(with_column(census, "_bucket", bucket), buckets).groupBy("_bucket")
+    # Each bucket gets a task of its own, so the size of a task does not depend on the session's shuffle setting.
+    sides = with_column(drawn, "_bucket", bucket), _rows_before(with_column(census, "_bucket", bucket), buckets)
+    scattered, offsets = (rows.repartitionById(buckets, "_bucket").groupBy("_bucket") for rows in sides)
     schema = with_columns(docs, slot="0L", shard="0").schema.toNullable()
     return scattered.cogroup(offsets).applyInArrow(permute, schema)
 
