@@ -106,7 +106,8 @@ def find_exact_duplicates(
 
     Returns per row ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``fingerprint``, ``row_key`` and the columns
     named in ``carry``. Null and empty texts are equal. A null id is the smallest. Exactly one row of a group is kept,
-    even if its largest id comes twice. Texts whose fingerprints collide stay apart.
+    even if its largest id comes twice. Texts whose fingerprints collide stay apart, however long they are. An empty
+    table gives no rows. Other columns are ignored, as is one to carry that is named like a result.
     """
     carry = [name for name in carry if name.lower() not in _RESULT and not name.startswith("_")]
     rows = fingerprint_texts(docs, how, carry)

@@ -57,8 +57,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     weight gets nothing. What a source cannot supply is shared among the others by weight. A source's copies miss its
     target by at most the tolerance and half a document. A null or wordless text has size 0 and gets only whole copies.
 
-    Draws are hashes of id and text, so reruns agree on any partitioning, and repeats of a row are drawn together.
-    Only a few numbers per document are shuffled; the texts are read twice and stay where they are.
+    Draws are hashes of id and text, so reruns agree on any partitioning. Repeats of a row tie, and are taken or left
+    together like one long document. Null ids are allowed, an empty table gives no rows, and a column that is named like
+    a result is replaced. The texts are read twice, whole, and shuffled only if the sources are too many to broadcast.
     """
     draw = f"(shiftrightunsigned(xxhash64({recipe.seed}, doc_id, text), 12) + 0.5D) / {1 << 52} AS _draw"
     measured = with_fields(docs, F.expr(f"struct({_SOURCE}, bigint(regexp_count({TEXT}, {WORD})) AS size, {draw})"))
@@ -133,8 +134,9 @@ def _with_cutoffs(sources: DataFrame, sizes: DataFrame, recipe: Recipe) -> DataF
     ends = checkpointed(ends.groupBy("_source").agg(F.collect_list("last").alias("ends")))
 
     contenders = _per_source(ranked, ends).selectExpr("*", "explode(filter(ends, last -> last.cell = cell)) AS last")
-    amount = "IF(last.goal = 'size', 1, size)"
-    overshoots = f"sum({amount}) OVER (PARTITION BY _source, last.goal ORDER BY _rank) - {amount} / 2 > last.room"
+    amount = F.expr("sum(IF(last.goal = 'size', 1, size)) AS amount")
+    contenders = contenders.groupBy("_source", "_cells", "cell", "last", "_rank").agg(amount)
+    overshoots = "sum(amount) OVER (PARTITION BY _source, last.goal ORDER BY _rank) - amount / 2 > last.room"
     bounded = with_column(contenders, "cutoff", f"IF({overshoots}, _rank, (cell + 1) / _cells)")
     size, least, most = (f"min(IF(last.goal = '{goal}', cutoff, 1))" for goal in ("size", "least", "most"))
     cutoffs = bounded.groupBy("_source").agg(F.expr(f"greatest({least}, least({size}, {most})) AS _cutoff"))

@@ -41,6 +41,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42, bucket_byt
     The shards' row counts are at most one apart. The order depends on the rows and the arguments alone, not on how
     the input is partitioned, so a retried task writes what the lost one wrote. Rows with nulls, equal texts and
     repeated rows are placed like any other. A task holds about ``bucket_bytes`` of text, or one longer row.
+    With fewer rows than shards, some shards stay empty. Input columns ``shard`` and ``slot`` are replaced.
     """
     docs = docs.drop("shard", "slot", *(name for name in docs.columns if name.startswith("_")))
     drawn, census = _with_draws(docs, seed, bucket_bytes)

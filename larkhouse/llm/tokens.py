@@ -85,8 +85,9 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int
     """Encode each document, add ``end_id``, and cut the ids into pieces of ``max_tokens`` and one shorter rest.
 
     Returns per piece ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens`` and ``ids``.
-    A null or empty text is one piece of just the end id. Each repeat of a row gives its own pieces, and other columns
-    are ignored. The file, in the format of the tokenizers library, is read where the job is submitted.
+    A null or empty text is one piece of just the end id. Each repeat of a row gives its own pieces, also under a null
+    id. An empty table gives no rows, and other columns are ignored whatever their names. The file, in the format of
+    the tokenizers library, is read where the job is submitted.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
