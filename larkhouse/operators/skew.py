@@ -32,7 +32,7 @@ def crowded_groups(tables: Sequence[DataFrame], group: str, dealt_out: str = "tr
     largest = counted.where(f"_samples >= {_SAMPLES_PER_CROWD}").orderBy(F.desc("_samples")).drop("_samples")
     # Every use must see the same list, so it is fetched once and not left as a plan that samples again.
     crowds = largest.take(_MAX_CROWDS)
-    return F.broadcast(literal_rows(rows.sparkSession, crowds, largest.schema)) if crowds else None
+    return F.broadcast(literal_rows(largest.sparkSession, crowds, largest.schema)) if crowds else None
 
 
 def deal_out(rows: DataFrame, crowds: DataFrame, group: str) -> DataFrame:
