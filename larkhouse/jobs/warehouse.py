@@ -32,7 +32,7 @@ class StoredModels(Models):
         """Stored rows come period by period."""
         return False
 
-    def reaching(self, cutoffs: DataFrame) -> Models:
+    def opened_for(self, cutoffs: DataFrame) -> Models:
         """Open only the partitions that hold some device's lookback. A new or silent device adds just its own."""
 
         def recent(name: str) -> DataFrame:

@@ -12,10 +12,11 @@ from larkhouse.functions.measurements import clamp, in_tiers
 from larkhouse.functions.sql import literal, naive_utc
 from larkhouse.functions.times import DAY, epoch_near_dates, epoch_on_local_dates, iso_near_dates
 from larkhouse.operators.frames import naive_times
-from larkhouse.operators.lookups import reads_little
+from larkhouse.operators.lookups import reads_little, with_group_values
 from larkhouse.plans import gold, staging
 from larkhouse.plans.names import SpeciesNames
 from larkhouse.rules import DEFAULT_RULES, Rules
+from larkhouse.schemas import DEVICE
 
 EVENT_TABLES = ("detections", "raw_telemetry")
 LOOKUP_TABLES = ("species_labels", "taxonomy", "species_common_names")
@@ -125,7 +126,23 @@ class Models:
         return self._where(detections=in_tiers("confidence", tiers, self.rules.high_score, self.rules.medium_score))
 
     def reaching(self, cutoffs: DataFrame) -> "Models":
-        """Keep at least the rows that each device needs from its local ``cutoff`` on; all of a device without one."""
+        """Keep at least the rows that each device needs from its local ``cutoff`` on; all of a device without one.
+
+        The raw columns decide, so the other rows' times are never parsed.
+        """
+        opened = self.opened_for(cutoffs).bronze
+
+        def recent(name: str, raw_time: str, as_raw: str) -> DataFrame:
+            bound = as_raw.format(f"cutoff - {literal(self.slack[name])}")
+            marked = with_group_values(opened[name], cutoffs.selectExpr("device_id", f"{bound} AS _from"), DEVICE)
+            return marked.where(f"_from IS NULL OR {raw_time} >= _from").drop("_from")
+
+        detections = recent("detections", "detected_at", "unix_seconds(timestamp({}))")
+        readings = recent("raw_telemetry", "ltrim(recorded_at)", "string(to_date({}))")
+        return Models(ChainMap({"detections": detections, "raw_telemetry": readings}, self.bronze), self.rules)
+
+    def opened_for(self, cutoffs: DataFrame) -> "Models":
+        """Bound the scans by the earliest cutoff. New devices pass by their ids, so they don't lower that bound."""
         devices = self.bronze["detections"].select("device_id").distinct().join(cutoffs, "device_id", "left")
         new_device = "IF(cutoff IS NULL, device_id, NULL)"
         earliest = clamp("to_date(min(cutoff))", date.min, date.max)
