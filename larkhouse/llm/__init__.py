@@ -5,8 +5,8 @@ They take DataFrames with the columns ``doc_id`` and ``text``, and these rules h
 - A null text counts as empty. Texts are read whole, however long they are.
 - ``doc_id`` may be null or repeated. Every input row is a document of its own.
 - A table without rows gives a result without rows.
-- A result column takes the place of an input column of its name. Names that start with an underscore are working
-  names, and an input column that has one may be left out of the result.
+- A result column takes the place of an input column of its name. An operator that returns its input rows keeps all
+  their other columns, whatever they are called.
 """
 
 import sys

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from larkhouse.functions.sql import exprs, quote
 from larkhouse.llm.row_keys import ROW_KEY, fetch_texts, keep_rows
 from larkhouse.llm.texts import TEXT_BYTES
+from larkhouse.llm.working_names import alias, restored, set_aside
 from larkhouse.operators.frames import with_column, with_columns
 from larkhouse.operators.skew import join_salted
 from larkhouse.sources.scratch import checkpointed
@@ -109,8 +110,8 @@ def find_exact_duplicates(
     even if its largest id comes twice. Texts whose fingerprints collide stay apart, however long they are. An empty
     table gives no rows. Other columns are ignored, as is one to carry that is named like a result.
     """
-    carry = [name for name in carry if name.lower() not in _RESULT and not name.startswith("_")]
-    rows = fingerprint_texts(docs, how, carry)
+    carry = [alias(name) for name in carry if name.lower() not in _RESULT]
+    rows = fingerprint_texts(set_aside(docs), how, carry)
     grouped = _with_groups(with_column(rows, "_group", "fingerprint"))
     candidates = checkpointed(grouped.where("group_size > 1").select("row_key", "fingerprint").distinct())
     texts = with_column(fetch_texts(docs, candidates), "_bytes", TEXT_BYTES)
@@ -120,7 +121,7 @@ def find_exact_duplicates(
         told_apart = join_salted(rows, checkpointed(_variants(chunks, disputed)), "row_key", "_serial")
         grouped = _with_groups(with_column(told_apart, "_group", "struct(fingerprint, _variant)"))
     verdict = {"doc_id": "row_key.doc_id", "keep_id": "_best.row_key.doc_id", "kept": "_best._serial = _serial"}
-    return with_columns(grouped, **verdict).select(*_RESULT, *map(quote, carry))
+    return restored(with_columns(grouped, **verdict).select(*_RESULT, *map(quote, carry)))
 
 
 def drop_exact_duplicates(docs: DataFrame, how: Fingerprinting = Fingerprinting()) -> DataFrame:

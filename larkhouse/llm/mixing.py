@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from larkhouse.functions.sql import exprs, literal
 from larkhouse.llm.texts import TEXT, WORD
+from larkhouse.llm.working_names import restored, set_aside
 from larkhouse.operators.frames import with_column, with_columns, with_fields
 from larkhouse.operators.lookups import is_small
 from larkhouse.operators.ranking import number_rows
@@ -61,13 +62,14 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     together like one long document. Null ids are allowed, an empty table gives no rows, and a column that is named like
     a result is replaced. The texts are read twice, whole, and shuffled only if the sources are too many to broadcast.
     """
+    docs = set_aside(docs)
     draw = f"(shiftrightunsigned(xxhash64({recipe.seed}, doc_id, text), 12) + 0.5D) / {1 << 52} AS _draw"
     measured = with_fields(docs, F.expr(f"struct({_SOURCE}, bigint(regexp_count({TEXT}, {WORD})) AS size, {draw})"))
     sizes = checkpointed(measured.select("_source", "size", "_draw"))
     sources = _with_cutoffs(_with_scales(_targets(sizes, weights, recipe), sizes, recipe), sizes, recipe)
     ranked = _ranked(measured, sources, recipe)
     planned = with_column(ranked, "copies", "int(_whole) + int(_chance >= 1 OR _rank < coalesce(_cutoff, 1))")
-    return planned.drop(*(name for name in planned.columns if name.startswith("_")))
+    return restored(planned.drop(*(name for name in planned.columns if name.startswith("_"))))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:

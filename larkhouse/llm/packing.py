@@ -13,7 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larkhouse.functions.sql import quote
 from larkhouse.llm.tokens import ID_BYTES
+from larkhouse.llm.working_names import restored, set_aside
 from larkhouse.operators.ranking import number_rows
 from larkhouse.sources.literals import literal_rows
 from larkhouse.sources.scratch import checkpointed
@@ -63,7 +65,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
     columns travel along. Pieces of one length are placed in order of id, nulls first, and start. A repeated piece
     gets a place for each repeat. No pieces give no rows, and a column that is named like a result is replaced.
     """
-    pieces = pieces.drop("sequence_id", "offset", *(name for name in pieces.columns if name.startswith("_")))
+    pieces = set_aside(pieces.drop("sequence_id", "offset"))
     stored = checkpointed(pieces.withColumn("_serial", F.monotonically_increasing_id()))
     length = F.expr(f"IF(length BETWEEN 1 AND {max_tokens}, length, NULL)")
     histogram = dict(stored.groupBy(length).count().collect())
@@ -73,11 +75,9 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
     places = F.broadcast(literal_rows(pieces.sparkSession, _places(plan_patterns(histogram, max_tokens)), _PLACES))
     ranked = number_rows(stored, [F.desc("length"), "doc_id", "start", "_serial"], "_rank")
     placed = ranked.join(places, "length").where("_rank >= _from AND _rank < _to")
-    return placed.select(
-        *(ranked[f"`{name}`"] for name in pieces.columns),
-        F.expr("_sequence + (_rank - _from) DIV _repeats AS sequence_id"),
-        F.expr("_offset + (_rank - _from) % _repeats * length AS offset"),
-    )
+    sequence = "_sequence + (_rank - _from) DIV _repeats AS sequence_id"
+    offset = "_offset + (_rank - _from) % _repeats * length AS offset"
+    return restored(placed.selectExpr(*map(quote, pieces.columns), sequence, offset))
 
 
 def build_sequences(packed: DataFrame, pad_id: int, max_tokens: int = 2048) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larkhouse.functions.sql import quote
+from larkhouse.llm.working_names import restored, set_aside
 from larkhouse.operators.frames import with_column
 
 # Rows share this key if they have the same id, or none, and the same text. Null fields of a struct join as equal.
@@ -37,7 +38,9 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
     Repeats are thinned out before the one shuffle of the texts, which the window and the join share.
     """
+    docs = set_aside(docs)
     # A key that differed even in nullability would be cast for the join, and the texts be shuffled again for that.
     keyed = docs.withColumn("_row", F.expr(ROW_KEY).cast(keys.schema["row_key"].dataType))
     ranked = with_column(keyed, "_place", f"row_number() OVER (PARTITION BY _row ORDER BY {metadata(docs)})")
-    return ranked.where("_place = 1").join(keys.selectExpr("row_key AS _row"), "_row").drop("_row", "_place")
+    kept = ranked.where("_place = 1").join(keys.selectExpr("row_key AS _row"), "_row")
+    return restored(kept.drop("_row", "_place"))

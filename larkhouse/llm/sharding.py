@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from larkhouse.functions.sql import exprs
 from larkhouse.llm.row_keys import metadata
 from larkhouse.llm.texts import TEXT
+from larkhouse.llm.working_names import restored, set_aside
 from larkhouse.operators.frames import with_column, with_columns
 from larkhouse.operators.lookups import broadcast_if_small
 from larkhouse.operators.ranking import number_rows
@@ -43,7 +44,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42, bucket_byt
     repeated rows are placed like any other. A task holds about ``bucket_bytes`` of text, or one longer row.
     With fewer rows than shards, some shards stay empty. Input columns ``shard`` and ``slot`` are replaced.
     """
-    docs = docs.drop("shard", "slot", *(name for name in docs.columns if name.startswith("_")))
+    docs = set_aside(docs.drop("shard", "slot"))
     drawn, census = _with_draws(docs, seed, bucket_bytes)
     total, size = census.agg(*exprs("coalesce(sum(_rows), 0)", "coalesce(sum(_bytes), 0)")).first()
     buckets = max(1, math.ceil(size / bucket_bytes))
@@ -64,7 +65,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42, bucket_byt
     sides = with_column(drawn, "_bucket", bucket), _rows_before(with_column(census, "_bucket", bucket), buckets)
     scattered, offsets = (rows.repartitionById(buckets, "_bucket").groupBy("_bucket") for rows in sides)
     schema = with_columns(docs, slot="0L", shard="0").schema.toNullable()
-    return scattered.cogroup(offsets).applyInArrow(permute, schema)
+    return restored(scattered.cogroup(offsets).applyInArrow(permute, schema))
 
 
 def _with_draws(docs: DataFrame, seed: int, bucket_bytes: int) -> tuple[DataFrame, DataFrame]:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from larkhouse.functions.sql import is_in, let, literal
 from larkhouse.llm.texts import lower_ascii
-from larkhouse.operators.frames import with_column, with_columns, with_fields
+from larkhouse.llm.working_names import restored, set_aside
+from larkhouse.operators.frames import with_column, with_fields
 from larkhouse.sources.scratch import checkpointed
 
 # Words that mark a host name as gambling, pharmacy spam, adult content, advertising or link farming.
@@ -154,6 +155,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, thre
     one, whatever their ids and lengths, so repeated rows get equal verdicts and an empty table stays empty. An input
     column that is named like a result is replaced.
     """
+    pages = set_aside(pages)
     cases = [
         f"WHEN endswith('.' || host, {literal('.' + rule.host)}) AND startswith(path, {literal(rule.path)}) "
         f"THEN struct({literal(rule.host + rule.path)} AS rule, {literal(rule.verdict)} AS verdict)"
@@ -163,7 +165,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, thre
     ruled = with_fields(with_host_and_path(pages), F.expr(f"CASE {' '.join(cases)} WHEN true THEN {no_rule} END"))
     described = with_fields(ruled, F.expr(f"struct({model.features()} AS _features)"))
     scored = with_column(described, "block_probability", f"1 / (1 + exp(-2 * ({model.margin})))").drop("_features")
-    return with_columns(scored, verdict=f"coalesce(verdict, IF(block_probability > {threshold}, 'block', 'allow'))")
+    verdict = f"coalesce(verdict, IF(block_probability > {threshold}, 'block', 'allow'))"
+    return restored(with_column(scored, "verdict", verdict))
 
 
 def _tree_sql(node: JavaObject) -> str:

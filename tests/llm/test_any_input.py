@@ -20,7 +20,7 @@ from larkhouse.operators.frames import with_column
 from larkhouse.session import concurrently
 from larkhouse.sources.literals import literal_rows
 from larkhouse.sources.scratch import checkpointed
-from tests.llm.corpus import ODD_ROWS, frame
+from tests.llm.corpus import ODD_ROWS, frame, numbered, prose
 
 REPORTS = {
     queries.personal_data_spans: "n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string",
@@ -91,3 +91,19 @@ def test_clashing_columns_and_lost_tasks_change_no_result(spark, name):
     plain, other = concurrently(spark, lambda: operator(docs).toArrow(), lambda: operator(troubled).toArrow())
     assert len(set(other.column_names)) == other.num_columns
     assert sorted(map(repr, other.select(plain.column_names).to_pylist())) == sorted(map(repr, plain.to_pylist())) != []
+
+
+OWN_COLUMNS = ("_id", "_source", "_row", "_place", "_serial", "_draw", "_features")
+RETURNING_ROWS = {
+    **{name: OPERATORS[name] for name in ("personal data", "statistics", "mixing", "urls", "sharding", "near dedup")},
+    "packing": lambda docs: pack_pieces(pieces(docs), 16),
+    "exact groups": lambda docs: find_exact_duplicates(docs, carry=OWN_COLUMNS),
+}
+
+
+@pytest.mark.parametrize("name", RETURNING_ROWS)
+def test_columns_named_like_working_columns_stay_with_their_rows(spark, name):
+    own = (f"'{column}' || doc_id AS {column}" for column in OWN_COLUMNS)
+    docs = numbered(spark, [prose(1), prose(2), prose(1), None]).selectExpr("*", *own)
+    rows = RETURNING_ROWS[name](docs).select("doc_id", *OWN_COLUMNS).collect()
+    assert rows and all(values == [f"{column}{doc_id}" for column in OWN_COLUMNS] for doc_id, *values in rows)
