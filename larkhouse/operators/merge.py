@@ -130,6 +130,20 @@ def apply_diff(target: DataFrame, diff: DataFrame, key: RowKey) -> DataFrame:
     return kept.union(diff.where(f"change_type = '{INSERT}'").selectExpr(*columns("new.{0}")))
 
 
+def apply_diff_in_groups(target: DataFrame, diff: DataFrame, key: RowKey, group: str) -> DataFrame:
+    """Do what ``apply_diff`` does to a target whose keys don't repeat, and gather the rows by an expression as well.
+
+    One shuffle serves both. A change's old version has the group of its stored row, which it cancels there, and the
+    new version goes straight to its own.
+    """
+    versions = both_versions(diff.where(f"change_type != '{UNCHANGED}'"), key)
+    rows = target.unionByName(versions, allowMissingColumns=True).selectExpr("*", f"{group} AS _group")
+    same_row = ", ".join(map(quote, [*finest_first(key.columns), "_group"]))
+    outdated = f"coalesce(is_old, any(is_old) OVER (PARTITION BY {same_row}), false) AS _outdated"
+    current = rows.repartition("_group").selectExpr("*", outdated).where("NOT _outdated")
+    return current.selectExpr(*map(quote, target.columns))
+
+
 def changed_rows(target: DataFrame, diff: DataFrame, key: RowKey) -> DataFrame:
     """Return the stored rows that an update really alters; a repeated key may have copies that are right already."""
     differs = any_of(f"NOT {quote(name)} <=> new.{quote(name)}" for name in _value_columns(target, key))

@@ -4,12 +4,13 @@ Only a partition that loses a row, by an update or a delete, is rewritten. Any o
 rerun writes nothing.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from larkhouse.functions.sql import exprs, quote
+from larkhouse.functions.sql import exprs, is_in, quote
 from larkhouse.functions.times import HOUR, slot_number
 from larkhouse.operators import merge
 from larkhouse.operators.contracts import conformed, require_columns
@@ -21,6 +22,10 @@ from larkhouse.sources.partitions import PARTITION, values_in
 from larkhouse.sources.scratch import checkpointed
 from larkhouse.sources.tables import AppendOnlyTable, Draft, Run, Table
 
+# A partition that is rebuilt from many changes gets a file for so many of its stored bytes, or of its changed rows.
+FILE_BYTES = 128 << 20
+FILE_CHANGES = 2_000_000
+
 
 def merge_snapshot(
     table: Table, source: DataFrame, key: RowKey, min_ratio: Fraction = merge.MIN_SNAPSHOT_RATIO
@@ -117,9 +122,27 @@ def append_unseen(table: AppendOnlyTable, batch: DataFrame, keys: Sequence[str])
 
 def _draft(table: Table, changes: DataFrame, key: RowKey) -> tuple[Draft, DataFrame]:
     """Write checkpointed changes. Also returns what the rewritten partitions held before."""
-    touched = merge.both_versions(changes, key).groupBy(*exprs(table.partition)).agg(*exprs("any(is_old)")).collect()
-    losing, gaining = [name for name, loses in touched if loses], [name for name, loses in touched if not loses]
-    replaced = table.read(losing)
-    # Few changes are broadcast, and then the stored rows go from the old files to the new without a shuffle.
-    draft = table.draft_change(merge.apply_diff(replaced, changes, key), losing, gaining, regroup=not is_small(changes))
-    return draft, replaced
+    versions = merge.both_versions(changes, key).groupBy(*exprs(table.partition))
+    touched = versions.agg(*exprs("any(is_old)", "count(*)")).collect()
+    losing, gaining = ([name for name, loses, _ in touched if loses == wanted] for wanted in (True, False))
+    replaced, many = table.read(losing), not is_small(changes)
+    if many and table.partitioning and not key.repeats:
+        file = _file_of_row(table, key, {name: count for name, _, count in touched})
+        rows, regroup = merge.apply_diff_in_groups(replaced, changes, key, file), False
+    else:
+        # Few changes are broadcast, and then the stored rows go from the old files to the new without a shuffle.
+        # A key that repeats may be hot, which a join can split and a window cannot.
+        rows, regroup = merge.apply_diff(replaced, changes, key), many
+    return table.draft_change(rows, losing, gaining, regroup), replaced
+
+
+def _file_of_row(table: Table, key: RowKey, changes: Mapping[str, int]) -> str:
+    """The expression for a row's partition and its file there, so that a large partition is shared by many tasks."""
+    by_files = defaultdict(list)
+    for name, size in table.sizes(changes).items():
+        # Powers of two keep the expression to a few cases, however many partitions there are.
+        by_files[1 << (size // FILE_BYTES + changes[name] // FILE_CHANGES).bit_length()].append(name)
+    files = "1"
+    for count in sorted(by_files.keys() - {1}):
+        files = f"IF({is_in(table.partition, by_files[count])}, {count}, {files})"
+    return f"concat({table.partition}, '/', pmod(xxhash64({', '.join(map(quote, key.columns))}), {files}))"

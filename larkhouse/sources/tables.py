@@ -89,6 +89,12 @@ class Table:
         """List the folders that hold the current rows, for readers outside this library."""
         return self._paths(self._state().pieces)
 
+    def sizes(self, partitions: Collection[str]) -> dict[str, int]:
+        """Return the bytes that each of some partitions has on disk; 0 for one that is not stored."""
+        pieces = self._state().pieces
+        folders = {name: self._paths({name: pieces.get(name, [])}) for name in partitions}
+        return {name: sum(files.size(self.spark, folder) for folder in own) for name, own in folders.items()}
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Return the stored rows, or only those of some partitions. A table that was never written has none."""
         state = self._state()

@@ -10,6 +10,7 @@ from larkhouse.jobs.drills import repair_drill
 from larkhouse.jobs.warehouse import Warehouse
 from larkhouse.operators import merge
 from larkhouse.queries.loads import merge_history
+from larkhouse.sources import loads, tables
 from larkhouse.sources.inputs import Inputs
 from larkhouse.sources.literals import literal_rows
 from larkhouse.sources.loads import merge_snapshot, upsert_rows
@@ -82,6 +83,31 @@ def test_inserts_write_only_themselves_and_an_update_only_its_bucket(table, dete
     assert_same_rows(table.read(), fleet)
 
 
+def test_many_changes_are_applied_and_filed_in_one_shuffle(table, detections, as_if_large, monkeypatch):
+    plans, writer = [], tables.folder_writer
+
+    def recording(rows, subfolder, regroup):
+        plans.append((rows._jdf.queryExecution().executedPlan().toString().count("Exchange"), regroup))
+        return writer(rows, subfolder, regroup)
+
+    monkeypatch.setattr(tables, "folder_writer", recording)
+    moved, corrected = detection(2, "2026-10-19", confidence=None), detection(3, "2026-10-03", label_id=2)
+    source = [moved, corrected, *STORED[3:], detection(21, "2026-12-01"), detection(22, None)]
+    assert rows_of(merge_snapshot(table, detections(source), KEY)) == [(1, "accepted", 21, 20, 2, 2, 1)]
+    assert_same_rows(table.read(), source)
+    assert plans == [(1, False)]
+
+
+def test_a_large_partition_is_rebuilt_by_several_tasks(spark, table, detections, as_if_large, monkeypatch, request):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled"))
+    monkeypatch.setattr(loads, "FILE_BYTES", 100)
+    source = [*STORED[:4], detection(5, "2026-10-05", label_id=2), *STORED[5:]]
+    merge_snapshot(table, detections(source), KEY)
+    assert_same_rows(table.read(), source)
+    assert len(table.read(["2026-10-05"]).inputFiles()) > 2
+
+
 def test_partial_merges_leave_at_most_twice_the_live_rows_on_disk(table, detections):
     days = [f"2026-{month:02}-10" for month in range(1, 9)]
     rows = [detection(number, day) for number, day in enumerate(days)]
