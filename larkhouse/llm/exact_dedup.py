@@ -126,7 +126,7 @@ def find_exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, how: Fingerprinting = Fingerprinting()) -> DataFrame:
     """Return the rows that ``find_exact_duplicates`` keeps, with all of their columns."""
-    return keep_rows(docs, find_exact_duplicates(docs, how).where("kept"))
+    return keep_rows(docs, find_exact_duplicates(docs, how))
 
 
 def _with_groups(rows: DataFrame) -> DataFrame:

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkhouse.functions.sql import quote
+from larkhouse.functions.sql import exprs, quote
 from larkhouse.llm.working_names import restored, set_aside
-from larkhouse.operators.frames import with_column
+from larkhouse.operators.frames import with_column, with_columns
+from larkhouse.sources.scratch import checkpointed
 
 # Rows share this key if they have the same id, or none, and the same text. Null fields of a struct join as equal.
 ROW_KEY = "struct(doc_id, xxhash64(text) AS text_hash)"
 
-# A bitmap of text hashes has at most this many words of 64 bits, whatever the size of the corpus.
+# A bitmap of hashes has at most this many words of 64 bits, whatever the size of the corpus.
 _BITMAP_WORDS = 1 << 20
 
 
@@ -25,22 +26,44 @@ def fetch_texts(docs: DataFrame, keys: DataFrame) -> DataFrame:
     Most other texts are dropped where they are read, by a bitmap of fixed size. The fuller it gets, the more of them
     reach the join, which alone decides. That is a hash join, so that no text is sorted.
     """
-    word = F.expr(f"pmod(row_key.text_hash >> 6, {_BITMAP_WORDS}) AS _word")
-    bit = "shiftleft(1L, int(row_key.text_hash & 63))"
-    bitmap = F.broadcast(keys.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _bits")))
+    marks = _with_bit(keys, "row_key.text_hash").groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
     texts = docs.selectExpr(f"{ROW_KEY} AS row_key", "text")
-    likely = texts.select("*", word).join(bitmap, "_word").where(f"_bits & {bit} != 0")
+    likely = _with_bit(texts, "row_key.text_hash").join(F.broadcast(marks), "_word").where("_bits & _bit != 0")
     return likely.select(*texts.columns).join(keys.hint("shuffle_hash"), "row_key")
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """Return one row of ``docs`` for each ``row_key`` in ``keys``: of several, the one whose metadata sorts first.
+def keep_rows(docs: DataFrame, verdicts: DataFrame, bitmap_words: int = _BITMAP_WORDS) -> DataFrame:
+    """Return one row of ``docs`` for each key that is kept: of several, the one whose metadata sorts first.
 
-    Repeats are thinned out before the one shuffle of the texts, which the window and the join share.
+    ``verdicts`` has ``row_key`` and ``kept`` for every row of ``docs``, and keeps no key twice. Kept and dropped keys
+    are marked in two bitmaps of ``bitmap_words`` words. A row that is marked in only one is settled where it is read,
+    and the others by a join. If the dropped keys fill half their bitmap, it spares too few texts to pay for a second
+    scan, and all rows are joined. The result is the same either way.
     """
     docs = set_aside(docs)
     # A key that differed even in nullability would be cast for the join, and the texts be shuffled again for that.
-    keyed = docs.withColumn("_row", F.expr(ROW_KEY).cast(keys.schema["row_key"].dataType))
-    ranked = with_column(keyed, "_place", f"row_number() OVER (PARTITION BY _row ORDER BY {metadata(docs)})")
-    kept = ranked.where("_place = 1").join(keys.selectExpr("row_key AS _row"), "_row")
-    return restored(kept.drop("_row", "_place"))
+    keyed = docs.withColumn("_row", F.expr(ROW_KEY).cast(verdicts.schema["row_key"].dataType))
+    verdicts = verdicts.selectExpr("row_key AS _row", "kept")
+    rows, keys = (_with_bit(side, "xxhash64(_row)", bitmap_words) for side in (keyed, verdicts))
+    bitmaps = exprs("bit_or(IF(kept, _bit, 0)) AS _kept", "bit_or(IF(kept, 0, _bit)) AS _dropped")
+    marks = checkpointed(keys.groupBy("_word").agg(*bitmaps).where("_dropped != 0"))
+    columns = [quote(name) for name in docs.columns]
+
+    (filled,) = marks.selectExpr(f"coalesce(sum(bit_count(_dropped)), 0) / {64 * bitmap_words}").first()
+    if filled > 0.5:
+        return restored(_one_per_key(keyed, verdicts.where("kept")).select(*columns))
+    rows, keys = (side.join(F.broadcast(marks), "_word", "left") for side in (rows, keys.where("kept")))
+    in_both = "_kept & _dropped & _bit != 0"
+    joined = _one_per_key(rows.where(in_both).select("_row", *columns), keys.where(in_both)).select(*columns)
+    return restored(rows.where("coalesce(_dropped, 0) & _bit = 0").select(*columns).union(joined))
+
+
+def _with_bit(rows: DataFrame, hashed: str, words: int = _BITMAP_WORDS) -> DataFrame:
+    """Add the ``_word`` of a bitmap in which a hash lies, and its ``_bit`` there."""
+    return with_columns(rows, _word=f"pmod({hashed} >> 6, {words})", _bit=f"shiftleft(1L, int({hashed} & 63))")
+
+
+def _one_per_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Repeats are thinned out before the one shuffle of the texts, which the window and the join share."""
+    place = f"row_number() OVER (PARTITION BY _row ORDER BY {metadata(rows.drop('_row'))})"
+    return with_column(rows, "_place", place).where("_place = 1").join(keys.select("_row"), "_row")

@@ -63,7 +63,7 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Return the rows that ``find_near_duplicates`` keeps, with all of their columns."""
-    return keep_rows(docs, find_near_duplicates(docs, shingle_words, max_distance).where("kept"))
+    return keep_rows(docs, find_near_duplicates(docs, shingle_words, max_distance))
 
 
 def hamming_links(nodes: DataFrame, max_distance: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
