@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids."""
 
 from collections.abc import Iterator, Sequence
-from itertools import batched, islice, pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,41 @@ _LONGEST_REMEMBERED = 32
 _STEM_AND_ENDING = "^(?P<stem>[A-Za-zÀ-ÖØ-öø-įı-ȿЀ-ѿ]+)(?P<ending>[.,;:!?]*)$"
 
 
+class KnownWords:
+    """The ids of up to ``capacity`` short words, in flat arrays that take a third of a dictionary's memory.
+
+    A word is found by its hash and then compared, so a collision only leaves it unknown.
+    """
+
+    def __init__(self, capacity: int = _REMEMBERED_WORDS) -> None:
+        self._capacity = capacity
+        self._words = self._ids = pa.nulls(1, pa.binary())
+        # The hashes are sorted and end with the largest possible, which points at no word and stops every search.
+        self._hashes, self._places = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
+
+    def get(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """Return each word's ids, or null if it is unknown."""
+        places = self._places[np.searchsorted(self._hashes, self._hashed(words))]
+        return self._ids.take(pc.if_else(pc.equal(self._words.take(places), words), places, None))
+
+    def add(self, words: pa.BinaryArray, ids: pa.BinaryArray) -> None:
+        """Remember new words while there is room."""
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED)
+        if not len(new := short[: self._capacity + 1 - len(self._words)]):
+            return
+        hashes = self._hashed(words.take(new))
+        order = np.argsort(hashes)
+        gaps = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, gaps, hashes[order])
+        self._places = np.insert(self._places, gaps, len(self._words) + order)
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, ids.take(new)])
+
+    @staticmethod
+    def _hashed(words: pa.BinaryArray) -> np.ndarray:
+        return np.fromiter(map(hash, words.to_numpy(zero_copy_only=False)), np.int64, len(words))
+
+
 class Encoder:
     """Gives the ids that a tokenizer gives without added special tokens, as packed bytes.
 
@@ -32,7 +67,7 @@ class Encoder:
     given whole texts.
     """
 
-    def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes]) -> None:
+    def __init__(self, tokenizer: Tokenizer, known: KnownWords) -> None:
         self._tokenizer, self._merge, self._known = tokenizer, tokenizer.model.tokenize, known
         self._divider = self._ids(_DIVIDER)
         probe, in_parts = " McCafé?!  And,\n\t3 it's \x01 Дом.\r\n", "mccafé ?! and , 3 it's \x01 Дом ."
@@ -62,15 +97,14 @@ class Encoder:
 
     def _look_up(self, parts: pa.StringArray) -> pa.BinaryArray:
         parts = parts.cast(pa.binary()).dictionary_encode()
-        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(list(map(self._known.get, distinct)), pa.binary())
-        unknown = parts.dictionary.filter(ids.is_null()).to_numpy(zero_copy_only=False).tolist()
-        new = dict(zip(unknown, map(self._plain_ids, unknown), strict=True))
+        ids = self._known.get(parts.dictionary)
+        unknown = parts.dictionary.filter(ids.is_null())
+        new = {part: self._plain_ids(part) for part in unknown.to_numpy(zero_copy_only=False)}
         for others in batched([part for part, own in new.items() if own is None], _WORDS_PER_CALL):
             new.update(zip(others, self._encode_each(others), strict=True))
-        short = (item for item in new.items() if len(item[0]) <= _LONGEST_REMEMBERED)
-        self._known.update(islice(short, _REMEMBERED_WORDS - len(self._known)))
-        return pc.replace_with_mask(ids, ids.is_null(), pa.array(list(new.values()), pa.binary())).take(parts.indices)
+        learned = pa.array(list(new.values()), pa.binary())
+        self._known.add(unknown, learned)
+        return pc.replace_with_mask(ids, ids.is_null(), learned).take(parts.indices)
 
     def _encode_each(self, words: Sequence[bytes]) -> list[bytes]:
         ids = self._ids((b" " + _DIVIDER + b" ").join(words))
@@ -93,7 +127,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A Python worker unpacks a broadcast once, so the words that it learns serve all of its tasks.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, KnownWords()))
     ending, step = np.array([end_id], ID_TYPE).tobytes(), max_tokens * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

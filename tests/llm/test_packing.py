@@ -7,13 +7,14 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from larkhouse.llm.packing import build_sequences, pack_pieces, plan_patterns
 from larkhouse.llm.queries import TOKENIZER_FILE, packed_pieces, packing_layout
-from larkhouse.llm.tokens import Encoder, tokenize
+from larkhouse.llm.tokens import Encoder, KnownWords, tokenize
 from tests.llm.corpus import ODD_ROWS, frame, numbered, prose, random_texts, stored_rows
 from tests.support import rows_of
 
@@ -47,7 +48,7 @@ def assert_sound_layout(layout, rows):
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_remembered_words_give_the_tokenizer_s_own_ids(name):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    encoder = Encoder(tokenizer, {})
+    encoder = Encoder(tokenizer, KnownWords())
     pieces = [" ", " ", "\n", "\x0b", "\x1c", "\x85", " ", "́", "\x01", "e", "ΟΣ", "İ", "'s", "'", "42", "!?"]
     pieces += ["Lark", "É", "×", "Ж", ".", ",", "😀", "<|endoftext|>"]
     for texts in batched([*random_texts(pieces, 5000, 12), *(f"J{chr(code)}." for code in range(0x800))], 7):
@@ -55,6 +56,19 @@ def test_remembered_words_give_the_tokenizer_s_own_ids(name):
         assert encoder.encode(pa.array(texts, pa.binary())) == expected, texts
 
 
+def test_known_words_stop_at_their_capacity_and_survive_equal_hashes(monkeypatch):
+    words, ids = pa.array([b"x" * 99, b"", b"lark", b"wren"]), pa.array([b"0", b"1", b"2", b"3"])
+    known = KnownWords(capacity=2)
+    known.add(words[:2], ids[:2])
+    known.add(words[2:], ids[2:])
+    assert known.get(words).to_pylist() == [None, b"1", b"2", None]
+
+    monkeypatch.setattr(KnownWords, "_hashed", staticmethod(lambda words: np.zeros(len(words), np.int64)))
+    colliding = KnownWords()
+    colliding.add(words, ids)
+    assert colliding.get(words).to_pylist() == [None, b"1", None, None]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_planning_on_the_histogram_equals_placing_piece_by_piece(seed):
     draw = random.Random(seed)
