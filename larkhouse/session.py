@@ -38,7 +38,7 @@ _DEFAULTS = {
     # Listing a table's few dozen folders directly is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A Python worker holds a few batches at once, and a row can be a whole file or a long text.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
 }
 
 
