@@ -16,6 +16,15 @@ _SHARED_FOLDER = "spark.checkpoint.dir"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _session_folders: dict[tuple[str, str], str] = {}
 
+# On a mounted folder, Hadoop without its native library starts a process for every file that it creates. So no marker
+# or checksum files are written beside the rows, which are verified by the checksums of Parquet's own pages instead.
+_NO_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+_VERIFIED = {"parquet.page.verify-checksum.enabled": "true"}
+
 
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
@@ -57,8 +66,8 @@ def checkpointed(rows: DataFrame, reader: SparkSession | None = None) -> DataFra
     """
     spark = reader or rows.sparkSession
     path = f"{_scope.get() or _session_folder(spark)}/rows-{uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.options(**_NO_SIDE_FILES).parquet(path)
+    return spark.read.options(**_VERIFIED).schema(rows.schema).parquet(path)
 
 
 def _session_folder(spark: SparkSession) -> str:
