@@ -23,6 +23,7 @@ from larkhouse.sources.scratch import checkpointed
 
 # As a struct, the null source joins like any other.
 _SOURCE = "struct(source) AS _source"
+_MEASURES = ("_source", "size", "_draw")
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return places.selectExpr("source", f"array({weights})[(place - 1) % {len(cycle)}] AS weight")
 
 
-def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(), with_text: bool = True) -> DataFrame:
     """Add each document's ``size`` in words, its ``source_size``, that source's ``target``, and its ``copies``.
 
     ``weights`` lists ``source`` and ``weight``. Null is a source like any other, and a source without a positive
@@ -61,13 +62,15 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     Draws are hashes of id and text, so reruns agree on any partitioning. Repeats of a row tie, and are taken or left
     together like one long document. Null ids are allowed, an empty table gives no rows, and a column that is named like
     a result is replaced. The texts are read twice, whole, and shuffled only if the sources are too many to broadcast.
+    Without ``with_text``, the result lacks that column, and the texts are read once.
     """
     docs = set_aside(docs)
     draw = f"(shiftrightunsigned(xxhash64({recipe.seed}, doc_id, text), 12) + 0.5D) / {1 << 52} AS _draw"
     measured = with_fields(docs, F.expr(f"struct({_SOURCE}, bigint(regexp_count({TEXT}, {WORD})) AS size, {draw})"))
-    sizes = checkpointed(measured.select("_source", "size", "_draw"))
+    stored = checkpointed(measured.select(*_MEASURES) if with_text else measured.drop("text"))
+    sizes = stored.select(*_MEASURES)
     sources = _with_cutoffs(_with_scales(_targets(sizes, weights, recipe), sizes, recipe), sizes, recipe)
-    ranked = _ranked(measured, sources, recipe)
+    ranked = _ranked(measured if with_text else stored, sources, recipe)
     planned = with_column(ranked, "copies", "int(_whole) + int(_chance >= 1 OR _rank < coalesce(_cutoff, 1))")
     return restored(planned.drop(*(name for name in planned.columns if name.startswith("_"))))
 

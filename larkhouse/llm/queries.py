@@ -96,7 +96,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes of it."""
     docs = read_table(spark, folder)
-    return plan_mix(docs, repeating_weights(docs, SOURCE_WEIGHTS), MIX).selectExpr(
+    return plan_mix(docs, repeating_weights(docs, SOURCE_WEIGHTS), MIX, with_text=False).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source"
     )
 
