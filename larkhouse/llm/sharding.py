@@ -24,6 +24,8 @@ from larkhouse.sources.scratch import checkpointed
 
 # Bytes that a row is taken to need beside its text.
 _ROW_OVERHEAD = 256
+# Spark tracks a block for every pair of a sending and a receiving task, so a shuffle cannot have millions of these.
+MAX_TASKS = 1 << 16
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 42, bucket_bytes: int = 16 << 20) -> DataFrame:
@@ -41,7 +43,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42, bucket_byt
 
     The shards' row counts are at most one apart. The order depends on the rows and the arguments alone, not on how
     the input is partitioned, so a retried task writes what the lost one wrote. Rows with nulls, equal texts and
-    repeated rows are placed like any other. A task holds about ``bucket_bytes`` of text, or one longer row.
+    repeated rows are placed like any other. A task holds about ``bucket_bytes`` of text at a time, or one longer row.
     With fewer rows than shards, some shards stay empty. Input columns ``shard`` and ``slot`` are replaced.
     """
     docs = set_aside(docs.drop("shard", "slot"))
@@ -61,9 +63,10 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42, bucket_byt
         shuffled = rows.drop_columns(["_draw", "_metadata", "_bucket"]).take(order)
         return shuffled.append_column("slot", [positions - starts[shard]]).append_column("shard", [np.int32(shard)])
 
-    # Each bucket gets a task of its own, so the size of a task does not depend on the session's shuffle setting.
+    # The size of a task does not depend on the session's shuffle setting. One with several buckets takes them in turn.
+    tasks = min(buckets, MAX_TASKS)
     sides = with_column(drawn, "_bucket", bucket), _rows_before(with_column(census, "_bucket", bucket), buckets)
-    scattered, offsets = (rows.repartitionById(buckets, "_bucket").groupBy("_bucket") for rows in sides)
+    scattered, offsets = (rows.repartitionById(tasks, "_bucket").groupBy("_bucket") for rows in sides)
     schema = with_columns(docs, slot="0L", shard="0").schema.toNullable()
     return restored(scattered.cogroup(offsets).applyInArrow(permute, schema))
 
