@@ -2,11 +2,12 @@
 
 import math
 import sqlite3
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -52,6 +53,21 @@ def nothing_is_small(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do some work, and return how many rows all of its jobs wrote to shuffles."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    stages = {stage for job in core.statusTracker().getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).stageIds}
+    kept = (stage for stage in stages if tracker.getStageInfo(stage))
+    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in kept)
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
