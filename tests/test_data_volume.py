@@ -1,15 +1,18 @@
 """How much the jobs shuffle and write once their tables are too large to broadcast. All rows are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from larkhouse import schemas
+from larkhouse.jobs import build
 from larkhouse.jobs.warehouse import MERGE_KEYS, Warehouse
-from larkhouse.operators import merge, sieve
+from larkhouse.operators import merge, parity, sieve
 from larkhouse.queries import loads as statements
-from larkhouse.sources import loads
+from larkhouse.queries.common import LAST_LOAD, open_models
+from larkhouse.sources import loads, tables
 from larkhouse.sources.literals import literal_rows
 from larkhouse.sources.scratch import checkpointed
-from tests.support import assert_same_rows, detection, duck, reading, rows_of, shuffled_rows
+from tests.support import assert_same_rows, data_files, detection, duck, reading, rows_of, shuffled_rows, write_inputs
 
 TIMES = [f"2026-10-0{day}T{minute // 60:02}:{minute % 60:02}:00" for day in (4, 5) for minute in range(0, 1440, 5)]
 FLEET = {
@@ -28,6 +31,7 @@ def warehouse(spark, tmp_path):
 def large_merges(monkeypatch):
     """Deliveries and their changes count as large, while a sieve can still be broadcast."""
     monkeypatch.setattr(merge, "reads_little", lambda rows: False)
+    monkeypatch.setattr(tables, "reads_little", lambda rows: False)
     monkeypatch.setattr(loads, "is_small", lambda rows: False)
 
 
@@ -67,3 +71,40 @@ def test_a_sieve_that_catches_too_much_changes_no_result(spark, awkward, large_m
     monkeypatch.setattr(sieve, "VALUES_PER_WORD", 20)
     with duck(awkward) as db:
         assert_same_rows(query(spark, awkward), db.sql(statement))
+
+
+@pytest.mark.parametrize("name", FLEET)
+def test_a_large_first_delivery_is_deduplicated_without_being_shuffled(spark, warehouse, large_merges, name):
+    table, report = warehouse.bronze[name], []
+    source = checkpointed(literal_rows(spark, [*FLEET[name], FLEET[name][0]], table.schema))
+
+    def work():
+        report.extend(rows_of(loads.merge_snapshot(table, source, MERGE_KEYS[name])))
+
+    assert shuffled_rows(spark, work) < ROWS / 2
+    assert report == [(device, "accepted", 576, 0, 576, 0, 0) for device in (1, 2, 3)]
+    assert_same_rows(table.read(), FLEET[name])
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(table.path)} == {"ZSTD"}
+
+
+def test_rows_that_would_make_many_small_files_are_still_gathered(spark, warehouse, large_merges):
+    table = warehouse.bronze["detections"]
+    table.copy_in(literal_rows(spark, FLEET["detections"][:280], table.schema).repartition(40))
+    assert len(data_files(table.path)) == 1
+
+
+def test_storing_the_enriched_table_adds_no_shuffle_to_its_time_join(spark, warehouse, tmp_path):
+    models = open_models(spark, write_inputs(tmp_path / "in", **FLEET))
+    stored = shuffled_rows(spark, lambda: build.update_enriched(warehouse.enriched, models, LAST_LOAD))
+    assert stored == shuffled_rows(spark, models.enriched.collect)
+    assert_same_rows(warehouse.enriched.read(), models.enriched)
+
+
+def test_parity_of_large_tables_shuffles_whole_rows_only_where_they_differ(spark, monkeypatch):
+    monkeypatch.setattr(parity, "reads_little", lambda rows: False)
+    same = [(number, number % 3, "same") for number in range(1000)]
+    own = [same[0], (1000, 0, None), (1001, 7, "alone")], [(1000, 0, "changed")]
+    sides = (checkpointed(literal_rows(spark, same + rows, "id int, day int, note string")) for rows in own)
+    differences = parity.check_parity(*sides, "day", {}).differences
+    assert shuffled_rows(spark, differences.collect) < 100
+    assert_same_rows(differences, [*((*row, 1) for row in own[0]), (*own[1][0], -1)])
