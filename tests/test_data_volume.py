@@ -4,11 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from larkhouse import schemas
-from larkhouse.jobs import build
+from larkhouse.jobs import build, refresh
 from larkhouse.jobs.warehouse import MERGE_KEYS, Warehouse
 from larkhouse.operators import merge, parity, sieve
 from larkhouse.queries import loads as statements
-from larkhouse.queries.common import LAST_LOAD, open_models
+from larkhouse.queries.common import LAST_LOAD, open_inputs, open_models
 from larkhouse.sources import loads, tables
 from larkhouse.sources.literals import literal_rows
 from larkhouse.sources.scratch import checkpointed
@@ -108,3 +108,17 @@ def test_parity_of_large_tables_shuffles_whole_rows_only_where_they_differ(spark
     differences = parity.check_parity(*sides, "day", {}).differences
     assert shuffled_rows(spark, differences.collect) < 100
     assert_same_rows(differences, [*((*row, 1) for row in own[0]), (*own[1][0], -1)])
+
+
+def test_a_warehouse_starts_from_a_large_history_without_shuffling_it(spark, warehouse, large_merges, tmp_path):
+    folder, derived = write_inputs(tmp_path / "in", **FLEET), ("silver_detections", "silver_telemetry", "facts")
+    inputs, models = open_inputs(spark, folder), open_models(spark, folder)
+    assert shuffled_rows(spark, lambda: refresh._start_from_history(warehouse, inputs, *derived)) < ROWS / 10
+    for name in derived:
+        assert_same_rows(getattr(warehouse, name).read(), getattr(models, name))
+
+
+def test_exports_are_compressed_with_zstandard(spark, tmp_path):
+    rows = literal_rows(spark, FLEET["detections"], schemas.DETECTIONS)
+    assert_same_rows(tables.export_parquet(rows, str(tmp_path), "detections"), FLEET["detections"])
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(tmp_path)} == {"ZSTD"}
