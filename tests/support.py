@@ -55,6 +55,15 @@ def nothing_is_small(spark: SparkSession) -> Iterator[None]:
 
 def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     """Do some work, and return how many rows all of its jobs wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do some work, and return how many bytes all of its jobs wrote to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid4().hex
     context.addJobTag(tag)
     try:
@@ -64,8 +73,7 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     core, tracker = context._jsc.sc(), context.statusTracker()
     core.listenerBus().waitUntilEmpty()
     stages = {stage for job in core.statusTracker().getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).stageIds}
-    kept = (stage for stage in stages if tracker.getStageInfo(stage))
-    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in kept)
+    return [core.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 def at(text: str) -> datetime:

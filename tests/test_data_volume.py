@@ -12,7 +12,17 @@ from larkhouse.queries.common import LAST_LOAD, open_inputs, open_models
 from larkhouse.sources import loads, tables
 from larkhouse.sources.literals import literal_rows
 from larkhouse.sources.scratch import checkpointed
-from tests.support import assert_same_rows, data_files, detection, duck, reading, rows_of, shuffled_rows, write_inputs
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    detection,
+    duck,
+    reading,
+    rows_of,
+    shuffled_bytes,
+    shuffled_rows,
+    write_inputs,
+)
 
 TIMES = [f"2026-10-0{day}T{minute // 60:02}:{minute % 60:02}:00" for day in (4, 5) for minute in range(0, 1440, 5)]
 FLEET = {
@@ -122,3 +132,9 @@ def test_exports_are_compressed_with_zstandard(spark, tmp_path):
     rows = literal_rows(spark, FLEET["detections"], schemas.DETECTIONS)
     assert_same_rows(tables.export_parquet(rows, str(tmp_path), "detections"), FLEET["detections"])
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(tmp_path)} == {"ZSTD"}
+
+
+def test_a_stored_build_leaves_derived_times_out_of_its_shuffle(spark, warehouse, tmp_path):
+    models = open_models(spark, write_inputs(tmp_path / "in", **FLEET))
+    stored = shuffled_bytes(spark, lambda: build.update_enriched(warehouse.enriched, models, LAST_LOAD))
+    assert stored < 0.8 * shuffled_bytes(spark, models.enriched.collect)
